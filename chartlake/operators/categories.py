@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.functions.aggregates import heaviest, nulls_last
 from chartlake.functions.json_values import json_boolean, json_text, with_document
 from chartlake.functions.parsing import to_integer
 from chartlake.functions.text import region_of_path, strip_to_null
@@ -74,8 +75,7 @@ def merge_entries(lookup: DataFrame, delivered: DataFrame) -> DataFrame:
     Where the lookup repeats a region and id, the smallest name stands for it, then false before
     true, with nulls last. Nothing is deleted.
     """
-    name, assignable = F.col("category_name"), F.col("assignable")
-    entry = F.struct(name.isNull().alias("unnamed"), name, assignable.isNull().alias("open"), assignable)
+    entry = nulls_last("category_name", "assignable")
     old = lookup.groupBy(*ENTRY_KEY).agg(F.min(entry).alias("old"))
     new = delivered.select(*ENTRY_KEY, entry.alias("new"))
     outcome = (
@@ -95,9 +95,8 @@ def merge_entries(lookup: DataFrame, delivered: DataFrame) -> DataFrame:
 
 def with_category_name(silver: DataFrame, lookup: DataFrame) -> DataFrame:
     """Every observation with the name that the lookup most often gives its category, if any."""
-    votes = lookup.where(F.col("category_name").isNotNull()).groupBy("category_id", "category_name")
-    favourite = F.min(F.struct(-F.col("count"), "category_name"))["category_name"]
-    names = votes.count().groupBy("category_id").agg(favourite.alias("category_name"))
+    uses = lookup.groupBy("category_id", "category_name").count()
+    names = uses.groupBy("category_id").agg(heaviest("category_name", "count").alias("category_name"))
     named = silver.join(as_lookup(names), "category_id", "left")
     return named.select(*silver.columns, "category_name")
 

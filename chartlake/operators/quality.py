@@ -9,9 +9,11 @@ from dataclasses import dataclass
 from decimal import Decimal
 from functools import reduce
 from operator import and_
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StringType
 
 from chartlake import schemas
 from chartlake.functions.text import labels_where, quoted_list
@@ -19,6 +21,9 @@ from chartlake.functions.text import labels_where, quoted_list
 # The columns that must be filled nearly always, and the measure that counts each one's nulls.
 NULL_MEASURES = {"video_id": "null_video_ids", "title": "null_titles", "region": "null_regions"}
 COUNTS = ("row_count", *NULL_MEASURES.values(), "negative_views")
+CHECK_RESULT = schemas.struct(
+    check_name=StringType(), observed=LongType(), passed=BooleanType(), message=StringType()
+)
 
 # The wording of the checks' outcomes, which those who read the alerts rely on.
 ROW_COUNT_MESSAGE = "Row count: %d (minimum required: %d)"
@@ -217,18 +222,25 @@ def strict_findings(rows: DataFrame) -> DataFrame:
 def missing_deliveries(dated: DataFrame) -> DataFrame:
     """Each chart day, expected region and expected source that has no observation.
 
-    A day's deliveries are the bits of one number, so a single small shuffle finds the gaps.
+    Only expected deliveries are gathered, so a day's set never outgrows that fixed list.
     """
-    expected = [(region, source) for region in schemas.REGIONS for source in schemas.SOURCES]
-    region_no = F.array_position(F.lit(list(schemas.REGIONS)), _ascii_upper("region"))
-    source_no = F.array_position(
-        F.lit([source.upper() for source in schemas.SOURCES]), _ascii_upper("source_format")
+    expected = F.lit([f"{region}/{name}" for region in schemas.REGIONS for name in schemas.SOURCES])
+    delivery = F.concat(
+        F.translate("region", ascii_lowercase, ascii_uppercase),
+        F.lit("/"),
+        F.translate("source_format", ascii_uppercase, ascii_lowercase),
     )
-    bit = F.when(
-        (region_no > 0) & (source_no > 0), (region_no - 1) * len(schemas.SOURCES) + source_no - 1
+    arrived = F.collect_set(F.when(F.array_contains(expected, delivery), delivery))
+    return (
+        dated.where(F.col("trending_date").isNotNull())
+        .select("trending_date", "region", "source_format")
+        .distinct()
+        .groupBy("trending_date")
+        .agg(F.array_except(expected, arrived).alias("missing"))
+        .select("trending_date", F.explode("missing").alias("delivery"))
+        .select(
+            "trending_date",
+            F.substring_index("delivery", "/", 1).alias("region"),
+            F.substring_index("delivery", "/", -1).alias("source_format"),
+        )
     )
-    slots = [
-        F.struct(F.lit(slot).alias("slot"), F.lit(region).alias("region"), F.lit(source).alias("source_format"))
-        for slot, (region, source) in enumerate(expected)
-    ]
-    raise NotImplementedError

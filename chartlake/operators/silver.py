@@ -86,14 +86,19 @@ def latest_observations(dated: DataFrame) -> DataFrame:
     return latest.select("*", "latest.*").select(*schemas.DATED.names, "observations")
 
 
-def suspect_rows(silver: DataFrame) -> DataFrame:
-    """The rows that lack a critical value or have an impossible view count, with ``reasons``."""
-    rules = {
-        "null_video_id": F.col("video_id").isNull(),
-        "null_title": F.col("title").isNull(),
-        "null_region": F.col("region").isNull(),
+def suspect_rules() -> dict[str, Column]:
+    """What makes an observation suspect, by name and in the order in which it is reported."""
+    return {
+        "null_video_id": F.isnull("video_id"),
+        "null_title": F.isnull("title"),
+        "null_region": F.isnull("region"),
         "negative_views": F.col("view_count") < 0,
         "extreme_views": F.col("view_count") > schemas.MAX_PLAUSIBLE_VIEWS,
     }
+
+
+def suspect_rows(silver: DataFrame) -> DataFrame:
+    """The rows that lack a critical value or have an impossible view count, with ``reasons``."""
+    rules = suspect_rules()
     breaks_a_rule = reduce(or_, rules.values())
     return silver.where(breaks_a_rule).withColumn("reasons", F.array_join(labels_where(rules), ","))

@@ -1,7 +1,6 @@
 """Parquet datasets with a declared schema, and the ways of changing them safely."""
 
 import re
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -14,7 +13,6 @@ from chartlake.sources import filesystem
 from chartlake.sources.rows import literal_rows
 
 LOAD = "load"
-_STAGED_PREFIX = "_staged-"
 
 
 def checked_id(name: str) -> str:
@@ -24,17 +22,6 @@ def checked_id(name: str) -> str:
     return name
 
 
-def parquet_writer(rows: DataFrame, partition_by: tuple[str, ...]) -> DataFrameWriter:
-    """A writer of Snappy Parquet that gives each partition few, evenly sized files.
-
-    Unlike ``repartition``, the rebalance hint splits a partition that is too large, so one hot
-    region or day is still written by many tasks.
-    """
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
-    return rows.write.format("parquet").option("compression", "snappy").partitionBy(*partition_by)
-
-
 @dataclass(frozen=True)
 class Dataset:
     """A folder of Parquet files. ``schema`` includes the partition columns.
@@ -62,17 +49,25 @@ class Dataset:
         schema = schemas.extended(self.schema, **{LOAD: StringType()})
         return Dataset(self.spark, self.path, schema, (*self.partition_by, LOAD), self.day_column)
 
+    def has_files(self) -> bool:
+        """Whether anything has been stored yet. Hidden names are bookkeeping, not data."""
+        return any(name[0] not in "_." for name in filesystem.names_in(self.spark, self.path))
+
     def read(self) -> DataFrame:
         """The stored rows; none if nothing has been written yet."""
-        if not filesystem.exists(self.spark, self.path):
+        if not self.has_files():
             return literal_rows(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those partitions, of any load, that ``rows`` fall into."""
-        key = self._partition_key()
-        touched = self._with_folders(rows).select(key).distinct().collect()
-        return self.read().where(key.isin([row[0] for row in touched]))
+    def in_partitions_of(self, rows: DataFrame) -> Column:
+        """A filter, which prunes folders, for the partitions that ``rows`` fall into.
+
+        Only the partitions' names are collected, as they are whenever Spark lists a dataset.
+        """
+        folders = [name for name in self.partition_by if name != LOAD]
+        key = F.to_json(F.struct(*folders))
+        touched = self._with_folders(rows).select(*folders).distinct()
+        return key.isin([row[0] for row in touched.select(key).collect()])
 
     def replace(self, rows: DataFrame) -> None:
         """Store the rows in place of everything that was there."""
@@ -82,60 +77,24 @@ class Dataset:
         """Store the rows in place of the partitions they fall into, and touch no other."""
         self._overwrite(rows, "dynamic")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add the rows as new files. Calling this twice adds them twice."""
-        self._writer(rows).mode("append").save(self.path)
-
     def add_load(self, rows: DataFrame, load_id: str) -> None:
         """Add the rows in folders of their own, so that a retry replaces its first attempt."""
         self.replace_partitions(rows.withColumn(LOAD, F.lit(checked_id(load_id))))
 
-    def rewrite_once(self, change_id: str, new_partitions: Callable[[], DataFrame]) -> bool:
-        """Replace partitions by rows computed from the stored ones, at most once per change.
-
-        The rows are first written to a journal and only then copied into place. A run that stops
-        before the journal is complete has changed nothing; one that stops later is finished by
-        the next call. Returns false, without computing anything, if the change was applied before.
-        """
-        if not self.partition_by:
-            raise ValueError("Only a partitioned dataset can be rewritten in parts")
-        if checked_id(change_id) in self.settled_changes():
-            return False
-        journal = self._journal()
-        journal.replace(self._with_folders(new_partitions()))
-        filesystem.touch(self.spark, filesystem.join(journal.path, _STAGED_PREFIX + change_id))
-        self._publish(change_id)
-        return True
-
-    def settled_changes(self) -> set[str]:
-        """Finish an interrupted ``rewrite_once``, then give the ids of all applied changes."""
-        applied = set(filesystem.names_in(self.spark, self._applied_folder()))
-        for name in filesystem.names_in(self.spark, self._journal().path):
-            change_id = name.removeprefix(_STAGED_PREFIX)
-            if change_id != name and change_id not in applied:
-                self._publish(change_id)
-                applied.add(change_id)
-        return applied
-
-    def _publish(self, change_id: str) -> None:
-        self.replace_partitions(self._journal().read())
-        filesystem.touch(self.spark, filesystem.join(self._applied_folder(), change_id))
-
-    def _journal(self) -> "Dataset":
-        return Dataset(self.spark, filesystem.join(self.path, "_journal", "rows"), self.schema)
-
-    def _applied_folder(self) -> str:
-        return filesystem.join(self.path, "_journal", "applied")
-
-    def _partition_key(self) -> Column:
-        return F.to_json(F.struct(*(name for name in self.partition_by if name != LOAD)))
-
     def _with_folders(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(day_folders(self.day_column)) if self.day_column else rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        return parquet_writer(self._with_folders(rows).select(*columns), self.partition_by)
+        """A writer of Snappy Parquet that gives each partition few, evenly sized files.
+
+        Unlike ``repartition``, the rebalance hint splits a partition that is too large, so one hot
+        region or day is still written by many tasks.
+        """
+        rows = self._with_folders(rows).select(*self.schema.names).to(self.schema)
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
+        writer = rows.write.format("parquet").option("compression", "snappy")
+        return writer.partitionBy(*self.partition_by)
 
     def _overwrite(self, rows: DataFrame, scope: str) -> None:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", scope).save(self.path)

@@ -10,7 +10,8 @@ def join(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
-def _open(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds a path, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     configuration = spark._jsparkSession.sessionState().newHadoopConf()
     return location.getFileSystem(configuration), location
@@ -18,25 +19,25 @@ def _open(spark: SparkSession, path: str) -> tuple[Any, Any]:
 
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its scheme and from its root, as the catalog needs it."""
-    storage, location = _open(spark, path)
+    storage, location = locate(spark, path)
     return storage.makeQualified(location).toString()
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there."""
-    storage, location = _open(spark, path)
-    return storage.exists(location)
-
-
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
-    storage, location = _open(spark, folder)
+    storage, location = locate(spark, folder)
     if not storage.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in storage.listStatus(location))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    storage, location = locate(spark, path)
+    return storage.getFileStatus(location).getLen()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. Having no content, it can never be half written."""
-    storage, location = _open(spark, path)
+    storage, location = locate(spark, path)
     storage.create(location, True).close()

@@ -1,6 +1,7 @@
 """Reading the input tables, each stored as ``NAME.parquet`` in one folder."""
 
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +9,10 @@ from chartlake import schemas
 from chartlake.operators.silver import unify
 from chartlake.sources import filesystem
 
+# Less compressed text than this is not worth a task; more than this fills one without help.
+_MIN_TASK_BYTES = 128 * 1024
+_FULL_TASK_BYTES = 128 * 1024 * 1024
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies. It may be one file or a folder of files."""
@@ -36,3 +41,24 @@ def read_bronze(
 ) -> dict[str, DataFrame]:
     """The raw tables of the given datasets, by dataset."""
     return {name: read_table(spark, data_dir, schemas.BRONZE_TABLES[name]) for name in datasets}
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
+    """One raw table, divided so that all cores share the work of parsing it."""
+    return spread(read_table(spark, data_dir, schemas.BRONZE_TABLES[dataset]))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Divide rows read from a few small files among the cores.
+
+    A Parquet row group is read by one task, which is too few for work as slow as parsing. Input
+    that occupies the cluster by itself is never shuffled.
+    """
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return rows
+    size = sum(filesystem.size(spark, unquote(file)) for file in files)
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    too_few = len(files) < tasks and size < cores * _FULL_TASK_BYTES
+    return rows.repartition(tasks) if too_few else rows

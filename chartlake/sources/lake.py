@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chartlake.sources import filesystem, scratch
-from chartlake.sources.dataset import Dataset, parquet_writer
+from chartlake.sources.dataset import Dataset
 
 
 def quote_name(name: str) -> str:
@@ -86,14 +86,23 @@ class Lake:
         """Register the partition folders that a table does not know yet. No file is changed."""
         self.spark.catalog.recoverPartitions(self.qualified(name))
 
-    def replace_table(self, name: str, folder: str, rows: DataFrame, *partition_by: str) -> None:
-        """Drop a table and create it anew from the rows; no file in its folder survives."""
-        self.drop_table(name)
-        parquet_writer(rows, partition_by).saveAsTable(
-            self.qualified(name),
-            mode="overwrite",
-            path=self.path(folder),
-            partitionOverwriteMode="static",
+    def register_table(self, name: str, dataset: Dataset) -> None:
+        """Declare a table over a dataset, with all the partitions that it has now."""
+        self.declare_table(name, dataset)
+        if dataset.partition_by:
+            self.discover_partitions(name)
+
+    def partitions(self, name: str) -> DataFrame:
+        """Each ``partition`` that the catalog knows for a table now, as ``column=value/...``."""
+        return self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}")
+
+    def overwrite_partition(self, name: str, column: str, value: str, rows: DataFrame) -> None:
+        """Make one partition of a table hold those of the rows that belong in it, even if none."""
+        self.spark.sql(
+            f"INSERT OVERWRITE {self.qualified(name)} PARTITION ({quote_name(column)} = {{value}}) "
+            "SELECT * FROM {rows}",
+            value=value,
+            rows=rows.where(rows[column] == value).drop(column).hint("rebalance"),
         )
 
     def drop_table(self, name: str) -> None:

@@ -1,24 +1,17 @@
 """DataFrames of a few rows that a job itself knows, such as a verdict or a catalog listing."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 
-def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
-    """The rows as literals in the plan; ``createDataFrame`` would start Python workers."""
-    if not rows:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-        return spark.range(0).select(*nulls).limit(0)
-    structs = [
-        F.struct(
-            *(
-                F.lit(value).cast(field.dataType).alias(field.name)
-                for value, field in zip(row, schema, strict=True)
-            )
-        )
-        for row in rows
-    ]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs).cast(ArrayType(schema))))
+def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
+    """The rows as one literal in the plan; ``createDataFrame`` would start Python workers."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    literal = F.from_json(F.lit(json.dumps(records)), ArrayType(schema), {"mode": "FAILFAST"})
+    table = spark.range(1, numPartitions=1).select(F.inline(literal))
+    # A limit of 0 lets the optimizer drop the joins and unions that an empty table takes part in.
+    return table if records else table.limit(0)

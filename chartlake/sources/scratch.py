@@ -39,6 +39,17 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_table(rows: DataFrame) -> DataFrame:
+    """Write the rows to a scratch table and read them back.
+
+    Loops need this: a checkpoint inherits its plan's size estimate, which every join multiplies,
+    whereas a table's size is measured afresh.
+    """
+    folder = new_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several writes use them. Lost blocks are recomputed."""
