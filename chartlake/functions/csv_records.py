@@ -8,7 +8,8 @@ stack, however long a field is.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+_OPENED = '"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPENED}"|[^",\r\n]*+)'
 
 
 def is_record(text: Column, width: int) -> Column:
@@ -19,7 +20,16 @@ def is_record(text: Column, width: int) -> Column:
 def split_record(text: Column, width: int) -> Column:
     """The fields of a record, still quoted; null unless it is exactly ``width`` fields."""
     fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(is_record(text, width), fields)
+    # Matching stops at the first flaw, so only a sound record can be put together again.
+    return F.when((F.size(fields) == width) & (F.array_join(fields, ",") == text), fields)
+
+
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether the text's last field opens a quote and does not close it.
+
+    A quote in the middle of a field opens nothing, so a stray one cannot swallow later records.
+    """
+    return text.rlike(rf'^(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z')
 
 
 def unquote(field: Column) -> Column:

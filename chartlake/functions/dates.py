@@ -21,3 +21,9 @@ def hour_start(time: Column | str) -> Column:
     ``date_trunc`` would pass through the session's zone and shift hours that it lacks.
     """
     return F.timestamp_add("HOUR", F.hour(time), F.to_date(time).cast("timestamp_ntz"))
+
+
+def in_utc(instant: Column | str) -> Column:
+    """An instant as a zoneless UTC time."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)

@@ -44,14 +44,14 @@ def json_kind(value: Column) -> Column:
 
 def json_text(value: Column) -> Column:
     """A JSON string or number as text; null for a value of any other kind."""
-    type_name = F.schema_of_variant(value)
-    text = value.try_cast("string")
+    # Only strings can be cast to bytes, which spares most values the slower look at their type.
+    string = value.try_cast("binary").cast("string")
+    type_name, text = F.schema_of_variant(value), value.try_cast("string")
     # Variants print 12.0 as 12, which would pass for an integer.
     lost_its_point = text.try_cast("long").isNotNull()
-    decimal_text = F.when(lost_its_point, F.concat(text, F.lit(".0"))).otherwise(text)
-    return F.when(type_name.isin("STRING", "BIGINT", "DOUBLE"), text).when(
-        type_name.startswith("DECIMAL"), decimal_text
-    )
+    decimal = F.when(lost_its_point, F.concat(text, F.lit(".0"))).otherwise(text)
+    number = F.when(type_name.isin("BIGINT", "DOUBLE"), text)
+    return F.coalesce(string, number.when(type_name.startswith("DECIMAL"), decimal))
 
 
 def json_boolean(value: Column) -> Column:

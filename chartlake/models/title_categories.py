@@ -53,9 +53,10 @@ def learn_votes(examples: DataFrame) -> DataFrame:
 
     Squaring lets one telling word outweigh several that turn up everywhere.
     """
-    uses = examples.select("label", F.explode(words("title")).alias("word")).groupBy("word", "label")
+    uses = examples.select("label", F.explode(words("title")).alias("word"))
     share = F.col("count") / (F.sum("count").over(Window.partitionBy("word")) + DAMPING)
-    return uses.count().select("word", "label", F.ceil(share * share * _FULL_VOTE).alias("vote"))
+    vote = F.ceil(share * share * _FULL_VOTE)
+    return uses.groupBy("word", "label").count().select("word", "label", vote.alias("vote"))
 
 
 def count_votes(videos: DataFrame, votes: DataFrame) -> DataFrame:

@@ -92,7 +92,8 @@ def _days_with_neighbours(readings: DataFrame) -> DataFrame:
         readings.groupBy(*_DAY)
         .agg(*(_log_count(F.max(count)).alias(name) for name, count in _COUNTS.items()))
         .select(*_DAY, F.struct("trending_date", chart_age().alias("age"), *_COUNTS).alias("today"))
-        .withColumns({"before": F.lag("today").over(in_order), "after": F.lead("today").over(in_order)})
+        .withColumn("before", F.lag("today").over(in_order))
+        .withColumn("after", F.lead("today").over(in_order))
     )
 
 

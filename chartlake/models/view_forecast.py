@@ -48,7 +48,8 @@ def chart_days(dated: DataFrame) -> DataFrame:
     last_read_on = F.last(F.when(is_reading, day), ignorenulls=True).over(earlier)
     growth = F.log(reading / last_reading) / F.datediff(day, last_read_on)
     doublings = F.log2(F.greatest(growth / _SLOWEST_GROWTH, F.lit(1.0)))
-    pace = F.when(growth.isNull(), 0).otherwise(F.least(F.ceil(2 * doublings) + 1, F.lit(PACES - 1)))
+    known_pace = F.least(F.ceil(2 * doublings) + 1, F.lit(PACES - 1))
+    pace = F.when(growth.isNull(), 0).otherwise(known_pace)
     is_followed = F.datediff(F.lead(day).over(in_order), day) == 1
     return (
         daily_views(dated.where(has_plausible_views()))
@@ -82,8 +83,9 @@ class GrowthModel:
             )
             .agg(F.sum("count").alias("count"))
         )
+        examples = [F.sum("count").alias("examples")]
         cells = summarise_with_median(
-            histogram, ["age", "pace"], "steps", "count", "median", [F.sum("count").alias("examples")]
+            histogram, ["age", "pace"], "steps", "count", "median", examples
         )
         learned = {
             (cell.age, cell.pace): cell.median * _GROWTH_STEP

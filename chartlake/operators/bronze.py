@@ -49,7 +49,7 @@ def _as_pieces(dataset: str, table: DataFrame) -> DataFrame:
     )
 
 
-def as_table(pieces: DataFrame, dataset: str) -> DataFrame:
+def in_own_layout(pieces: DataFrame, dataset: str) -> DataFrame:
     """One dataset's pieces, back in the layout of its own table."""
     columns = schemas.INPUT_TABLES[schemas.BRONZE_TABLES[dataset]].names
     own = pieces.where(F.col("dataset") == dataset).withColumnsRenamed(_OWN_NAMES[dataset])

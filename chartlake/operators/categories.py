@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartlake import schemas
 from chartlake.functions.aggregates import heaviest, nulls_last
 from chartlake.functions.json_values import json_boolean, json_text, with_document
 from chartlake.functions.parsing import to_integer
@@ -36,6 +37,7 @@ def convert_lists(files: DataFrame) -> DataFrame:
     )
     category_id = to_integer(F.col("id"), "int")
     failed_file = F.col("failed_body").isNotNull()
+    raw_text = F.coalesce("failed_body", F.to_json("item"))
     return values.select(
         region_of_path("file_path").alias("region"),
         category_id.alias("category_id"),
@@ -44,7 +46,7 @@ def convert_lists(files: DataFrame) -> DataFrame:
         "file_path",
         (F.col("position") + 1).cast("long").alias("piece_no"),
         "landed_at",
-        F.when(category_id.isNull(), F.coalesce("failed_body", F.to_json("item"))).alias("raw_text"),
+        F.when(category_id.isNull(), raw_text).alias("raw_text"),
         F.when(failed_file, "not a JSON object with an items array")
         .when(category_id.isNull(), "no integer id")
         .alias("reason"),
@@ -53,9 +55,7 @@ def convert_lists(files: DataFrame) -> DataFrame:
 
 def rejected_lists(converted: DataFrame) -> DataFrame:
     """The unreadable files and items, in the layout of the quarantine."""
-    return converted.where(F.col("reason").isNotNull()).select(
-        F.lit("category").alias("dataset"), "file_path", "piece_no", "landed_at", "raw_text", "reason"
-    )
+    return converted.where(F.isnotnull("reason")).select(*schemas.QUARANTINE.names)
 
 
 def newest_entries(converted: DataFrame) -> DataFrame:
@@ -96,7 +96,8 @@ def merge_entries(lookup: DataFrame, delivered: DataFrame) -> DataFrame:
 def with_category_name(silver: DataFrame, lookup: DataFrame) -> DataFrame:
     """Every observation with the name that the lookup most often gives its category, if any."""
     uses = lookup.groupBy("category_id", "category_name").count()
-    names = uses.groupBy("category_id").agg(heaviest("category_name", "count").alias("category_name"))
+    usual_name = heaviest("category_name", "count").alias("category_name")
+    names = uses.groupBy("category_id").agg(usual_name)
     named = silver.join(as_lookup(names), "category_id", "left")
     return named.select(*silver.columns, "category_name")
 
@@ -106,7 +107,9 @@ def unlisted_categories(silver: DataFrame, lookup: DataFrame) -> DataFrame:
     used = (
         silver.where(F.col("category_id").isNotNull() & (F.col("region") != ""))
         .groupBy(*ENTRY_KEY)
-        .agg(F.count("*").alias("observations"), F.count_distinct("video_id").alias("unique_videos"))
+        .agg(
+            F.count("*").alias("observations"), F.count_distinct("video_id").alias("unique_videos")
+        )
     )
     known_ids = lookup.select("category_id", F.lit(True).alias("listed")).distinct()
     return (

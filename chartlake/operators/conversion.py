@@ -1,7 +1,7 @@
 """Turning raw Bronze pieces into typed Silver rows.
 
 A piece is one CSV record, one JSON line or one API reply. Each converter reads every piece once
-and returns accepted and rejected pieces in one frame, which ``accepted`` and ``rejected`` split.
+and returns accepted and rejected pieces together, in the layout ``schemas.CONVERSION``.
 Only a piece's shape can get it rejected; a single unreadable value just becomes null.
 """
 
@@ -85,9 +85,8 @@ def convert_csv(records: DataFrame) -> DataFrame:
         for position, column in enumerate(CSV_LAYOUT.values())
         if column
     }
-    raw_text = F.when(F.col("fields").isNull(), F.col("record_text"))
     return _typed(
-        _stripped(split, texts, raw_text),
+        _stripped(split, texts, "record_text", F.isnull("fields")),
         "csv",
         duration=F.lit(None).cast("string"),
         region=region_of_path("file_path"),
@@ -99,9 +98,9 @@ def convert_json(lines: DataFrame) -> DataFrame:
     """One row for each line. Keys other than ``JSON_KEYS`` are ignored."""
     parsed = with_document(lines, "line", F.col("line_text"), JSON_LAYOUT)
     texts = {key: json_text(F.col("line")[key]) for key in JSON_KEYS}
-    raw_text = F.when(F.col("line").isNull(), F.col("line_text"))
+    numbered = parsed.withColumn("piece_no", F.col("line_no"))
     return _typed(
-        _stripped(parsed.withColumn("piece_no", F.col("line_no")), texts, raw_text),
+        _stripped(numbered, texts, "line_text", F.isnull("line")),
         "json",
         region=F.upper("region"),
         trending_date=parsing.to_iso_date(F.col("trending_date")),
@@ -124,10 +123,10 @@ def convert_api(pages: DataFrame) -> DataFrame:
     )
     texts = {column: json_text(F.col(f"item.{path}")) for column, path in API_PATHS.items()}
     return _typed(
-        _stripped(items, texts, F.col("failed_body"), "fetched_at"),
+        _stripped(items, texts, "failed_body", F.isnull("item"), "fetched_at"),
         "api",
         region=region_of_path("file_path"),
-        trending_date=F.to_date("fetched_at"),
+        trending_date=F.when(~F.col("is_malformed"), F.to_date("fetched_at")),
     )
 
 
@@ -139,27 +138,16 @@ def convert(bronze: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(CONVERTERS[source](pieces) for source, pieces in bronze.items())
 
 
-def accepted(converted: DataFrame) -> DataFrame:
-    """The Silver rows of a conversion, followed by where each came from."""
-    return converted.where(F.col("raw_text").isNull()).select(*schemas.CONVERTED.names, *LINEAGE)
-
-
-def rejected(converted: DataFrame) -> DataFrame:
-    """The malformed pieces of a conversion, in the layout of the quarantine."""
-    reasons = F.create_map(*(F.lit(text) for pair in REJECT_REASONS.items() for text in pair))
-    return converted.where(F.col("raw_text").isNotNull()).select(
-        F.col("source_format").alias("dataset"),
-        *LINEAGE,
-        "raw_text",
-        reasons[F.col("source_format")].alias("reason"),
-    )
-
-
 def _stripped(
-    pieces: DataFrame, texts: Mapping[str, Column], raw_text: Column, *kept: str
+    pieces: DataFrame, texts: Mapping[str, Column], raw_text: str, is_malformed: Column, *kept: str
 ) -> DataFrame:
-    values = [strip_to_null(text).alias(column) for column, text in texts.items()]
-    return pieces.select(*values, *LINEAGE, raw_text.alias("raw_text"), *kept)
+    return pieces.select(
+        *(strip_to_null(text).alias(column) for column, text in texts.items()),
+        F.col(raw_text).alias("raw_text"),
+        is_malformed.alias("is_malformed"),
+        *LINEAGE,
+        *kept,
+    )
 
 
 def _typed(texts: DataFrame, source: str, **by_source: Column) -> DataFrame:
@@ -170,5 +158,6 @@ def _typed(texts: DataFrame, source: str, **by_source: Column) -> DataFrame:
         "comment_count": parsing.to_integer(F.col("comment_count"), "long"),
         "published_at": parsing.to_utc_time(F.col("published_at")),
         "source_format": F.lit(source),
+        "reason": F.when(F.col("is_malformed"), REJECT_REASONS[source]),
     }
-    return texts.withColumns(typed | by_source).select(*schemas.CONVERTED.names, *LINEAGE, "raw_text")
+    return texts.withColumns(typed | by_source).select(*schemas.CONVERSION.names)

@@ -16,7 +16,7 @@ from chartlake import schemas
 from chartlake.operators.joins import join_on, union_all
 from chartlake.operators.silver import with_null_for_empty_region
 
-_IDENTIFIERS = ("region", "channel_title", "category_id", "video_id")
+IDENTIFIERS = ("region", "channel_title", "category_id", "video_id")
 
 # How two partial results of each tally combine, and the column that each distinct count is over.
 TALLIES: dict[str, Callable[[str], Column]] = {
@@ -35,7 +35,7 @@ def tally(silver: DataFrame) -> DataFrame:
     """Each observation as a tally of one. Dated Silver has no comments and so gets none."""
     comments = F.col("comment_count") if "comment_count" in silver.columns else F.lit(None)
     return with_null_for_empty_region(silver).select(
-        *_IDENTIFIERS,
+        *IDENTIFIERS,
         F.lit(1).cast("long").alias("observations"),
         F.col("view_count").isNotNull().cast("long").alias("rows_with_views"),
         F.col("view_count").alias("views"),
@@ -47,7 +47,7 @@ def tally(silver: DataFrame) -> DataFrame:
 
 def compact(tallies: DataFrame) -> DataFrame:
     """One tally per video, channel, category and region: all that any Gold table needs."""
-    return tallies.groupBy(*_IDENTIFIERS).agg(
+    return tallies.groupBy(*IDENTIFIERS).agg(
         *(combine(name).alias(name) for name, combine in TALLIES.items())
     )
 
@@ -175,20 +175,17 @@ CATEGORY = GoldTable(
 TABLES = (TRENDING, CHANNEL, CATEGORY)
 
 
-def table_totals(stored: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per Gold table, given by name: its rows, regions, observations and views.
+def table_totals(table: GoldTable, stored: DataFrame) -> DataFrame:
+    """One row: a Gold table's rows, regions, observations and views.
 
     All but the first agree across the tables of one build.
     """
-    return union_all(
-        stored[table.name].agg(
-            F.lit(table.name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.count_distinct("region").alias("regions"),
-            F.coalesce(F.sum(table.column_of("observations")), F.lit(0)).alias("observations"),
-            F.sum("total_views").alias("total_views"),
-        )
-        for table in TABLES
+    return stored.agg(
+        F.lit(table.name).alias("table_name"),
+        F.count("*").alias("row_count"),
+        F.count_distinct("region").alias("regions"),
+        F.coalesce(F.sum(table.column_of("observations")), F.lit(0)).alias("observations"),
+        F.sum("total_views").alias("total_views"),
     )
 
 

@@ -11,7 +11,6 @@ from chartlake.sources.scratch import materialise
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 16
-_FILTERING_JOINS = ("left_semi", "left_anti")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -24,21 +23,22 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     twins = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     joined = left.join(right.withColumnsRenamed(twins), matches, how)
-    if how in _FILTERING_JOINS:
-        return joined
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
     return joined.drop(*twins.values())
 
 
-def size_in_bytes(rows: DataFrame) -> int:
-    """Roughly how much memory the rows take. This runs a job."""
-    variable = [field.name for field in rows.schema if not isinstance(field.dataType, NumericType)]
-    row_bytes = sum(
-        (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in variable),
-        F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("long"),
+def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each distinct row that is not among those ``seen``, null equalling null.
+
+    One grouping does what ``subtract`` needs an anti join and a further shuffle for, and it
+    collapses a hot row's copies before they are shuffled.
+    """
+    marked = rows.select("*", F.lit(False).alias("_seen")).union(
+        seen.select(*rows.columns, F.lit(True))
     )
-    return rows.agg(F.sum(row_bytes)).collect()[0][0] or 0
+    merged = marked.groupBy(*rows.columns).agg(F.bool_or("_seen").alias("_seen"))
+    return merged.where(~F.col("_seen")).drop("_seen")
 
 
 def as_lookup(rows: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -50,3 +50,13 @@ def as_lookup(rows: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -
     """
     stored = materialise(rows)
     return F.broadcast(stored) if size_in_bytes(stored) <= max_broadcast_bytes else stored
+
+
+def size_in_bytes(rows: DataFrame) -> int:
+    """Roughly how much memory the rows take. This runs a job."""
+    variable = [field.name for field in rows.schema if not isinstance(field.dataType, NumericType)]
+    row_bytes = sum(
+        (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in variable),
+        F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("long"),
+    )
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0

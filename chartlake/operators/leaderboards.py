@@ -34,8 +34,8 @@ def by_views(table: GoldTable, rows: DataFrame, limit: int | None = None) -> Dat
 
 def by_region_then_views(table: GoldTable, rows: DataFrame, limit: int) -> DataFrame:
     """The head of a Gold table sorted by region and then views; later regions may be absent."""
-    subject = table.keys[0]
-    order = [F.asc_nulls_last("region"), F.desc_nulls_last("total_views"), F.asc_nulls_last(subject)]
+    subject, region = map(F.asc_nulls_last, table.keys)
+    order = [region, F.desc_nulls_last("total_views"), subject]
     return first_rows(_summary(table, rows), order, limit)
 
 

@@ -166,7 +166,9 @@ def null_percentages(silver: DataFrame, thresholds: Thresholds = DEFAULT_THRESHO
     )
 
 
-def quality_by_chart_day(dated: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def quality_by_chart_day(
+    dated: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """The data checks applied to each chart day, to find the days that make Silver fail."""
     return (
         dated.groupBy("trending_date")

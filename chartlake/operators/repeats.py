@@ -1,6 +1,6 @@
 """Investigating why videos repeat in Silver, and what the repeats do to its totals."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake import schemas
@@ -73,22 +73,27 @@ def classify_repeats(dated: DataFrame) -> DataFrame:
     )
 
 
+def _seen_by_each_source() -> list[Column]:
+    source = F.col("source_format")
+    return [F.bool_or(source == name).alias(name) for name in schemas.SOURCES]
+
+
 def attribute_conflicts(silver: DataFrame) -> DataFrame:
     """The videos whose observations disagree on title, channel, category or publication time.
 
-    Equal descriptions are collapsed first, so the five distinct counts see few rows per video.
+    Equal descriptions are collapsed first, so the four distinct counts see few rows per video.
     """
     descriptions = (
         silver.where(F.isnotnull("video_id"))
-        .groupBy("video_id", *_ATTRIBUTES, "source_format")
-        .count()
+        .groupBy("video_id", *_ATTRIBUTES)
+        .agg(F.count("*").alias("rows"), *_seen_by_each_source())
     )
     return (
         descriptions.groupBy("video_id")
         .agg(
             *(F.count_distinct(column).alias(name) for column, name in _ATTRIBUTES.items()),
-            F.sum("count").alias("observations"),
-            F.count_distinct("source_format").alias("sources"),
+            F.sum("rows").alias("observations"),
+            sum(F.bool_or(name).cast("long") for name in schemas.SOURCES).alias("sources"),
         )
         .where(F.greatest(*_ATTRIBUTES.values()) > 1)
     )
@@ -96,15 +101,15 @@ def attribute_conflicts(silver: DataFrame) -> DataFrame:
 
 def source_overlap(silver: DataFrame) -> DataFrame:
     """Per region, how many videos each combination of sources has seen."""
-    sources = sorted(schemas.SOURCES)
-    seen_by = {name: F.bool_or(F.col("source_format") == name) for name in sources}
+    sources = labels_where({name: F.col(name) for name in sorted(schemas.SOURCES)})
     return (
         with_null_for_empty_region(silver)
         .where(F.isnotnull("video_id"))
         .groupBy("region", "video_id")
-        .agg(F.array_join(labels_where(seen_by), ",").alias("sources"), F.count("*").alias("rows"))
-        .groupBy("region", "sources")
+        .agg(F.count("*").alias("rows"), *_seen_by_each_source())
+        .groupBy("region", *schemas.SOURCES)
         .agg(F.count("*").alias("videos"), F.sum("rows").alias("observations"))
+        .select("region", F.array_join(sources, ",").alias("sources"), "videos", "observations")
     )
 
 
@@ -112,14 +117,15 @@ def region_overlap(silver: DataFrame) -> DataFrame:
     """Each pair of regions that share a video, with their Jaccard similarity.
 
     Videos are never paired or joined. They are counted by the set of regions that shows them,
-    and only those few distinct sets are spread over the cells of the result.
+    which names each region once however often it showed the video, and only the distinct sets
+    are spread over the cells of the result.
     """
     region_sets = (
         silver.where(F.isnotnull("video_id") & (F.col("region") != ""))
         .select("video_id", "region")
         .distinct()
         .groupBy("video_id")
-        .agg(F.sort_array(F.collect_set("region")).alias("regions"))
+        .agg(F.sort_array(F.collect_list("region")).alias("regions"))
         .groupBy("regions")
         .count()
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.functions.parsing import duration_seconds
+from chartlake.operators.joins import union_all
 from chartlake.operators.medians import summarise_with_median
 from chartlake.operators.silver import with_null_for_empty_region
 
@@ -21,32 +22,47 @@ def dashboard_cube(dated: DataFrame) -> DataFrame:
     """Totals and exact distinct counts for every subset of ``DIMENSIONS``.
 
     ``rolled_up`` has one bit for each dimension that a row totals over, the month being the
-    highest, which tells a subtotal's null from a real one. Sightings are collapsed per video
-    first, so the cube multiplies far fewer rows.
+    highest, which tells a subtotal's null from a real one. A plain ``cube`` with two distinct
+    counts would shuffle every row 24 times; here rows are multiplied only after the shuffles.
     """
-    per_video = (
-        with_chart_month(with_null_for_empty_region(dated))
-        .groupBy(*DIMENSIONS, "video_id", "channel_title")
+    rows = with_chart_month(with_null_for_empty_region(dated))
+    sums = rows.groupBy(*DIMENSIONS).agg(
+        F.count("*").alias("rows"),
+        F.count("view_count").alias("rows_with_views"),
+        F.sum("view_count").alias("views"),
+        F.sum("like_count").alias("likes"),
+    )
+    members = [_members_at_every_level(rows, column) for column in ("video_id", "channel_title")]
+    return (
+        union_all([_at_every_level(sums), *members])
+        .groupBy("rolled_up", *DIMENSIONS)
         .agg(
-            F.count("*").alias("rows"),
-            F.count("view_count").alias("rows_with_views"),
-            F.sum("view_count").alias("views"),
-            F.sum("like_count").alias("likes"),
+            F.sum("rows").alias("total_rows"),
+            F.count("video_id").alias("unique_videos"),
+            F.count("channel_title").alias("unique_channels"),
+            F.sum("views").alias("total_views"),
+            F.sum("likes").alias("total_likes"),
+            F.try_divide(F.sum("views"), F.sum("rows_with_views")).alias("avg_views_per_row"),
         )
     )
-    figures = {
-        "total_rows": F.sum("rows"),
-        "unique_videos": F.count_distinct("video_id"),
-        "unique_channels": F.count_distinct("channel_title"),
-        "total_views": F.sum("views"),
-        "total_likes": F.sum("likes"),
-        "avg_views_per_row": F.try_divide(F.sum("views"), F.sum("rows_with_views")),
+
+
+def _members_at_every_level(rows: DataFrame, column: str) -> DataFrame:
+    """Each value of a column once for every cell of the cube that it occurs in.
+
+    However hot a value is, it brings at most one row per finest cell to its task.
+    """
+    finest = rows.select(*DIMENSIONS, column).distinct().repartition(column)
+    return _at_every_level(finest).distinct()
+
+
+def _at_every_level(cells: DataFrame) -> DataFrame:
+    levels = F.lit(list(range(2 ** len(DIMENSIONS))))
+    kept = {
+        name: F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(name))
+        for bit, name in enumerate(reversed(DIMENSIONS))
     }
-    cube = per_video.cube(*DIMENSIONS).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        *(figure.alias(name) for name, figure in figures.items()),
-    )
-    return cube.select("rolled_up", *DIMENSIONS, *figures)
+    return cells.withColumn("rolled_up", F.explode(levels)).withColumns(kept)
 
 
 def category_engagement(silver: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructType
 
 from chartlake import schemas
 from chartlake.operators.gold import GoldTable
-from chartlake.operators.joins import join_on, union_all
+from chartlake.operators.joins import union_all, unseen
 
 
 def counted_schema(table: GoldTable) -> StructType:
@@ -22,12 +22,8 @@ def counted_schema(table: GoldTable) -> StructType:
 def new_values(table: GoldTable, tallies: DataFrame, counted: DataFrame) -> DataFrame:
     """The values in the tallies that their group's distinct counts have not ``counted`` yet."""
     values = [F.col(over).cast("string").alias(name) for name, over in table.distinct.items()]
-    offered = (
-        tallies.unpivot(list(table.keys), values, "measure", "value")
-        .where(F.isnotnull("value"))
-        .distinct()
-    )
-    return join_on(offered, counted, offered.columns, "left_anti")
+    offered = tallies.unpivot(list(table.keys), values, "measure", "value")
+    return unseen(offered.where(F.isnotnull("value")), counted)
 
 
 def folded(table: GoldTable, stored: DataFrame, tallies: DataFrame, new: DataFrame) -> DataFrame:

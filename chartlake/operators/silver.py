@@ -4,7 +4,7 @@ A Silver row is one observation: one video seen by one source on one region's ch
 repeats is usually a later sighting, so nothing here removes rows unless it is asked to.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import or_
 
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake import schemas
+from chartlake.functions.quoting import quote_text
 from chartlake.functions.text import empty_to_null, labels_where, strip_to_null
 from chartlake.operators.joins import union_all
 
@@ -31,21 +32,22 @@ _RECENCY = (
 
 
 def unify(sources: Mapping[str, DataFrame]) -> DataFrame:
-    """All rows of the sources in the unified layout, with each source's name as ``source_format``.
+    """All rows of the sources in the unified layout; ``source_format`` names each row's own."""
+    return union_all(
+        rows.selectExpr(*unified_columns(source, rows.columns)) for source, rows in sources.items()
+    )
 
-    A column that a source lacks is null, and so is a value that does not fit the unified type.
-    """
-    return union_all(_conform(rows, source) for source, rows in sources.items())
 
+def unified_columns(source: str, present: Iterable[str]) -> list[str]:
+    """The SQL expressions that put a source with the ``present`` columns into the unified layout.
 
-def _conform(rows: DataFrame, source: str) -> DataFrame:
-    values = {name: F.col(name) for name in rows.columns} | {"source_format": F.lit(source)}
-    return rows.select(
-        *(
-            values.get(field.name, F.lit(None)).try_cast(field.dataType).alias(field.name)
-            for field in schemas.UNIFIED
-        )
-    )
+    A column that the source lacks is null, and so is a value that does not fit the unified type.
+    """
+    values = {name: name for name in present} | {"source_format": quote_text(source)}
+    return [
+        f"TRY_CAST({values.get(name, 'NULL')} AS {field.dataType.simpleString()}) AS {name}"
+        for name, field in zip(schemas.UNIFIED.names, schemas.UNIFIED, strict=True)
+    ]
 
 
 def with_null_for_empty_region(rows: DataFrame) -> DataFrame:

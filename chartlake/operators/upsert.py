@@ -1,29 +1,30 @@
 """Merging newly converted observations into dated Silver."""
 
 from functools import reduce
-from operator import and_
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.operators.joins import as_lookup
 
 MERGE_KEY = ["video_id", "region", "trending_date", "source_format"]
+INCOMPLETE_KEY = "incomplete merge key"
 _VALUES = [name for name in schemas.DATED.names if name not in (*MERGE_KEY, "loaded_at")]
 
 
-def has_merge_key() -> Column:
-    """Whether a row says which observation it is a version of."""
-    return reduce(and_, map(F.isnotnull, MERGE_KEY))
+def reject_incomplete_keys(converted: DataFrame) -> DataFrame:
+    """A conversion that also rejects the rows that cannot say which observation they revise."""
+    lacks_key = reduce(or_, map(F.isnull, MERGE_KEY))
+    return converted.withColumn("reason", F.coalesce("reason", F.when(lacks_key, INCOMPLETE_KEY)))
 
 
 def latest_changes(accepted: DataFrame) -> DataFrame:
     """Per merge key, the converted row that landed last, in the layout of dated Silver."""
     version = F.struct(F.col("landed_at").alias("loaded_at"), "file_path", "piece_no", *_VALUES)
     return (
-        accepted.where(has_merge_key())
-        .groupBy(*MERGE_KEY)
+        accepted.groupBy(*MERGE_KEY)
         .agg(F.max(version).alias("latest"))
         .select(*MERGE_KEY, "latest.*")
         .select(*schemas.DATED.names)

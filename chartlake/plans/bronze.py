@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from chartlake import schemas
 from chartlake.operators import bronze, conversion
 from chartlake.operators.joins import as_lookup
-from chartlake.sources.dataset import LOAD, Dataset
+from chartlake.sources.conversions import ConversionStore
+from chartlake.sources.dataset import LOAD
 from chartlake.sources.inputs import read_bronze, read_for_parsing
 from chartlake.sources.lake import Lake
 from chartlake.sources.ledger import Ledger
-from chartlake.sources.scratch import cached
+from chartlake.sources.raw_files import read_deliveries
 
 _FILE = ["dataset", "file_path"]
 
@@ -35,47 +36,37 @@ def land(lake: Lake, deliveries: Mapping[str, DataFrame]) -> DataFrame:
     return ledger.only_finished(area.read()).drop(LOAD)
 
 
-def land_deliveries(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Add all raw deliveries to the append-only Bronze area and report what it holds."""
+def land_tables(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Add the raw tables' files to the append-only Bronze area and report what it holds."""
     deliveries = read_bronze(spark, data_dir, schemas.BRONZE_TABLES)
     return bronze.inventory(land(lake or Lake.open(spark), deliveries))
 
 
-def quarantine(lake: Lake, job: str) -> Dataset:
-    """Where a job sets aside the raw text that it cannot read."""
-    return lake.dataset(f"quarantine/{job}", schemas.QUARANTINE)
+def land_files(lake: Lake, raw_dir: str) -> DataFrame:
+    """Add delivered CSV and JSON files to the append-only Bronze area and report what it holds."""
+    return bronze.inventory(land(lake, read_deliveries(lake.spark, raw_dir)))
 
 
-def converted_silver(lake: Lake, source: str) -> Dataset:
-    """Where the Silver rows converted from a source are kept, by chart day."""
-    return lake.dataset_by_day(f"silver/{source}", schemas.CONVERTED)
-
-
-def convert_source(lake: Lake, source: str, pieces: DataFrame) -> None:
-    """Replace a source's Silver rows and quarantine by the conversion of its raw pieces."""
-    with cached(conversion.CONVERTERS[source](pieces)) as converted:
-        converted_silver(lake, source).replace(conversion.accepted(converted))
-        quarantine(lake, source).replace(conversion.rejected(converted))
+def convert_source(lake: Lake, data_dir: str, source: str) -> ConversionStore:
+    """Replace a source's Silver rows and quarantine by the conversion of its raw table."""
+    store = ConversionStore.rebuilt(lake, source)
+    store.replace(conversion.CONVERTERS[source](read_for_parsing(lake.spark, data_dir, source)))
+    return store
 
 
 def csv_to_silver(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Convert the regional CSV files to typed Silver Parquet, quarantining malformed records."""
-    return _to_silver(lake or Lake.open(spark), data_dir, "csv")
+    return convert_source(lake or Lake.open(spark), data_dir, "csv").observations()
 
 
 def json_to_silver(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Convert the JSON-lines exports to typed Silver Parquet, quarantining malformed lines."""
-    return _to_silver(lake or Lake.open(spark), data_dir, "json")
+    return convert_source(lake or Lake.open(spark), data_dir, "json").observations()
 
 
 def api_to_silver(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Flatten stored API replies to one Silver row per video, quarantining failed replies."""
-    return _to_silver(lake or Lake.open(spark), data_dir, "api")
-
-
-def _to_silver(lake: Lake, data_dir: str, source: str) -> DataFrame:
-    convert_source(lake, source, read_for_parsing(lake.spark, data_dir, source))
-    return converted_silver(lake, source).read().select(*schemas.CONVERTED.names)
+    return convert_source(lake or Lake.open(spark), data_dir, "api").observations()
 
 
 def reject_audit(spark: SparkSession, data_dir: str) -> DataFrame:

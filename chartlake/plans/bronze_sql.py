@@ -7,6 +7,7 @@ The tests cover those cases against Python's parser instead.
 _FIELD = r'("(?:[^"]|"")*"|[^",\r\n]*)'
 _RECORD = ",".join([_FIELD] * 11)
 _TIME = r"\d{4}-\d\d-\d\d[Tt]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?([Zz]|[+-]\d\d:\d\d)"
+_NUMBERS = "'BIGINT', 'UBIGINT', 'DOUBLE'"
 
 REGION_FOLDER = "nullif(regexp_extract(file_path, '(?:^|/)region=([^/]*)/', 1), '')"
 HAS_ITEMS = "coalesce(json_type(try_cast(body AS JSON), '$.items') = 'ARRAY', false)"
@@ -16,7 +17,7 @@ IS_RECORD = f"regexp_full_match(record_text, '{_RECORD}')"
 
 def text_at(document: str, path: str) -> str:
     """SQL for the stripped text of the JSON string or number at a path."""
-    return f"""CASE WHEN json_type({document}, '$.{path}') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
+    return f"""CASE WHEN json_type({document}, '$.{path}') IN ('VARCHAR', {_NUMBERS})
         THEN nullif(trim(json_extract_string({document}, '$.{path}'), ' '), '') END"""
 
 
@@ -85,8 +86,9 @@ FROM texts
 """
 
 API_REPLIES = f"""
-SELECT *, CASE WHEN {HAS_ITEMS} THEN list_filter(json_extract(try_cast(body AS JSON), '$.items[*]'),
-                                                 lambda item: json_type(item) = 'OBJECT') END AS items
+SELECT *, CASE WHEN {HAS_ITEMS} THEN list_filter(
+    json_extract(try_cast(body AS JSON), '$.items[*]'), lambda item: json_type(item) = 'OBJECT'
+) END AS items
 FROM bronze_api_pages
 """
 
@@ -136,15 +138,17 @@ SCHEMA_DRIFT = f"""
 WITH entries AS (
     SELECT file_path, landed_at, entry.key AS key_name, entry.type AS kind
     FROM bronze_json_lines, json_each(if({IS_OBJECT}, line_text, '{{}}')) AS entry
-    QUALIFY row_number() OVER (PARTITION BY file_path, line_no, entry.key ORDER BY entry.id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY file_path, line_no, entry.key ORDER BY entry.id DESC) = 1
 )
 SELECT key_name,
        CASE WHEN kind = 'VARCHAR' THEN 'string'
-            WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+            WHEN kind IN ({_NUMBERS}) THEN 'number'
             ELSE lower(kind) END AS value_kind,
        count(*) AS line_count, count(DISTINCT file_path) AS file_count,
        min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at,
        key_name IN ('video_id', 'title', 'channel_title', 'category_id', 'view_count', 'like_count',
-                    'comment_count', 'published_at', 'duration', 'region', 'trending_date') AS expected
+                    'comment_count', 'published_at', 'duration', 'region', 'trending_date')
+           AS expected
 FROM entries GROUP BY key_name, value_kind
 """

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartlake import schemas
 from chartlake.operators import categories
-from chartlake.plans.bronze import quarantine
 from chartlake.sources.dataset import Dataset
 from chartlake.sources.inputs import read_for_parsing, read_silver, read_table
 from chartlake.sources.journal import Journal
@@ -16,7 +15,7 @@ def load_lists(spark: SparkSession, data_dir: str, lake: Lake | None = None) ->
     """Turn the delivered category lists into a lookup with one entry per region and category."""
     lake = lake or Lake.open(spark)
     with cached(categories.convert_lists(read_for_parsing(spark, data_dir, "category"))) as items:
-        quarantine(lake, "category").replace(categories.rejected_lists(items))
+        lake.store("categories/quarantine", categories.rejected_lists(items))
         return lake.store("categories/delivered", categories.newest_entries(items))
 
 

@@ -1,4 +1,4 @@
-"""Keeping dated Silver in ``year=/month=/day=`` folders: writing, discovering, adding and merging."""
+"""Dated Silver in ``year=/month=/day=`` folders: writing, discovering, adding and merging."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,21 +6,20 @@ from pyspark.sql import functions as F
 from chartlake import schemas
 from chartlake.functions.dates import DAY_FOLDERS
 from chartlake.operators import conversion, inspection, upsert
-from chartlake.plans.bronze import quarantine
-from chartlake.session import run_together
 from chartlake.sources import filesystem
+from chartlake.sources.conversions import ConversionStore
 from chartlake.sources.dataset import LOAD, Dataset
 from chartlake.sources.inputs import read_dated, read_for_parsing
 from chartlake.sources.journal import Journal
 from chartlake.sources.lake import Lake
-from chartlake.sources.scratch import as_table, cached
+from chartlake.sources.scratch import as_table
 
 EXTERNAL_TABLE = "trending_silver"
 
 
 def stored_days(lake: Lake) -> Dataset:
     """The lake's dated Silver. Rows without a chart day share one partition."""
-    return lake.dataset_by_day("silver/dated", schemas.DATED)
+    return lake.dataset("silver/dated", schemas.DATED).by_day()
 
 
 def store_by_day(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -30,13 +29,13 @@ def store_by_day(spark: SparkSession, data_dir: str, lake: Lake | None = None) -
     return inspection.contents(days.read(), *DAY_FOLDERS)
 
 
-def discover_days(lake: Lake, days: Dataset, table: str = EXTERNAL_TABLE) -> DataFrame:
-    """Register the day folders that an external table does not know yet, and list them.
+def discover_days(lake: Lake, table: str = EXTERNAL_TABLE) -> DataFrame:
+    """Register the day folders of dated Silver that an external table lacks, and list them.
 
-    The table is declared over the dataset if it does not exist. No file is changed.
+    The table is declared if it does not exist. No file is changed.
     """
     if table not in lake.relations():
-        lake.declare_table(table, days)
+        lake.declare_table(table, stored_days(lake))
     known = lake.partitions(table)
     lake.discover_partitions(table)
     found = lake.partitions(table).join(known, "partition", "left_anti")
@@ -46,17 +45,17 @@ def discover_days(lake: Lake, days: Dataset, table: str = EXTERNAL_TABLE) -> Dat
 
 def batched_days(lake: Lake) -> Dataset:
     """Dated Silver that grows in batches, each with a folder of its own inside its days."""
-    return lake.dataset_by_day("silver/dated_batches", schemas.DATED).by_load()
+    return lake.dataset("silver/dated_batches", schemas.DATED).by_day().by_load()
 
 
-def add_batch(lake: Lake, rows: DataFrame, batch_id: str) -> DataFrame:
-    """Add new and late observations, and report each day's rows without and with the batch.
+def add_batch(lake: Lake, rows: DataFrame, load_id: str) -> DataFrame:
+    """Add observations to their days, and report each day's rows without and with them.
 
-    No earlier file is read or rewritten, and a retry under the same id adds nothing.
+    No earlier file is rewritten, and a retry under the same id adds nothing.
     """
     days = batched_days(lake)
-    days.add_load(rows, batch_id)
-    before, after = F.count_if(F.col(LOAD) != batch_id), F.count("*")
+    days.add_load(rows, load_id)
+    before, after = F.count_if(F.col(LOAD) != load_id), F.count("*")
     outcome = F.when(before == 0, "new").when(before == after, "untouched").otherwise("backfilled")
     return (
         days.read()
@@ -70,39 +69,36 @@ def add_batch(lake: Lake, rows: DataFrame, batch_id: str) -> DataFrame:
     )
 
 
-def merge_records(lake: Lake, records: DataFrame) -> DataFrame:
-    """Upsert CSV records into the lake's dated Silver, and give its rows with their ``outcome``.
+def backfill(spark: SparkSession, data_dir: str, lake: Lake, load_id: str) -> DataFrame:
+    """Add a load of new and late observations, touching only the days that receive rows."""
+    return add_batch(lake, read_dated(spark, data_dir), load_id)
 
-    Only the days that the records name are read and rewritten. Malformed records and rows with
-    an incomplete key are set aside.
-    """
-    days = stored_days(lake)
-    journal = Journal(days, filesystem.join(days.path, "_journal"))
-    journal.recover()
-    with cached(conversion.convert_csv(records)) as converted:
-        accepted = conversion.accepted(converted)
-        changes = as_table(upsert.latest_changes(accepted))
-        keyless = accepted.where(~upsert.has_merge_key())
-        run_together(
-            lake.spark,
-            [
-                lambda: quarantine(lake, "upsert").replace(conversion.rejected(converted)),
-                lambda: lake.store("review/incomplete_keys", keyless),
-            ],
-        )
-    is_touched = days.in_partitions_of(changes)
-    target = days.read().where(is_touched)
-    merged = upsert.apply_changes(target, as_table(upsert.effective_changes(target, changes)))
-    outcomes = journal.apply(merged)
-    return upsert.as_kept(days.read().where(~is_touched)).unionByName(outcomes)
+
+def offered_changes(lake: Lake) -> ConversionStore:
+    """The records of the last upsert: those that it could use, and those that it set aside."""
+    return ConversionStore(lake.dataset("converted/upsert", schemas.CONVERSION))
 
 
 def upsert_csv(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Merge landed CSV observations into dated Silver, replacing their earlier versions.
 
-    A lake that has no dated Silver yet starts from the input table.
+    Only the days that the records name are read and rewritten. Malformed records and rows with
+    an incomplete key are set aside. A lake that has no dated Silver yet starts from the input
+    table. Gives every stored row with its ``outcome``.
     """
     lake = lake or Lake.open(spark)
-    if not stored_days(lake).has_files():
-        stored_days(lake).replace(read_dated(spark, data_dir))
-    return merge_records(lake, read_for_parsing(spark, data_dir, "csv"))
+    days, offered = stored_days(lake), offered_changes(lake)
+    # Inside the dataset, the journal goes away with the rows that a full write replaces.
+    journal = Journal(days, filesystem.join(days.path, "_journal"))
+    journal.recover()
+    if not days.has_files():
+        days.replace(read_dated(spark, data_dir))
+    converted = conversion.convert_csv(read_for_parsing(spark, data_dir, "csv"))
+    offered.replace(upsert.reject_incomplete_keys(converted))
+
+    changes = offered.silver.read()
+    is_touched = days.in_partitions_of(changes)
+    target = days.read().where(is_touched)
+    effective = as_table(upsert.effective_changes(target, upsert.latest_changes(changes)))
+    outcomes = journal.apply(upsert.apply_changes(target, effective))
+    return upsert.as_kept(days.read().where(~is_touched)).unionByName(outcomes)

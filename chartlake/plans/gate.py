@@ -1,9 +1,11 @@
 """The quality gate between Silver and Gold: five checks, one verdict, one alert."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType
 
 from chartlake import schemas
@@ -11,7 +13,7 @@ from chartlake.operators import quality
 from chartlake.operators.quality import DEFAULT_THRESHOLDS, Thresholds
 from chartlake.plans.silver import unified_view
 from chartlake.sources.alerts import ALERTS_FOLDER, Alert, alert_table, send
-from chartlake.sources.dataset import Dataset
+from chartlake.sources.dataset import LOAD, Dataset
 from chartlake.sources.inputs import read_dated, read_silver, table_path
 from chartlake.sources.lake import Lake
 from chartlake.sources.rows import literal_rows
@@ -80,22 +82,27 @@ class Verdict:
         """Whether Silver may be used."""
         return self.alert.quality_passed
 
+    def as_row(self, spark: SparkSession) -> DataFrame:
+        """The verdict as a one-row table."""
+        alert, total = self.alert, len(self.checks) or None
+        row = (alert.quality_passed, alert.checks_passed, total, alert.failed_checks, alert.subject)
+        return literal_rows(spark, [row], _VERDICT)
+
 
 def run_gate(
-    spark: SparkSession,
-    silver: DataFrame | str,
+    open_silver: Callable[[], DataFrame],
     run_name: str,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     alerts: Dataset | None = None,
 ) -> Verdict:
-    """Judge a DataFrame or a named table, and append the verdict to ``alerts`` if given.
+    """Judge the rows that ``open_silver`` gives, and append the verdict to ``alerts`` if set.
 
     Whatever keeps the checks from running becomes an ERROR verdict. A failure to store the alert
     is raised instead, so that it cannot be mistaken for a finding about the data.
     """
     try:
-        rows = spark.table(silver) if isinstance(silver, str) else silver
-        verdict = Verdict.of_checks(run_name, quality.check_results(rows, thresholds).collect())
+        checks = quality.check_results(open_silver(), thresholds).collect()
+        verdict = Verdict.of_checks(run_name, checks)
     except Exception as error:
         log.error("The checks of %s could not be run: %s", run_name, error)
         verdict = Verdict.of_error(run_name, error)
@@ -113,12 +120,12 @@ def gate_verdict(
 ) -> DataFrame:
     """Run the gate on one of the lake's tables, raise its alert and give the verdict as a row."""
     lake = lake or Lake.open(spark)
-    unified_view(spark, data_dir, lake)
-    alerts = alert_table(lake, alerts_folder)
-    verdict = run_gate(spark, lake.qualified(table), table, thresholds, alerts)
-    alert, total = verdict.alert, len(verdict.checks) or None
-    row = (alert.quality_passed, alert.checks_passed, total, alert.failed_checks, alert.subject)
-    return literal_rows(spark, [row], _VERDICT)
+
+    def open_table() -> DataFrame:
+        unified_view(spark, data_dir, lake)
+        return lake.table(table)
+
+    return run_gate(open_table, table, thresholds, alert_table(lake, alerts_folder)).as_row(spark)
 
 
 def gate_checks(
@@ -145,7 +152,10 @@ def schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     relations[schemas.UNIFIED_VIEW] = read_silver(spark, data_dir)
     relations[NARROW_VIEW] = relations[schemas.UNIFIED_VIEW].select(*schemas.NARROW.names)
     gaps = {name: quality.missing_columns(rows.columns) for name, rows in relations.items()}
-    report = [(name, not gap, ",".join(gap), quality.schema_message(gap)) for name, gap in gaps.items()]
+    report = [
+        (name, not missing, ",".join(missing), quality.schema_message(missing))
+        for name, missing in gaps.items()
+    ]
     return literal_rows(spark, report, _SCHEMA_REPORT)
 
 
@@ -180,3 +190,8 @@ def strict_gate(
     send(alert, alert_table(lake or Lake.open(spark), alerts_folder))
     row = (status, errors, findings.row_count, alert.subject, alert.message)
     return literal_rows(spark, [row], _STRICT_VERDICT)
+
+
+def alert_history(lake: Lake) -> DataFrame:
+    """List the alerts that the lake's gates have raised, newest first."""
+    return alert_table(lake).read().drop(LOAD).orderBy(F.desc("raised_at"))

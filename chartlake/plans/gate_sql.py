@@ -19,7 +19,7 @@ _FEW_NULLS = f"(row_count > 0 AND {_WORST_NULLS} * 20 <= row_count)"
 PASSES = f"(row_count >= 10 AND {_FEW_NULLS} AND negative_views = 0 AND absent = [])"
 
 
-def checks_of(rows: str, has_all_columns: bool = True) -> str:
+def checks_of(rows: str) -> str:
     """SQL for the five check results of the given rows."""
     return f"""
     WITH measured AS (SELECT {MEASURES} FROM ({rows}))
@@ -27,7 +27,7 @@ def checks_of(rows: str, has_all_columns: bool = True) -> str:
            'Row count: ' || row_count || ' (minimum required: 10)' AS message
     FROM measured
     UNION ALL
-    SELECT 'schema', 0, {has_all_columns}, 'All expected columns are present'
+    SELECT 'schema', 0, true, 'All expected columns are present'
     UNION ALL
     SELECT 'null_percentage', {_WORST_NULLS}, {_FEW_NULLS},
            CASE WHEN row_count = 0 THEN 'Cannot calculate NULL percentage because table is empty'
@@ -105,7 +105,8 @@ MISSING_DELIVERIES = """
 WITH days AS (
     SELECT DISTINCT trending_date FROM trending_silver_dated WHERE trending_date IS NOT NULL
 ), charts AS (
-    SELECT *, unnest(['CA', 'DE', 'FR', 'GB', 'IN', 'JP', 'KR', 'MX', 'RU', 'US']) AS region FROM days
+    SELECT *, unnest(['CA', 'DE', 'FR', 'GB', 'IN', 'JP', 'KR', 'MX', 'RU', 'US']) AS region
+    FROM days
 )
 SELECT *, unnest(['csv', 'json', 'api']) AS source_format FROM charts
 EXCEPT

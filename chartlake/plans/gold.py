@@ -5,27 +5,29 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType
+from pyspark.sql.types import LongType, StringType
 
 from chartlake import schemas
-from chartlake.operators import gold, running
+from chartlake.operators import gold
 from chartlake.operators.gold import GoldTable
 from chartlake.operators.joins import union_all
 from chartlake.operators.quality import DEFAULT_THRESHOLDS, Thresholds
-from chartlake.plans import silver as silver_plans
 from chartlake.plans.gate import Verdict, run_gate
 from chartlake.session import run_together
+from chartlake.sources import filesystem
 from chartlake.sources.alerts import alert_table
-from chartlake.sources.dataset import LOAD, Dataset
+from chartlake.sources.dataset import Dataset
 from chartlake.sources.inputs import read_silver
-from chartlake.sources.journal import Journal
 from chartlake.sources.lake import Lake
 from chartlake.sources.rows import literal_rows
 from chartlake.sources.scratch import cached
 
-_LAYERS = dict.fromkeys(silver_plans.RELATIONS, "silver") | {t.name: "gold" for t in gold.TABLES}
-_AVAILABILITY = schemas.struct(
-    relation_name=StringType(), layer=StringType(), available=BooleanType(), row_count=LongType()
+_TABLE_TOTALS = schemas.struct(
+    table_name=StringType(),
+    row_count=LongType(),
+    regions=LongType(),
+    observations=LongType(),
+    total_views=LongType(),
 )
 
 
@@ -40,15 +42,23 @@ def stored_tables(lake: Lake) -> dict[str, DataFrame]:
 
 
 def replace_table(lake: Lake, table: GoldTable, rows: DataFrame) -> DataFrame:
-    """Replace a Gold table's files and its catalog entry, and read the table back."""
+    """Drop a Gold table, replace its files, register it again and read it back.
+
+    While the files change the name is absent, so no reader mistakes half a table for the whole.
+    """
+    lake.drop_table(table.name)
     storage(lake, table).replace(rows)
     lake.register_table(table.name, storage(lake, table))
     return lake.table(table.name)
 
 
 def publish(lake: Lake, silver: DataFrame) -> None:
-    """Replace all three Gold tables. Silver is read once, into a pre-aggregate that they share."""
+    """Replace all three Gold tables. Silver is read once, into a pre-aggregate that they share.
+
+    That happens first, so Silver that cannot be read costs no stored table.
+    """
     with cached(gold.compact(gold.tally(silver))) as tallies:
+        tallies.count()
         writes = [partial(replace_table, lake, t, t.roll_up(tallies)) for t in gold.TABLES]
         run_together(lake.spark, writes)
 
@@ -57,7 +67,7 @@ def publish_if_sound(
     lake: Lake, silver: DataFrame, run_name: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> Verdict:
     """Run the gate and raise its alert; replace Gold only on a pass, so the last good one stays."""
-    verdict = run_gate(lake.spark, silver, run_name, thresholds, alert_table(lake))
+    verdict = run_gate(lambda: silver, run_name, thresholds, alert_table(lake))
     if verdict.passed:
         publish(lake, silver)
     return verdict
@@ -86,67 +96,53 @@ def full_refresh(spark: SparkSession, data_dir: str, lake: Lake | None = None) -
     """Rebuild all three Gold tables, then count the rows and totals that each has stored."""
     lake = lake or Lake.open(spark)
     publish(lake, read_silver(spark, data_dir))
-    return gold.table_totals(stored_tables(lake))
+    return stored_totals(lake)
+
+
+def stored_totals(lake: Lake) -> DataFrame:
+    """Count the rows and totals of each stored Gold table; one never built has only its name."""
+    totals = []
+    for table in gold.TABLES:
+        stored = storage(lake, table)
+        if filesystem.exists(lake.spark, stored.path):
+            totals.append(gold.table_totals(table, stored.read()))
+        else:
+            totals.append(literal_rows(lake.spark, [(table.name, *[None] * 4)], _TABLE_TOTALS))
+    return union_all(totals)
+
+
+def gated_refresh(
+    spark: SparkSession, data_dir: str, lake: Lake, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Rebuild all three Gold tables only if Silver passes the gate, and give the verdict."""
+    verdict = publish_if_sound(lake, read_silver(spark, data_dir), "gated_refresh", thresholds)
+    return verdict.as_row(spark)
 
 
 def refresh_regions(
-    lake: Lake, table: GoldTable, silver: DataFrame, regions: Sequence[str]
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lake,
+    regions: Sequence[str],
+    gold_table: GoldTable = gold.CHANNEL,
 ) -> DataFrame:
     """Rebuild the named regions of a stored Gold table, and give the whole table.
 
     The files of other regions are not touched. A region that Silver no longer has is emptied.
     """
-    if table.name not in lake.relations():
-        lake.register_table(table.name, storage(lake, table))
-    with cached(table.build(silver.where(F.col("region").isin(*regions)))) as rows:
+    if not all(regions):
+        raise ValueError("Rows without a region can only be rebuilt by a full refresh")
+    lake.register_table(gold_table.name, storage(lake, gold_table))
+    silver = read_silver(spark, data_dir).where(F.col("region").isin(*regions))
+    with cached(gold_table.build(silver)) as rows:
         for region in regions:
-            lake.overwrite_partition(table.name, "region", region, rows)
-    return lake.table(table.name)
+            lake.overwrite_partition(gold_table.name, "region", region, rows)
+    return lake.table(gold_table.name)
 
 
-def reconcile(lake: Lake, table: GoldTable, silver: DataFrame) -> DataFrame:
-    """List the groups of a stored Gold table that are missing, stale or orphaned. Changes nothing."""
-    return gold.differences(table, storage(lake, table).read(), silver)
-
-
-def availability(lake: Lake) -> DataFrame:
-    """Which of the expected Silver and Gold relations the catalog lists now, with their rows."""
-    if lake.database.lower() not in lake.databases():
-        raise LookupError(f"The catalog does not list the database {lake.database}")
-    listed = lake.relations()
-    absent = [(name, layer, False, None) for name, layer in _LAYERS.items() if name not in listed]
-    present = [
-        lake.table(name).agg(F.lit(name), F.lit(layer), F.lit(True), F.count("*")).toDF(*_AVAILABILITY.names)
-        for name, layer in _LAYERS.items()
-        if name in listed
-    ]
-    return union_all([*present, literal_rows(lake.spark, absent, _AVAILABILITY)])
-
-
-class RunningGold:
-    """A Gold table that is kept current load by load from dated Silver."""
-
-    def __init__(self, lake: Lake, table: GoldTable) -> None:
-        self.table = table.for_running_totals()
-        folder = f"gold_running/{table.name}"
-        self.totals = lake.dataset(f"{folder}/totals", self.table.schema, "region")
-        self.counted = lake.dataset(f"{folder}/counted", running.counted_schema(table)).by_load()
-        self.journal = Journal(self.totals, lake.path(folder, "journal"))
-
-    def fold_in(self, observations: DataFrame, load_id: str) -> bool:
-        """Add a load to the table. Gives false, and does nothing, if it was added before."""
-        applied = self.journal.recover()
-        if load_id in applied:
-            return False
-        with cached(gold.compact(gold.tally(observations))) as tallies:
-            is_touched = self.totals.in_partitions_of(tallies)
-            counted = self.counted.read().where(is_touched & F.col(LOAD).isin(*applied))
-            self.counted.add_load(running.new_values(self.table, tallies, counted), load_id)
-            new = self.counted.read().where(F.col(LOAD) == load_id)
-            rows = running.folded(self.table, self.totals.read().where(is_touched), tallies, new)
-            self.journal.apply(rows, load_id)
-        return True
-
-    def read(self) -> DataFrame:
-        """The stored table."""
-        return self.totals.read().drop("rows_with_views")
+def reconcile(
+    spark: SparkSession, data_dir: str, lake: Lake, gold_table: GoldTable = gold.CHANNEL
+) -> DataFrame:
+    """List the groups of a stored Gold table that are missing, stale or orphaned."""
+    stored = storage(lake, gold_table).read()
+    return gold.differences(gold_table, stored, read_silver(spark, data_dir))

@@ -1,6 +1,6 @@
 """The results of ``gold`` in DuckDB SQL."""
 
-from chartlake.plans.silver_sql import REGIONAL, REGIONAL_DATED
+from chartlake.plans.silver_sql import REGIONAL
 
 _SUMS = """sum(view_count)::BIGINT AS total_views, sum(like_count)::BIGINT AS total_likes,
     sum(comment_count)::BIGINT AS total_comments, avg(view_count) AS avg_views_per_row"""
@@ -66,7 +66,3 @@ REGIONS = regions_of(REGIONAL)
 CHANNELS = channels_of(REGIONAL)
 CATEGORIES = categories_of(REGIONAL)
 TABLE_TOTALS = table_totals_of(REGIONAL)
-
-_UNCOMMENTED = f"SELECT *, NULL::BIGINT AS comment_count FROM ({REGIONAL_DATED})"
-RUNNING_CHANNELS = f"SELECT * EXCLUDE (total_comments) FROM ({channels_of(_UNCOMMENTED)})"
-RUNNING_CATEGORIES = f"SELECT * EXCLUDE (total_comments) FROM ({categories_of(_UNCOMMENTED)})"

@@ -1,5 +1,6 @@
 """Loading only newly landed Bronze files into Silver, exactly once."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -8,17 +9,17 @@ from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.operators import conversion, inspection
-from chartlake.operators.joins import as_lookup, union_all
-from chartlake.plans.bronze import converted_silver, quarantine
-from chartlake.sources.dataset import Dataset
+from chartlake.operators.joins import as_lookup, union_all, unseen
+from chartlake.sources.conversions import ConversionStore
 from chartlake.sources.inputs import read_bronze, spread
 from chartlake.sources.lake import Lake
-from chartlake.sources.ledger import MANIFEST, Ledger
-from chartlake.sources.scratch import cached
+from chartlake.sources.ledger import Ledger
 
 # Rows that reach a known path at another time are a new arrival.
 _ARRIVAL = ["file_path", "landed_at"]
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class IncrementalLoader:
@@ -29,59 +30,51 @@ class IncrementalLoader:
     """
 
     ledger: Ledger
-    silver: Dataset
-    rejects: Dataset
+    store: ConversionStore
 
     @classmethod
     def open(cls, lake: Lake) -> "IncrementalLoader":
         """The loader of a lake, which carries on from wherever the last run ended."""
-        return cls(
-            Ledger(lake.spark, lake.path("progress/incremental")),
-            converted_silver(lake, "incremental").by_load(),
-            quarantine(lake, "incremental").by_load(),
-        )
+        ledger = Ledger(lake.spark, lake.path("progress/incremental"))
+        return cls(ledger, ConversionStore.growing(lake, "incremental"))
 
     def run(self, bronze: Mapping[str, DataFrame]) -> list[str]:
         """Finish any stopped load, then load what is new. Gives the ids of the loads stored."""
         loads = self.ledger.unfinished()
         for load_id in loads:
-            self._store(bronze, as_lookup(self.ledger.files_of(load_id)), load_id)
+            log.warning("Repeating load %s, which was stopped before it finished", load_id)
+            self._load(bronze, as_lookup(self.ledger.files_of(load_id)), load_id)
         landed = union_all(
-            table.select(F.lit(source).alias("dataset"), *_ARRIVAL) for source, table in bronze.items()
-        ).distinct()
-        new_files = as_lookup(landed.join(self.ledger.finished_files(), MANIFEST.names, "left_anti"))
+            rows.select(F.lit(source).alias("dataset"), *_ARRIVAL)
+            for source, rows in bronze.items()
+        )
+        new_files = as_lookup(unseen(landed, self.ledger.finished_files()))
         if not new_files.isEmpty():
             loads.append(self.ledger.begin(new_files))
-            self._store(bronze, new_files, loads[-1])
+            self._load(bronze, new_files, loads[-1])
         return loads
 
     def read(self) -> DataFrame:
         """The Silver rows of all finished loads."""
-        return self.ledger.only_finished(self.silver.read()).select(*schemas.CONVERTED.names)
+        return self.ledger.only_finished(self.store.silver.read()).select(*schemas.CONVERTED.names)
 
-    def _store(self, bronze: Mapping[str, DataFrame], files: DataFrame, load_id: str) -> None:
+    def _load(self, bronze: Mapping[str, DataFrame], files: DataFrame, load_id: str) -> None:
         # As a literal, the earliest arrival lets the scan skip the text of older row groups.
         earliest = files.agg(F.min("landed_at").cast("string")).first()[0]
         is_recent = F.col("landed_at") >= F.lit(earliest).cast("timestamp_ntz")
         pieces = {
-            source: spread(table.where(is_recent)).join(
+            source: spread(rows.where(is_recent)).join(
                 files.where(F.col("dataset") == source), _ARRIVAL, "left_semi"
             )
-            for source, table in bronze.items()
+            for source, rows in bronze.items()
         }
-        with cached(conversion.convert(pieces)) as converted:
-            self.silver.add_load(conversion.accepted(converted), load_id)
-            self.rejects.add_load(conversion.rejected(converted), load_id)
+        self.store.add_load(conversion.convert(pieces), load_id)
         self.ledger.finish(load_id)
-
-
-def loaded_summary(loader: IncrementalLoader) -> DataFrame:
-    """The rows, videos and views loaded so far, per source, region and chart day."""
-    return inspection.contents(loader.read(), "source_format", "region", "trending_date")
+        log.info("Stored load %s", load_id)
 
 
 def load_new_files(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Convert the Bronze files that no earlier run has loaded, and summarise Silver."""
     loader = IncrementalLoader.open(lake or Lake.open(spark))
     loader.run(read_bronze(spark, data_dir))
-    return loaded_summary(loader)
+    return inspection.contents(loader.read(), "source_format", "region", "trending_date")

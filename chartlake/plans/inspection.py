@@ -28,6 +28,11 @@ def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.rows_per_source(read_silver(spark, data_dir))
 
 
+def source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the observations of each source, in order of the sources' names."""
+    return inspection.coverage(read_silver(spark, data_dir), "source_format").drop("unique_videos")
+
+
 def region_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the observations of each region value, odd spellings and null included."""
     return inspection.rows_per_region(read_silver(spark, data_dir))
@@ -43,6 +48,11 @@ def source_region_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_region_coverage(spark, data_dir).drop("unique_videos")
 
 
+def source_region_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the distinct videos of each source in each region."""
+    return source_region_coverage(spark, data_dir).drop("row_count")
+
+
 def null_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count missing video ids, titles and regions in one pass."""
     return inspection.null_summary(read_silver(spark, data_dir))
@@ -63,6 +73,16 @@ def null_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _count_breaches(spark, data_dir, "null_region", "null_regions")
 
 
+def negative_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the observations with a negative view count."""
+    return _count_breaches(spark, data_dir, "negative_views", "negative_view_count_rows")
+
+
+def extreme_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the observations with a view count too large to believe."""
+    return _count_breaches(spark, data_dir, "extreme_views", "extreme_view_count_rows")
+
+
 def _count_breaches(spark: SparkSession, data_dir: str, rule: str, name: str) -> DataFrame:
     return inspection.count_where(read_silver(spark, data_dir), suspect_rules()[rule], name)
 

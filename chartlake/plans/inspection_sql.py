@@ -18,6 +18,7 @@ SELECT source_format, region, count(*) AS row_count, count(DISTINCT video_id) AS
 FROM ({UNIFIED}) GROUP BY ALL
 """
 SOURCE_REGION_ROWS = f"SELECT * EXCLUDE (unique_videos) FROM ({SOURCE_REGION_COVERAGE})"
+SOURCE_REGION_VIDEOS = f"SELECT * EXCLUDE (row_count) FROM ({SOURCE_REGION_COVERAGE})"
 
 NULL_SUMMARY = f"""
 SELECT count(*) AS total_rows, sum(video_id IS NULL)::BIGINT AS null_video_ids,
@@ -33,6 +34,8 @@ SELECT count(*) FILTER (view_count < 0) AS negative_view_count_rows,
        count(*) FILTER (view_count > 50000000000) AS extreme_view_count_rows
 FROM ({UNIFIED})
 """
+NEGATIVE_VIEWS = f"SELECT negative_view_count_rows FROM ({VIEW_COUNT_RANGE})"
+EXTREME_VIEWS = f"SELECT extreme_view_count_rows FROM ({VIEW_COUNT_RANGE})"
 
 REPEATED_ROWS = f"""
 SELECT * RENAME (row_count AS total_rows), row_count - unique_videos AS repeated_rows

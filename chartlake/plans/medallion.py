@@ -1,22 +1,27 @@
-"""The whole flow in one job: Bronze to Silver, the unified view, the gate, and Gold."""
+"""The whole flow in one job: Bronze to Silver, the gate and its alert, and Gold.
 
+If the gate does not pass, Gold stays as it was and no rows are returned. A step that breaks is
+recorded as an ERROR alert before its error is raised.
+"""
+
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake import schemas
+from chartlake.operators.bronze import in_own_layout
 from chartlake.operators.gold import TABLES, region_totals
 from chartlake.operators.quality import DEFAULT_THRESHOLDS, Thresholds
 from chartlake.plans import bronze, gold, silver
 from chartlake.plans.gate import Verdict
+from chartlake.plans.incremental import IncrementalLoader
 from chartlake.session import run_together
 from chartlake.sources.alerts import alert_table, send
-from chartlake.sources.inputs import read_for_parsing
 from chartlake.sources.lake import Lake
+from chartlake.sources.raw_files import read_deliveries
 from chartlake.sources.rows import literal_rows
 
-RUN_NAME = "bronze_to_gold"
-
 
 def bronze_to_gold(
     spark: SparkSession,
@@ -24,23 +29,40 @@ def bronze_to_gold(
     lake: Lake | None = None,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
-    """Convert Bronze, check the resulting Silver and publish Gold; give Gold's regional totals.
-
-    If the gate does not pass, Gold stays as it was and no rows are returned. A step that breaks
-    is recorded as an ERROR alert before its error is raised.
-    """
+    """Rebuild Silver and its view from the Bronze tables, check it and publish Gold."""
     lake = lake or Lake.open(spark)
+
+    def rebuild_silver() -> DataFrame:
+        jobs = [partial(bronze.convert_source, lake, data_dir, name) for name in schemas.SOURCES]
+        stores = zip(schemas.SOURCES, run_together(spark, jobs), strict=True)
+        return silver.register(lake, {source: store.silver for source, store in stores})
+
+    return _run_flow(lake, "bronze_to_gold", rebuild_silver, thresholds)
+
+
+def files_to_gold(
+    lake: Lake, raw_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Land newly delivered files, add only those to Silver, check it and publish Gold."""
+
+    def extend_silver() -> DataFrame:
+        pieces = bronze.land(lake, read_deliveries(lake.spark, raw_dir))
+        loader = IncrementalLoader.open(lake)
+        loader.run({source: in_own_layout(pieces, source) for source in schemas.SOURCES})
+        return loader.read()
+
+    return _run_flow(lake, "files_to_gold", extend_silver, thresholds)
+
+
+def _run_flow(
+    lake: Lake, run_name: str, prepare_silver: Callable[[], DataFrame], thresholds: Thresholds
+) -> DataFrame:
+    """What each published Gold table adds up to in each region."""
     try:
-        verdict = gold.publish_if_sound(lake, _build_silver(lake, data_dir), RUN_NAME, thresholds)
+        verdict = gold.publish_if_sound(lake, prepare_silver(), run_name, thresholds)
     except Exception as error:
-        send(Verdict.of_error(RUN_NAME, error).alert, alert_table(lake))
+        send(Verdict.of_error(run_name, error).alert, alert_table(lake))
         raise
     if verdict.passed:
         return region_totals(gold.stored_tables(lake))
-    return region_totals({table.name: literal_rows(spark, [], table.schema) for table in TABLES})
-
-
-def _build_silver(lake: Lake, data_dir: str) -> DataFrame:
-    raw = {source: read_for_parsing(lake.spark, data_dir, source) for source in schemas.SOURCES}
-    run_together(lake.spark, [partial(bronze.convert_source, lake, s, raw[s]) for s in raw])
-    return silver.register(lake, {source: bronze.converted_silver(lake, source) for source in raw})
+    return region_totals({t.name: literal_rows(lake.spark, [], t.schema) for t in TABLES})

@@ -1,67 +1,93 @@
-"""Rankings for analysts, computed straight from Silver without storing Gold first."""
+"""Rankings for analysts.
+
+A ranking of Gold rows reads the stored table of the ``lake`` that it is given. Without a lake it
+works the rows out from Silver, and only those columns that the ranking shows.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.operators import leaderboards
-from chartlake.operators.gold import CATEGORY, CHANNEL, TRENDING
+from chartlake.operators.gold import CATEGORY, CHANNEL, TRENDING, GoldTable
+from chartlake.plans.gold import storage
+from chartlake.sources import filesystem
 from chartlake.sources.inputs import read_silver
+from chartlake.sources.lake import Lake
 
 SHORT_LIST = 20
 LONG_LIST = 100
 
 
-def regions_by_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def _gold(table: GoldTable, spark: SparkSession, data_dir: str, lake: Lake | None) -> DataFrame:
+    if lake is None:
+        return table.build(read_silver(spark, data_dir))
+    filesystem.require(spark, storage(lake, table).path)
+    return storage(lake, table).read()
+
+
+def regions_by_views(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """List all regions by total views, with their videos, channels and categories."""
-    return leaderboards.by_views(TRENDING, TRENDING.build(read_silver(spark, data_dir)))
+    return leaderboards.by_views(TRENDING, _gold(TRENDING, spark, data_dir, lake))
 
 
-def channel_rows_by_views(spark: SparkSession, data_dir: str, limit: int = SHORT_LIST) -> DataFrame:
+def channel_rows_by_views(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, limit: int = SHORT_LIST
+) -> DataFrame:
     """Show the channel-and-region rows with the most views."""
-    return leaderboards.by_views(CHANNEL, CHANNEL.build(read_silver(spark, data_dir)), limit)
+    return leaderboards.by_views(CHANNEL, _gold(CHANNEL, spark, data_dir, lake), limit)
 
 
-def category_rows_by_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_rows_by_views(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """List all category-and-region rows by total views."""
-    return leaderboards.by_views(CATEGORY, CATEGORY.build(read_silver(spark, data_dir)))
+    return leaderboards.by_views(CATEGORY, _gold(CATEGORY, spark, data_dir, lake))
 
 
-def channels_by_region(spark: SparkSession, data_dir: str, limit: int = LONG_LIST) -> DataFrame:
+def channels_by_region(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, limit: int = LONG_LIST
+) -> DataFrame:
     """Show the first channel rows in order of region and then of views."""
-    channels = CHANNEL.build(read_silver(spark, data_dir))
+    channels = _gold(CHANNEL, spark, data_dir, lake)
     return leaderboards.by_region_then_views(CHANNEL, channels, limit)
 
 
-def categories_by_region(spark: SparkSession, data_dir: str, limit: int = LONG_LIST) -> DataFrame:
+def categories_by_region(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, limit: int = LONG_LIST
+) -> DataFrame:
     """Show the first category rows in order of region and then of views."""
-    categories = CATEGORY.build(read_silver(spark, data_dir))
+    categories = _gold(CATEGORY, spark, data_dir, lake)
     return leaderboards.by_region_then_views(CATEGORY, categories, limit)
 
 
-def best_channels_per_region(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+def best_channels_per_region(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, limit: int = 10
+) -> DataFrame:
     """Find the most viewed channels of every region."""
-    channels = CHANNEL.build(read_silver(spark, data_dir))
-    return leaderboards.best_per_region(CHANNEL, channels, limit)
+    return leaderboards.best_per_region(CHANNEL, _gold(CHANNEL, spark, data_dir, lake), limit)
 
 
-def best_categories_per_region(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
+def best_categories_per_region(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, limit: int = 5
+) -> DataFrame:
     """Find the most viewed categories of every region."""
-    categories = CATEGORY.build(read_silver(spark, data_dir))
-    return leaderboards.best_per_region(CATEGORY, categories, limit)
-
+    return leaderboards.best_per_region(CATEGORY, _gold(CATEGORY, spark, data_dir, lake), limit)
 
-def best_videos_per_region(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """Find the most viewed videos of every region, each listed once."""
-    return leaderboards.videos_by_peak(read_silver(spark, data_dir), limit)
 
-
-def region_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_leaders(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Name the region with the most views, the highest average, the most videos and channels."""
-    return leaderboards.region_leaders(TRENDING.build(read_silver(spark, data_dir)))
+    return leaderboards.region_leaders(_gold(TRENDING, spark, data_dir, lake))
 
 
-def channels_by_views(spark: SparkSession, data_dir: str, limit: int = LONG_LIST) -> DataFrame:
+def channels_by_views(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, limit: int = LONG_LIST
+) -> DataFrame:
     """Rank the channels with the most views across all regions."""
-    return leaderboards.channels_by_views(CHANNEL.build(read_silver(spark, data_dir)), limit)
+    return leaderboards.channels_by_views(_gold(CHANNEL, spark, data_dir, lake), limit)
+
+
+def best_videos_per_region(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+    """Find the most viewed videos of every region, each listed once."""
+    return leaderboards.videos_by_peak(read_silver(spark, data_dir), limit)
 
 
 def channels_by_peak(spark: SparkSession, data_dir: str, limit: int = LONG_LIST) -> DataFrame:

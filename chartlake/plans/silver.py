@@ -1,37 +1,24 @@
-"""Silver jobs: the unified view, its description, cleaning, de-duplication and review."""
+"""Silver jobs: the unified view, cleaning, de-duplication and review."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, StringType
 
 from chartlake import schemas
 from chartlake.operators import silver
+from chartlake.sources import filesystem
 from chartlake.sources.dataset import Dataset
 from chartlake.sources.inputs import read_dated, read_silver, table_path
-from chartlake.sources.lake import Lake, quote_text
-from chartlake.sources.rows import literal_rows
-
-RELATIONS = (*schemas.SILVER_TABLES.values(), schemas.UNIFIED_VIEW)
-_DESCRIPTION = schemas.struct(
-    relation_name=StringType(),
-    column_name=StringType(),
-    column_no=IntegerType(),
-    data_type=StringType(),
-)
+from chartlake.sources.lake import Lake
 
 
 def register(lake: Lake, sources: Mapping[str, Dataset]) -> DataFrame:
-    """Register each source's dataset as a table, and the unified view over them. Nothing is copied."""
+    """Register each source's dataset as a table, and the unified view over them."""
     selects = []
     for source, dataset in sources.items():
         table = schemas.SILVER_TABLES[source]
         lake.register_table(table, dataset)
-        values = {name: name for name in dataset.schema.names} | {"source_format": quote_text(source)}
-        columns = ", ".join(
-            f"TRY_CAST({values.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in schemas.UNIFIED
-        )
+        columns = ", ".join(silver.unified_columns(source, dataset.schema.names))
         selects.append(f"SELECT {columns} FROM {lake.qualified(table)}")
     lake.replace_view(schemas.UNIFIED_VIEW, selects)
     return lake.table(schemas.UNIFIED_VIEW)
@@ -43,21 +30,12 @@ def unified_view(spark: SparkSession, data_dir: str, lake: Lake | None = None) -
         source: Dataset(spark, table_path(data_dir, name), schemas.INPUT_TABLES[name])
         for source, name in schemas.SILVER_TABLES.items()
     }
+    for dataset in sources.values():
+        # The catalog would take a missing location for an empty table.
+        filesystem.require(spark, dataset.path)
     return register(lake or Lake.open(spark), sources)
 
 
-def describe(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Register the Silver tables and the view, and list their columns as the catalog has them."""
-    lake = lake or Lake.open(spark)
-    unified_view(spark, data_dir, lake)
-    columns = [
-        (relation, name, position, data_type)
-        for relation in RELATIONS
-        for position, (name, data_type) in enumerate(lake.columns(relation), start=1)
-    ]
-    return literal_rows(spark, columns, _DESCRIPTION)
-
-
 def clean(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store a copy of Silver with standardised text and blanks as nulls, keeping every row."""
     lake = lake or Lake.open(spark)

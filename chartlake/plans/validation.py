@@ -43,17 +43,17 @@ def validation_suite(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     lake = lake or Lake.open(spark)
     silver = unified_view(spark, data_dir, lake)
     gold.publish(lake, silver)
-    runs = [
-        partial(_store_result, lake, name, "silver", partial(query, silver))
-        for name, query in SILVER_QUERIES.items()
-    ] + [
-        partial(_store_result, lake, name, "gold", partial(rank, table, lake.table(table.name), limit))
+    queries = {name: partial(query, silver) for name, query in SILVER_QUERIES.items()} | {
+        name: partial(rank, table, lake.table(table.name), limit)
         for name, (table, rank, limit) in GOLD_QUERIES.items()
-    ]
+    }
+    runs = [partial(_store_result, lake, name, query) for name, query in queries.items()]
     return union_all(run_together(spark, runs))
 
 
-def _store_result(lake: Lake, name: str, layer: str, query: Callable[[], DataFrame]) -> DataFrame:
+def _store_result(lake: Lake, name: str, query: Callable[[], DataFrame]) -> DataFrame:
     return lake.store(f"{RESULTS_FOLDER}/{name}", query()).agg(
-        F.lit(name).alias("query_name"), F.lit(layer).alias("layer"), F.count("*").alias("result_rows")
+        F.lit(name).alias("query_name"),
+        F.lit("gold" if name in GOLD_QUERIES else "silver").alias("layer"),
+        F.count("*").alias("result_rows"),
     )

@@ -69,7 +69,6 @@ CATEGORY_LOOKUP = struct(
 )
 
 QUARANTINE = struct(
-    dataset=StringType(),
     file_path=StringType(),
     piece_no=LongType(),
     landed_at=TimestampNTZType(),
@@ -77,6 +76,9 @@ QUARANTINE = struct(
     reason=StringType(),
 )
 
+# Accepted and rejected pieces in one layout. Only the rejected ones have a reason.
+CONVERSION = StructType(CONVERTED.fields + QUARANTINE.fields)
+
 UNIFIED_VIEW = "trending_silver_unified"
 DATED_TABLE = "trending_silver_dated"
 LOOKUP_TABLE = "category_reference"

@@ -1,9 +1,9 @@
 """Parquet datasets with a declared schema, and the ways of changing them safely."""
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -13,6 +13,8 @@ from chartlake.sources import filesystem
 from chartlake.sources.rows import literal_rows
 
 LOAD = "load"
+# With fewer shuffle buckets than folders, tasks would have to sort several folders' rows apart.
+_MIN_WRITE_BUCKETS = 512
 
 
 def checked_id(name: str) -> str:
@@ -24,10 +26,11 @@ def checked_id(name: str) -> str:
 
 @dataclass(frozen=True)
 class Dataset:
-    """A folder of Parquet files. ``schema`` includes the partition columns.
+    """A folder of Snappy Parquet files that has one writer at a time.
 
-    If ``day_column`` is set, the ``year``, ``month`` and ``day`` folders are derived from it on
-    every write. A dataset expects one writer at a time.
+    ``schema`` includes the columns that become folders. Rows are shuffled by ``partition_by`` so
+    that each partition gets few files. The ``outer`` and ``inner`` folders around those take only
+    a value or two per write and need no shuffle.
     """
 
     spark: SparkSession
@@ -35,22 +38,26 @@ class Dataset:
     schema: StructType
     partition_by: tuple[str, ...] = ()
     day_column: str | None = None
+    outer: tuple[str, ...] = ()
+    inner: tuple[str, ...] = ()
 
-    @classmethod
-    def by_day(
-        cls, spark: SparkSession, path: str, schema: StructType, day_column: str = "trending_date"
-    ) -> "Dataset":
-        """A dataset in ``year=/month=/day=`` folders."""
-        folders = dict.fromkeys(DAY_FOLDERS, StringType())
-        return cls(spark, path, schemas.extended(schema, **folders), DAY_FOLDERS, day_column)
+    def by_day(self, day_column: str = "trending_date") -> "Dataset":
+        """This layout in ``year=/month=/day=`` folders, which every write derives from a column."""
+        schema = schemas.extended(self.schema, **dict.fromkeys(DAY_FOLDERS, StringType()))
+        return replace(self, schema=schema, partition_by=DAY_FOLDERS, day_column=day_column)
 
     def by_load(self) -> "Dataset":
-        """The same layout with a ``load=`` folder innermost, for use with ``add_load``."""
+        """This layout with a ``load=`` folder innermost, for use with ``add_load``."""
         schema = schemas.extended(self.schema, **{LOAD: StringType()})
-        return Dataset(self.spark, self.path, schema, (*self.partition_by, LOAD), self.day_column)
+        return replace(self, schema=schema, inner=(LOAD,))
+
+    @property
+    def folders(self) -> tuple[str, ...]:
+        """The columns that are stored as folders, outermost first."""
+        return (*self.outer, *self.partition_by, *self.inner)
 
     def has_files(self) -> bool:
-        """Whether anything has been stored yet. Hidden names are bookkeeping, not data."""
+        """Whether any rows have been stored. Hidden names are bookkeeping, not data."""
         return any(name[0] not in "_." for name in filesystem.names_in(self.spark, self.path))
 
     def read(self) -> DataFrame:
@@ -64,10 +71,9 @@ class Dataset:
 
         Only the partitions' names are collected, as they are whenever Spark lists a dataset.
         """
-        folders = [name for name in self.partition_by if name != LOAD]
-        key = F.to_json(F.struct(*folders))
-        touched = self._with_folders(rows).select(*folders).distinct()
-        return key.isin([row[0] for row in touched.select(key).collect()])
+        key = F.to_json(F.struct(*self.partition_by))
+        values = rows.select(self.day_column or list(self.partition_by)).distinct()
+        return key.isin([row[0] for row in self._with_days(values).select(key).collect()])
 
     def replace(self, rows: DataFrame) -> None:
         """Store the rows in place of everything that was there."""
@@ -79,22 +85,18 @@ class Dataset:
 
     def add_load(self, rows: DataFrame, load_id: str) -> None:
         """Add the rows in folders of their own, so that a retry replaces its first attempt."""
+        if LOAD not in self.inner:
+            raise ValueError(f"{self.path} is not laid out by load")
         self.replace_partitions(rows.withColumn(LOAD, F.lit(checked_id(load_id))))
 
-    def _with_folders(self, rows: DataFrame) -> DataFrame:
+    def _with_days(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(day_folders(self.day_column)) if self.day_column else rows
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A writer of Snappy Parquet that gives each partition few, evenly sized files.
-
-        Unlike ``repartition``, the rebalance hint splits a partition that is too large, so one hot
-        region or day is still written by many tasks.
-        """
-        rows = self._with_folders(rows).select(*self.schema.names).to(self.schema)
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.format("parquet").option("compression", "snappy")
-        return writer.partitionBy(*self.partition_by)
-
     def _overwrite(self, rows: DataFrame, scope: str) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", scope).save(self.path)
+        rows = self._with_days(rows).select(*self.schema.names).to(self.schema.toNullable())
+        if self.partition_by:
+            # Unlike a repartition, a rebalance spreads a hot region or day over many tasks.
+            buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            rows = rows.hint("rebalance", max(buckets, _MIN_WRITE_BUCKETS), *self.partition_by)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
+        writer.partitionBy(*self.folders).parquet(self.path, compression="snappy")

@@ -23,6 +23,18 @@ def absolute(spark: SparkSession, path: str) -> str:
     return storage.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    storage, location = locate(spark, path)
+    return storage.exists(location)
+
+
+def require(spark: SparkSession, path: str) -> None:
+    """Raise ``FileNotFoundError`` unless there is a file or folder at the path."""
+    if not exists(spark, path):
+        raise FileNotFoundError(path)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     storage, location = locate(spark, folder)

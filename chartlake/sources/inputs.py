@@ -28,7 +28,8 @@ def read_silver(
     spark: SparkSession, data_dir: str, sources: Iterable[str] = schemas.SOURCES
 ) -> DataFrame:
     """Unified Silver: every row of the sources' tables, marked with its origin."""
-    return unify({name: read_table(spark, data_dir, schemas.SILVER_TABLES[name]) for name in sources})
+    tables = schemas.SILVER_TABLES
+    return unify({source: read_table(spark, data_dir, tables[source]) for source in sources})
 
 
 def read_dated(spark: SparkSession, data_dir: str) -> DataFrame:

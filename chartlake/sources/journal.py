@@ -34,7 +34,7 @@ class Journal:
         return applied
 
     def apply(self, rows: DataFrame, change_id: str | None = None) -> DataFrame:
-        """Store the rows in place of the partitions that they fall into, or of an unpartitioned whole.
+        """Store the rows in place of the partitions they fall into, or of an unpartitioned whole.
 
         Gives the staged rows, with any columns that the target does not store. They can be read
         until the next change.

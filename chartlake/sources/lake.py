@@ -7,20 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from chartlake.functions.quoting import quote_name, quote_text
 from chartlake.sources import filesystem, scratch
 from chartlake.sources.dataset import Dataset
 
 
-def quote_name(name: str) -> str:
-    """An identifier as Spark SQL."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def quote_text(text: str) -> str:
-    """A string literal as Spark SQL."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 @dataclass(frozen=True)
 class Lake:
     """Where jobs store their results. All its tables are external: dropping one keeps its files."""
@@ -51,12 +42,6 @@ class Lake:
         """The Parquet dataset in a folder of the lake."""
         return Dataset(self.spark, self.path(folder), schema, partition_by)
 
-    def dataset_by_day(
-        self, folder: str, schema: StructType, day_column: str = "trending_date"
-    ) -> Dataset:
-        """The Parquet dataset in a folder of the lake, partitioned by year, month and day."""
-        return Dataset.by_day(self.spark, self.path(folder), schema, day_column)
-
     def store(self, folder: str, rows: DataFrame) -> DataFrame:
         """Replace an unpartitioned dataset by the rows, and read them back from it."""
         dataset = self.dataset(folder, rows.schema)
@@ -73,7 +58,7 @@ class Lake:
 
     def declare_table(self, name: str, dataset: Dataset) -> None:
         """Register existing Parquet files under their declared schema, replacing the name."""
-        folders = ", ".join(map(quote_name, dataset.partition_by))
+        folders = ", ".join(map(quote_name, dataset.folders))
         location = quote_text(filesystem.absolute(self.spark, dataset.path))
         self.drop_table(name)
         self.spark.sql(
@@ -89,7 +74,7 @@ class Lake:
     def register_table(self, name: str, dataset: Dataset) -> None:
         """Declare a table over a dataset, with all the partitions that it has now."""
         self.declare_table(name, dataset)
-        if dataset.partition_by:
+        if dataset.folders:
             self.discover_partitions(name)
 
     def partitions(self, name: str) -> DataFrame:

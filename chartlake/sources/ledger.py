@@ -10,7 +10,9 @@ from chartlake import schemas
 from chartlake.sources import filesystem
 from chartlake.sources.dataset import LOAD, Dataset
 
-MANIFEST = schemas.struct(dataset=StringType(), file_path=StringType(), landed_at=TimestampNTZType())
+MANIFEST = schemas.struct(
+    dataset=StringType(), file_path=StringType(), landed_at=TimestampNTZType()
+)
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,8 @@ class Ledger:
         return rows.where(~F.col(LOAD).isin(self.unfinished()))
 
     def _manifest(self, load_id: str) -> Dataset:
-        return Dataset(self.spark, filesystem.join(self.path, "files", f"{LOAD}={load_id}"), MANIFEST)
+        folder = filesystem.join(self.path, "files", f"{LOAD}={load_id}")
+        return Dataset(self.spark, folder, MANIFEST)
 
     def _mark(self, state: str, load_id: str) -> None:
         filesystem.touch(self.spark, filesystem.join(self.path, state, load_id))

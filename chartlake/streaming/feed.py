@@ -1,14 +1,17 @@
 """A folder that files keep arriving in, and running a streaming job over it."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from chartlake import schemas
 from chartlake.sources.lake import Lake
 
+# By default Spark would pass over a file that is a week older than the newest one.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -24,47 +27,34 @@ class Feed:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The arriving rows as a stream, under the declared schema of an input table."""
-        reader = spark.readStream.schema(schemas.INPUT_TABLES[table])
-        # By default a file that is a week older than the newest one would be passed over.
-        return reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d").parquet(
-            self.folder
+        return (
+            spark.readStream.schema(schemas.INPUT_TABLES[table])
+            .options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=_ANY_AGE)
+            .parquet(self.folder)
         )
 
-    def run(
+    def start(
         self,
         lake: Lake,
         job: str,
         stream: DataFrame,
         store: Callable[[DataFrame, str], object],
         output_mode: str = "append",
-        settings: Mapping[str, str] | None = None,
-    ) -> None:
-        """Pass each batch of the stream to ``store`` with a load id, which a replay gets again.
-
-        ``settings`` apply to this stream alone.
-        """
+    ) -> StreamingQuery:
+        """Pass each batch of the stream to ``store`` with a load id, which a replay gets again."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = (
+        return (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", lake.path("progress", job))
             .foreachBatch(lambda batch, number: store(batch, f"batch-{number:010d}"))
             .trigger(**trigger)
+            .start()
         )
-        with _temporarily(lake.spark, settings or {}):
-            query = writer.start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
 
 
-@contextmanager
-def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
+def wait_for(query: StreamingQuery) -> None:
+    """Block until a stream ends, and stop it if the wait is interrupted."""
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
+        query.awaitTermination()
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        query.stop()

@@ -5,14 +5,12 @@ from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.operators import conversion, quality
-from chartlake.operators.joins import join_on
+from chartlake.operators.joins import unseen
 from chartlake.operators.quality import DEFAULT_THRESHOLDS, Thresholds
-from chartlake.plans.bronze import converted_silver, quarantine
-from chartlake.session import run_together
+from chartlake.sources.conversions import ConversionStore
 from chartlake.sources.dataset import LOAD, Dataset
 from chartlake.sources.lake import Lake
-from chartlake.sources.scratch import cached
-from chartlake.streaming.feed import Feed
+from chartlake.streaming.feed import Feed, wait_for
 
 CSV_JOB = "csv_stream"
 OBSERVATION = schemas.without(schemas.DATED, "loaded_at")
@@ -26,24 +24,19 @@ def batch_checks(lake: Lake) -> Dataset:
 def ingest_csv(lake: Lake, feed: Feed, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Append arriving CSV records to Silver, and give all the rows that it then holds.
 
-    Malformed records are quarantined. Each batch's checks are stored but hold no row back.
+    Malformed records are quarantined. Each batch is checked as it was stored, and the results are
+    kept, but a failed check holds no row back.
     """
-    silver, rejects = converted_silver(lake, CSV_JOB).by_load(), quarantine(lake, CSV_JOB).by_load()
+    converted = ConversionStore.growing(lake, CSV_JOB)
 
     def store(batch: DataFrame, load_id: str) -> None:
-        with cached(batch) as converted:
-            accepted = conversion.accepted(converted)
-            silver.add_load(accepted, load_id)
-            checks = quality.check_results(accepted, thresholds)
-            writes = [
-                lambda: rejects.add_load(conversion.rejected(converted), load_id),
-                lambda: batch_checks(lake).add_load(checks, load_id),
-            ]
-            run_together(lake.spark, writes)
+        converted.add_load(batch, load_id)
+        stored = converted.silver.read().where(F.col(LOAD) == load_id)
+        batch_checks(lake).add_load(quality.check_results(stored, thresholds), load_id)
 
     records = feed.read(lake.spark, schemas.BRONZE_TABLES["csv"])
-    feed.run(lake, CSV_JOB, conversion.convert_csv(records), store)
-    return silver.read().select(*schemas.CONVERTED.names)
+    wait_for(feed.start(lake, CSV_JOB, conversion.convert_csv(records), store))
+    return converted.observations()
 
 
 def deduplicate_observations(lake: Lake, feed: Feed) -> DataFrame:
@@ -52,12 +45,12 @@ def deduplicate_observations(lake: Lake, feed: Feed) -> DataFrame:
     Copies may lie weeks apart, so no watermark could bound a state store. The stored table is the
     memory instead, and a batch reads only the chart days that it has rows for.
     """
-    stored = lake.dataset_by_day("silver/distinct_observations", OBSERVATION).by_load()
+    stored = lake.dataset("silver/distinct_observations", OBSERVATION).by_day().by_load()
 
     def store(batch: DataFrame, load_id: str) -> None:
         earlier = stored.read().where(stored.in_partitions_of(batch) & (F.col(LOAD) != load_id))
-        stored.add_load(join_on(batch.distinct(), earlier, OBSERVATION.names, "left_anti"), load_id)
+        stored.add_load(unseen(batch, earlier), load_id)
 
     observations = feed.read(lake.spark, schemas.DATED_TABLE).select(*OBSERVATION.names)
-    feed.run(lake, "distinct_observations", observations, store)
+    wait_for(feed.start(lake, "distinct_observations", observations, store))
     return stored.read().select(*OBSERVATION.names)

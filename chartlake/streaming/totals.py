@@ -4,83 +4,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake import schemas
-from chartlake.functions.dates import hour_start
-from chartlake.functions.json_values import json_text, with_document
-from chartlake.functions.text import region_of_path, strip_to_null
-from chartlake.operators import quality
+from chartlake.operators import polling, quality
 from chartlake.operators.gold import CHANNEL, GoldTable
 from chartlake.operators.quality import DEFAULT_THRESHOLDS, Thresholds
-from chartlake.plans.gold import RunningGold
+from chartlake.plans.running import RunningGold
+from chartlake.session import shuffle_partitions
+from chartlake.sources.dataset import LOAD
 from chartlake.sources.lake import Lake
-from chartlake.streaming.feed import Feed
+from chartlake.streaming.feed import Feed, wait_for
 
-_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_LOAD_DAY_STATE_PARTITIONS = 2
 
 
-def update_gold(lake: Lake, feed: Feed, table: GoldTable = CHANNEL) -> DataFrame:
+def update_gold(lake: Lake, feed: Feed, gold_table: GoldTable = CHANNEL) -> DataFrame:
     """Fold arriving observations into a Gold table, with exact distinct counts, and give it."""
-    gold = RunningGold(lake, table)
-    feed.run(lake, table.name, feed.read(lake.spark, schemas.DATED_TABLE).drop("title"), gold.fold_in)
+    gold = RunningGold(lake, gold_table)
+    observations = feed.read(lake.spark, schemas.DATED_TABLE).select(*RunningGold.INPUT_COLUMNS)
+    wait_for(feed.start(lake, gold_table.name, observations, gold.fold_in))
     return gold.read()
 
 
-def monitor_quality(lake: Lake, feed: Feed, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def monitor_quality(
+    lake: Lake, feed: Feed, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """Keep the quality verdict of each load day current, and give the stored verdicts.
 
-    Every task reduces its rows to a few counters per day, so the whole state is one small row for
-    each day and needs only one partition.
+    Every task reduces its rows to a few counters per day. The whole state is one small row for
+    each day, so it needs few partitions and the table is rewritten from it after each batch.
     """
     days = quality.quality_by_load_day(feed.read(lake.spark, schemas.DATED_TABLE), thresholds)
-    return _keep_current(lake, feed, "load_days", days, {_STATE_PARTITIONS: "1"})
+    stored = lake.dataset("monitoring/load_days", days.schema)
 
+    def store(all_days: DataFrame, _load_id: str) -> None:
+        stored.replace(all_days)
 
-def monitor_polling(lake: Lake, feed: Feed, state_partitions: int | None = None) -> DataFrame:
-    """Keep the API's pages, failures, observations and distinct videos per region and hour current.
+    with shuffle_partitions(lake.spark, _LOAD_DAY_STATE_PARTITIONS):
+        query = feed.start(lake, "load_days", days, store, output_mode="complete")
+    wait_for(query)
+    return stored.read()
 
-    A reply counts in its hour however late it lands, so each hour's video ids are remembered for
-    good, on disk. ``state_partitions``, by default one per core, is fixed by the first run.
-    """
-    hours = polling_by_hour(feed.read(lake.spark, schemas.BRONZE_TABLES["api"]))
-    partitions = state_partitions or lake.spark.sparkContext.defaultParallelism
-    settings = _STATE_ON_DISK | {_STATE_PARTITIONS: str(partitions)}
-    return _keep_current(lake, feed, "polling_hours", hours, settings)
 
+def monitor_polling(lake: Lake, feed: Feed) -> DataFrame:
+    """Keep the API's pages, failures, observations and videos per region and hour current.
 
-def polling_by_hour(pages: DataFrame) -> DataFrame:
-    """Per region and hour of polling, what the replies held. Works on a table or on a stream."""
-    replies = with_document(pages, "reply", F.col("body"), "struct<items: array<struct<id: variant>>>")
-    items = F.array_compact("reply.items")
-    ids = F.transform(items, lambda item: strip_to_null(json_text(item["id"])))
-    # Each reply gives one row per distinct video, and one without a video that stands for itself.
-    rows = replies.select(
-        region_of_path("file_path").alias("region"),
-        hour_start("fetched_at").alias("hour_start"),
-        F.struct("file_path", F.array_size(items).alias("items")).alias("page"),
-        F.array_union(ids, F.array(F.lit(None))).alias("ids"),
-    ).select("region", "hour_start", "page", F.explode_outer("ids").alias("video_id"))
-    return (
-        rows.withColumn("page", F.when(F.isnull("video_id"), F.col("page")))
-        .dropDuplicates()
-        .groupBy("region", "hour_start")
-        .agg(
-            F.count("page").alias("pages"),
-            (F.count("page") - F.count("page.items")).alias("failed_pages"),
-            F.coalesce(F.sum("page.items"), F.lit(0)).alias("observations"),
-            F.count("video_id").alias("unique_videos"),
-        )
-    )
+    A reply counts in its hour however late it lands, so no watermark could bound a state store.
+    Each hour's video ids are stored instead, and a batch recounts only the days that it adds to.
+    """
+    listed = polling.listed_videos(feed.read(lake.spark, schemas.BRONZE_TABLES["api"]))
+    report = polling.per_hour(listed).schema
+    videos = lake.dataset("monitoring/polled_videos", listed.schema).by_day("hour_start").by_load()
+    hours = lake.dataset("monitoring/polling_hours", report).by_day("hour_start")
 
+    def store(batch: DataFrame, load_id: str) -> None:
+        videos.add_load(polling.per_video(batch), load_id)
+        stored = videos.read()
+        is_touched = videos.in_partitions_of(stored.where(F.col(LOAD) == load_id))
+        hours.replace_partitions(polling.per_hour(stored.where(is_touched)))
 
-def _keep_current(
-    lake: Lake, feed: Feed, job: str, totals: DataFrame, settings: dict[str, str]
-) -> DataFrame:
-    """Rewrite a small table from the stream's state after each batch; a replay rewrites it again."""
-    stored = lake.dataset(f"monitoring/{job}", totals.schema)
-    feed.run(lake, job, totals, lambda batch, _: stored.replace(batch), "complete", settings)
-    return stored.read()
+    wait_for(feed.start(lake, "polling_hours", listed, store))
+    return hours.read().select(*report.names)

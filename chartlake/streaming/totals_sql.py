@@ -2,7 +2,7 @@
 
 from chartlake.plans.bronze_sql import API_REPLIES, REGION_FOLDER, text_at
 from chartlake.plans.gate_sql import MEASURES, PASSES
-from chartlake.plans.gold_sql import RUNNING_CHANNELS
+from chartlake.plans.running_sql import RUNNING_CHANNELS
 
 GOLD_CHANNELS = RUNNING_CHANNELS
 
@@ -18,7 +18,7 @@ POLLING_HOURS = f"""
 SELECT upper({REGION_FOLDER}) AS region, date_trunc('hour', fetched_at) AS hour_start,
        count(*) AS pages, count(*) - count(items) AS failed_pages,
        coalesce(sum(len(items)), 0)::BIGINT AS observations,
-       list_unique(flatten(list(list_transform(items, lambda item: {text_at("item", "id")}))))::BIGINT
-           AS unique_videos
+       list_unique(flatten(list(list_transform(items, lambda item: {text_at("item", "id")}))))
+           ::BIGINT AS unique_videos
 FROM ({API_REPLIES}) GROUP BY ALL
 """

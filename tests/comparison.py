@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 
 from chartlake import schemas
 
+Rows = DataFrame | Iterable[tuple]
+
 _SPARK_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
@@ -37,7 +39,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(result, rows)
 
 
-def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """Both hold the same rows equally often. Floating-point values may differ by rounding."""
     left, right = _sorted_rows(actual), _sorted_rows(expected)
     for one, other in zip(left, right, strict=False):
@@ -45,7 +47,7 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     assert len(left) == len(right), f"{len(left)} rows instead of {len(right)}"
 
 
-def _sorted_rows(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
+def _sorted_rows(rows: Rows) -> list[tuple]:
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
     return sorted(map(tuple, rows), key=lambda row: [(value is None, value) for value in row])
 
