@@ -74,7 +74,7 @@ class Lake:
     def register_table(self, name: str, dataset: Dataset) -> None:
         """Declare a table over a dataset, with all the partitions that it has now."""
         self.declare_table(name, dataset)
-        if dataset.folders:
+        if dataset.folders and dataset.has_files():
             self.discover_partitions(name)
 
     def partitions(self, name: str) -> DataFrame:

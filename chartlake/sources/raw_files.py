@@ -32,7 +32,8 @@ def read_deliveries(
 ) -> dict[str, DataFrame]:
     """The files below ``root`` as Bronze tables, by dataset; one without a folder is left out.
 
-    Paths are given relative to the root, and a file's modification time is when it landed.
+    Paths are given relative to the root, and a file's modification time is when it landed. Text
+    is kept as it is, but for a leading byte-order mark and the line break that ends each piece.
     """
     root = filesystem.absolute(spark, root)
     present, deliveries = set(filesystem.names_in(spark, root)), {}
