@@ -1,5 +1,7 @@
 """Calendar expressions for partition folders and time buckets."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,7 +25,11 @@ def hour_start(time: Column | str) -> Column:
     return F.timestamp_add("HOUR", F.hour(time), F.to_date(time).cast("timestamp_ntz"))
 
 
+def zoneless(time: datetime) -> Column:
+    """A time as a zoneless literal. ``lit`` would read it in the zone of this machine."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
 def in_utc(instant: Column | str) -> Column:
     """An instant as a zoneless UTC time."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), zoneless(datetime(1970, 1, 1)))

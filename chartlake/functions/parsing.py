@@ -4,9 +4,13 @@ Spark's casts alone accept too much (``2024-3``, surrounding tabs, zone names),
 checks the written form first.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chartlake.functions.dates import zoneless
+
 _INTEGER = r"^[+-]?[0-9]+\z"
 _ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _CHART_DATE = r"^([0-9]{2})\.([0-9]{2})\.([0-9]{2})\z"
@@ -19,8 +23,6 @@ _DURATION = (
     r"^P(?:([0-9]{1,9})D)?(?:T(?:([0-9]{1,9})H)?(?:([0-9]{1,9})M)?(?:([0-9]{1,9})S)?)?\z"
 )
 _SECONDS_PER_DURATION_UNIT = (86_400, 3_600, 60, 1)
-_FIRST_TIME = "0001-01-01 00:00:00"
-_LAST_TIME = "9999-12-31 23:59:59.999999"
 
 
 def to_integer(text: Column, data_type: str) -> Column:
@@ -49,9 +51,7 @@ def to_utc_time(text: Column) -> Column:
     offset = text.substr(-5, 2).try_cast("int") * 60 + text.substr(-2, 2).try_cast("int")
     minutes_to_utc = F.when(in_utc, 0).when(text.substr(-6, 1) == "+", -offset).otherwise(offset)
     utc_time = F.timestamp_add("MINUTE", minutes_to_utc, local_time)
-    in_calendar = utc_time.between(
-        F.lit(_FIRST_TIME).cast("timestamp_ntz"), F.lit(_LAST_TIME).cast("timestamp_ntz")
-    )
+    in_calendar = utc_time.between(zoneless(datetime.min), zoneless(datetime.max))
     return F.when(text.rlike(_RFC_3339) & in_calendar, utc_time)
 
 

@@ -14,7 +14,6 @@ from chartlake import schemas
 from chartlake.functions import csv_records, parsing
 from chartlake.functions.json_values import json_text, with_document
 from chartlake.functions.text import region_of_path, strip_to_null
-from chartlake.operators.joins import union_all
 
 # The fields of a regional CSV file in order, and the Silver column that each one fills.
 CSV_LAYOUT = {
@@ -133,11 +132,6 @@ def convert_api(pages: DataFrame) -> DataFrame:
 CONVERTERS = {"csv": convert_csv, "json": convert_json, "api": convert_api}
 
 
-def convert(bronze: Mapping[str, DataFrame]) -> DataFrame:
-    """The conversions of several raw tables, given by source, as one frame."""
-    return union_all(CONVERTERS[source](pieces) for source, pieces in bronze.items())
-
-
 def _stripped(
     pieces: DataFrame, texts: Mapping[str, Column], raw_text: str, is_malformed: Column, *kept: str
 ) -> DataFrame:

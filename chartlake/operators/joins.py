@@ -41,6 +41,16 @@ def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
     return merged.where(~F.col("_seen")).drop("_seen")
 
 
+def possible_matches(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The stored rows that have the hash of one of ``rows``: all equal ones, and rarely another.
+
+    If the hashes are few enough to broadcast, the other stored rows are never shuffled.
+    """
+    row_hash = F.xxhash64(*rows.columns)
+    hashes = as_lookup(rows.select(row_hash.alias("_hash")).distinct())
+    return stored.join(hashes, row_hash == F.col("_hash"), "left_semi")
+
+
 def as_lookup(rows: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Compute the smaller side of a join once, and mark it for broadcast if it measures small.
 

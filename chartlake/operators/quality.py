@@ -224,7 +224,7 @@ def strict_findings(rows: DataFrame) -> DataFrame:
 def missing_deliveries(dated: DataFrame) -> DataFrame:
     """Each chart day, expected region and expected source that has no observation.
 
-    Only expected deliveries are gathered, so a day's set never outgrows that fixed list.
+    A day gathers each spelling of an expected delivery once, so its list has a fixed bound.
     """
     expected = F.lit([f"{region}/{name}" for region in schemas.REGIONS for name in schemas.SOURCES])
     delivery = F.concat(
@@ -232,7 +232,7 @@ def missing_deliveries(dated: DataFrame) -> DataFrame:
         F.lit("/"),
         F.translate("source_format", ascii_uppercase, ascii_lowercase),
     )
-    arrived = F.collect_set(F.when(F.array_contains(expected, delivery), delivery))
+    arrived = F.collect_list(F.when(F.array_contains(expected, delivery), delivery))
     return (
         dated.where(F.col("trending_date").isNotNull())
         .select("trending_date", "region", "source_format")

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructType
 
 from chartlake import schemas
 from chartlake.operators.gold import GoldTable
-from chartlake.operators.joins import union_all, unseen
+from chartlake.operators.joins import union_all
 
 
 def counted_schema(table: GoldTable) -> StructType:
@@ -19,15 +19,14 @@ def counted_schema(table: GoldTable) -> StructType:
     return schemas.struct(measure=StringType(), value=StringType(), **keys)
 
 
-def new_values(table: GoldTable, tallies: DataFrame, counted: DataFrame) -> DataFrame:
-    """The values in the tallies that their group's distinct counts have not ``counted`` yet."""
+def counted_values(table: GoldTable, tallies: DataFrame) -> DataFrame:
+    """What the tallies offer to their groups' distinct counts, repeats included."""
     values = [F.col(over).cast("string").alias(name) for name, over in table.distinct.items()]
-    offered = tallies.unpivot(list(table.keys), values, "measure", "value")
-    return unseen(offered.where(F.isnotnull("value")), counted)
+    return tallies.unpivot(list(table.keys), values, "measure", "value").where(F.isnotnull("value"))
 
 
 def folded(table: GoldTable, stored: DataFrame, tallies: DataFrame, new: DataFrame) -> DataFrame:
-    """The stored rows with a load's tallies and its ``new_values`` added."""
+    """The stored rows with a load's tallies and the values that are ``new`` in it added."""
     increments = [(F.col("measure") == name).cast("long").alias(name) for name in table.distinct]
     parts = [
         table.to_measures(stored),

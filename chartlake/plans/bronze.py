@@ -1,50 +1,55 @@
 """Bronze jobs: storing raw deliveries, converting them to Silver and auditing them."""
 
-from collections.abc import Mapping
+from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake import schemas
+from chartlake.functions.dates import zoneless
 from chartlake.operators import bronze, conversion
 from chartlake.operators.joins import as_lookup
+from chartlake.sources import stores
 from chartlake.sources.conversions import ConversionStore
-from chartlake.sources.dataset import LOAD
 from chartlake.sources.inputs import read_bronze, read_for_parsing
 from chartlake.sources.lake import Lake
-from chartlake.sources.ledger import Ledger
-from chartlake.sources.raw_files import read_deliveries
+from chartlake.sources.raw_files import DeliveryArea
 
 _FILE = ["dataset", "file_path"]
 
 
-def land(lake: Lake, deliveries: Mapping[str, DataFrame]) -> DataFrame:
-    """Store the files that Bronze lacks, unchanged, and give all the pieces that it then holds.
-
-    Files count as stored only once their load has finished. What a stopped load left behind is
-    never read, so its files are stored whole when they are delivered again.
-    """
-    area = lake.dataset("bronze/pieces", bronze.PIECES, "dataset", "region").by_load()
-    ledger = Ledger(lake.spark, lake.path("bronze/ledger"))
-    pieces = bronze.as_pieces(deliveries)
-    delivered = pieces.groupBy(*_FILE).agg(F.max("landed_at").alias("landed_at"))
-    new_files = as_lookup(delivered.join(ledger.finished_files(), _FILE, "left_anti"))
-    if not new_files.isEmpty():
-        load_id = ledger.begin(new_files)
-        area.add_load(pieces.join(new_files, _FILE, "left_semi"), load_id)
-        ledger.finish(load_id)
-    return ledger.only_finished(area.read()).drop(LOAD)
-
-
 def land_tables(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Add the raw tables' files to the append-only Bronze area and report what it holds."""
-    deliveries = read_bronze(spark, data_dir, schemas.BRONZE_TABLES)
-    return bronze.inventory(land(lake or Lake.open(spark), deliveries))
+    pieces = bronze.as_pieces(read_bronze(spark, data_dir, schemas.BRONZE_TABLES))
+    files = pieces.groupBy(*_FILE).agg(F.min("landed_at").alias("landed_at"))
+
+    def pieces_since(time: datetime) -> DataFrame:
+        return pieces.where(F.col("landed_at") >= zoneless(time))
+
+    return _land(lake or Lake.open(spark), files, pieces_since)
 
 
 def land_files(lake: Lake, raw_dir: str) -> DataFrame:
     """Add delivered CSV and JSON files to the append-only Bronze area and report what it holds."""
-    return bronze.inventory(land(lake, read_deliveries(lake.spark, raw_dir)))
+    area = DeliveryArea.at(lake.spark, raw_dir)
+    return _land(lake, area.files(), lambda time: bronze.as_pieces(area.read(time)))
+
+
+def _land(lake: Lake, files: DataFrame, pieces_since: Callable[[datetime], DataFrame]) -> DataFrame:
+    """Store the files that Bronze lacks, reading no text that is older than the first of them.
+
+    Files count as stored only once their load has finished. What a stopped load left behind is
+    never read, so its files are stored whole when they are delivered again.
+    """
+    ledger = stores.landing_ledger(lake)
+    new_files = as_lookup(files.join(ledger.finished_files(), _FILE, "left_anti"))
+    if earliest := new_files.agg(F.min("landed_at")).first()[0]:
+        load_id = ledger.begin(new_files)
+        pieces = pieces_since(earliest).join(new_files, _FILE, "left_semi")
+        stores.landing_area(lake).add_load(pieces, load_id)
+        ledger.finish(load_id)
+    return bronze.inventory(stores.landed_pieces(lake))
 
 
 def convert_source(lake: Lake, data_dir: str, source: str) -> ConversionStore:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartlake import schemas
 from chartlake.operators import categories
-from chartlake.sources.dataset import Dataset
 from chartlake.sources.inputs import read_for_parsing, read_silver, read_table
 from chartlake.sources.journal import Journal
 from chartlake.sources.lake import Lake
 from chartlake.sources.scratch import cached
+from chartlake.sources.stores import category_lookup
 
 
 def load_lists(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -19,18 +19,13 @@ def load_lists(spark: SparkSession, data_dir: str, lake: Lake | None = None) ->
         return lake.store("categories/delivered", categories.newest_entries(items))
 
 
-def lookup_in_use(lake: Lake) -> Dataset:
-    """The lake's category lookup."""
-    return lake.dataset("categories/lookup", schemas.CATEGORY_LOOKUP)
-
-
 def merge_lists(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Upsert the delivered category lists into the lookup and show each entry's outcome.
 
     A lake that has no lookup yet starts from the one among the input tables.
     """
     lake = lake or Lake.open(spark)
-    lookup = lookup_in_use(lake)
+    lookup = category_lookup(lake)
     journal = Journal(lookup, lake.path("categories/journal"))
     journal.recover()
     old = lookup.read() if lookup.has_files() else _supplied_lookup(spark, data_dir)

@@ -14,7 +14,7 @@ from chartlake.operators.quality import DEFAULT_THRESHOLDS, Thresholds
 from chartlake.plans.silver import unified_view
 from chartlake.sources.alerts import ALERTS_FOLDER, Alert, alert_table, send
 from chartlake.sources.dataset import LOAD, Dataset
-from chartlake.sources.inputs import read_dated, read_silver, table_path
+from chartlake.sources.inputs import read_dated, read_silver, stored_columns
 from chartlake.sources.lake import Lake
 from chartlake.sources.rows import literal_rows
 
@@ -143,15 +143,13 @@ def null_percentages(
 
 
 def schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the expected columns that each Silver table and view lacks.
-
-    Tables are judged by what their files hold, since a declared schema would hide a gap.
-    """
+    """Name the expected columns that each Silver table's files, and each view, lack."""
     tables = (*schemas.SILVER_TABLES.values(), schemas.DATED_TABLE)
-    relations = {name: spark.read.parquet(table_path(data_dir, name)) for name in tables}
-    relations[schemas.UNIFIED_VIEW] = read_silver(spark, data_dir)
-    relations[NARROW_VIEW] = relations[schemas.UNIFIED_VIEW].select(*schemas.NARROW.names)
-    gaps = {name: quality.missing_columns(rows.columns) for name, rows in relations.items()}
+    relations = {name: stored_columns(spark, data_dir, name) for name in tables}
+    unified = read_silver(spark, data_dir)
+    relations[schemas.UNIFIED_VIEW] = unified.columns
+    relations[NARROW_VIEW] = unified.select(*schemas.NARROW.names).columns
+    gaps = {name: quality.missing_columns(columns) for name, columns in relations.items()}
     report = [
         (name, not missing, ",".join(missing), quality.schema_message(missing))
         for name, missing in gaps.items()

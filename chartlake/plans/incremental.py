@@ -3,17 +3,21 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake import schemas
+from chartlake.functions.dates import zoneless
 from chartlake.operators import conversion, inspection
 from chartlake.operators.joins import as_lookup, union_all, unseen
-from chartlake.sources.conversions import ConversionStore
+from chartlake.session import run_together
 from chartlake.sources.inputs import read_bronze, spread
 from chartlake.sources.lake import Lake
 from chartlake.sources.ledger import Ledger
+from chartlake.sources.stores import loaded_silver
 
 # Rows that reach a known path at another time are a new arrival.
 _ARRIVAL = ["file_path", "landed_at"]
@@ -23,20 +27,19 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class IncrementalLoader:
-    """Silver and its quarantine, grown load by load.
+    """Grows each source's Silver rows and quarantine load by load.
 
     A load's files are recorded before any of its rows are stored, and its rows go to folders of
     its own. A stopped load is therefore repeated with the same files into the same folders.
     """
 
+    lake: Lake
     ledger: Ledger
-    store: ConversionStore
 
     @classmethod
     def open(cls, lake: Lake) -> "IncrementalLoader":
         """The loader of a lake, which carries on from wherever the last run ended."""
-        ledger = Ledger(lake.spark, lake.path("progress/incremental"))
-        return cls(ledger, ConversionStore.growing(lake, "incremental"))
+        return cls(lake, Ledger(lake.spark, lake.path("progress/incremental")))
 
     def run(self, bronze: Mapping[str, DataFrame]) -> list[str]:
         """Finish any stopped load, then load what is new. Gives the ids of the loads stored."""
@@ -56,19 +59,20 @@ class IncrementalLoader:
 
     def read(self) -> DataFrame:
         """The Silver rows of all finished loads."""
-        return self.ledger.only_finished(self.store.silver.read()).select(*schemas.CONVERTED.names)
+        stored = union_all(loaded_silver(self.lake, name).silver.read() for name in schemas.SOURCES)
+        return self.ledger.only_finished(stored).select(*schemas.CONVERTED.names)
 
     def _load(self, bronze: Mapping[str, DataFrame], files: DataFrame, load_id: str) -> None:
-        # As a literal, the earliest arrival lets the scan skip the text of older row groups.
-        earliest = files.agg(F.min("landed_at").cast("string")).first()[0]
-        is_recent = F.col("landed_at") >= F.lit(earliest).cast("timestamp_ntz")
-        pieces = {
-            source: spread(rows.where(is_recent)).join(
-                files.where(F.col("dataset") == source), _ARRIVAL, "left_semi"
-            )
-            for source, rows in bronze.items()
-        }
-        self.store.add_load(conversion.convert(pieces), load_id)
+        def convert(source: str, earliest: datetime) -> None:
+            # As a literal, the earliest arrival lets the scan skip the text of older row groups.
+            is_recent = F.col("landed_at") >= zoneless(earliest)
+            listed = files.where(F.col("dataset") == source)
+            pieces = spread(bronze[source].where(is_recent)).join(listed, _ARRIVAL, "left_semi")
+            converted = conversion.CONVERTERS[source](pieces)
+            loaded_silver(self.lake, source).add_load(converted, load_id)
+
+        sources = files.groupBy("dataset").agg(F.min("landed_at")).collect()
+        run_together(self.lake.spark, [partial(convert, *source) for source in sources])
         self.ledger.finish(load_id)
         log.info("Stored load %s", load_id)
 

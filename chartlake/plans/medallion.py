@@ -10,7 +10,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake import schemas
-from chartlake.operators.bronze import in_own_layout
 from chartlake.operators.gold import TABLES, region_totals
 from chartlake.operators.quality import DEFAULT_THRESHOLDS, Thresholds
 from chartlake.plans import bronze, gold, silver
@@ -18,8 +17,8 @@ from chartlake.plans.gate import Verdict
 from chartlake.plans.incremental import IncrementalLoader
 from chartlake.session import run_together
 from chartlake.sources.alerts import alert_table, send
+from chartlake.sources.inputs import read_bronze
 from chartlake.sources.lake import Lake
-from chartlake.sources.raw_files import read_deliveries
 from chartlake.sources.rows import literal_rows
 
 
@@ -46,10 +45,9 @@ def files_to_gold(
     """Land newly delivered files, add only those to Silver, check it and publish Gold."""
 
     def extend_silver() -> DataFrame:
-        pieces = bronze.land(lake, read_deliveries(lake.spark, raw_dir))
-        loader = IncrementalLoader.open(lake)
-        loader.run({source: in_own_layout(pieces, source) for source in schemas.SOURCES})
-        return loader.read()
+        bronze.land_files(lake, raw_dir)
+        IncrementalLoader.open(lake).run(read_bronze(lake.spark, lake.root))
+        return silver.unified_view(lake.spark, lake.root, lake)
 
     return _run_flow(lake, "files_to_gold", extend_silver, thresholds)
 

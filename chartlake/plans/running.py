@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from chartlake.operators import gold, running
 from chartlake.operators.gold import GoldTable
+from chartlake.operators.joins import possible_matches, unseen
 from chartlake.sources.dataset import LOAD
 from chartlake.sources.inputs import read_dated
 from chartlake.sources.journal import Journal
 from chartlake.sources.lake import Lake
 from chartlake.sources.scratch import cached
 
+# After this many loads, a load is small beside the remembered values, and it pays to sift them.
+LONG_HISTORY = 5
+
 
 class RunningGold:
     """A Gold table, the values that its distinct counts have seen, and the loads that it holds."""
@@ -36,8 +40,11 @@ class RunningGold:
         with cached(gold.compact(gold.tally(observations))) as tallies:
             is_touched = self.totals.in_partitions_of(tallies)
             counted = self.counted.read().where(is_touched & F.col(LOAD).isin(*applied))
-            self.counted.add_load(running.new_values(self.table, tallies, counted), load_id)
-            new = self.counted.read().where(F.col(LOAD) == load_id)
+            offered = running.counted_values(self.table, tallies)
+            if len(applied) >= LONG_HISTORY:
+                counted = possible_matches(counted, offered)
+            self.counted.add_load(unseen(offered, counted), load_id)
+            new = self.counted.read_load(load_id)
             rows = running.folded(self.table, self.totals.read().where(is_touched), tallies, new)
             self.journal.apply(rows, load_id)
         return True

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartlake import schemas
 from chartlake.operators import silver
-from chartlake.sources import filesystem
 from chartlake.sources.dataset import Dataset
-from chartlake.sources.inputs import read_dated, read_silver, table_path
+from chartlake.sources.inputs import read_dated, read_silver, silver_files
 from chartlake.sources.lake import Lake
 
 
@@ -26,13 +25,7 @@ def register(lake: Lake, sources: Mapping[str, Dataset]) -> DataFrame:
 
 def unified_view(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Expose the three Silver tables as one catalog view that gives each row's origin."""
-    sources = {
-        source: Dataset(spark, table_path(data_dir, name), schemas.INPUT_TABLES[name])
-        for source, name in schemas.SILVER_TABLES.items()
-    }
-    for dataset in sources.values():
-        # The catalog would take a missing location for an empty table.
-        filesystem.require(spark, dataset.path)
+    sources = {source: silver_files(spark, data_dir, source) for source in schemas.SOURCES}
     return register(lake or Lake.open(spark), sources)
 
 

@@ -13,6 +13,7 @@ from chartlake.sources import filesystem
 from chartlake.sources.rows import literal_rows
 
 LOAD = "load"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # With fewer shuffle buckets than folders, tasks would have to sort several folders' rows apart.
 _MIN_WRITE_BUCKETS = 512
 
@@ -62,9 +63,20 @@ class Dataset:
 
     def read(self) -> DataFrame:
         """The stored rows; none if nothing has been written yet."""
-        if not self.has_files():
-            return literal_rows(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        return self._read([self.path] if self.has_files() else [])
+
+    def read_load(self, load_id: str) -> DataFrame:
+        """The rows of one load. The folders of other loads are not even listed."""
+        pattern = "*/" * (len(self.folders) - 1) + f"{LOAD}={checked_id(load_id)}"
+        return self._read(filesystem.matching(self.spark, self.path, [pattern]))
+
+    def read_days_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the days that ``rows`` fall on. Other days are not even listed."""
+        folders = [
+            "/".join(f"{name}={day[name] or _NULL_FOLDER}" for name in DAY_FOLDERS)
+            for day in self._partitions_of(rows).collect()
+        ]
+        return self._read(filesystem.matching(self.spark, self.path, folders))
 
     def in_partitions_of(self, rows: DataFrame) -> Column:
         """A filter, which prunes folders, for the partitions that ``rows`` fall into.
@@ -72,8 +84,7 @@ class Dataset:
         Only the partitions' names are collected, as they are whenever Spark lists a dataset.
         """
         key = F.to_json(F.struct(*self.partition_by))
-        values = rows.select(self.day_column or list(self.partition_by)).distinct()
-        return key.isin([row[0] for row in self._with_days(values).select(key).collect()])
+        return key.isin([row[0] for row in self._partitions_of(rows).select(key).collect()])
 
     def replace(self, rows: DataFrame) -> None:
         """Store the rows in place of everything that was there."""
@@ -89,6 +100,20 @@ class Dataset:
             raise ValueError(f"{self.path} is not laid out by load")
         self.replace_partitions(rows.withColumn(LOAD, F.lit(checked_id(load_id))))
 
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return literal_rows(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema)
+        if folders != [self.path]:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.names)
+
+    def _partitions_of(self, rows: DataFrame) -> DataFrame:
+        if self.day_column:
+            days = rows.select(F.to_date(self.day_column).alias(self.day_column)).distinct()
+            return self._with_days(days)
+        return rows.select(*self.partition_by).distinct()
+
     def _with_days(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(day_folders(self.day_column)) if self.day_column else rows
 

@@ -1,5 +1,6 @@
 """The few file operations that Spark has no API for, on any Hadoop-compatible storage."""
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -12,7 +13,7 @@ def join(folder: str, *names: str) -> str:
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds a path, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     configuration = spark._jsparkSession.sessionState().newHadoopConf()
     return location.getFileSystem(configuration), location
 
@@ -43,6 +44,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in storage.listStatus(location))
 
 
+def matching(spark: SparkSession, folder: str, patterns: Sequence[str]) -> list[str]:
+    """The paths below a folder that match any of the glob patterns."""
+    if not patterns:
+        return []
+    storage, location = locate(spark, join(folder, "{" + ",".join(patterns) + "}"))
+    return [entry.getPath().toString() for entry in storage.globStatus(location) or []]
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The length of a file in bytes."""
     storage, location = locate(spark, path)

@@ -1,4 +1,8 @@
-"""Reading the input tables, each stored as ``NAME.parquet`` in one folder."""
+"""Reading the input tables.
+
+``data_dir`` is a folder that holds each table as ``NAME.parquet``, or the root of a lake that
+files have been landed in, whose own rows are then read.
+"""
 
 from collections.abc import Iterable
 from urllib.parse import unquote
@@ -7,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartlake import schemas
 from chartlake.operators.silver import unify
-from chartlake.sources import filesystem
+from chartlake.sources import filesystem, stores
+from chartlake.sources.dataset import Dataset
+from chartlake.sources.lake import Lake
 
 # Less compressed text than this is not worth a task; more than this fills one without help.
 _MIN_TASK_BYTES = 128 * 1024
@@ -21,9 +27,32 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table under its declared schema."""
+    if lake := _lake_at(spark, data_dir):
+        return stores.as_input_table(lake, name)
     return spark.read.schema(schemas.INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def stored_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The columns that a table's files really have. Its declared schema would hide a gap."""
+    if lake := _lake_at(spark, data_dir):
+        return stores.as_input_table(lake, name).columns
+    return spark.read.parquet(table_path(data_dir, name)).columns
+
+
+def silver_files(spark: SparkSession, data_dir: str, source: str) -> Dataset:
+    """The files of a source's Silver table, for registering in the catalog."""
+    if lake := _lake_at(spark, data_dir):
+        return stores.loaded_silver(lake, source).silver
+    name = schemas.SILVER_TABLES[source]
+    # The catalog would take a missing location for an empty table.
+    filesystem.require(spark, table_path(data_dir, name))
+    return Dataset(spark, table_path(data_dir, name), schemas.INPUT_TABLES[name])
+
+
+def _lake_at(spark: SparkSession, data_dir: str) -> Lake | None:
+    return Lake.at(spark, data_dir) if stores.has_landings(spark, data_dir) else None
+
+
 def read_silver(
     spark: SparkSession, data_dir: str, sources: Iterable[str] = schemas.SOURCES
 ) -> DataFrame:

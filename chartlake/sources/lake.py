@@ -1,6 +1,7 @@
 """A lake: one root folder for stored data and one catalog database for its tables."""
 
 import hashlib
+import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -11,6 +12,8 @@ from chartlake.functions.quoting import quote_name, quote_text
 from chartlake.sources import filesystem, scratch
 from chartlake.sources.dataset import Dataset
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -21,18 +24,25 @@ class Lake:
     database: str
 
     @classmethod
-    def open(
-        cls, spark: SparkSession, root: str | None = None, database: str | None = None
-    ) -> "Lake":
-        """The lake at ``root``, or a fresh one in scratch space, with its database created.
+    def at(cls, spark: SparkSession, root: str, database: str | None = None) -> "Lake":
+        """The lake at ``root``, for reading its files. Nothing is created.
 
         By default the database is named after the root, so two lakes never share tables.
         """
-        root = filesystem.absolute(spark, root or scratch.new_folder(spark))
-        database = database or f"chartlake_{hashlib.sha256(root.encode()).hexdigest()[:12]}"
-        location = quote_text(filesystem.join(root, "catalog"))
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)} LOCATION {location}")
-        return cls(spark, root, database)
+        root = filesystem.absolute(spark, root)
+        digest = hashlib.sha256(root.encode()).hexdigest()
+        return cls(spark, root, database or f"chartlake_{digest[:12]}")
+
+    @classmethod
+    def open(
+        cls, spark: SparkSession, root: str | None = None, database: str | None = None
+    ) -> "Lake":
+        """The lake at ``root``, or a fresh one in scratch space, with its database created."""
+        lake = cls.at(spark, root or scratch.new_folder(spark), database)
+        location = quote_text(lake.path("catalog"))
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(lake.database)} LOCATION {location}")
+        log.info("Using the lake at %s with the database %s", lake.root, lake.database)
+        return lake
 
     def path(self, *names: str) -> str:
         """A path inside the lake."""

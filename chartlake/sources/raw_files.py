@@ -6,13 +6,16 @@ the blocks after it how many records came before, and whether they begin inside
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.functions.csv_records import ends_inside_quotes
-from chartlake.functions.dates import in_utc
+from chartlake.functions.dates import in_utc, zoneless
+from chartlake.operators.joins import union_all
 from chartlake.sources import filesystem
 
 # The folders, below the root of a delivery area, in which each dataset's files arrive.
@@ -27,37 +30,66 @@ _FILE = ["file_path", "landed_at"]
 _BLOCK = [*_FILE, "block"]
 
 
-def read_deliveries(
-    spark: SparkSession, root: str, folders: Mapping[str, Sequence[str]] = DELIVERY_FOLDERS
-) -> dict[str, DataFrame]:
-    """The files below ``root`` as Bronze tables, by dataset; one without a folder is left out.
+@dataclass(frozen=True)
+class DeliveryArea:
+    """The folders below ``root`` in which files arrive, by dataset.
 
-    Paths are given relative to the root, and a file's modification time is when it landed. Text
-    is kept as it is, but for a leading byte-order mark and the line break that ends each piece.
+    A ``file_path`` is relative to the root, and a file's modification time is when it landed.
     """
-    root = filesystem.absolute(spark, root)
-    present, deliveries = set(filesystem.names_in(spark, root)), {}
-    for dataset, names in folders.items():
-        if paths := [filesystem.join(root, name) for name in names if name in present]:
+
+    spark: SparkSession
+    root: str
+    folders: Mapping[str, list[str]]
+
+    @classmethod
+    def at(
+        cls, spark: SparkSession, root: str, names: Mapping[str, Sequence[str]] = DELIVERY_FOLDERS
+    ) -> "DeliveryArea":
+        """The area with those of the named folders that exist."""
+        root = filesystem.absolute(spark, root)
+        present, folders = set(filesystem.names_in(spark, root)), {}
+        for dataset, expected in names.items():
+            if found := [filesystem.join(root, name) for name in expected if name in present]:
+                folders[dataset] = found
+        if not folders:
+            raise FileNotFoundError(f"{root} has none of the delivery folders")
+        return cls(spark, root, folders)
+
+    def files(self) -> DataFrame:
+        """Each file's ``dataset``, ``file_path`` and ``landed_at``. No file is opened."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return union_all(
+            reader.load(folders).select(F.lit(dataset).alias("dataset"), *self._origin())
+            for dataset, folders in self.folders.items()
+        )
+
+    def read(self, landed_since: datetime = datetime.min) -> dict[str, DataFrame]:
+        """The files as Bronze tables, by dataset. Those that landed earlier are not opened.
+
+        Text is kept as it is, but for a leading byte-order mark and each piece's last line break.
+        """
+        tables = {}
+        for dataset, folders in self.folders.items():
             split = {"csv": _csv_records, "json": _json_lines}.get(dataset)
-            texts = _read_text(spark, root, paths, by_line=bool(split))
+            texts = (
+                self.spark.read.options(wholetext=not split, lineSep="\n", recursiveFileLookup=True)
+                .format("text")
+                .load(folders)
+                .select(*self._origin(), "_metadata.file_block_start", "value")
+                .toDF(*_BLOCK, "text")
+                .where(F.col("landed_at") >= zoneless(landed_since))
+                .withColumn("position", F.monotonically_increasing_id())
+            )
             columns = schemas.INPUT_TABLES[schemas.BRONZE_TABLES[dataset]].names
-            deliveries[dataset] = (split or _documents)(texts).select(*columns)
-    if not deliveries:
-        raise FileNotFoundError(f"{root} has none of the delivery folders")
-    return deliveries
-
-
-def _read_text(spark: SparkSession, root: str, paths: list[str], by_line: bool) -> DataFrame:
-    texts = spark.read.text(paths, wholetext=not by_line, lineSep="\n", recursiveFileLookup=True)
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return texts.select(
-        F.substr(path, F.lit(len(filesystem.join(root, "")) + 1)).alias("file_path"),
-        in_utc("_metadata.file_modification_time").alias("landed_at"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("text"),
-    )
+            tables[dataset] = (split or _documents)(texts).select(*columns)
+        return tables
+
+    def _origin(self) -> list[Column]:
+        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        return [
+            F.substr(path, F.lit(len(filesystem.join(self.root, "")) + 1)).alias("file_path"),
+            in_utc("_metadata.file_modification_time").alias("landed_at"),
+        ]
 
 
 def _documents(files: DataFrame) -> DataFrame:

@@ -43,10 +43,13 @@ def as_table(rows: DataFrame) -> DataFrame:
     """Write the rows to a scratch table and read them back.
 
     Loops need this: a checkpoint inherits its plan's size estimate, which every join multiplies,
-    whereas a table's size is measured afresh.
+    whereas a table's size is measured afresh. The table's folder is new, and is removed when the
+    application ends.
     """
     folder = new_folder(rows.sparkSession)
-    rows.write.parquet(folder)
+    rows.write.mode("errorifexists").parquet(folder)
+    storage, location = filesystem.locate(rows.sparkSession, folder)
+    storage.deleteOnExit(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

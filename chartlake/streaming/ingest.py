@@ -31,8 +31,8 @@ def ingest_csv(lake: Lake, feed: Feed, thresholds: Thresholds = DEFAULT_THRESHOL
 
     def store(batch: DataFrame, load_id: str) -> None:
         converted.add_load(batch, load_id)
-        stored = converted.silver.read().where(F.col(LOAD) == load_id)
-        batch_checks(lake).add_load(quality.check_results(stored, thresholds), load_id)
+        checks = quality.check_results(converted.silver.read_load(load_id), thresholds)
+        batch_checks(lake).add_load(checks, load_id)
 
     records = feed.read(lake.spark, schemas.BRONZE_TABLES["csv"])
     wait_for(feed.start(lake, CSV_JOB, conversion.convert_csv(records), store))
@@ -48,7 +48,7 @@ def deduplicate_observations(lake: Lake, feed: Feed) -> DataFrame:
     stored = lake.dataset("silver/distinct_observations", OBSERVATION).by_day().by_load()
 
     def store(batch: DataFrame, load_id: str) -> None:
-        earlier = stored.read().where(stored.in_partitions_of(batch) & (F.col(LOAD) != load_id))
+        earlier = stored.read_days_of(batch).where(F.col(LOAD) != load_id)
         stored.add_load(unseen(batch, earlier), load_id)
 
     observations = feed.read(lake.spark, schemas.DATED_TABLE).select(*OBSERVATION.names)

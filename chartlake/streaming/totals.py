@@ -1,7 +1,6 @@
 """Streams that keep a stored table of totals current. No row is ever dropped for being late."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.operators import polling, quality
@@ -9,7 +8,6 @@ from chartlake.operators.gold import CHANNEL, GoldTable
 from chartlake.operators.quality import DEFAULT_THRESHOLDS, Thresholds
 from chartlake.plans.running import RunningGold
 from chartlake.session import shuffle_partitions
-from chartlake.sources.dataset import LOAD
 from chartlake.sources.lake import Lake
 from chartlake.streaming.feed import Feed, wait_for
 
@@ -57,9 +55,8 @@ def monitor_polling(lake: Lake, feed: Feed) -> DataFrame:
 
     def store(batch: DataFrame, load_id: str) -> None:
         videos.add_load(polling.per_video(batch), load_id)
-        stored = videos.read()
-        is_touched = videos.in_partitions_of(stored.where(F.col(LOAD) == load_id))
-        hours.replace_partitions(polling.per_hour(stored.where(is_touched)))
+        touched_days = videos.read_days_of(videos.read_load(load_id))
+        hours.replace_partitions(polling.per_hour(touched_days))
 
     wait_for(feed.start(lake, "polling_hours", listed, store))
     return hours.read().select(*report.names)

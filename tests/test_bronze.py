@@ -3,10 +3,10 @@
 import json
 from datetime import date, datetime
 
-from chartlake.operators.bronze import in_own_layout
+from chartlake import schemas
 from chartlake.plans import bronze
 from chartlake.sources.conversions import ConversionStore
-from chartlake.sources.inputs import read_bronze
+from chartlake.sources.inputs import read_table
 from chartlake.sources.ledger import Ledger
 from tests.comparison import assert_same_rows
 from tests.faults import stopped_at
@@ -91,10 +91,9 @@ def test_drift_counts_a_repeated_key_by_its_last_value(spark, tables):
 
 
 def test_landed_text_comes_back_unchanged(spark, lake, odd_dir):
-    deliveries = read_bronze(spark, odd_dir, ["csv", "json", "api", "category"])
-    pieces = bronze.land(lake, deliveries)
-    for dataset, delivered in deliveries.items():
-        assert_same_rows(in_own_layout(pieces, dataset), delivered)
+    bronze.land_tables(spark, odd_dir, lake)
+    for name in schemas.BRONZE_TABLES.values():
+        assert_same_rows(read_table(spark, lake.root, name), read_table(spark, odd_dir, name))
 
 
 def test_a_known_path_is_never_landed_again_but_equal_content_elsewhere_is(spark, lake, tables):

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from chartlake.plans import categories
+from chartlake.sources.stores import category_lookup
 from tests.comparison import assert_same_rows
 from tests.tables import document
 
@@ -42,5 +43,5 @@ def test_a_repeated_merge_changes_no_entry(spark, lake, tables):
     for outcomes in (["kept", "unchanged", "updated", "inserted"], ["kept", *3 * ["unchanged"]]):
         merged = categories.merge_lists(spark, data_dir, lake).orderBy("category_id")
         assert [row.outcome for row in merged.collect()] == outcomes
-        lookup = categories.lookup_in_use(lake).read()
+        lookup = category_lookup(lake).read()
         assert_same_rows(lookup.select("category_id", "category_name"), stored)

@@ -9,6 +9,7 @@ from chartlake.sources.conversions import ConversionStore
 from chartlake.sources.dataset import Dataset
 from chartlake.sources.inputs import read_bronze
 from chartlake.sources.ledger import Ledger
+from chartlake.sources.stores import loaded_silver
 from tests.faults import stopped_at
 from tests.tables import csv_file, csv_text, data_files, document, json_file
 
@@ -49,4 +50,5 @@ def test_a_restart_neither_loses_nor_doubles_rows(lake, run, owner, method, afte
     assert loaded_views(lake) == [1, 1]
     run(THIRD)
     assert loaded_views(lake) == [1, 1, 2, 3]
-    assert IncrementalLoader.open(lake).store.quarantine.read().count() == 2
+    for source in ("csv", "json"):
+        assert loaded_silver(lake, source).quarantine.read().count() == 1

@@ -8,7 +8,16 @@ from pyspark.errors import AnalysisException
 from chartlake import schemas
 from chartlake.operators.gold import TABLES
 from chartlake.operators.quality import Thresholds
-from chartlake.plans import gate, medallion, medallion_sql
+from chartlake.plans import (
+    bronze,
+    bronze_sql,
+    categories,
+    gate,
+    incremental,
+    medallion,
+    medallion_sql,
+)
+from chartlake.sources.inputs import read_silver, read_table
 from tests.comparison import assert_matches_sql
 from tests.tables import CSV_HEADER, csv_text, data_files, deliver
 
@@ -49,3 +58,17 @@ def test_delivered_files_reach_gold_once_the_gate_passes(lake, tmp_path):
     deliver(raw, "video_api/region=us/a.json", json.dumps({"items": [item]}, indent=2))
     assert published_views() == {("US", 301), ("DE", 20)}
     assert outcomes(lake) == ["FAILED", "PASSED"]
+    assert lake.table(schemas.UNIFIED_VIEW).count() == 3
+
+
+def test_a_lake_with_landed_files_stands_in_for_the_input_tables(spark, lake, odd_dir):
+    bronze.land_tables(spark, odd_dir, lake)
+    incremental.load_new_files(spark, lake.root, lake)
+    categories.merge_lists(spark, lake.root, lake)
+    for name, schema in schemas.INPUT_TABLES.items():
+        table = read_table(spark, lake.root, name)
+        assert table.schema.toNullable() == schema and not table.isEmpty()
+    converted = f"SELECT * EXCLUDE (trending_date) FROM ({bronze_sql.CONVERTED_ROWS})"
+    assert_matches_sql(read_silver(spark, lake.root), converted, odd_dir)
+    assert_matches_sql(bronze.reject_audit(spark, lake.root), bronze_sql.REJECT_AUDIT, odd_dir)
+    assert gate.schema_check(spark, lake.root).count() == 6

@@ -75,10 +75,11 @@ def test_the_cube_shuffles_no_multiplied_videos(spark, sample_dir, plan_of):
     assert not [keys for keys in shuffles if "rolled_up" in keys and "video_id" in keys]
 
 
-def test_conversion_stays_in_the_jvm_and_parses_each_text_once(spark, sample_dir, plan_of):
-    plan = plan_of(conversion.convert(read_bronze(spark, sample_dir)))
+@pytest.mark.parametrize(("source", "parses"), [("csv", 0), ("json", 1), ("api", 1)])
+def test_conversion_stays_in_the_jvm_and_parses_once(spark, sample_dir, plan_of, source, parses):
+    plan = plan_of(conversion.CONVERTERS[source](read_bronze(spark, sample_dir)[source]))
     assert not re.search("Python|Arrow|Pandas|Exchange", plan)
-    assert plan.count("parseJson") == 2
+    assert plan.count("parseJson") == parses
 
 
 def test_touched_days_prune_folders(spark, lake, odd_dir, plan_of):

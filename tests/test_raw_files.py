@@ -7,8 +7,9 @@ from random import Random
 
 import pytest
 
+from chartlake.plans import bronze
 from chartlake.sources.inputs import read_bronze
-from chartlake.sources.raw_files import read_deliveries
+from chartlake.sources.raw_files import DeliveryArea
 from tests.comparison import assert_same_rows
 from tests.tables import LANDED, deliver
 
@@ -24,7 +25,7 @@ def test_the_sample_tables_survive_a_round_trip_through_files(spark, sample_dir,
             (path, number, text.removeprefix("\ufeff"), landed_at.replace(microsecond=0))
             for path, number, text, landed_at in pieces
         ]
-    deliveries = read_deliveries(spark, str(tmp_path))
+    deliveries = DeliveryArea.at(spark, str(tmp_path)).read()
     assert deliveries.keys() == expected.keys()
     for dataset, table in deliveries.items():
         assert_same_rows(table, expected[dataset])
@@ -42,7 +43,7 @@ def test_records_are_found_wherever_the_blocks_are_cut(spark, configure, tmp_pat
     deliver(tmp_path, "trending_csv/b.csv", "unaffected\n")
     deliver(tmp_path, "trending_json/a.jsonl", "\n".join(map(str, range(1, 100))))
     configure("spark.sql.files.maxPartitionBytes", block_bytes)
-    deliveries = read_deliveries(spark, str(tmp_path))
+    deliveries = DeliveryArea.at(spark, str(tmp_path)).read()
     assert_same_rows(
         deliveries["csv"].select("record_no", "record_text"),
         [*enumerate(records, start=1), (1, "unaffected")],
@@ -53,7 +54,7 @@ def test_records_are_found_wherever_the_blocks_are_cut(spark, configure, tmp_pat
 
 def test_compressed_files_with_windows_line_ends(spark, tmp_path):
     deliver(tmp_path, "trending_csv/a.csv.gz", gzip.compress(b'id\r\n"a\r\nb"\r\n'))
-    records = read_deliveries(spark, str(tmp_path))["csv"]
+    records = DeliveryArea.at(spark, str(tmp_path)).read()["csv"]
     assert_same_rows(records.select("record_no", "record_text"), [(1, "id"), (2, '"a\r\nb"')])
 
 
@@ -63,7 +64,7 @@ def test_a_reply_is_dated_by_its_name_or_else_by_its_landing(spark, tmp_path):
     deliver(root, named, '{\n"items": []\n}\n')
     deliver(root, unnamed, "{}")
     assert_same_rows(
-        read_deliveries(spark, str(root))["api"],
+        DeliveryArea.at(spark, str(root)).read()["api"],
         [
             (named, datetime(2024, 3, 10, 2, 30), LANDED, '{\n"items": []\n}\n'),
             (unnamed, LANDED, LANDED, "{}"),
@@ -71,6 +72,16 @@ def test_a_reply_is_dated_by_its_name_or_else_by_its_landing(spark, tmp_path):
     )
 
 
+def test_files_that_were_landed_before_are_not_opened_again(lake, tmp_path):
+    root, earlier = tmp_path / "raw", datetime(2024, 1, 1)
+    deliver(root, "trending_csv/a.csv.gz", gzip.compress(b"id\na\n"), earlier)
+    bronze.land_files(lake, str(root))
+    # Deliberately corrupted: reading this file would fail.
+    deliver(root, "trending_csv/a.csv.gz", "not compressed", earlier)
+    deliver(root, "trending_csv/b.csv", "id\nb\n")
+    assert_same_rows(bronze.land_files(lake, str(root)), [("csv", None, 2, 4, 6, LANDED)])
+
+
 def test_a_root_without_deliveries_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        read_deliveries(spark, str(tmp_path))
+        DeliveryArea.at(spark, str(tmp_path)).read()

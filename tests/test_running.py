@@ -45,6 +45,14 @@ def test_a_stopped_load_counts_once_even_if_overtaken(lake, owner, method, call,
     assert_same_rows(totals.select("total_rows", "unique_videos", "unique_channels"), [(4, 3, 1)])
 
 
+def test_sifting_a_long_history_loses_no_value(lake, monkeypatch):
+    monkeypatch.setattr(running, "LONG_HISTORY", 1)
+    fold(lake, "first", "a", "", None, region=None)
+    fold(lake, "second", "", "b", None, region=None)
+    totals = RunningGold(lake, TRENDING).read()
+    assert_same_rows(totals.select("total_rows", "unique_videos", "unique_channels"), [(6, 3, 1)])
+
+
 def test_a_load_rewrites_only_its_regions(lake):
     assert fold(lake, "first", "a", region="DE")
     totals = RunningGold(lake, TRENDING).totals.path

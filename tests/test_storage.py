@@ -1,5 +1,6 @@
 """Datasets, the journal, the lake and scratch space."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -17,7 +18,7 @@ from chartlake.sources.lake import Lake
 from chartlake.sources.rows import literal_rows
 from tests.comparison import assert_same_rows
 from tests.faults import stopped_at
-from tests.tables import data_files
+from tests.tables import data_files, frame, observation
 
 COUNTS = schemas.struct(id=LongType(), region=StringType())
 
@@ -45,6 +46,24 @@ def test_touched_partitions_include_the_null_one(lake, rows):
     assert_same_rows(dataset.read().where(~is_touched), [(1, "US"), (3, "null")])
 
 
+def test_chosen_days_and_loads_are_read_without_listing_the_others(spark, lake):
+    def on_days(*days):
+        dates = [day and date(2024, 3, day) for day in days]
+        return frame(spark, [observation(trending_date=day) for day in dates], schemas.DATED)
+
+    dataset = lake.dataset("days", schemas.DATED).by_day().by_load()
+    dataset.add_load(on_days(1, 2, None), "a")
+    dataset.add_load(on_days(2, 3), "ab")
+    for chosen, expected in [
+        (dataset.read_days_of(on_days(2, 9, None)), [("02", "a"), ("02", "ab"), (None, "a")]),
+        (dataset.read_load("ab"), [("02", "ab"), ("03", "ab")]),
+        (dataset.read_load("b"), []),
+        (dataset.read_days_of(on_days()), []),
+    ]:
+        assert_same_rows(chosen.select("day", "load"), expected)
+        assert len(chosen.inputFiles()) == len(expected)
+
+
 def test_a_hot_partition_is_written_by_several_tasks(spark, lake, configure):
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
     region = F.when(F.col("id") < 10, "DE").otherwise("US")
