@@ -33,12 +33,16 @@ def repeated_rows(silver: DataFrame) -> DataFrame:
 
 
 def repeated_ids(silver: DataFrame) -> DataFrame:
-    """Every video id that a source has more than once in a region, most frequent first."""
+    """Every video id that a source has more than once in a region, most frequent first.
+
+    Ties are sorted by key: otherwise all the ids that occur twice would be sorted by one task.
+    """
+    key = ("video_id", "region", "source_format")
     return (
-        silver.groupBy("video_id", "region", "source_format")
+        silver.groupBy(*key)
         .agg(F.count("*").alias("occurrences"))
         .where(F.col("occurrences") > 1)
-        .orderBy(F.desc("occurrences"))
+        .orderBy(F.desc("occurrences"), *map(F.asc_nulls_last, key))
     )
 
 

@@ -7,16 +7,16 @@ from chartlake.operators import categories
 from chartlake.sources.inputs import read_for_parsing, read_silver, read_table
 from chartlake.sources.journal import Journal
 from chartlake.sources.lake import Lake
-from chartlake.sources.scratch import cached
+from chartlake.sources.scratch import materialise
 from chartlake.sources.stores import category_lookup
 
 
 def load_lists(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Turn the delivered category lists into a lookup with one entry per region and category."""
     lake = lake or Lake.open(spark)
-    with cached(categories.convert_lists(read_for_parsing(spark, data_dir, "category"))) as items:
-        lake.store("categories/quarantine", categories.rejected_lists(items))
-        return lake.store("categories/delivered", categories.newest_entries(items))
+    items = materialise(categories.convert_lists(read_for_parsing(spark, data_dir, "category")))
+    lake.store("categories/quarantine", categories.rejected_lists(items))
+    return lake.store("categories/delivered", categories.newest_entries(items))
 
 
 def merge_lists(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

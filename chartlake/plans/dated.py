@@ -8,7 +8,7 @@ from chartlake.functions.dates import DAY_FOLDERS
 from chartlake.operators import conversion, inspection, upsert
 from chartlake.sources import filesystem
 from chartlake.sources.conversions import ConversionStore
-from chartlake.sources.dataset import LOAD, Dataset
+from chartlake.sources.dataset import LOAD, NULL_FOLDER, Dataset
 from chartlake.sources.inputs import read_dated, read_for_parsing
 from chartlake.sources.journal import Journal
 from chartlake.sources.lake import Lake
@@ -40,7 +40,8 @@ def discover_days(lake: Lake, table: str = EXTERNAL_TABLE) -> DataFrame:
     lake.discover_partitions(table)
     found = lake.partitions(table).join(known, "partition", "left_anti")
     folders = F.str_to_map("partition", F.lit("/"), F.lit("="))
-    return found.select(*(folders[name].alias(name) for name in DAY_FOLDERS))
+    days = found.select(*(folders[name].alias(name) for name in DAY_FOLDERS))
+    return days.replace(NULL_FOLDER, None)
 
 
 def batched_days(lake: Lake) -> Dataset:

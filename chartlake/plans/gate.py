@@ -106,10 +106,23 @@ def run_gate(
     except Exception as error:
         log.error("The checks of %s could not be run: %s", run_name, error)
         verdict = Verdict.of_error(run_name, error)
+    for check in verdict.checks:
+        log.log(logging.INFO if check.passed else logging.WARNING, "%s", check.message)
     send(verdict.alert, alerts)
     return verdict
 
 
+def check_table(
+    lake: Lake,
+    table: str = schemas.UNIFIED_VIEW,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    alerts_folder: str | None = ALERTS_FOLDER,
+) -> DataFrame:
+    """Run the gate on a table that the catalog has already; raise the alert, give the verdict."""
+    alerts = alert_table(lake, alerts_folder)
+    return run_gate(lambda: lake.table(table), table, thresholds, alerts).as_row(lake.spark)
+
+
 def gate_verdict(
     spark: SparkSession,
     data_dir: str,
@@ -118,7 +131,7 @@ def gate_verdict(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     alerts_folder: str | None = ALERTS_FOLDER,
 ) -> DataFrame:
-    """Run the gate on one of the lake's tables, raise its alert and give the verdict as a row."""
+    """Register Silver, run the gate on it, raise the alert and give the verdict."""
     lake = lake or Lake.open(spark)
 
     def open_table() -> DataFrame:

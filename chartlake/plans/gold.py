@@ -20,7 +20,7 @@ from chartlake.sources.dataset import Dataset
 from chartlake.sources.inputs import read_silver
 from chartlake.sources.lake import Lake
 from chartlake.sources.rows import literal_rows
-from chartlake.sources.scratch import cached
+from chartlake.sources.scratch import materialise
 
 _TABLE_TOTALS = schemas.struct(
     table_name=StringType(),
@@ -57,10 +57,9 @@ def publish(lake: Lake, silver: DataFrame) -> None:
 
     That happens first, so Silver that cannot be read costs no stored table.
     """
-    with cached(gold.compact(gold.tally(silver))) as tallies:
-        tallies.count()
-        writes = [partial(replace_table, lake, t, t.roll_up(tallies)) for t in gold.TABLES]
-        run_together(lake.spark, writes)
+    tallies = materialise(gold.compact(gold.tally(silver)))
+    writes = [partial(replace_table, lake, table, table.roll_up(tallies)) for table in gold.TABLES]
+    run_together(lake.spark, writes)
 
 
 def publish_if_sound(
@@ -134,9 +133,9 @@ def refresh_regions(
         raise ValueError("Rows without a region can only be rebuilt by a full refresh")
     lake.register_table(gold_table.name, storage(lake, gold_table))
     silver = read_silver(spark, data_dir).where(F.col("region").isin(*regions))
-    with cached(gold_table.build(silver)) as rows:
-        for region in regions:
-            lake.overwrite_partition(gold_table.name, "region", region, rows)
+    rows = materialise(gold_table.build(silver))
+    for region in regions:
+        lake.overwrite_partition(gold_table.name, "region", region, rows)
     return lake.table(gold_table.name)
 
 

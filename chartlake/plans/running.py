@@ -10,7 +10,7 @@ from chartlake.sources.dataset import LOAD
 from chartlake.sources.inputs import read_dated
 from chartlake.sources.journal import Journal
 from chartlake.sources.lake import Lake
-from chartlake.sources.scratch import cached
+from chartlake.sources.scratch import materialise
 
 # After this many loads, a load is small beside the remembered values, and it pays to sift them.
 LONG_HISTORY = 5
@@ -37,16 +37,17 @@ class RunningGold:
         applied = self.journal.recover()
         if load_id in applied:
             return False
-        with cached(gold.compact(gold.tally(observations))) as tallies:
-            is_touched = self.totals.in_partitions_of(tallies)
-            counted = self.counted.read().where(is_touched & F.col(LOAD).isin(*applied))
-            offered = running.counted_values(self.table, tallies)
-            if len(applied) >= LONG_HISTORY:
-                counted = possible_matches(counted, offered)
-            self.counted.add_load(unseen(offered, counted), load_id)
-            new = self.counted.read_load(load_id)
-            rows = running.folded(self.table, self.totals.read().where(is_touched), tallies, new)
-            self.journal.apply(rows, load_id)
+        tallies = materialise(gold.compact(gold.tally(observations)))
+        is_touched = self.totals.in_partitions_of(tallies)
+
+        offered = running.counted_values(self.table, tallies)
+        counted = self.counted.read().where(is_touched & F.col(LOAD).isin(*applied))
+        if len(applied) >= LONG_HISTORY:
+            counted = possible_matches(counted, offered)
+        self.counted.add_load(unseen(offered, counted), load_id)
+
+        stored, new = self.totals.read().where(is_touched), self.counted.read_load(load_id)
+        self.journal.apply(running.folded(self.table, stored, tallies, new), load_id)
         return True
 
     def read(self) -> DataFrame:

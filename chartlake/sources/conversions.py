@@ -18,8 +18,8 @@ _LAYER = "layer"
 class ConversionStore:
     """The folders ``layer=silver`` and ``layer=quarantine``, both laid out like ``layout``.
 
-    One write fills both. Raw text is therefore parsed once, nothing has to be cached, and a piece
-    is never in Silver without its rejected neighbours being in the quarantine.
+    One write fills both. Raw text is therefore parsed once and never cached, and both layers are
+    committed by the same job.
     """
 
     layout: Dataset

@@ -13,7 +13,7 @@ from chartlake.sources import filesystem
 from chartlake.sources.rows import literal_rows
 
 LOAD = "load"
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # With fewer shuffle buckets than folders, tasks would have to sort several folders' rows apart.
 _MIN_WRITE_BUCKETS = 512
 
@@ -73,7 +73,7 @@ class Dataset:
     def read_days_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the days that ``rows`` fall on. Other days are not even listed."""
         folders = [
-            "/".join(f"{name}={day[name] or _NULL_FOLDER}" for name in DAY_FOLDERS)
+            "/".join(f"{name}={day[name] or NULL_FOLDER}" for name in DAY_FOLDERS)
             for day in self._partitions_of(rows).collect()
         ]
         return self._read(filesystem.matching(self.spark, self.path, folders))

@@ -2,8 +2,6 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,7 +32,10 @@ def new_folder(spark: SparkSession) -> str:
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, keep them in shared scratch space and cut their lineage."""
+    """Compute the rows now, keep them in shared scratch space and cut their lineage.
+
+    Unlike a cache, this outlives its executors and lets Spark merge small partitions first.
+    """
     scratch_root(rows.sparkSession)
     return rows.checkpoint()
 
@@ -51,13 +52,3 @@ def as_table(rows: DataFrame) -> DataFrame:
     storage, location = filesystem.locate(rows.sparkSession, folder)
     storage.deleteOnExit(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while several writes use them. Lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

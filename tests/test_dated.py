@@ -34,12 +34,12 @@ def test_a_folder_is_invisible_until_it_is_discovered(spark, lake):
     days = dated.stored_days(lake)
     days.replace(frame(spark, on_days(JANUARY), schemas.DATED))
     assert_same_rows(dated.discover_days(lake), [("2024", "01", "05")])
-    days.replace_partitions(frame(spark, on_days(FEBRUARY, FEBRUARY), schemas.DATED))
+    days.replace_partitions(frame(spark, on_days(FEBRUARY, FEBRUARY, None), schemas.DATED))
     assert lake.table(dated.EXTERNAL_TABLE).count() == 1
     files = data_files(days.path)
-    assert_same_rows(dated.discover_days(lake), [("2024", "02", "06")])
+    assert_same_rows(dated.discover_days(lake), [("2024", "02", "06"), (None, None, None)])
     assert_same_rows(dated.discover_days(lake), [])
-    assert lake.table(dated.EXTERNAL_TABLE).count() == 3
+    assert lake.table(dated.EXTERNAL_TABLE).count() == 4
     assert data_files(days.path) == files
 
 

@@ -5,7 +5,7 @@ import pytest
 from chartlake import schemas
 from chartlake.operators import quality
 from chartlake.operators.quality import Thresholds
-from chartlake.plans import gate
+from chartlake.plans import gate, silver
 from chartlake.sources.alerts import alert_table
 from chartlake.sources.dataset import Dataset
 from tests.comparison import assert_same_rows
@@ -104,6 +104,14 @@ def test_each_run_appends_one_alert_and_changes_no_earlier_one(spark, lake, tabl
     assert first_alert.items() <= data_files(alert_table(lake).path).items()
 
 
+def test_any_table_of_the_catalog_can_be_checked(spark, lake, tables):
+    silver.unified_view(spark, tables(**by_source(sound_observations(10))), lake)
+    unified = lake.qualified(schemas.UNIFIED_VIEW)
+    lake.replace_view("untimed", [f"SELECT * EXCEPT (duration) FROM {unified}"])
+    assert gate.check_table(lake).first().failed_checks == ""
+    assert gate.check_table(lake, "untimed").first().failed_checks == "schema"
+
+
 def test_without_a_destination_nothing_is_written(spark, lake, sample_dir):
     gate.gate_verdict(spark, sample_dir, lake, alerts_folder=None)
     gate.strict_gate(spark, sample_dir, lake, alerts_folder=None)

@@ -14,7 +14,8 @@ from tests.faults import stopped_at
 from tests.tables import csv_file, csv_text, data_files, document, json_file
 
 FIRST = {"bronze_csv_records": csv_file("a", csv_text(views=1), csv_text(views=1), "broken")}
-SECOND = FIRST | {"bronze_json_lines": json_file("a", '{"view_count": 2}', "broken")}
+REPEATED_KEY = '{"view_count": 0, "view_count": 2}'
+SECOND = FIRST | {"bronze_json_lines": json_file("a", REPEATED_KEY, "broken")}
 REPLY = {"items": [{"statistics": {"viewCount": "3"}}]}
 THIRD = SECOND | {"bronze_api_pages": [document("late", REPLY, landed_at=datetime(2020, 1, 1))]}
 

@@ -70,6 +70,11 @@ def test_a_hot_key_is_reduced_before_the_first_shuffle(spark, sample_dir, plan_o
     assert "partial_" in below_all_shuffles
 
 
+def test_a_long_list_is_not_sorted_on_its_count_alone(spark, sample_dir, plan_of):
+    plan = plan_of(inspection.repeated_ids(spark, sample_dir))
+    assert re.search(r"rangepartitioning\(occurrences.*video_id", plan)
+
+
 def test_the_cube_shuffles_no_multiplied_videos(spark, sample_dir, plan_of):
     shuffles = re.findall("Exchange .*", plan_of(trends.dashboard_cube(spark, sample_dir)))
     assert not [keys for keys in shuffles if "rolled_up" in keys and "video_id" in keys]
