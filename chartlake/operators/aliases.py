@@ -7,7 +7,7 @@ appear with the same video belong to the same channel, and so do chains of such
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.operators.joins import as_lookup
+from chartlake.operators.joins import as_lookup, broadcast_if_small
 from chartlake.sources.scratch import as_table
 
 # Placeholders such as "#NAME?" stand for many videos and would link unrelated channels.
@@ -60,9 +60,10 @@ def smallest_connected(links: DataFrame) -> DataFrame:
     high, low = F.col("high"), F.col("low")
     while True:
         links = as_table(links)
-        parents = as_lookup(_unsettled_nodes(links))
-        if parents.isEmpty():
+        unsettled = as_table(_unsettled_nodes(links))
+        if unsettled.isEmpty():
             return links
+        parents = broadcast_if_small(unsettled)
         moved = links.join(parents.toDF("high", "high_parent"), "high", "left").join(
             parents.toDF("low", "low_parent"), "low", "left"
         )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.quality import NULL_MEASURES
-from chartlake.operators.silver import suspect_rules
+from chartlake.operators.silver import observation_count, suspect_rules
 
 SOURCE_AND_REGION = ("source_format", "region")
 
@@ -12,7 +12,7 @@ SOURCE_AND_REGION = ("source_format", "region")
 def overview(silver: DataFrame) -> DataFrame:
     """One row: the number of observations, and of distinct videos, regions and sources."""
     return silver.agg(
-        F.count("*").alias("total_rows"),
+        observation_count(silver).alias("total_rows"),
         F.count_distinct("video_id").alias("unique_videos"),
         F.count_distinct("region").alias("regions"),
         F.count_distinct("source_format").alias("source_types"),
@@ -26,7 +26,10 @@ def coverage(silver: DataFrame, *keys: str) -> DataFrame:
     """
     return (
         silver.groupBy(*keys)
-        .agg(F.count("*").alias("row_count"), F.count_distinct("video_id").alias("unique_videos"))
+        .agg(
+            observation_count(silver).alias("row_count"),
+            F.count_distinct("video_id").alias("unique_videos"),
+        )
         .orderBy(*map(F.asc_nulls_last, keys))
     )
 

@@ -51,22 +51,22 @@ def possible_matches(stored: DataFrame, rows: DataFrame) -> DataFrame:
     return stored.join(hashes, row_hash == F.col("_hash"), "left_semi")
 
 
-def as_lookup(rows: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Compute the smaller side of a join once, and mark it for broadcast if it measures small.
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Compute the smaller side of a join once, and broadcast it if it measures small.
 
     The large side then needs no shuffle at all. A lookup beyond the limit is joined by shuffle;
     being stored, it gets an exchange of its own, which adaptive execution needs in order to
     split a hot key over many tasks.
     """
-    stored = materialise(rows)
-    return F.broadcast(stored) if size_in_bytes(stored) <= max_broadcast_bytes else stored
+    return broadcast_if_small(materialise(rows))
 
 
-def size_in_bytes(rows: DataFrame) -> int:
-    """Roughly how much memory the rows take. This runs a job."""
-    variable = [field.name for field in rows.schema if not isinstance(field.dataType, NumericType)]
+def broadcast_if_small(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure rows that are already stored, and mark them for broadcast if within the limit."""
+    variable = [f.name for f in stored.schema if not isinstance(f.dataType, NumericType)]
     row_bytes = sum(
         (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in variable),
-        F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("long"),
+        F.lit(_BYTES_PER_FIELD * len(stored.columns)).cast("long"),
     )
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(stored) if size <= max_bytes else stored

@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 from chartlake import schemas
 from chartlake.functions.text import labels_where
 from chartlake.operators.inspection import SOURCE_AND_REGION, coverage
-from chartlake.operators.silver import has_plausible_views, with_null_for_empty_region
+from chartlake.operators.silver import (
+    has_plausible_views,
+    observation_count,
+    with_null_for_empty_region,
+)
 
 _OBSERVED_VALUES = ("title", "channel_title", "category_id", "view_count", "like_count")
 
@@ -40,7 +44,7 @@ def repeated_ids(silver: DataFrame) -> DataFrame:
     key = ("video_id", "region", "source_format")
     return (
         silver.groupBy(*key)
-        .agg(F.count("*").alias("occurrences"))
+        .agg(observation_count(silver).alias("occurrences"))
         .where(F.col("occurrences") > 1)
         .orderBy(F.desc("occurrences"), *map(F.asc_nulls_last, key))
     )

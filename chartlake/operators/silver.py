@@ -74,6 +74,11 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
+def observation_count(rows: DataFrame) -> Column:
+    """The aggregate that counts observations, whether or not their copies have been collapsed."""
+    return F.coalesce(F.sum("copies"), F.lit(0)) if "copies" in rows.columns else F.count("*")
+
+
 def latest_observations(dated: DataFrame) -> DataFrame:
     """The latest row of each video and region, and how many ``observations`` it stands for.
 

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from chartlake import schemas
 from chartlake.functions.dates import zoneless
 from chartlake.operators import bronze, conversion
-from chartlake.operators.joins import as_lookup
+from chartlake.operators.joins import broadcast_if_small
 from chartlake.sources import stores
 from chartlake.sources.conversions import ConversionStore
 from chartlake.sources.inputs import read_bronze, read_for_parsing
 from chartlake.sources.lake import Lake
 from chartlake.sources.raw_files import DeliveryArea
+from chartlake.sources.scratch import materialise
 
 _FILE = ["dataset", "file_path"]
 
@@ -43,10 +44,10 @@ def _land(lake: Lake, files: DataFrame, pieces_since: Callable[[datetime], DataF
     never read, so its files are stored whole when they are delivered again.
     """
     ledger = stores.landing_ledger(lake)
-    new_files = as_lookup(files.join(ledger.finished_files(), _FILE, "left_anti"))
+    new_files = materialise(files.join(ledger.finished_files(), _FILE, "left_anti"))
     if earliest := new_files.agg(F.min("landed_at")).first()[0]:
         load_id = ledger.begin(new_files)
-        pieces = pieces_since(earliest).join(new_files, _FILE, "left_semi")
+        pieces = pieces_since(earliest).join(broadcast_if_small(new_files), _FILE, "left_semi")
         stores.landing_area(lake).add_load(pieces, load_id)
         ledger.finish(load_id)
     return bronze.inventory(stores.landed_pieces(lake))

@@ -118,7 +118,7 @@ def check_table(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     alerts_folder: str | None = ALERTS_FOLDER,
 ) -> DataFrame:
-    """Run the gate on a table that the catalog has already; raise the alert, give the verdict."""
+    """Run the gate on a table that is already registered, raise the alert and give the verdict."""
     alerts = alert_table(lake, alerts_folder)
     return run_gate(lambda: lake.table(table), table, thresholds, alerts).as_row(lake.spark)
 

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from chartlake import schemas
 from chartlake.functions.dates import zoneless
 from chartlake.operators import conversion, inspection
-from chartlake.operators.joins import as_lookup, union_all, unseen
+from chartlake.operators.joins import broadcast_if_small, union_all, unseen
 from chartlake.session import run_together
 from chartlake.sources.inputs import read_bronze, spread
 from chartlake.sources.lake import Lake
 from chartlake.sources.ledger import Ledger
+from chartlake.sources.scratch import materialise
 from chartlake.sources.stores import loaded_silver
 
 # Rows that reach a known path at another time are a new arrival.
@@ -46,12 +47,12 @@ class IncrementalLoader:
         loads = self.ledger.unfinished()
         for load_id in loads:
             log.warning("Repeating load %s, which was stopped before it finished", load_id)
-            self._load(bronze, as_lookup(self.ledger.files_of(load_id)), load_id)
+            self._load(bronze, self.ledger.files_of(load_id), load_id)
         landed = union_all(
             rows.select(F.lit(source).alias("dataset"), *_ARRIVAL)
             for source, rows in bronze.items()
         )
-        new_files = as_lookup(unseen(landed, self.ledger.finished_files()))
+        new_files = materialise(unseen(landed, self.ledger.finished_files()))
         if not new_files.isEmpty():
             loads.append(self.ledger.begin(new_files))
             self._load(bronze, new_files, loads[-1])
@@ -63,10 +64,12 @@ class IncrementalLoader:
         return self.ledger.only_finished(stored).select(*schemas.CONVERTED.names)
 
     def _load(self, bronze: Mapping[str, DataFrame], files: DataFrame, load_id: str) -> None:
+        lookup = broadcast_if_small(files)
+
         def convert(source: str, earliest: datetime) -> None:
             # As a literal, the earliest arrival lets the scan skip the text of older row groups.
             is_recent = F.col("landed_at") >= zoneless(earliest)
-            listed = files.where(F.col("dataset") == source)
+            listed = lookup.where(F.col("dataset") == source)
             pieces = spread(bronze[source].where(is_recent)).join(listed, _ARRIVAL, "left_semi")
             converted = conversion.CONVERTERS[source](pieces)
             loaded_silver(self.lake, source).add_load(converted, load_id)

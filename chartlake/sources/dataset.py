@@ -14,6 +14,7 @@ from chartlake.sources.rows import literal_rows
 
 LOAD = "load"
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_DAY = "_day"
 # With fewer shuffle buckets than folders, tasks would have to sort several folders' rows apart.
 _MIN_WRITE_BUCKETS = 512
 
@@ -109,19 +110,22 @@ class Dataset:
         return reader.parquet(*folders).select(*self.schema.names)
 
     def _partitions_of(self, rows: DataFrame) -> DataFrame:
-        if self.day_column:
-            days = rows.select(F.to_date(self.day_column).alias(self.day_column)).distinct()
-            return self._with_days(days)
-        return rows.select(*self.partition_by).distinct()
-
-    def _with_days(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns(day_folders(self.day_column)) if self.day_column else rows
+        if not self.day_column:
+            return rows.select(*self.partition_by).distinct()
+        days = rows.select(F.to_date(self.day_column).alias(_DAY)).distinct()
+        return days.withColumns(day_folders(_DAY))
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows brought together by partition. A rebalance still splits a hot region or day."""
+        if not self.partition_by:
+            return rows
+        buckets = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), _MIN_WRITE_BUCKETS)
+        if not self.day_column:
+            return rows.hint("rebalance", buckets, *self.partition_by)
+        dated = rows.withColumn(_DAY, F.to_date(self.day_column))
+        return dated.hint("rebalance", buckets, _DAY).withColumns(day_folders(_DAY))
 
     def _overwrite(self, rows: DataFrame, scope: str) -> None:
-        rows = self._with_days(rows).select(*self.schema.names).to(self.schema.toNullable())
-        if self.partition_by:
-            # Unlike a repartition, a rebalance spreads a hot region or day over many tasks.
-            buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            rows = rows.hint("rebalance", max(buckets, _MIN_WRITE_BUCKETS), *self.partition_by)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
+        stored = self._gathered(rows).select(*self.schema.names).to(self.schema.toNullable())
+        writer = stored.write.mode("overwrite").option("partitionOverwriteMode", scope)
         writer.partitionBy(*self.folders).parquet(self.path, compression="snappy")

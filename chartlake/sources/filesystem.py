@@ -1,6 +1,6 @@
 """The few file operations that Spark has no API for, on any Hadoop-compatible storage."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -36,12 +36,11 @@ def require(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(path)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if it does not exist."""
+def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names directly inside a folder; none if it does not exist."""
     storage, location = locate(spark, folder)
-    if not storage.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in storage.listStatus(location))
+    entries = storage.listStatus(location) if storage.exists(location) else []
+    return (entry.getPath().getName() for entry in entries)
 
 
 def matching(spark: SparkSession, folder: str, patterns: Sequence[str]) -> list[str]:

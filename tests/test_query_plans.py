@@ -5,7 +5,7 @@ import re
 import pytest
 
 from chartlake.operators import conversion
-from chartlake.operators.joins import as_lookup
+from chartlake.operators.joins import broadcast_if_small
 from chartlake.plans import dated, gate, inspection, rankings, silver, trends
 from chartlake.sources.inputs import read_bronze, read_dated
 
@@ -98,6 +98,6 @@ def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, configure, plan_
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     names = spark.range(100).selectExpr("id", "repeat('x', 1000) AS name")
     for limit, strategy in [(1_000_000, "BroadcastHashJoin"), (50_000, "SortMergeJoin")]:
-        joined = spark.range(1_000).join(as_lookup(names, limit), "id")
+        joined = spark.range(1_000).join(broadcast_if_small(names, limit), "id")
         assert strategy in plan_of(joined)
         assert joined.count() == 100
