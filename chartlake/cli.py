@@ -66,7 +66,8 @@ _GOLD_TABLES = {table.name: table for table in TABLES}
 _OPTIONS = {
     "data_dir": {"help": "folder of the input tables, each as NAME.parquet"},
     "raw_dir": {"help": "root folder of the delivered CSV and JSON files"},
-    "lake": {"help": "root folder of the lake"},
+    "days_dir": {"help": "existing Parquet in year=/month=/day= folders"},
+    "lake": {"help": "root folder of the lake; a new one must be empty"},
     "feed": {"help": "folder that Parquet files keep arriving in"},
     "table": {"help": "name of a table or view in the lake's database"},
     "gold_table": {"help": "which Gold table", "choices": list(_GOLD_TABLES)},

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from chartlake.functions.text import labels_where
 from chartlake.models.view_forecast import AGES, chart_age
 from chartlake.operators.history import CHART_ENTRY, sightings
-from chartlake.operators.joins import join_on
+from chartlake.operators.joins import salted_join
 from chartlake.operators.silver import collapse_copies, has_plausible_views
-from chartlake.sources.scratch import as_table
+from chartlake.sources.scratch import materialise
 
 DEFAULT_THRESHOLD = 6.0
 _DAY = (*CHART_ENTRY, "trending_date")
@@ -57,8 +57,8 @@ def anomaly_scores(dated: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Da
     ``like_rate_score`` needs no history. ``reasons`` names the scores above the threshold.
     """
     in_range = sightings(dated).where(has_plausible_views())
-    readings = as_table(collapse_copies(in_range.select(*_DAY, *_COUNTS.values())))
-    days = as_table(_days_with_neighbours(readings))
+    readings = materialise(collapse_copies(in_range.select(*_DAY, *_COUNTS.values())))
+    days = materialise(_days_with_neighbours(readings))
     baselines = _learn(days)
     today = F.col("today")
     for name, count in _COUNTS.items():
@@ -71,7 +71,7 @@ def anomaly_scores(dated: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Da
         )
         for name in _COUNTS
     } | {"like_rate": baselines["like_rate"].score(_like_rate(today), today["age"])}
-    scored = join_on(readings, days, _DAY, "inner").select(
+    scored = salted_join(readings, days, _DAY, "readings").select(
         *readings.columns, *(score.alias(f"{name}_score") for name, score in scores.items())
     )
     named = {name: F.col(f"{name}_score") for name in scores}
@@ -88,10 +88,12 @@ def anomaly_scores(dated: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Da
 def _days_with_neighbours(readings: DataFrame) -> DataFrame:
     """Each chart day's age and log counts as ``today``, with the days ``before`` and ``after``."""
     in_order = Window.partitionBy(*CHART_ENTRY).orderBy("trending_date")
+    greatest = [_log_count(F.max(count)).alias(name) for name, count in _COUNTS.items()]
+    today = F.struct("trending_date", chart_age().alias("age"), *_COUNTS)
     return (
         readings.groupBy(*_DAY)
-        .agg(*(_log_count(F.max(count)).alias(name) for name, count in _COUNTS.items()))
-        .select(*_DAY, F.struct("trending_date", chart_age().alias("age"), *_COUNTS).alias("today"))
+        .agg(F.count("*").alias("readings"), *greatest)
+        .select(*_DAY, "readings", today.alias("today"))
         .withColumn("before", F.lag("today").over(in_order))
         .withColumn("after", F.lead("today").over(in_order))
     )

@@ -15,7 +15,7 @@ from chartlake.operators.history import CHART_ENTRY, daily_views
 from chartlake.operators.medians import summarise_with_median
 from chartlake.operators.silver import has_plausible_views
 from chartlake.schemas import MAX_PLAUSIBLE_VIEWS
-from chartlake.sources.scratch import as_table
+from chartlake.sources.scratch import materialise
 
 AGES = 15
 # Pace 0 is unknown, pace 1 is up to _SLOWEST_GROWTH a day, and every two more double the growth.
@@ -108,7 +108,7 @@ class GrowthModel:
 
 def forecast_views(dated: DataFrame, learn_before: date) -> DataFrame:
     """A forecast for each chart day from ``learn_before`` on, beside the count that followed."""
-    days, day = as_table(chart_days(dated)), F.col("trending_date")
+    days, day = materialise(chart_days(dated)), F.col("trending_date")
     model = GrowthModel.fit(days.where(day < learn_before - timedelta(days=1)))
     return days.where(day >= learn_before).select(
         *CHART_ENTRY, day, "views", "next_views", model.predicted_views().alias("predicted_views")

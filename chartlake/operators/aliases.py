@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.joins import as_lookup, broadcast_if_small
-from chartlake.sources.scratch import as_table
+from chartlake.sources.scratch import as_table, materialise
 
 # Placeholders such as "#NAME?" stand for many videos and would link unrelated channels.
 WELL_FORMED_VIDEO_ID = r"^[A-Za-z0-9_-]{11}\z"
@@ -60,7 +60,7 @@ def smallest_connected(links: DataFrame) -> DataFrame:
     high, low = F.col("high"), F.col("low")
     while True:
         links = as_table(links)
-        unsettled = as_table(_unsettled_nodes(links))
+        unsettled = materialise(_unsettled_nodes(links))
         if unsettled.isEmpty():
             return links
         parents = broadcast_if_small(unsettled)

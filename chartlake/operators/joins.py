@@ -10,6 +10,7 @@ from pyspark.sql.types import NumericType
 from chartlake.sources.scratch import materialise
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+ROWS_PER_TASK = 50_000
 _BYTES_PER_FIELD = 16
 
 
@@ -19,7 +20,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on columns of the same name, null matching null. Each key is returned once."""
+    """An inner, left or full join in which null matches null. Each key is returned once."""
     twins = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     joined = left.join(right.withColumnsRenamed(twins), matches, how)
@@ -28,6 +29,26 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     return joined.drop(*twins.values())
 
 
+def salted_join(
+    rows: DataFrame,
+    groups: DataFrame,
+    keys: Sequence[str],
+    size: str,
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """Give distinct rows the columns of their group, whose column ``size`` counts its rows.
+
+    A group beyond ``rows_per_task`` is cut into parts of about that size, and each part gets its
+    own copy of the group's row. Other groups are not copied.
+    """
+    parts = F.ceil(F.col(size) / rows_per_task)
+    hot = as_lookup(groups.where(parts > 1).select(*keys, parts.alias("_parts")))
+    own_part = F.pmod(F.xxhash64(*rows.columns), F.coalesce("_parts", F.lit(1)))
+    salted = join_on(rows, hot, keys, "left").select(*rows.columns, own_part.alias("_part"))
+    copies = groups.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return join_on(salted, copies, [*keys, "_part"], "inner").drop("_part")
+
+
 def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
     """Each distinct row that is not among those ``seen``, null equalling null.
 

@@ -1,5 +1,7 @@
 """Dated Silver in ``year=/month=/day=`` folders: writing, discovering, adding and merging."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,13 +31,17 @@ def store_by_day(spark: SparkSession, data_dir: str, lake: Lake | None = None) -
     return inspection.contents(days.read(), *DAY_FOLDERS)
 
 
-def discover_days(lake: Lake, table: str = EXTERNAL_TABLE) -> DataFrame:
-    """Register the day folders of dated Silver that an external table lacks, and list them.
+def discover_days(
+    lake: Lake, table: str = EXTERNAL_TABLE, days_dir: str | None = None
+) -> DataFrame:
+    """Register the day folders that an external table does not know yet, and list them.
 
-    The table is declared if it does not exist. No file is changed.
+    A table that does not exist is declared over ``days_dir``, by default the lake's dated Silver.
+    No file is changed.
     """
     if table not in lake.relations():
-        lake.declare_table(table, stored_days(lake))
+        days = stored_days(lake)
+        lake.declare_table(table, replace(days, path=days_dir or days.path))
     known = lake.partitions(table)
     lake.discover_partitions(table)
     found = lake.partitions(table).join(known, "partition", "left_anti")

@@ -12,6 +12,8 @@ from chartlake.functions.quoting import quote_name, quote_text
 from chartlake.sources import filesystem, scratch
 from chartlake.sources.dataset import Dataset
 
+_MARKER = "_chartlake"
+
 log = logging.getLogger(__name__)
 
 
@@ -37,8 +39,17 @@ class Lake:
     def open(
         cls, spark: SparkSession, root: str | None = None, database: str | None = None
     ) -> "Lake":
-        """The lake at ``root``, or a fresh one in scratch space, with its database created."""
+        """The lake at ``root``, or a fresh one in scratch space, with its database created.
+
+        Jobs replace their earlier results inside a lake, so a folder that holds anyone else's
+        files is refused.
+        """
         lake = cls.at(spark, root or scratch.new_folder(spark), database)
+        names = set(filesystem.names_in(spark, lake.root))
+        if not names:
+            filesystem.touch(spark, lake.path(_MARKER))
+        elif _MARKER not in names:
+            raise FileExistsError(f"{lake.root} is neither empty nor a lake")
         location = quote_text(lake.path("catalog"))
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(lake.database)} LOCATION {location}")
         log.info("Using the lake at %s with the database %s", lake.root, lake.database)

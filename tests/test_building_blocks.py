@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartlake.operators import aliases
-from chartlake.operators.joins import join_on, unseen
+from chartlake.operators.joins import join_on, salted_join, unseen
 from chartlake.operators.medians import summarise_with_median
 from chartlake.operators.ranking import number_rows
 from tests.comparison import assert_same_rows
@@ -23,6 +23,16 @@ def test_null_keys_match_each_other_and_nothing_else(spark):
     assert_same_rows(joined, [(None, 1, 3), ("", 2, None), ("b", None, 4)])
 
 
+def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = spark.range(3_000).select("id", F.when(F.col("id") < 100, F.col("id")).alias("key"))
+    joined = salted_join(rows, rows.groupBy("key").count(), ["key"], "count", rows_per_task=30)
+    assert_same_rows(joined, [(n, n, 1) if n < 100 else (n, None, 2_900) for n in range(3_000)])
+    tasks = joined.select(F.spark_partition_id()).collect()
+    assert max(Counter(tasks).values()) < 1_000
+
+
 def test_unseen_rows_come_once(spark):
     rows = spark.createDataFrame(2 * [(None, 1), ("", 1), (None, None)], "a string, b int")
     seen = spark.createDataFrame([(1, None, "extra"), (9, "z", "")], "b int, a string, c string")

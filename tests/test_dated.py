@@ -9,9 +9,9 @@ from chartlake.plans import dated
 from chartlake.sources.dataset import Dataset
 from tests.comparison import assert_same_rows
 from tests.faults import stopped_at
-from tests.tables import csv_file, csv_text, data_files, frame, observation
+from tests.tables import csv_file, csv_text, data_files, frame, observation, write_table
 
-JANUARY, FEBRUARY, MARCH = date(2024, 1, 5), date(2024, 2, 6), date(2024, 3, 1)
+JANUARY, FEBRUARY = date(2024, 1, 5), date(2024, 2, 6)
 
 
 def on_days(*days):
@@ -43,6 +43,14 @@ def test_a_folder_is_invisible_until_it_is_discovered(spark, lake):
     assert data_files(days.path) == files
 
 
+def test_folders_written_by_another_tool_can_be_discovered(lake, tmp_path):
+    file = tmp_path / "elsewhere/year=2024/month=01/day=05/rows.parquet"
+    write_table(file, schemas.DATED_TABLE, on_days(JANUARY, JANUARY))
+    found = dated.discover_days(lake, "elsewhere", str(tmp_path / "elsewhere"))
+    assert_same_rows(found, [("2024", "01", "05")])
+    assert lake.table("elsewhere").where("month = '01'").count() == 2
+
+
 def test_a_backfill_leaves_other_days_alone_and_can_be_retried(spark, lake, tables):
     dated.backfill(spark, tables(trending_silver_dated=on_days(JANUARY, None)), lake, "first")
     untouched = january_files(dated.batched_days(lake))

@@ -102,6 +102,12 @@ def test_lakes_share_tables_only_if_they_share_a_root(spark, lake):
     assert Lake.open(spark).relations() == set()
 
 
+def test_a_folder_with_other_files_cannot_become_a_lake(spark, tmp_path):
+    (tmp_path / "gold").mkdir()
+    with pytest.raises(FileExistsError):
+        Lake.open(spark, str(tmp_path))
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     root = Path(scratch.scratch_root(spark).removeprefix("file:"))
     (file,) = scratch.as_table(spark.range(1, numPartitions=1)).inputFiles()
