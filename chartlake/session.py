@@ -13,7 +13,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark averages block sizes, which would hide a hot key from it.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Keeps generated code from being compiled again for each table, load or batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the Python line behind every expression makes wide conversions slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -31,8 +31,8 @@ class Dataset:
     """A folder of Snappy Parquet files that has one writer at a time.
 
     ``schema`` includes the columns that become folders. Rows are shuffled by ``partition_by`` so
-    that each partition gets few files. The ``outer`` and ``inner`` folders around those take only
-    a value or two per write and need no shuffle.
+    that each partition gets few files. The ``outer`` and ``inner`` folders around those take so
+    few values per write that they need no shuffle.
     """
 
     spark: SparkSession

@@ -19,8 +19,12 @@ _SOURCES_OF_TABLE = {name: (source,) for source, name in schemas.SILVER_TABLES.i
 
 
 def landing_area(lake: Lake) -> Dataset:
-    """The append-only Bronze area, in folders by dataset and region."""
-    return lake.dataset("bronze/pieces", PIECES, "dataset", "region").by_load()
+    """The append-only Bronze area, in folders by dataset and region.
+
+    Those are so few that each task writes its own files, and raw text is never shuffled for them.
+    """
+    folder = lake.path("bronze/pieces")
+    return Dataset(lake.spark, folder, PIECES, outer=("dataset", "region")).by_load()
 
 
 def landing_ledger(lake: Lake) -> Ledger:

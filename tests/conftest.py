@@ -23,8 +23,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
-            # On tables this small, compiling takes longer than running.
-            "spark.sql.codegen.cache.maxEntries": "2000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
