@@ -75,6 +75,8 @@ _OPTIONS = {
     "load_id": {"help": "name of this load; a retry must use the same one"},
     "regions": {"help": "regions, spelled exactly as in Silver", "nargs": "+"},
     "limit": {"help": "length of the ranking", "type": int},
+    "first_day": {"help": "first chart day to include", "type": date.fromisoformat},
+    "last_day": {"help": "last chart day to include", "type": date.fromisoformat},
     "learn_before": {"help": "first chart day not to learn from", "type": date.fromisoformat},
     "statement": {"help": "one Spark SQL statement"},
 }

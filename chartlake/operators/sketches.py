@@ -44,16 +44,20 @@ def daily_video_sketches(dated: DataFrame) -> DataFrame:
     )
 
 
+def combined_days() -> list[Column]:
+    """Over any ``daily_video_sketches``: their observations and their estimated distinct videos."""
+    return [
+        F.coalesce(F.sum("observations"), F.lit(0)).alias("observations"),
+        F.hll_sketch_estimate(F.hll_union_agg("videos")).alias("approx_videos"),
+    ]
+
+
 def roll_up_video_sketches(daily: DataFrame) -> DataFrame:
     """Estimated distinct videos per region and month, per region, per month and overall."""
     return (
         with_chart_month(daily)
         .cube("region", "chart_month")
-        .agg(
-            F.lit(_SCOPES)[F.grouping_id()].alias("scope"),
-            F.sum("observations").alias("observations"),
-            F.hll_sketch_estimate(F.hll_union_agg("videos")).alias("approx_videos"),
-        )
+        .agg(F.lit(_SCOPES)[F.grouping_id()].alias("scope"), *combined_days())
         .select("scope", "region", "chart_month", "observations", "approx_videos")
     )
 

@@ -8,10 +8,11 @@ from chartlake import schemas
 from chartlake.functions.quoting import quote_name
 from chartlake.operators.gold import TABLES
 from chartlake.operators.joins import union_all
-from chartlake.plans.gold import storage
+from chartlake.plans.gold import publish, storage
 from chartlake.plans.silver import unified_view
 from chartlake.sources.lake import Lake
 from chartlake.sources.rows import literal_rows
+from chartlake.sources.scratch import materialise
 
 SILVER_RELATIONS = (*schemas.SILVER_TABLES.values(), schemas.UNIFIED_VIEW)
 _LAYERS = dict.fromkeys(SILVER_RELATIONS, "silver") | {table.name: "gold" for table in TABLES}
@@ -55,6 +56,15 @@ def availability(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
     return union_all([*present, literal_rows(spark, absent, _AVAILABILITY)])
 
 
+def build_and_confirm(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Build Gold, and show the expected relations' availability before and after."""
+    lake = lake or Lake.open(spark)
+    before = materialise(availability(spark, data_dir, lake))
+    publish(lake, lake.table(schemas.UNIFIED_VIEW))
+    stages = {"before": before, "after": availability(spark, data_dir, lake)}
+    return union_all(rows.select(F.lit(name).alias("stage"), "*") for name, rows in stages.items())
+
+
 def run_sql(
     spark: SparkSession, data_dir: str, statement: str, lake: Lake | None = None
 ) -> DataFrame:
@@ -70,10 +80,9 @@ def run_sql(
 
 
 def _register_stored(lake: Lake, data_dir: str) -> None:
-    """Register what is stored but not listed. Without a metastore, a new session lists nothing."""
+    """Register Silver, and any stored Gold that a session without a metastore has forgotten."""
+    unified_view(lake.spark, data_dir, lake)
     listed = lake.relations()
-    if schemas.UNIFIED_VIEW not in listed:
-        unified_view(lake.spark, data_dir, lake)
     for table in TABLES:
         if table.name not in listed and storage(lake, table).has_files():
             lake.register_table(table.name, storage(lake, table))

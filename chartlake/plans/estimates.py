@@ -1,8 +1,10 @@
 """Approximate reports for Silver that is too large to count exactly, and learned predictions."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartlake.models import title_categories, view_anomalies, view_forecast
 from chartlake.operators import sketches
@@ -11,6 +13,7 @@ from chartlake.sources.lake import Lake
 
 # Models learn from the chart days before this one and are applied to the rest.
 LEARN_BEFORE = date(2024, 2, 15)
+SKETCHES_FOLDER = "gold/daily_video_sketches"
 
 
 def regional_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,10 +24,21 @@ def regional_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 def video_estimates(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store a sketch of each region's daily videos, and estimate monthly ones from those alone."""
     daily = sketches.daily_video_sketches(read_dated(spark, data_dir))
-    stored = (lake or Lake.open(spark)).store("gold/daily_video_sketches", daily)
+    stored = (lake or Lake.open(spark)).store(SKETCHES_FOLDER, daily)
     return sketches.roll_up_video_sketches(stored)
 
 
+def videos_between(
+    lake: Lake, first_day: date, last_day: date, regions: Sequence[str] | None = None
+) -> DataFrame:
+    """Estimate the distinct videos of any days and regions from the lake's stored sketches."""
+    days = lake.spark.read.parquet(lake.path(SKETCHES_FOLDER))
+    chosen = days.where(F.col("trending_date").between(first_day, last_day))
+    if regions:
+        chosen = chosen.where(F.col("region").isin(*regions))
+    return chosen.agg(*sketches.combined_days())
+
+
 def view_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate typical and high view counts per region and category."""
     return sketches.view_quantiles(read_silver(spark, data_dir))

@@ -38,15 +38,15 @@ class RunningGold:
         if load_id in applied:
             return False
         tallies = materialise(gold.compact(gold.tally(observations)))
-        is_touched = self.totals.in_partitions_of(tallies)
 
         offered = running.counted_values(self.table, tallies)
-        counted = self.counted.read().where(is_touched & F.col(LOAD).isin(*applied))
+        counted = self.counted.read().where(F.col(LOAD).isin(*applied))
         if len(applied) >= LONG_HISTORY:
             counted = possible_matches(counted, offered)
         self.counted.add_load(unseen(offered, counted), load_id)
 
-        stored, new = self.totals.read().where(is_touched), self.counted.read_load(load_id)
+        stored = self.totals.read().where(self.totals.in_partitions_of(tallies))
+        new = self.counted.read_load(load_id)
         self.journal.apply(running.folded(self.table, stored, tallies, new), load_id)
         return True
 

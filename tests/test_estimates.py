@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from datetime import date
 
 import pytest
 
@@ -9,7 +10,8 @@ from chartlake.operators import sketches
 from chartlake.plans import estimates
 from chartlake.plans.silver_sql import REGIONAL
 from chartlake.plans.trends_sql import SIGHTINGS
-from tests.comparison import run_sql
+from tests.comparison import assert_same_rows, run_sql
+from tests.tables import observation
 
 
 @pytest.fixture(params=["large_dir", "odd_dir", "empty_dir"])
@@ -71,6 +73,19 @@ def test_video_estimates_come_from_the_stored_sketches_alone(spark, lake, data_d
     assert not scopes
 
 
+def test_any_span_and_regions_can_be_estimated_later(spark, lake, tables):
+    sightings = [("a", "US", 1), ("a", "DE", 2), ("b", "US", 2), ("c", "JP", 2), ("d", "US", 3)]
+    rows = [
+        observation(video_id=video, region=region, trending_date=date(2024, 3, day))
+        for video, region, day in sightings
+    ]
+    estimates.video_estimates(spark, tables(trending_silver_dated=rows), lake)
+    span = (lake, date(2024, 3, 1), date(2024, 3, 2))
+    assert_same_rows(estimates.videos_between(*span), [(4, 3)])
+    assert_same_rows(estimates.videos_between(*span, ["US", "DE"]), [(3, 2)])
+    assert_same_rows(estimates.videos_between(*span, ["FR"]), [(0, 0)])
+
+
 def test_quantiles_are_observed_counts_near_their_rank(spark, data_dir):
     counted = f"FROM ({REGIONAL}) WHERE view_count IS NOT NULL"
     groups = grouped(data_dir, "region, category_id, view_count", counted, 2)

@@ -116,6 +116,13 @@ def test_an_empty_table_is_available_and_an_unbuilt_one_is_not(spark, lake, empt
     )
 
 
+def test_the_state_before_a_build_is_counted_before_it(spark, lake, views_by_region):
+    gold.build_regions(spark, views_by_region(US=1), lake)
+    listing = catalog.build_and_confirm(spark, views_by_region(DE=1, JP=1), lake)
+    regions = listing.where(f"relation_name = '{TRENDING.name}'").select("stage", "row_count")
+    assert_same_rows(regions, [("before", 1), ("after", 2)])
+
+
 def test_sql_finds_tables_that_an_earlier_session_stored(spark, lake, views_by_region):
     data_dir = views_by_region(US=1, DE=2)
     gold.build_regions(spark, data_dir, lake)

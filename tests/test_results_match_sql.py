@@ -39,6 +39,7 @@ SQL_OF_JOB = {
     bronze.api_to_silver: bronze_sql.API_ROWS,
     bronze.reject_audit: bronze_sql.REJECT_AUDIT,
     bronze.schema_drift: bronze_sql.SCHEMA_DRIFT,
+    catalog.build_and_confirm: catalog_sql.AVAILABILITY_BY_STAGE,
     catalog.describe: catalog_sql.DESCRIPTION,
     categories.load_lists: categories_sql.DELIVERED_LOOKUP,
     categories.merge_lists: categories_sql.MERGED_LOOKUP,
