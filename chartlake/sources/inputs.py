@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.operators.silver import unify
@@ -15,9 +16,10 @@ from chartlake.sources import filesystem, stores
 from chartlake.sources.dataset import Dataset
 from chartlake.sources.lake import Lake
 
-# Less compressed text than this is not worth a task; more than this fills one without help.
+# Less compressed text than this is not worth a task.
 _MIN_TASK_BYTES = 128 * 1024
-_FULL_TASK_BYTES = 128 * 1024 * 1024
+# Spark does not divide a smaller file among tasks by itself.
+_MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -75,19 +77,20 @@ def read_for_parsing(spark: SparkSession, data_dir: str, dataset: str) -> DataFr
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Divide rows read from a few small files among the cores.
+    """Divide rows among the cores if reading their files would leave half of them idle.
 
     A Parquet row group is read by one task, which is too few for work as slow as parsing. Input
     that occupies the cluster by itself is never shuffled.
     """
     spark, files = rows.sparkSession, rows.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if len(files) >= cores:
+    cores, busy = spark.sparkContext.defaultParallelism, len(files)
+    if busy >= cores:
         return rows
     size = sum(filesystem.size(spark, unquote(file)) for file in files)
+    if size > _MIN_SPLIT_BYTES:
+        busy = rows.select(F.spark_partition_id()).distinct().count()
     tasks = min(cores, size // _MIN_TASK_BYTES)
-    too_few = len(files) < tasks and size < cores * _FULL_TASK_BYTES
-    return rows.repartition(tasks) if too_few else rows
+    return rows.repartition(tasks) if 0 < 2 * busy <= tasks else rows
 
 
 def _lake_at(spark: SparkSession, data_dir: str) -> Lake | None:

@@ -95,10 +95,10 @@ def frame(
     return spark.createDataFrame(_as_arrow(rows, schema), schema)
 
 
-def write_table(path: Path, table: str, rows: Iterable[dict]) -> None:
+def write_table(path: Path, table: str, rows: Iterable[dict], **parquet_options: object) -> None:
     """Write rows as one Parquet file in the layout of an input table."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_as_arrow(rows, schemas.INPUT_TABLES[table]), path)
+    pq.write_table(_as_arrow(rows, schemas.INPUT_TABLES[table]), path, **parquet_options)
 
 
 def write_tables(folder: Path, tables: Mapping[str, Iterable[dict]]) -> str:

@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from chartlake import schemas
 from chartlake.operators import conversion
 from chartlake.operators.joins import broadcast_if_small
 from chartlake.plans import dated, gate, inspection, rankings, silver, trends
-from chartlake.sources.inputs import read_bronze, read_dated
+from chartlake.sources.inputs import read_bronze, read_dated, read_for_parsing
+from tests.tables import json_file, write_table
 
 
 @pytest.fixture
@@ -87,6 +89,17 @@ def test_conversion_stays_in_the_jvm_and_parses_once(spark, sample_dir, plan_of,
     assert plan.count("parseJson") == parses
 
 
+@pytest.mark.parametrize(("row_group_size", "is_shuffled"), [(1_000, True), (1, False)])
+def test_raw_text_is_shuffled_only_if_few_tasks_could_read_it(
+    spark, configure, tmp_path, plan_of, row_group_size, is_shuffled
+):
+    configure("spark.sql.files.openCostInBytes", 1)
+    table, lines = schemas.BRONZE_TABLES["json"], json_file("a", *1_000 * ["x" * 5_000])
+    layout = {"row_group_size": row_group_size, "compression": "none", "use_dictionary": False}
+    write_table(tmp_path / f"{table}.parquet", table, lines, **layout)
+    assert ("Exchange" in plan_of(read_for_parsing(spark, str(tmp_path), "json"))) == is_shuffled
+
+
 def test_touched_days_prune_folders(spark, lake, odd_dir, plan_of):
     days, rows = dated.stored_days(lake), read_dated(spark, odd_dir)
     days.replace(rows)
