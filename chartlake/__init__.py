@@ -4,3 +4,10 @@
 DataFrames, ``sources`` reads and writes storage, and ``plans`` and ``streaming`` tie them
 together into jobs.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the little Python code that they run, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

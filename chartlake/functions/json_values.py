@@ -4,8 +4,14 @@ A document is parsed once into a variant and then cast to a declared layout whos
 variants again. That way a value of an unexpected kind spoils nothing but itself.
 """
 
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
+
+from chartlake.functions.json_reduction import SPELLED_NUMBER, reduce_document
 
 _KIND_OF_TYPE = {
     "STRING": "string",
@@ -14,6 +20,9 @@ _KIND_OF_TYPE = {
     "ARRAY": "array",
     "OBJECT": "object",
 }
+# The beginning of a number that a variant would not give back as it was written.
+_RESPELLED_NUMBER = r"(?:-0|-?[0-9]++[.eE]|-?[0-9]{39})"
+_WITHOUT_LIMITS = {"maxStringLen": str(2**31 - 1), "mode": "FAILFAST"}
 
 
 def with_document(rows: DataFrame, name: str, text: Column, layout: str) -> DataFrame:
@@ -23,23 +32,53 @@ def with_document(rows: DataFrame, name: str, text: Column, layout: str) -> Data
     parsed as the first element of an array, followed by its own hash: the hash only turns up
     as the second element if the text was exactly one value.
 
-    A key that repeats takes its last value. Spark allows that only as a session setting, which
-    this function turns on.
+    Only a text that this parser refuses, or in which it would respell a wanted number, leaves the
+    JVM for a second reading. So size and depth never get a valid document rejected, numbers are
+    read as written, and a key that repeats takes its last value. Invalid UTF-8 is no JSON.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = F.xxhash64(text)
+    seal, is_text = F.xxhash64(text), F.is_valid_utf8(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    intact = F.try_variant_get(name, "$[1]", "long") == seal
-    return rows.withColumn(name, sealed).withColumn(
-        name, F.when(intact, F.try_variant_get(name, "$[0]", layout))
+    is_ordinary = is_text
+    if keys := "|".join(re.findall(r"(\w+): variant", layout)):
+        is_ordinary &= ~text.rlike(rf'"(?:{keys})"\s*+:\s*+{_RESPELLED_NUMBER}')
+    intact = F.try_variant_get(name, "$[1]", "long").eqNullSafe(seal)
+    reduced = _reduced(F.when(is_text & ~intact, text), layout)
+    values = F.transform_values(f"{name}_reduced", lambda _, value: _parse_long(value))
+    document = F.when(intact, F.variant_get(name, "$[0]", "variant"))
+    return (
+        rows.withColumn(name, F.when(is_ordinary, sealed))
+        .withColumn(f"{name}_reduced", reduced)
+        .withColumn(name, document.otherwise(F.to_variant_object(values)).try_cast(layout))
+        .drop(f"{name}_reduced")
     )
 
 
+def _reduced(text: Column, layout: str) -> Column:
+    """``reduce_document`` on Arrow batches, in which nearly all texts are null."""
+    wanted = DataType.fromDDL(layout)
+
+    def on_batch(texts: pa.Array) -> pa.Array:
+        entries = [reduce_document(each, wanted) if each else None for each in texts.to_pylist()]
+        return pa.array(entries, pa.map_(pa.string(), pa.string()))
+
+    return F.arrow_udf(on_batch, "map<string, string>")(text)
+
+
+def _parse_long(value: Column) -> Column:
+    as_array = F.concat(F.lit("["), value, F.lit("]"))
+    return F.from_json(as_array, "array<variant>", _WITHOUT_LIMITS)[0]
+
+
+def _spelled_number(value: Column) -> Column:
+    return F.try_variant_get(value, f"$['{SPELLED_NUMBER}']", "string")
+
+
 def json_kind(value: Column) -> Column:
     """One of ``string``, ``number``, ``boolean``, ``null``, ``array`` and ``object``."""
     kinds = F.create_map(*(F.lit(word) for pair in _KIND_OF_TYPE.items() for word in pair))
     type_name = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.coalesce(F.try_element_at(kinds, type_name), F.lit("number"))
+    kind = F.when(_spelled_number(value).isNull(), F.try_element_at(kinds, type_name))
+    return F.coalesce(kind, F.lit("number"))
 
 
 def json_text(value: Column) -> Column:
@@ -51,7 +90,8 @@ def json_text(value: Column) -> Column:
     lost_its_point = text.try_cast("long").isNotNull()
     decimal = F.when(lost_its_point, F.concat(text, F.lit(".0"))).otherwise(text)
     number = F.when(type_name.isin("BIGINT", "DOUBLE"), text)
-    return F.coalesce(string, number.when(type_name.startswith("DECIMAL"), decimal))
+    number = number.when(type_name.startswith("DECIMAL"), decimal)
+    return F.coalesce(string, number, _spelled_number(value))
 
 
 def json_boolean(value: Column) -> Column:
