@@ -22,9 +22,8 @@ AGES = 15
 PACES = 26
 _SLOWEST_GROWTH = 0.001
 MIN_EXAMPLES = 5
-# Log growth is learned in steps of this size and up to this limit, which bounds each histogram.
+# Log growth is learned in steps of this size. With the range of views, that bounds each histogram.
 _GROWTH_STEP = 0.0005
-_GROWTH_LIMIT = 4.0
 
 
 def chart_age() -> Column:
@@ -73,10 +72,9 @@ class GrowthModel:
     def fit(cls, days: DataFrame) -> "GrowthModel":
         """Learn from ``chart_days``. A cell with too few examples borrows from a wider one."""
         growth = F.log1p("next_views") - F.log1p("level")
-        limited = F.greatest(F.least(growth, F.lit(_GROWTH_LIMIT)), F.lit(-_GROWTH_LIMIT))
         histogram = (
             days.where(F.isnotnull("next_views"))
-            .groupBy("age", "pace", F.rint(limited / _GROWTH_STEP).cast("long").alias("steps"))
+            .groupBy("age", "pace", F.rint(growth / _GROWTH_STEP).cast("long").alias("steps"))
             .count()
             .groupingSets(
                 [["age", "pace", "steps"], ["pace", "steps"], ["steps"]], "age", "pace", "steps"

@@ -75,6 +75,16 @@ def test_the_forecast_beats_expecting_no_change(spark, history_dir):
     assert model <= 0.8 * unchanged
 
 
+def test_even_a_thousandfold_daily_growth_is_learned(spark):
+    def reading(video, days_ago, views):
+        day = LEARN_BEFORE - timedelta(days=days_ago)
+        return observation(video_id=f"video{video:06d}", trending_date=day, view_count=views)
+
+    rows = [reading(video, *then) for video in range(9) for then in ((9, 1_000), (8, 1_000_000))]
+    days = forecast_views(frame(spark, [*rows, reading(9, 0, 2_000)], schemas.DATED), LEARN_BEFORE)
+    assert days.first().predicted_views == pytest.approx(2_000_000, rel=0.01)
+
+
 def test_a_forecast_uses_nothing_from_after_its_day(spark, sample_dir):
     dated = read_dated(spark, sample_dir)
     so_far = F.col("trending_date") <= LEARN_BEFORE
