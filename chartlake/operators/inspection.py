@@ -4,7 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.quality import NULL_MEASURES
-from chartlake.operators.silver import observation_count, suspect_rules
+from chartlake.operators.silver import (
+    collapse_copies,
+    has_plausible_views,
+    observation_count,
+    suspect_rules,
+)
 
 SOURCE_AND_REGION = ("source_format", "region")
 
@@ -47,8 +52,8 @@ def rows_per_region(silver: DataFrame) -> DataFrame:
 
 def null_summary(silver: DataFrame) -> DataFrame:
     """One row: all observations, and the nulls of each critical column (null without rows)."""
-    nulls = [F.sum(F.isnull(name).cast("long")).alias(to) for name, to in NULL_MEASURES.items()]
-    return silver.agg(F.count("*").alias("total_rows"), *nulls)
+    nulls = [_rows_where(silver, F.isnull(name)).alias(to) for name, to in NULL_MEASURES.items()]
+    return silver.agg(observation_count(silver).alias("total_rows"), *nulls)
 
 
 def count_where(silver: DataFrame, condition: Column, name: str) -> DataFrame:
@@ -61,8 +66,42 @@ def view_count_range(silver: DataFrame) -> DataFrame:
     rules = suspect_rules()
     negative, extreme = rules["negative_views"], rules["extreme_views"]
     return silver.where(negative | extreme).agg(
-        F.count_if(negative).alias("negative_view_count_rows"),
-        F.count_if(extreme).alias("extreme_view_count_rows"),
+        F.zeroifnull(_rows_where(silver, negative)).alias("negative_view_count_rows"),
+        F.zeroifnull(_rows_where(silver, extreme)).alias("extreme_view_count_rows"),
+    )
+
+
+def _rows_where(silver: DataFrame, condition: Column) -> Column:
+    copies = F.col("copies") if "copies" in silver.columns else F.lit(1)
+    return F.sum(F.when(condition, copies).otherwise(0))
+
+
+def outline(silver: DataFrame) -> DataFrame:
+    """Silver collapsed to what the counts above, and those of repeats, need of it.
+
+    A title is cut down to whether there is one, and a view count is kept only if it is impossible.
+    """
+    title = F.when(F.isnotnull("title"), "").alias("title")
+    views = F.when(~has_plausible_views(), F.col("view_count")).alias("view_count")
+    return collapse_copies(silver.select(*SOURCE_AND_REGION, "video_id", title, views))
+
+
+def differences(stored: DataFrame, expected: DataFrame, *keys: str) -> DataFrame:
+    """Each group's ``expected_rows``, and the copies that the stored rows lack or have in surplus.
+
+    Rows are compared on all columns of ``stored``, and null equals null.
+    """
+    columns, wanted, held = stored.columns, F.col("wanted"), F.col("held")
+    both = expected.select(*columns, F.lit(True).alias("is_expected")).union(
+        stored.select(*columns, F.lit(False))
+    )
+    copies = both.groupBy(*columns).agg(
+        F.count_if("is_expected").alias("wanted"), F.count_if(~F.col("is_expected")).alias("held")
+    )
+    return copies.groupBy(*keys).agg(
+        F.sum(wanted).alias("expected_rows"),
+        F.sum(F.greatest(wanted - held, F.lit(0))).alias("missing_rows"),
+        F.sum(F.greatest(held - wanted, F.lit(0))).alias("surplus_rows"),
     )
 
 

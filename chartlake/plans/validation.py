@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from chartlake.operators import inspection, leaderboards, repeats
 from chartlake.operators.gold import CATEGORY, CHANNEL, TRENDING
 from chartlake.operators.joins import union_all
-from chartlake.operators.silver import collapse_copies
 from chartlake.plans import gold
 from chartlake.plans.rankings import LONG_LIST, SHORT_LIST
 from chartlake.plans.silver import unified_view
@@ -18,15 +17,13 @@ from chartlake.sources.lake import Lake
 from chartlake.sources.scratch import materialise
 
 RESULTS_FOLDER = "review/validation"
-# These need only the number of observations per source, region and video, and share one count.
-COUNT_QUERIES = {
+# These share one outline of Silver, which is therefore read once for them and once for Gold.
+SILVER_QUERIES = {
     "silver_verify_overall": inspection.overview,
     "repeated_rows_by_source_region": repeats.repeated_rows,
     "repeated_video_ids": repeats.repeated_ids,
     "source_coverage": inspection.rows_per_source,
     "region_coverage": inspection.rows_per_region,
-}
-VALUE_QUERIES = {
     "null_summary": inspection.null_summary,
     "view_count_range_check": inspection.view_count_range,
 }
@@ -48,9 +45,8 @@ def validation_suite(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     lake = lake or Lake.open(spark)
     silver = unified_view(spark, data_dir, lake)
     gold.publish(lake, silver)
-    counts = materialise(collapse_copies(silver.select(*inspection.SOURCE_AND_REGION, "video_id")))
-    queries = {name: partial(query, counts) for name, query in COUNT_QUERIES.items()}
-    queries |= {name: partial(query, silver) for name, query in VALUE_QUERIES.items()}
+    outline = materialise(inspection.outline(silver))
+    queries = {name: partial(query, outline) for name, query in SILVER_QUERIES.items()}
     queries |= {
         name: partial(rank, table, lake.table(table.name), limit)
         for name, (table, rank, limit) in GOLD_QUERIES.items()
