@@ -25,6 +25,7 @@ from chartlake.plans import (
     gold,
     incremental,
     inspection,
+    maintenance,
     medallion,
     rankings,
     running,
@@ -34,6 +35,7 @@ from chartlake.plans import (
 )
 from chartlake.session import build_session
 from chartlake.sources.lake import Lake
+from chartlake.sources.raw_files import DELIVERY_FOLDERS
 from chartlake.streaming import ingest, totals
 from chartlake.streaming.feed import Feed
 
@@ -46,6 +48,7 @@ GROUPS = {
     "categories": categories,
     "silver": silver,
     "dated": dated,
+    "maintenance": maintenance,
     "gate": gate,
     "gold": gold,
     "running": running,
@@ -66,6 +69,7 @@ _GOLD_TABLES = {table.name: table for table in TABLES}
 _OPTIONS = {
     "data_dir": {"help": "folder of the input tables, each as NAME.parquet"},
     "raw_dir": {"help": "root folder of the delivered CSV and JSON files"},
+    "folders": {"help": "a dataset's delivery folders, as in csv=charts,archive", "nargs": "+"},
     "days_dir": {"help": "existing Parquet in year=/month=/day= folders"},
     "lake": {"help": "root folder of the lake; a new one must be empty"},
     "feed": {"help": "folder that Parquet files keep arriving in"},
@@ -78,6 +82,8 @@ _OPTIONS = {
     "first_day": {"help": "first chart day to include", "type": date.fromisoformat},
     "last_day": {"help": "last chart day to include", "type": date.fromisoformat},
     "learn_before": {"help": "first chart day not to learn from", "type": date.fromisoformat},
+    "first_open_day": {"help": "first chart day still being loaded", "type": date.fromisoformat},
+    "target_file_bytes": {"help": "size that merged files should come near", "type": int},
     "statement": {"help": "one Spark SQL statement"},
 }
 # Optional settings that come with a parameter: their type, default and meaning.
@@ -176,6 +182,9 @@ def _argument(name: str, spark: SparkSession, options: argparse.Namespace) -> ob
             return Feed(options.feed, options.files_per_batch, options.interval)
         case "thresholds":
             return Thresholds(options.min_rows, options.max_null_percent)
+        case "folders":
+            named = (entry.partition("=") for entry in options.folders or [])
+            return DELIVERY_FOLDERS | {dataset: names.split(",") for dataset, _, names in named}
         case "gold_table":
             return _GOLD_TABLES.get(options.gold_table)
         case _:

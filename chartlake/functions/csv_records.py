@@ -13,8 +13,8 @@ _FIELD = rf'(?:{_OPENED}"|[^",\r\n]*+)'
 
 
 def is_record(text: Column, width: int) -> Column:
-    """Whether the text is exactly ``width`` well-formed fields."""
-    return text.rlike(rf"^(?:{_FIELD},){{{width - 1}}}{_FIELD}\z")
+    """Whether the text is valid UTF-8 and exactly ``width`` well-formed fields."""
+    return F.is_valid_utf8(text) & text.rlike(rf"^(?:{_FIELD},){{{width - 1}}}{_FIELD}\z")
 
 
 def split_record(text: Column, width: int) -> Column:
@@ -24,14 +24,6 @@ def split_record(text: Column, width: int) -> Column:
     return F.when((F.size(fields) == width) & (F.array_join(fields, ",") == text), fields)
 
 
-def ends_inside_quotes(text: Column) -> Column:
-    """Whether the text's last field opens a quote and does not close it.
-
-    A quote in the middle of a field opens nothing, so a stray one cannot swallow later records.
-    """
-    return text.rlike(rf'^(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z')
-
-
 def unquote(field: Column) -> Column:
     """The value of one well-formed field."""
     inner = field.substr(F.lit(2), F.length(field) - 2)

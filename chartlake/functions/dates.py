@@ -28,8 +28,3 @@ def hour_start(time: Column | str) -> Column:
 def zoneless(time: datetime) -> Column:
     """A time as a zoneless literal. ``lit`` would read it in the zone of this machine."""
     return F.lit(time.isoformat()).cast("timestamp_ntz")
-
-
-def in_utc(instant: Column | str) -> Column:
-    """An instant as a zoneless UTC time."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), zoneless(datetime(1970, 1, 1)))

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, TimestampNTZType
+from pyspark.sql.types import BinaryType, LongType, StringType, TimestampNTZType
 
 from chartlake import schemas
 from chartlake.functions import csv_records
@@ -13,10 +13,12 @@ from chartlake.functions.text import region_folder
 from chartlake.operators import conversion
 from chartlake.operators.joins import union_all
 
+# A piece is followed in its file by its line end, which is null if it came from a table.
 PIECES = schemas.struct(
     file_path=StringType(),
     piece_no=LongType(),
-    raw_text=StringType(),
+    raw_bytes=BinaryType(),
+    line_end=StringType(),
     fetched_at=TimestampNTZType(),
     landed_at=TimestampNTZType(),
     dataset=StringType(),
@@ -25,10 +27,10 @@ PIECES = schemas.struct(
 
 # What each dataset's own table calls the position and the text of a piece.
 _OWN_NAMES = {
-    "csv": {"piece_no": "record_no", "raw_text": "record_text"},
-    "json": {"piece_no": "line_no", "raw_text": "line_text"},
-    "api": {"raw_text": "body"},
-    "category": {"raw_text": "body"},
+    "csv": {"piece_no": "record_no", "raw_bytes": "record_text"},
+    "json": {"piece_no": "line_no", "raw_bytes": "line_text"},
+    "api": {"raw_bytes": "body"},
+    "category": {"raw_bytes": "body"},
 }
 
 
@@ -40,7 +42,7 @@ def as_pieces(bronze: Mapping[str, DataFrame]) -> DataFrame:
 def _as_pieces(dataset: str, table: DataFrame) -> DataFrame:
     renamed = table.withColumnsRenamed({own: name for name, own in _OWN_NAMES[dataset].items()})
     values = (
-        {"piece_no": F.lit(1), "fetched_at": F.lit(None)}
+        {"piece_no": F.lit(1), "line_end": F.lit(None), "fetched_at": F.lit(None)}
         | {name: F.col(name) for name in renamed.columns}
         | {"dataset": F.lit(dataset), "region": region_folder("file_path")}
     )
@@ -52,8 +54,9 @@ def _as_pieces(dataset: str, table: DataFrame) -> DataFrame:
 def in_own_layout(pieces: DataFrame, dataset: str) -> DataFrame:
     """One dataset's pieces, back in the layout of its own table."""
     columns = schemas.INPUT_TABLES[schemas.BRONZE_TABLES[dataset]].names
-    own = pieces.where(F.col("dataset") == dataset).withColumnsRenamed(_OWN_NAMES[dataset])
-    return own.select(*columns)
+    own = pieces.where(F.col("dataset") == dataset)
+    texts = own.withColumn("raw_bytes", F.col("raw_bytes").cast("string"))
+    return texts.withColumnsRenamed(_OWN_NAMES[dataset]).select(*columns)
 
 
 def inventory(pieces: DataFrame) -> DataFrame:
@@ -61,7 +64,7 @@ def inventory(pieces: DataFrame) -> DataFrame:
     return pieces.groupBy("dataset", "region").agg(
         F.count_distinct("file_path").alias("files"),
         F.count("*").alias("pieces"),
-        F.sum(F.octet_length("raw_text")).alias("text_bytes"),
+        F.sum(F.octet_length("raw_bytes")).alias("text_bytes"),
         F.max("landed_at").alias("last_landed_at"),
     )
 

@@ -59,6 +59,7 @@ REJECT_REASONS = {
     "json": "not exactly one JSON object",
     "api": "not a JSON object with an items array",
 }
+NOT_UTF8 = "not valid UTF-8"
 LINEAGE = ("file_path", "piece_no", "landed_at")
 
 
@@ -145,6 +146,7 @@ def _stripped(
 
 
 def _typed(texts: DataFrame, source: str, **by_source: Column) -> DataFrame:
+    reason = F.when(~F.is_valid_utf8("raw_text"), NOT_UTF8).otherwise(REJECT_REASONS[source])
     typed = {
         "category_id": parsing.to_integer(F.col("category_id"), "int"),
         "view_count": parsing.to_integer(F.col("view_count"), "long"),
@@ -152,6 +154,6 @@ def _typed(texts: DataFrame, source: str, **by_source: Column) -> DataFrame:
         "comment_count": parsing.to_integer(F.col("comment_count"), "long"),
         "published_at": parsing.to_utc_time(F.col("published_at")),
         "source_format": F.lit(source),
-        "reason": F.when(F.col("is_malformed"), REJECT_REASONS[source]),
+        "reason": F.when(F.col("is_malformed"), reason),
     }
     return texts.withColumns(typed | by_source).select(*schemas.CONVERSION.names)

@@ -4,7 +4,7 @@ One aggregation measures everything that the rules need. The same measures and r
 whole table, each chart day, each load day and each streamed batch.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import reduce
@@ -13,7 +13,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType
 
 from chartlake import schemas
 from chartlake.functions.text import labels_where, quoted_list
@@ -24,6 +24,16 @@ COUNTS = ("row_count", *NULL_MEASURES.values(), "negative_views")
 CHECK_RESULT = schemas.struct(
     check_name=StringType(), observed=LongType(), passed=BooleanType(), message=StringType()
 )
+# The figures behind a check. The null check has a set for each critical column.
+CHECK_FIGURES = schemas.struct(
+    column_name=StringType(),
+    observed=LongType(),
+    null_percentage=DoubleType(),
+    threshold=DoubleType(),
+    sources_found=StringType(),
+    missing=StringType(),
+    passed=BooleanType(),
+)
 
 # The wording of the checks' outcomes, which those who read the alerts rely on.
 ROW_COUNT_MESSAGE = "Row count: %d (minimum required: %d)"
@@ -108,7 +118,65 @@ def passes(thresholds: Thresholds) -> Column:
 
 def check_results(silver: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """One row for each of the five checks, all from a single pass over the data."""
-    missing = missing_columns(silver.columns)
+    checks = _checks(thresholds, missing_columns(silver.columns))
+    return silver.agg(*measures()).select(F.inline(F.array(*checks.values())))
+
+
+def detailed_results(
+    silver: DataFrame, thresholds: Thresholds, absent_columns: Collection[str] = ()
+) -> DataFrame:
+    """``check_results`` with each check's ``figures``, still from a single pass.
+
+    ``absent_columns`` count as missing although the rows have them, filled with nulls.
+    """
+    missing = missing_columns(set(silver.columns).difference(absent_columns))
+    source = F.lower(F.coalesce("source_format", F.lit(""))).alias("source")
+    per_source = silver.groupBy(source).agg(*measures())
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in per_source.columns[1:]]
+    found = F.array_join(F.sort_array(F.collect_list("source")), ",").alias("sources_found")
+    particulars = {
+        "row_count": {"threshold": thresholds.min_rows},
+        "schema": {"missing": ",".join(missing)},
+        "source_coverage": {
+            "sources_found": F.col("sources_found"),
+            "missing": F.array_join(missing_sources(), ","),
+        },
+    }
+    checks = []
+    for name, check in _checks(thresholds, missing).items():
+        own = _figures(observed=check.observed, passed=check.passed, **particulars.get(name, {}))
+        figures = _null_figures(thresholds) if name == "null_percentage" else F.array(own)
+        checks.append(check.withField("figures", figures))
+    return per_source.agg(*totals, found).select(F.inline(F.array(*checks)))
+
+
+def _figures(**values: object) -> Column:
+    fields = (F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in CHECK_FIGURES)
+    return F.struct(*fields)
+
+
+def _null_figures(thresholds: Thresholds) -> Column:
+    rows = F.col("row_count")
+    per_column = [
+        _figures(
+            column_name=column,
+            observed=F.col(nulls),
+            null_percentage=_shown_percentage(F.col(nulls), rows),
+            threshold=thresholds.max_null_percent,
+            passed=thresholds.allows_nulls(F.col(nulls), rows),
+        )
+        for column, nulls in NULL_MEASURES.items()
+    ]
+    return F.when(rows > 0, F.array(*per_column)).otherwise(F.array(_figures(passed=False)))
+
+
+def _shown_percentage(nulls: Column, rows: Column) -> Column:
+    """The share in percent, rounded half up to two decimals in exact arithmetic."""
+    return F.call_function("div", nulls * 20_000 + rows, rows * 2) / 100
+
+
+def _checks(thresholds: Thresholds, missing: list[str]) -> dict[str, Column]:
+    """Over ``measures``: each check's result in the layout ``CHECK_RESULT``."""
     passed = _data_rules(thresholds) | {"schema": F.lit(not missing)}
     rows, negatives = F.col("row_count"), F.col("negative_views")
     details = {
@@ -133,16 +201,15 @@ def check_results(silver: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
             ),
         ),
     }
-    checks = [
-        F.struct(
+    return {
+        name: F.struct(
             F.lit(name).alias("check_name"),
             observed.cast("long").alias("observed"),
             passed[name].alias("passed"),
             message.alias("message"),
         )
         for name, (observed, message) in details.items()
-    ]
-    return silver.agg(*measures()).select(F.inline(F.array(*checks)))
+    }
 
 
 def null_percentages(silver: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -151,7 +218,6 @@ def null_percentages(silver: DataFrame, thresholds: Thresholds = DEFAULT_THRESHO
     The share is shown rounded half up to two decimals, but judged unrounded.
     """
     nulls, rows = F.col("null_count"), F.col("row_count")
-    hundredths = F.call_function("div", nulls * 20_000 + rows, rows * 2)
     counts = [F.col(name).alias(column) for column, name in NULL_MEASURES.items()]
     return (
         silver.agg(*measures())
@@ -160,7 +226,7 @@ def null_percentages(silver: DataFrame, thresholds: Thresholds = DEFAULT_THRESHO
         .select(
             "column_name",
             "null_count",
-            (hundredths / 100).alias("null_percentage"),
+            _shown_percentage(nulls, rows).alias("null_percentage"),
             thresholds.allows_nulls(nulls, rows).alias("passed"),
         )
     )

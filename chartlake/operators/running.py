@@ -1,36 +1,55 @@
 """Folding one load into a Gold table without reading the loads before it.
 
-Sums and maxima carry forward from the stored rows. Distinct counts do not, so each group's counted
-values are remembered, and a load adds only those that are new.
+A load adds one partial row to each group that it changes, and the table is the sum of those. That
+works for sums and maxima as it is. For distinct counts, each group's counted values are remembered,
+and a partial row counts only those that are new.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from chartlake import schemas
-from chartlake.operators.gold import GoldTable
+from chartlake.operators.gold import MEAN, TALLIES, GoldTable
 from chartlake.operators.joins import union_all
 
+COUNTED_VALUE = ("measure", "value")
 
-def counted_schema(table: GoldTable) -> StructType:
-    """The layout of the remembered values: a group, one of its distinct counts and a value."""
+
+def state_schema(table: GoldTable) -> StructType:
+    """One layout for a group's partial rows and the values that its distinct counts have seen."""
     keys = {name: schemas.UNIFIED[name].dataType for name in table.keys}
-    return schemas.struct(measure=StringType(), value=StringType(), **keys)
+    measures = dict.fromkeys([*table.totals, *table.distinct], LongType())
+    return schemas.struct(**keys, **dict.fromkeys(COUNTED_VALUE, StringType()), **measures)
 
 
 def counted_values(table: GoldTable, tallies: DataFrame) -> DataFrame:
     """What the tallies offer to their groups' distinct counts, repeats included."""
     values = [F.col(over).cast("string").alias(name) for name, over in table.distinct.items()]
-    return tallies.unpivot(list(table.keys), values, "measure", "value").where(F.isnotnull("value"))
+    return tallies.unpivot(list(table.keys), values, *COUNTED_VALUE).where(F.isnotnull("value"))
 
 
-def folded(table: GoldTable, stored: DataFrame, tallies: DataFrame, new: DataFrame) -> DataFrame:
-    """The stored rows with a load's tallies and the values that are ``new`` in it added."""
+def partial_rows(table: GoldTable, tallies: DataFrame, new: DataFrame) -> DataFrame:
+    """What a load adds to each of its groups, from its tallies and its ``new`` counted values."""
     increments = [(F.col("measure") == name).cast("long").alias(name) for name in table.distinct]
-    parts = [
-        table.to_measures(stored),
-        tallies.select(*table.keys, *table.totals),
-        new.select(*table.keys, *increments),
-    ]
-    return table.add_up(union_all(parts))
+    parts = [tallies.select(*table.keys, *table.totals), new.select(*table.keys, *increments)]
+    return union_all(parts).groupBy(*table.keys).agg(*merged_measures(table))
+
+
+def merged_measures(table: GoldTable) -> list[Column]:
+    """The aggregates that make one partial row of several."""
+    return [F.expr(_merged(name)).alias(name) for name in (*table.totals, *table.distinct)]
+
+
+def gold_columns(table: GoldTable) -> dict[str, str]:
+    """For each column of the table, its SQL over partial rows that are grouped by the keys."""
+    measures = {column: _merged(measure) for column, measure in table.measures.items()}
+    return {name: measures.get(name, name) for name in table.schema.names}
+
+
+def _merged(measure: str) -> str:
+    if measure == MEAN:
+        return f"try_divide({_merged('views')}, {_merged('rows_with_views')})"
+    if measure in TALLIES:
+        return f"{TALLIES[measure].__name__}({measure})"
+    return f"coalesce(sum({measure}), 0)"

@@ -49,9 +49,9 @@ def apply_changes(target: DataFrame, effective: DataFrame) -> DataFrame:
     The other rows stay as often as they occur, with the ``outcome`` ``kept``.
     """
     kept = target.join(as_lookup(effective.select(*MERGE_KEY)), MERGE_KEY, "left_anti")
-    return as_kept(kept).unionByName(effective)
+    return as_kept(kept).select(*effective.columns).unionByName(effective)
 
 
 def as_kept(rows: DataFrame) -> DataFrame:
     """Target rows marked as untouched by a merge."""
-    return rows.select(*schemas.DATED.names, F.lit("kept").alias("outcome"))
+    return rows.withColumn("outcome", F.lit("kept"))

@@ -1,20 +1,21 @@
 """Bronze jobs: storing raw deliveries, converting them to Silver and auditing them."""
 
 from collections.abc import Callable
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.functions.dates import zoneless
+from chartlake.functions.text import region_folder
 from chartlake.operators import bronze, conversion
 from chartlake.operators.joins import broadcast_if_small
 from chartlake.sources import stores
 from chartlake.sources.conversions import ConversionStore
+from chartlake.sources.dataset import LOAD
 from chartlake.sources.inputs import read_bronze, read_for_parsing
 from chartlake.sources.lake import Lake
-from chartlake.sources.raw_files import DeliveryArea
+from chartlake.sources.raw_files import DELIVERY_FOLDERS, UNKNOWN, DeliveryArea, Folders
 from chartlake.sources.scratch import materialise
 
 _FILE = ["dataset", "file_path"]
@@ -22,40 +23,70 @@ _FILE = ["dataset", "file_path"]
 
 def land_tables(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Add the raw tables' files to the append-only Bronze area and report what it holds."""
+    lake = lake or Lake.open(spark)
     pieces = bronze.as_pieces(read_bronze(spark, data_dir, schemas.BRONZE_TABLES))
-    files = pieces.groupBy(*_FILE).agg(F.min("landed_at").alias("landed_at"))
 
-    def pieces_since(time: datetime) -> DataFrame:
-        return pieces.where(F.col("landed_at") >= zoneless(time))
+    def store(new_files: DataFrame, load_id: str) -> None:
+        # As a literal, the earliest arrival lets the scan skip the text of older row groups.
+        earliest = zoneless(new_files.agg(F.min("landed_at")).first()[0])
+        recent = pieces.where(F.col("landed_at") >= earliest)
+        new = recent.join(broadcast_if_small(new_files), _FILE, "left_semi")
+        stores.landing_area(lake).add_load(new, load_id)
 
-    return _land(lake or Lake.open(spark), files, pieces_since)
+    _land(lake, pieces.groupBy(*_FILE).agg(F.min("landed_at").alias("landed_at")), store)
+    return inventory(lake)
 
 
-def land_files(lake: Lake, raw_dir: str) -> DataFrame:
-    """Add delivered CSV and JSON files to the append-only Bronze area and report what it holds."""
-    area = DeliveryArea.at(lake.spark, raw_dir)
-    return _land(lake, area.files(), lambda time: bronze.as_pieces(area.read(time)))
+def land_files(lake: Lake, raw_dir: str, folders: Folders = DELIVERY_FOLDERS) -> DataFrame:
+    """Add every newly delivered file to Bronze, byte for byte, and list all files that it holds.
 
+    ``folders`` names each dataset's folders. A file in none of them is kept too, as ``unknown``.
+    """
+    area, bronze_area = DeliveryArea.at(lake.spark, raw_dir, folders), stores.landing_area(lake)
+
+    def store(new_files: DataFrame, load_id: str) -> None:
+        inspected = area.inspect(new_files)
+        bronze_area.add_load(area.pieces(inspected), load_id)
+        counts = bronze_area.read_load(load_id).groupBy(*_FILE).count()
+        pieces = F.when(F.col("dataset") != UNKNOWN, F.coalesce("count", F.lit(0)))
+        described = {"region": region_folder("file_path"), "pieces": pieces}
+        entries = inspected.join(counts, _FILE, "left").withColumns(described)
+        stores.landing_manifest(lake).add_load(entries, load_id)
+
+    _land(lake, area.files(), store)
+    return manifest(lake)
+
+
+def manifest(lake: Lake) -> DataFrame:
+    """List each delivered file that Bronze holds, with its dataset, size, checksum and pieces."""
+    entries = stores.landing_ledger(lake).only_finished(stores.landing_manifest(lake).read())
+    # A file is landed again if its folder is given to another dataset.
+    latest = F.max_by(F.struct("dataset", "region", "size_bytes", "sha256", "pieces"), LOAD)
+    return entries.groupBy("file_path").agg(latest.alias("entry")).select("file_path", "entry.*")
 
-def _land(lake: Lake, files: DataFrame, pieces_since: Callable[[datetime], DataFrame]) -> DataFrame:
-    """Store the files that Bronze lacks, reading no text that is older than the first of them.
+
+def inventory(lake: Lake) -> DataFrame:
+    """Count the files, pieces and bytes that Bronze holds for each dataset and region."""
+    return bronze.inventory(stores.landed_pieces(lake))
+
+
+def _land(lake: Lake, files: DataFrame, store: Callable[[DataFrame, str], None]) -> None:
+    """Have the files that Bronze lacks stored as a new load.
 
     Files count as stored only once their load has finished. What a stopped load left behind is
     never read, so its files are stored whole when they are delivered again.
     """
     ledger = stores.landing_ledger(lake)
     new_files = materialise(files.join(ledger.finished_files(), _FILE, "left_anti"))
-    if earliest := new_files.agg(F.min("landed_at")).first()[0]:
+    if not new_files.isEmpty():
         load_id = ledger.begin(new_files)
-        pieces = pieces_since(earliest).join(broadcast_if_small(new_files), _FILE, "left_semi")
-        stores.landing_area(lake).add_load(pieces, load_id)
+        store(new_files, load_id)
         ledger.finish(load_id)
-    return bronze.inventory(stores.landed_pieces(lake))
 
 
 def convert_source(lake: Lake, data_dir: str, source: str) -> ConversionStore:
     """Replace a source's Silver rows and quarantine by the conversion of its raw table."""
-    store = ConversionStore.rebuilt(lake, source)
+    store = stores.source_silver(lake, source)
     store.replace(conversion.CONVERTERS[source](read_for_parsing(lake.spark, data_dir, source)))
     return store
 

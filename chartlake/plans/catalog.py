@@ -8,7 +8,7 @@ from chartlake import schemas
 from chartlake.functions.quoting import quote_name
 from chartlake.operators.gold import TABLES
 from chartlake.operators.joins import union_all
-from chartlake.plans.gold import publish, storage
+from chartlake.plans.gold import publish, register_current
 from chartlake.plans.silver import unified_view
 from chartlake.sources.lake import Lake
 from chartlake.sources.rows import literal_rows
@@ -82,7 +82,4 @@ def run_sql(
 def _register_stored(lake: Lake, data_dir: str) -> None:
     """Register Silver, and any stored Gold that a session without a metastore has forgotten."""
     unified_view(lake.spark, data_dir, lake)
-    listed = lake.relations()
-    for table in TABLES:
-        if table.name not in listed and storage(lake, table).has_files():
-            lake.register_table(table.name, storage(lake, table))
+    register_current(lake)

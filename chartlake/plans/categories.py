@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from chartlake import schemas
 from chartlake.operators import categories
 from chartlake.sources.inputs import read_for_parsing, read_silver, read_table
-from chartlake.sources.journal import Journal
 from chartlake.sources.lake import Lake
 from chartlake.sources.scratch import materialise
 from chartlake.sources.stores import category_lookup
@@ -26,10 +25,9 @@ def merge_lists(spark: SparkSession, data_dir: str, lake: Lake | None = None) ->
     """
     lake = lake or Lake.open(spark)
     lookup = category_lookup(lake)
-    journal = Journal(lookup, lake.path("categories/journal"))
-    journal.recover()
-    old = lookup.read() if lookup.has_files() else _supplied_lookup(spark, data_dir)
-    return journal.apply(categories.merge_entries(old, load_lists(spark, data_dir, lake)))
+    lookup.recover()
+    old = lookup.read() if lookup.target.has_files() else _supplied_lookup(spark, data_dir)
+    return lookup.apply(categories.merge_entries(old, load_lists(spark, data_dir, lake)))
 
 
 def named_observations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,26 +8,24 @@ from pyspark.sql import functions as F
 from chartlake import schemas
 from chartlake.functions.dates import DAY_FOLDERS
 from chartlake.operators import conversion, inspection, upsert
-from chartlake.sources import filesystem
+from chartlake.sources import stores
 from chartlake.sources.conversions import ConversionStore
-from chartlake.sources.dataset import LOAD, NULL_FOLDER, Dataset
+from chartlake.sources.dataset import BASE_LOAD, LOAD, NULL_FOLDER
 from chartlake.sources.inputs import read_dated, read_for_parsing
-from chartlake.sources.journal import Journal
 from chartlake.sources.lake import Lake
 from chartlake.sources.scratch import as_table
 
 EXTERNAL_TABLE = "trending_silver"
-
-
-def stored_days(lake: Lake) -> Dataset:
-    """The lake's dated Silver. Rows without a chart day share one partition."""
-    return lake.dataset("silver/dated", schemas.DATED).by_day()
+UPSERT_LOAD = "upsert"
 
 
 def store_by_day(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Replace the lake's dated Silver by the input table and confirm what each partition holds."""
-    days = stored_days(lake or Lake.open(spark))
-    days.replace(read_dated(spark, data_dir))
+    lake, rows = lake or Lake.open(spark), read_dated(spark, data_dir)
+    days = stores.dated_silver(lake).target
+    if days.has_files() and Lake.at(spark, data_dir).root == lake.root:
+        raise ValueError("The lake's dated Silver cannot be replaced by itself")
+    days.replace(rows.withColumn(LOAD, F.lit(BASE_LOAD)))
     return inspection.contents(days.read(), *DAY_FOLDERS)
 
 
@@ -40,7 +38,7 @@ def discover_days(
     No file is changed.
     """
     if table not in lake.relations():
-        days = stored_days(lake)
+        days = stores.dated_silver(lake).target
         lake.declare_table(table, replace(days, path=days_dir or days.path))
     known = lake.partitions(table)
     lake.discover_partitions(table)
@@ -50,19 +48,14 @@ def discover_days(
     return days.replace(NULL_FOLDER, None)
 
 
-def batched_days(lake: Lake) -> Dataset:
-    """Dated Silver that grows in batches, each with a folder of its own inside its days."""
-    return lake.dataset("silver/dated_batches", schemas.DATED).by_day().by_load()
-
-
 def add_batch(lake: Lake, rows: DataFrame, load_id: str) -> DataFrame:
     """Add observations to their days, and report each day's rows without and with them.
 
     No earlier file is rewritten, and a retry under the same id adds nothing.
     """
-    days = batched_days(lake)
+    days = stores.dated_silver(lake)
     days.add_load(rows, load_id)
-    before, after = F.count_if(F.col(LOAD) != load_id), F.count("*")
+    before, after = F.count_if(~F.col(LOAD).eqNullSafe(load_id)), F.count("*")
     outcome = F.when(before == 0, "new").when(before == after, "untouched").otherwise("backfilled")
     return (
         days.read()
@@ -94,12 +87,10 @@ def upsert_csv(spark: SparkSession, data_dir: str, lake: Lake | None = None) ->
     table. Gives every stored row with its ``outcome``.
     """
     lake = lake or Lake.open(spark)
-    days, offered = stored_days(lake), offered_changes(lake)
-    # Inside the dataset, the journal goes away with the rows that a full write replaces.
-    journal = Journal(days, filesystem.join(days.path, "_journal"))
+    journal, offered = stores.dated_silver(lake), offered_changes(lake)
     journal.recover()
-    if not days.has_files():
-        days.replace(read_dated(spark, data_dir))
+    if not (days := journal.target).has_files():
+        days.replace(read_dated(spark, data_dir).withColumn(LOAD, F.lit(BASE_LOAD)))
     converted = conversion.convert_csv(read_for_parsing(spark, data_dir, "csv"))
     offered.replace(upsert.reject_incomplete_keys(converted))
 
@@ -107,5 +98,7 @@ def upsert_csv(spark: SparkSession, data_dir: str, lake: Lake | None = None) ->
     is_touched = days.in_partitions_of(changes)
     target = days.read().where(is_touched)
     effective = as_table(upsert.effective_changes(target, upsert.latest_changes(changes)))
-    outcomes = journal.apply(upsert.apply_changes(target, effective))
-    return upsert.as_kept(days.read().where(~is_touched)).unionByName(outcomes)
+    merged = upsert.apply_changes(target, effective.withColumn(LOAD, F.lit(UPSERT_LOAD)))
+    outcomes = journal.apply(merged)
+    untouched = upsert.as_kept(days.read().where(~is_touched))
+    return untouched.select(*outcomes.columns).unionByName(outcomes).drop(LOAD)

@@ -1,18 +1,22 @@
 """The quality gate between Silver and Gold: five checks, one verdict, one alert."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructType
 
 from chartlake import schemas
 from chartlake.operators import quality
 from chartlake.operators.quality import DEFAULT_THRESHOLDS, Thresholds
+from chartlake.operators.ranking import number_rows
 from chartlake.plans.silver import unified_view
-from chartlake.sources.alerts import ALERTS_FOLDER, Alert, alert_table, send
+from chartlake.session import run_together
+from chartlake.sources.alerts import ALERTS_FOLDER, Alert, alert_table, new_run_id, send
 from chartlake.sources.dataset import LOAD, Dataset
 from chartlake.sources.inputs import read_dated, read_silver, stored_columns
 from chartlake.sources.lake import Lake
@@ -25,6 +29,8 @@ STRICT_PASSED = "{row_count} rows validated successfully."
 STRICT_FAILED = "Issues found:\n{errors}"
 
 NARROW_VIEW = "trending_silver_narrow"
+_CHECKED = dict.fromkeys(("database_name", "table_name", "check_name"), StringType())
+_HISTORY = StructType(schemas.struct(**_CHECKED).fields + quality.CHECK_FIGURES.fields)
 _VERDICT = schemas.struct(
     quality_passed=BooleanType(),
     checks_passed=IntegerType(),
@@ -57,9 +63,9 @@ class Verdict:
     checks: tuple[Row, ...] = ()
 
     @classmethod
-    def of_checks(cls, run_name: str, checks: list[Row]) -> "Verdict":
-        """Passed if every check passed."""
-        failures = dict(sorted((c.check_name, c.message) for c in checks if not c.passed))
+    def of_checks(cls, run_name: str, checked: str, checks: list[Row]) -> "Verdict":
+        """Passed if every check of the table ``checked`` passed. Failures come with figures."""
+        failures = dict(sorted((c.check_name, _in_words(c)) for c in checks if not c.passed))
         details = "\n".join(f"{name}: {message}" for name, message in failures.items())
         alert = Alert(
             run_name=run_name,
@@ -67,7 +73,7 @@ class Verdict:
             quality_passed=not failures,
             checks_passed=len(checks) - len(failures),
             failed_checks=",".join(failures),
-            message=details or f"{run_name} passed all {len(checks)} checks",
+            message=details or f"{checked} passed all {len(checks)} checks",
         )
         return cls(alert, tuple(checks))
 
@@ -89,26 +95,75 @@ class Verdict:
         return literal_rows(spark, [row], _VERDICT)
 
 
+def _in_words(check: Row) -> str:
+    shares = (
+        f"  {each.column_name}: {each.observed} nulls, {each.null_percentage:.2f}% "
+        f"({'within' if each.passed else 'above'} the limit of {each.threshold:g}%)"
+        for each in check.figures
+        if each.column_name
+    )
+    return "\n".join([check.message, *shares])
+
+
+@dataclass(frozen=True)
+class GateLog:
+    """Where the runs on a lake's ``table`` are recorded: an alert each, and all their figures.
+
+    Without an ``alerts_folder``, nothing is stored.
+    """
+
+    lake: Lake
+    table: str = schemas.UNIFIED_VIEW
+    alerts_folder: str | None = ALERTS_FOLDER
+
+    @property
+    def history(self) -> Dataset:
+        """The figures of all runs, each run in a folder of its own."""
+        return self.lake.dataset("quality/history", _HISTORY).by_load()
+
+    def record(self, verdict: Verdict) -> None:
+        """Append a run's alert and figures."""
+        writes = [partial(send, verdict.alert, alert_table(self.lake, self.alerts_folder))]
+        checked = self.lake.database, self.table
+        figures = [(*checked, c.check_name, *each) for c in verdict.checks for each in c.figures]
+        if figures and self.alerts_folder:
+            rows = literal_rows(self.lake.spark, figures, _HISTORY)
+            writes.append(partial(self.history.add_load, rows, new_run_id()))
+        run_together(self.lake.spark, writes)
+
+    @contextmanager
+    def errors_of(self, run_name: str) -> Iterator[None]:
+        """Record an error of the block as an ERROR alert, and raise it."""
+        try:
+            yield
+        except Exception as error:
+            self.record(Verdict.of_error(run_name, error))
+            raise
+
+
 def run_gate(
     open_silver: Callable[[], DataFrame],
     run_name: str,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
-    alerts: Dataset | None = None,
+    records: GateLog | None = None,
+    absent_columns: Collection[str] = (),
 ) -> Verdict:
-    """Judge the rows that ``open_silver`` gives, and append the verdict to ``alerts`` if set.
+    """Judge the rows that ``open_silver`` gives, and add the verdict to the ``records`` if set.
 
     Whatever keeps the checks from running becomes an ERROR verdict. A failure to store the alert
     is raised instead, so that it cannot be mistaken for a finding about the data.
     """
+    checked = f"{records.lake.database}.{records.table}" if records else run_name
     try:
-        checks = quality.check_results(open_silver(), thresholds).collect()
-        verdict = Verdict.of_checks(run_name, checks)
+        checks = quality.detailed_results(open_silver(), thresholds, absent_columns).collect()
+        verdict = Verdict.of_checks(run_name, checked, checks)
     except Exception as error:
         log.error("The checks of %s could not be run: %s", run_name, error)
         verdict = Verdict.of_error(run_name, error)
     for check in verdict.checks:
         log.log(logging.INFO if check.passed else logging.WARNING, "%s", check.message)
-    send(verdict.alert, alerts)
+    if records:
+        records.record(verdict)
     return verdict
 
 
@@ -119,8 +174,8 @@ def check_table(
     alerts_folder: str | None = ALERTS_FOLDER,
 ) -> DataFrame:
     """Run the gate on a table that is already registered, raise the alert and give the verdict."""
-    alerts = alert_table(lake, alerts_folder)
-    return run_gate(lambda: lake.table(table), table, thresholds, alerts).as_row(lake.spark)
+    records = GateLog(lake, table, alerts_folder)
+    return run_gate(lambda: lake.table(table), table, thresholds, records).as_row(lake.spark)
 
 
 def gate_verdict(
@@ -135,10 +190,13 @@ def gate_verdict(
     lake = lake or Lake.open(spark)
 
     def open_table() -> DataFrame:
+        if table == schemas.DATED_TABLE:
+            return read_dated(spark, data_dir)
         unified_view(spark, data_dir, lake)
         return lake.table(table)
 
-    return run_gate(open_table, table, thresholds, alert_table(lake, alerts_folder)).as_row(spark)
+    records = GateLog(lake, table, alerts_folder)
+    return run_gate(open_table, table, thresholds, records).as_row(spark)
 
 
 def gate_checks(
@@ -203,6 +261,13 @@ def strict_gate(
     return literal_rows(spark, [row], _STRICT_VERDICT)
 
 
+def check_history(lake: Lake) -> DataFrame:
+    """List the figures of every check of every gate run, with the runs numbered in order."""
+    figures = GateLog(lake).history.read()
+    runs = number_rows(figures.select(LOAD).distinct(), [F.col(LOAD)], "run_no")
+    return runs.join(figures, LOAD).select(F.col("run_no").cast("int"), *_HISTORY.names)
+
+
 def alert_history(lake: Lake) -> DataFrame:
     """List the alerts that the lake's gates have raised, newest first."""
     return alert_table(lake).read().drop(LOAD).orderBy(F.desc("raised_at"))

@@ -47,6 +47,35 @@ def checks_of(rows: str) -> str:
     """
 
 
+def figures_of(rows: str, null_limit: int, *missing_columns: str) -> str:
+    """SQL for the figures that the history keeps of one gate run over the given rows."""
+    return f"""
+    WITH measured AS (
+        SELECT {MEASURES}, list_sort(list(DISTINCT lower(coalesce(source_format, '')))) AS found
+        FROM ({rows})
+    ), nulls AS (
+        SELECT unnest(['video_id', 'title', 'region']) AS name, row_count,
+               unnest([null_video_ids, null_titles, null_regions]) AS n
+        FROM measured WHERE row_count > 0
+    )
+    SELECT 'null_percentage' AS check_name, name AS column_name, n AS observed,
+           round(n * 10000 / row_count) / 100 AS null_percentage, {null_limit}::DOUBLE AS threshold,
+           NULL AS sources_found, NULL AS missing, n * 100 <= row_count * {null_limit} AS passed
+    FROM nulls
+    UNION ALL SELECT 'null_percentage', NULL, NULL, NULL, NULL, NULL, NULL, false
+    FROM measured WHERE row_count = 0
+    UNION ALL SELECT 'row_count', NULL, row_count, NULL, 10, NULL, NULL, row_count >= 10
+    FROM measured
+    UNION ALL SELECT 'value_range', NULL, negative_views, NULL, NULL, NULL, NULL, negative_views = 0
+    FROM measured
+    UNION ALL SELECT 'schema', NULL, {len(missing_columns)}, NULL, NULL, NULL,
+           '{",".join(missing_columns)}', {not missing_columns}
+    UNION ALL SELECT 'source_coverage', NULL, len(absent), NULL, NULL,
+           coalesce(array_to_string(found, ','), ''), array_to_string(absent, ','), absent = []
+    FROM measured
+    """
+
+
 def verdict_of(checks: str) -> str:
     """SQL for the verdict on the given check results."""
     return f"""

@@ -1,7 +1,6 @@
 """Building, publishing and maintaining the Gold tables."""
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +11,11 @@ from chartlake.operators import gold
 from chartlake.operators.gold import GoldTable
 from chartlake.operators.joins import union_all
 from chartlake.operators.quality import DEFAULT_THRESHOLDS, Thresholds
-from chartlake.plans.gate import Verdict, run_gate
-from chartlake.session import run_together
+from chartlake.plans.gate import GateLog, Verdict, run_gate
+from chartlake.plans.running import RunningGold
 from chartlake.sources import filesystem
-from chartlake.sources.alerts import alert_table
-from chartlake.sources.dataset import Dataset
-from chartlake.sources.inputs import read_silver
+from chartlake.sources.gold_store import built_at, replace_tables, settle, storage
+from chartlake.sources.inputs import absent_silver_columns, read_silver
 from chartlake.sources.lake import Lake
 from chartlake.sources.rows import literal_rows
 from chartlake.sources.scratch import materialise
@@ -31,9 +29,26 @@ _TABLE_TOTALS = schemas.struct(
 )
 
 
-def storage(lake: Lake, table: GoldTable) -> Dataset:
-    """A Gold table's files: Snappy Parquet, partitioned by region."""
-    return lake.dataset(f"gold/{table.name}", table.schema, "region")
+def current_rows(lake: Lake, table: GoldTable) -> DataFrame:
+    """A Gold table as it was last written, whether by a full build or by folding in a load."""
+    if running := _running_if_newer(lake, table):
+        return running.as_gold()
+    filesystem.require(lake.spark, storage(lake, table).path)
+    return storage(lake, table).read()
+
+
+def register_current(lake: Lake) -> None:
+    """Give each stored Gold table's name in the catalog to its ``current_rows``."""
+    for table in gold.TABLES:
+        if running := _running_if_newer(lake, table):
+            running.register()
+        elif filesystem.exists(lake.spark, storage(lake, table).path):
+            lake.register_table(table.name, storage(lake, table))
+
+
+def _running_if_newer(lake: Lake, table: GoldTable) -> RunningGold | None:
+    running = RunningGold(lake, table)
+    return running if running.journal.changed_at() > built_at(lake, table) else None
 
 
 def stored_tables(lake: Lake) -> dict[str, DataFrame]:
@@ -42,33 +57,32 @@ def stored_tables(lake: Lake) -> dict[str, DataFrame]:
 
 
 def replace_table(lake: Lake, table: GoldTable, rows: DataFrame) -> DataFrame:
-    """Drop a Gold table, replace its files, register it again and read it back.
-
-    While the files change the name is absent, so no reader mistakes half a table for the whole.
-    """
-    lake.drop_table(table.name)
-    storage(lake, table).replace(rows)
-    lake.register_table(table.name, storage(lake, table))
+    """Replace one Gold table, register it and read it back."""
+    replace_tables(lake, [(table, rows)])
     return lake.table(table.name)
 
 
 def publish(lake: Lake, silver: DataFrame) -> None:
-    """Replace all three Gold tables. Silver is read once, into a pre-aggregate that they share.
-
-    That happens first, so Silver that cannot be read costs no stored table.
-    """
+    """Replace all three Gold tables, or none. They share one pre-aggregate of Silver."""
     tallies = materialise(gold.compact(gold.tally(silver)))
-    writes = [partial(replace_table, lake, table, table.roll_up(tallies)) for table in gold.TABLES]
-    run_together(lake.spark, writes)
+    replace_tables(lake, [(table, table.roll_up(tallies)) for table in gold.TABLES])
 
 
 def publish_if_sound(
-    lake: Lake, silver: DataFrame, run_name: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    lake: Lake,
+    silver: DataFrame,
+    run_name: str,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    absent_columns: Collection[str] = (),
 ) -> Verdict:
-    """Run the gate and raise its alert; replace Gold only on a pass, so the last good one stays."""
-    verdict = run_gate(lambda: silver, run_name, thresholds, alert_table(lake))
+    """Run the gate and record it; replace Gold only on a pass, so the last good one stays.
+
+    A build that breaks is recorded as an ERROR alert before its error is raised.
+    """
+    verdict = run_gate(lambda: silver, run_name, thresholds, GateLog(lake), absent_columns)
     if verdict.passed:
-        publish(lake, silver)
+        with GateLog(lake).errors_of(run_name):
+            publish(lake, silver)
     return verdict
 
 
@@ -113,9 +127,13 @@ def stored_totals(lake: Lake) -> DataFrame:
 def gated_refresh(
     spark: SparkSession, data_dir: str, lake: Lake, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """Rebuild all three Gold tables only if Silver passes the gate, and give the verdict."""
-    verdict = publish_if_sound(lake, read_silver(spark, data_dir), "gated_refresh", thresholds)
-    return verdict.as_row(spark)
+    """Rebuild all three Gold tables only if Silver passes the gate, and give the verdict.
+
+    A column that a source declares but its files lack fails the schema check.
+    """
+    with GateLog(lake).errors_of("gated_refresh"):
+        silver, absent = read_silver(spark, data_dir), absent_silver_columns(spark, data_dir)
+    return publish_if_sound(lake, silver, "gated_refresh", thresholds, absent).as_row(spark)
 
 
 def refresh_regions(
@@ -131,6 +149,7 @@ def refresh_regions(
     """
     if not all(regions):
         raise ValueError("Rows without a region can only be rebuilt by a full refresh")
+    settle(lake)
     lake.register_table(gold_table.name, storage(lake, gold_table))
     silver = read_silver(spark, data_dir).where(F.col("region").isin(*regions))
     rows = materialise(gold_table.build(silver))
@@ -143,5 +162,5 @@ def reconcile(
     spark: SparkSession, data_dir: str, lake: Lake, gold_table: GoldTable = gold.CHANNEL
 ) -> DataFrame:
     """List the groups of a stored Gold table that are missing, stale or orphaned."""
-    stored = storage(lake, gold_table).read()
+    stored = current_rows(lake, gold_table)
     return gold.differences(gold_table, stored, read_silver(spark, data_dir))

@@ -14,11 +14,12 @@ from chartlake.functions.dates import zoneless
 from chartlake.operators import conversion, inspection
 from chartlake.operators.joins import broadcast_if_small, union_all, unseen
 from chartlake.session import run_together
+from chartlake.sources import stores
+from chartlake.sources.dataset import LOAD
 from chartlake.sources.inputs import read_bronze, spread
 from chartlake.sources.lake import Lake
-from chartlake.sources.ledger import Ledger
+from chartlake.sources.ledger import LAST_ID, Ledger
 from chartlake.sources.scratch import materialise
-from chartlake.sources.stores import loaded_silver
 
 # Rows that reach a known path at another time are a new arrival.
 _ARRIVAL = ["file_path", "landed_at"]
@@ -30,8 +31,9 @@ log = logging.getLogger(__name__)
 class IncrementalLoader:
     """Grows each source's Silver rows and quarantine load by load.
 
-    A load's files are recorded before any of its rows are stored, and its rows go to folders of
-    its own. A stopped load is therefore repeated with the same files into the same folders.
+    A load's files are recorded before any of its rows are stored, and readers see it only when
+    all its sources are stored. A stopped load is repeated with the same files under the same id.
+    Files whose rows a rebuild, a stream or a repair has stored are not loaded again.
     """
 
     lake: Lake
@@ -40,7 +42,7 @@ class IncrementalLoader:
     @classmethod
     def open(cls, lake: Lake) -> "IncrementalLoader":
         """The loader of a lake, which carries on from wherever the last run ended."""
-        return cls(lake, Ledger(lake.spark, lake.path("progress/incremental")))
+        return cls(lake, stores.loading_ledger(lake))
 
     def run(self, bronze: Mapping[str, DataFrame]) -> list[str]:
         """Finish any stopped load, then load what is new. Gives the ids of the loads stored."""
@@ -52,7 +54,8 @@ class IncrementalLoader:
             rows.select(F.lit(source).alias("dataset"), *_ARRIVAL)
             for source, rows in bronze.items()
         )
-        new_files = materialise(unseen(landed, self.ledger.finished_files()))
+        stored = union_all([self.ledger.finished_files(), *map(self._stored_by_others, bronze)])
+        new_files = materialise(unseen(landed, stored))
         if not new_files.isEmpty():
             loads.append(self.ledger.begin(new_files))
             self._load(bronze, new_files, loads[-1])
@@ -60,8 +63,12 @@ class IncrementalLoader:
 
     def read(self) -> DataFrame:
         """The Silver rows of all finished loads."""
-        stored = union_all(loaded_silver(self.lake, name).silver.read() for name in schemas.SOURCES)
-        return self.ledger.only_finished(stored).select(*schemas.CONVERTED.names)
+        stored = union_all(stores.finished_silver(self.lake, name) for name in schemas.SOURCES)
+        return stored.select(*schemas.CONVERTED.names)
+
+    def _stored_by_others(self, source: str) -> DataFrame:
+        rows = stores.source_silver(self.lake, source).journal.read().where(F.col(LOAD) > LAST_ID)
+        return rows.select(F.lit(source).alias("dataset"), *_ARRIVAL)
 
     def _load(self, bronze: Mapping[str, DataFrame], files: DataFrame, load_id: str) -> None:
         lookup = broadcast_if_small(files)
@@ -72,7 +79,7 @@ class IncrementalLoader:
             listed = lookup.where(F.col("dataset") == source)
             pieces = spread(bronze[source].where(is_recent)).join(listed, _ARRIVAL, "left_semi")
             converted = conversion.CONVERTERS[source](pieces)
-            loaded_silver(self.lake, source).add_load(converted, load_id)
+            stores.source_silver(self.lake, source).add_load(converted, load_id)
 
         sources = files.groupBy("dataset").agg(F.min("landed_at")).collect()
         run_together(self.lake.spark, [partial(convert, *source) for source in sources])

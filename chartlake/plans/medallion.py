@@ -13,12 +13,12 @@ from chartlake import schemas
 from chartlake.operators.gold import TABLES, region_totals
 from chartlake.operators.quality import DEFAULT_THRESHOLDS, Thresholds
 from chartlake.plans import bronze, gold, silver
-from chartlake.plans.gate import Verdict
+from chartlake.plans.gate import GateLog
 from chartlake.plans.incremental import IncrementalLoader
 from chartlake.session import run_together
-from chartlake.sources.alerts import alert_table, send
 from chartlake.sources.inputs import read_bronze
 from chartlake.sources.lake import Lake
+from chartlake.sources.raw_files import DELIVERY_FOLDERS, Folders
 from chartlake.sources.rows import literal_rows
 
 
@@ -31,36 +31,36 @@ def bronze_to_gold(
     """Rebuild Silver and its view from the Bronze tables, check it and publish Gold."""
     lake = lake or Lake.open(spark)
 
-    def rebuild_silver() -> DataFrame:
+    def rebuild_silver() -> None:
         jobs = [partial(bronze.convert_source, lake, data_dir, name) for name in schemas.SOURCES]
-        stores = zip(schemas.SOURCES, run_together(spark, jobs), strict=True)
-        return silver.register(lake, {source: store.silver for source, store in stores})
+        run_together(spark, jobs)
 
     return _run_flow(lake, "bronze_to_gold", rebuild_silver, thresholds)
 
 
 def files_to_gold(
-    lake: Lake, raw_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    lake: Lake,
+    raw_dir: str,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    folders: Folders = DELIVERY_FOLDERS,
 ) -> DataFrame:
     """Land newly delivered files, add only those to Silver, check it and publish Gold."""
 
-    def extend_silver() -> DataFrame:
-        bronze.land_files(lake, raw_dir)
+    def extend_silver() -> None:
+        bronze.land_files(lake, raw_dir, folders)
         IncrementalLoader.open(lake).run(read_bronze(lake.spark, lake.root))
-        return silver.unified_view(lake.spark, lake.root, lake)
 
     return _run_flow(lake, "files_to_gold", extend_silver, thresholds)
 
 
 def _run_flow(
-    lake: Lake, run_name: str, prepare_silver: Callable[[], DataFrame], thresholds: Thresholds
+    lake: Lake, run_name: str, prepare_silver: Callable[[], None], thresholds: Thresholds
 ) -> DataFrame:
     """What each published Gold table adds up to in each region."""
-    try:
-        verdict = gold.publish_if_sound(lake, prepare_silver(), run_name, thresholds)
-    except Exception as error:
-        send(Verdict.of_error(run_name, error).alert, alert_table(lake))
-        raise
+    with GateLog(lake).errors_of(run_name):
+        prepare_silver()
+        view = silver.unified_view(lake.spark, lake.root, lake)
+    verdict = gold.publish_if_sound(lake, view, run_name, thresholds)
     if verdict.passed:
         return region_totals(gold.stored_tables(lake))
     return region_totals({t.name: literal_rows(lake.spark, [], t.schema) for t in TABLES})

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.operators import leaderboards
 from chartlake.operators.gold import CATEGORY, CHANNEL, TRENDING, GoldTable
-from chartlake.plans.gold import storage
-from chartlake.sources import filesystem
+from chartlake.plans.gold import current_rows
 from chartlake.sources.inputs import read_silver
 from chartlake.sources.lake import Lake
 
@@ -18,10 +17,7 @@ LONG_LIST = 100
 
 
 def _gold(table: GoldTable, spark: SparkSession, data_dir: str, lake: Lake | None) -> DataFrame:
-    if lake is None:
-        return table.build(read_silver(spark, data_dir))
-    filesystem.require(spark, storage(lake, table).path)
-    return storage(lake, table).read()
+    return current_rows(lake, table) if lake else table.build(read_silver(spark, data_dir))
 
 
 def regions_by_views(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

@@ -1,58 +1,126 @@
-"""Gold tables that are kept current load by load, without reading earlier loads again."""
+"""Gold tables that are kept current load by load, at a cost that follows the load's size."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import Counter
+from collections.abc import Sequence
+from dataclasses import replace
+from posixpath import dirname
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
+from chartlake import schemas
 from chartlake.operators import gold, running
 from chartlake.operators.gold import GoldTable
-from chartlake.operators.joins import possible_matches, unseen
-from chartlake.sources.dataset import LOAD
+from chartlake.operators.joins import possible_matches, union_all, unseen
+from chartlake.sources import filesystem
+from chartlake.sources.dataset import Dataset
 from chartlake.sources.inputs import read_dated
 from chartlake.sources.journal import Journal
 from chartlake.sources.lake import Lake
 from chartlake.sources.scratch import materialise
 
-# After this many loads, a load is small beside the remembered values, and it pays to sift them.
-LONG_HISTORY = 5
+BUCKET_BYTES = 32 * 1024 * 1024
+MAX_BUCKET_FILES = 16
+_BYTES_PER_TALLY = 32
+_TOTALS, _COUNTED = "totals", "counted"
 
 
 class RunningGold:
-    """A Gold table, the values that its distinct counts have seen, and the loads that it holds."""
+    """A Gold table as partial rows, beside the values that its distinct counts have seen.
+
+    A load appends to both in one step, and rewrites neither. They lie in buckets by hash. Whenever
+    the history has doubled, new rows go to a new generation of twice as many buckets, so a bucket
+    stays near ``bucket_bytes`` for good, and a value is looked up in one bucket per generation.
+    A bucket's files are merged when there are more than ``max_bucket_files``.
+    """
 
     INPUT_COLUMNS = (*gold.IDENTIFIERS, "view_count", "like_count")
 
-    def __init__(self, lake: Lake, table: GoldTable) -> None:
-        self.table = table.for_running_totals()
-        folder = f"gold_running/{table.name}"
-        self.totals = lake.dataset(f"{folder}/totals", self.table.schema, "region")
-        self.counted = lake.dataset(f"{folder}/counted", running.counted_schema(table)).by_load()
-        self.journal = Journal(self.totals, lake.path(folder, "journal"))
+    def __init__(
+        self,
+        lake: Lake,
+        table: GoldTable,
+        bucket_bytes: int = BUCKET_BYTES,
+        max_bucket_files: int = MAX_BUCKET_FILES,
+    ) -> None:
+        self.lake, self.table = lake, table
+        self.bucket_bytes, self.max_bucket_files = bucket_bytes, max_bucket_files
+        schema = schemas.extended(running.state_schema(table), part=StringType(), bucket=LongType())
+        folder = lake.path("gold_running", table.name)
+        self.state = Dataset(lake.spark, folder, schema, ("bucket",), outer=("part",))
+        self.journal = Journal.inside(self.state)
+        self.identity = [*table.keys, *running.COUNTED_VALUE]
 
     def fold_in(self, observations: DataFrame, load_id: str) -> bool:
-        """Add a load to the table. Gives false, and does nothing, if it was added before.
-
-        Only the regions that the load has rows for are rewritten. Values that a stopped load had
-        already noted are ignored until that load is repeated.
-        """
-        applied = self.journal.recover()
-        if load_id in applied:
+        """Add a load to the table. Gives false, and does nothing, if it was added before."""
+        self.journal.recover()
+        if self.journal.has_load(load_id):
             return False
         tallies = materialise(gold.compact(gold.tally(observations)))
-
         offered = running.counted_values(self.table, tallies)
-        counted = self.counted.read().where(F.col(LOAD).isin(*applied))
-        if len(applied) >= LONG_HISTORY:
-            counted = possible_matches(counted, offered)
-        self.counted.add_load(unseen(offered, counted), load_id)
-
-        stored = self.totals.read().where(self.totals.in_partitions_of(tallies))
-        new = self.counted.read_load(load_id)
-        self.journal.apply(running.folded(self.table, stored, tallies, new), load_id)
+        remembered = self.remembered_near(offered)
+        if remembered.inputFiles():
+            remembered = possible_matches(remembered, offered)
+        new = materialise(unseen(offered, remembered))
+
+        parts = {_TOTALS: running.partial_rows(self.table, tallies, new), _COUNTED: new}
+        change = union_all(rows.withColumn("part", F.lit(part)) for part, rows in parts.items())
+        change = change.withColumn("bucket", self._bucket(self._generation_for(tallies.count())))
+        self.journal.add_load(change, load_id)
+        self._merge_crowded(self.state.read_partitions_of(change).inputFiles())
         return True
 
+    def remembered_near(self, offered: DataFrame) -> DataFrame:
+        """The remembered values of just the buckets that could hold one of those offered."""
+        buckets = F.array(*map(self._bucket, self._generations())).cast("array<long>")
+        probes = offered.select(F.lit(_COUNTED).alias("part"), F.explode(buckets).alias("bucket"))
+        return self.state.read_partitions_of(probes).select(*self.identity)
+
     def read(self) -> DataFrame:
-        """The stored table."""
-        return self.totals.read().drop("rows_with_views")
+        """The table. Dated Silver has no comments, so their total is left out."""
+        return self.as_gold().drop(self.table.column_of("comments"))
+
+    def as_gold(self) -> DataFrame:
+        """The table with all the columns that a full build has."""
+        columns = running.gold_columns(self.table)
+        measures = [F.expr(columns[name]).alias(name) for name in self.table.measures]
+        partials = self.journal.read().where(F.col("part") == _TOTALS)
+        return partials.groupBy(*self.table.keys).agg(*measures).select(*columns)
+
+    def register(self) -> None:
+        """Give the Gold table's name in the catalog to a view that adds up the partial rows."""
+        name, path = f"{self.table.name}_partials", f"{self.state.path}/part={_TOTALS}"
+        schema = schemas.without(self.state.schema, "part", *running.COUNTED_VALUE)
+        self.lake.register_table(name, replace(self.state, path=path, schema=schema, outer=()))
+        columns = ", ".join(f"{sql} AS {n}" for n, sql in running.gold_columns(self.table).items())
+        grouped = f"{self.lake.qualified(name)} GROUP BY {', '.join(self.table.keys)}"
+        self.lake.drop_table(self.table.name)
+        self.lake.replace_view(self.table.name, [f"SELECT {columns} FROM {grouped}"])
+
+    def _bucket(self, generation: int) -> Column:
+        """Generation ``g`` has the buckets from ``2 ** g`` up to before ``2 ** (g + 1)``."""
+        return F.pmod(F.xxhash64(*self.identity), F.lit(2**generation)) + 2**generation
+
+    def _generations(self) -> list[int]:
+        folder = filesystem.join(self.state.path, "_generations")
+        return [int(name) for name in filesystem.names_in(self.lake.spark, folder)]
+
+    def _generation_for(self, tallies: int) -> int:
+        """Note and give the generation that fits the history with so many more tallies."""
+        size = filesystem.size(self.lake.spark, self.state.path) if self.state.has_files() else 0
+        generation = ((size + tallies * _BYTES_PER_TALLY) // self.bucket_bytes).bit_length()
+        marker = filesystem.join(self.state.path, "_generations", str(generation))
+        filesystem.touch(self.lake.spark, marker)
+        return generation
+
+    def _merge_crowded(self, files: Sequence[str]) -> None:
+        counts = Counter(map(dirname, files))
+        crowded = [folder for folder, count in counts.items() if count > self.max_bucket_files]
+        if crowded:
+            rows = self.state.read_folders(["/".join(name.split("/")[-2:]) for name in crowded])
+            grouped = rows.groupBy(*self.state.folders, *self.identity)
+            self.journal.rewrite(grouped.agg(*running.merged_measures(self.table)))
 
 
 def fold_load(

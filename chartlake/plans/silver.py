@@ -1,34 +1,28 @@
 """Silver jobs: the unified view, cleaning, de-duplication and review."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake import schemas
 from chartlake.operators import silver
-from chartlake.sources.dataset import Dataset
 from chartlake.sources.inputs import read_dated, read_silver, silver_files
 from chartlake.sources.lake import Lake
 
 
-def register(lake: Lake, sources: Mapping[str, Dataset]) -> DataFrame:
-    """Register each source's dataset as a table, and the unified view over them."""
-    selects = []
-    for source, dataset in sources.items():
-        table = schemas.SILVER_TABLES[source]
+def unified_view(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Expose the three Silver tables as one catalog view that gives each row's origin.
+
+    Over a lake's own Silver, the view never shows a load that has not finished.
+    """
+    lake, selects = lake or Lake.open(spark), []
+    for source, table in schemas.SILVER_TABLES.items():
+        dataset, condition = silver_files(spark, data_dir, source)
         lake.register_table(table, dataset)
         columns = ", ".join(silver.unified_columns(source, dataset.schema.names))
-        selects.append(f"SELECT {columns} FROM {lake.qualified(table)}")
+        selects.append(f"SELECT {columns} FROM {lake.qualified(table)} WHERE {condition}")
     lake.replace_view(schemas.UNIFIED_VIEW, selects)
     return lake.table(schemas.UNIFIED_VIEW)
 
 
-def unified_view(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Expose the three Silver tables as one catalog view that gives each row's origin."""
-    sources = {source: silver_files(spark, data_dir, source) for source in schemas.SOURCES}
-    return register(lake or Lake.open(spark), sources)
-
-
 def clean(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store a copy of Silver with standardised text and blanks as nulls, keeping every row."""
     lake = lake or Lake.open(spark)

@@ -76,6 +76,18 @@ QUARANTINE = struct(
     reason=StringType(),
 )
 
+# What Bronze knows of a delivered file. A leading byte-order mark belongs to none of its pieces.
+DELIVERED_FILE = struct(
+    file_path=StringType(),
+    dataset=StringType(),
+    region=StringType(),
+    size_bytes=LongType(),
+    sha256=StringType(),
+    pieces=LongType(),
+    has_bom=BooleanType(),
+    landed_at=TimestampNTZType(),
+)
+
 # Accepted and rejected pieces in one layout. Only the rejected ones have a reason.
 CONVERSION = StructType(CONVERTED.fields + QUARANTINE.fields)
 

@@ -52,4 +52,9 @@ def send(alert: Alert, destination: Dataset | None) -> None:
     if destination:
         now = datetime.now(UTC).replace(tzinfo=None)
         row = literal_rows(destination.spark, [(*astuple(alert), now.isoformat())], _STORED_ALERT)
-        destination.add_load(row, f"{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex}")
+        destination.add_load(row, new_run_id())
+
+
+def new_run_id() -> str:
+    """An id that sorts after those of earlier runs, and that no run at the same time has."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex}"

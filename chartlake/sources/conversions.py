@@ -8,8 +8,8 @@ from pyspark.sql.types import StringType, StructType
 
 from chartlake import schemas
 from chartlake.sources import filesystem
-from chartlake.sources.dataset import Dataset
-from chartlake.sources.lake import Lake
+from chartlake.sources.dataset import BASE_LOAD, LOAD, Dataset
+from chartlake.sources.journal import Journal
 
 _LAYER = "layer"
 
@@ -19,21 +19,11 @@ class ConversionStore:
     """The folders ``layer=silver`` and ``layer=quarantine``, both laid out like ``layout``.
 
     One write fills both. Raw text is therefore parsed once and never cached, and both layers are
-    committed by the same job.
+    committed by the same job. Every row names the ``load`` that stored it.
     """
 
     layout: Dataset
 
-    @classmethod
-    def rebuilt(cls, lake: Lake, name: str) -> "ConversionStore":
-        """A store by chart day that each run replaces."""
-        return cls(lake.dataset(f"converted/{name}", schemas.CONVERSION).by_day())
-
-    @classmethod
-    def growing(cls, lake: Lake, name: str) -> "ConversionStore":
-        """A store by chart day that each run adds a load to."""
-        return cls(cls.rebuilt(lake, name).layout.by_load())
-
     @property
     def silver(self) -> Dataset:
         """The accepted rows, each with the file and position that it came from."""
@@ -44,33 +34,45 @@ class ConversionStore:
         """The rejected pieces, with their raw text and the reason."""
         return self._layer("quarantine", schemas.QUARANTINE)
 
+    @property
+    def journal(self) -> Journal:
+        """The journal through which both layers are changed."""
+        schema = schemas.extended(self.layout.schema, **dict.fromkeys((LOAD, _LAYER), StringType()))
+        return Journal.inside(replace(self.layout, schema=schema, outer=(_LAYER,)))
+
+    def accepted(self) -> DataFrame:
+        """The rows of ``silver``, whole even while a change to them is interrupted."""
+        rows = self.journal.read().where(F.col(_LAYER) == "silver")
+        return rows.select(*self.silver.schema.names)
+
     def observations(self) -> DataFrame:
         """The accepted rows, without lineage and folder columns."""
-        return self.silver.read().select(*schemas.CONVERTED.names)
+        return self.accepted().select(*schemas.CONVERTED.names)
 
     def replace(self, converted: DataFrame) -> None:
         """Store a conversion in place of all earlier ones."""
-        self._both_layers().replace(_with_layer(converted))
+        self.journal.target.replace(_with_layer(converted).withColumn(LOAD, F.lit(BASE_LOAD)))
 
     def add_load(self, converted: DataFrame, load_id: str) -> None:
-        """Add a conversion. A retry under the same id replaces its first attempt."""
-        self._both_layers().add_load(_with_layer(converted), load_id)
+        """Add a conversion. A retry under the same id adds nothing."""
+        self.journal.add_load(_with_layer(converted), load_id)
 
-    def _both_layers(self) -> Dataset:
-        schema = schemas.extended(self.layout.schema, **{_LAYER: StringType()})
-        return replace(self.layout, schema=schema, outer=(_LAYER,))
+    def replace_days(self, accepted: DataFrame, load_id: str) -> None:
+        """Store accepted rows in place of the Silver days that they fall on."""
+        self.journal.rewrite(_with_layer(accepted).withColumn(LOAD, F.lit(load_id)))
 
     def _layer(self, name: str, schema: StructType) -> Dataset:
-        folders = dict.fromkeys(self.layout.folders, StringType())
+        added = dict.fromkeys((LOAD, *self.layout.folders), StringType())
         path = filesystem.join(self.layout.path, f"{_LAYER}={name}")
-        return replace(self.layout, path=path, schema=schemas.extended(schema, **folders))
+        return replace(self.layout, path=path, schema=schemas.extended(schema, **added))
 
 
 def _with_layer(converted: DataFrame) -> DataFrame:
+    """Bytes that are no UTF-8 show as U+FFFD in the quarantine; Bronze has them as delivered."""
     is_rejected = F.isnotnull("reason")
     return converted.withColumns(
         {
             _LAYER: F.when(is_rejected, "quarantine").otherwise("silver"),
-            "raw_text": F.when(is_rejected, F.col("raw_text")),
+            "raw_text": F.when(is_rejected, F.make_valid_utf8("raw_text")),
         }
     )

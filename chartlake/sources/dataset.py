@@ -2,8 +2,9 @@
 
 import re
 from dataclasses import dataclass, replace
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -13,6 +14,10 @@ from chartlake.sources import filesystem
 from chartlake.sources.rows import literal_rows
 
 LOAD = "load"
+# The load of the rows with which a whole table was last replaced.
+BASE_LOAD = "base"
+# Rows that come with this column are written to one file per partition and value of it.
+FILE_NUMBER = "_file_number"
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _DAY = "_day"
 # With fewer shuffle buckets than folders, tasks would have to sort several folders' rows apart.
@@ -66,27 +71,49 @@ class Dataset:
         """The stored rows; none if nothing has been written yet."""
         return self._read([self.path] if self.has_files() else [])
 
+    def read_folders(self, patterns: list[str]) -> DataFrame:
+        """The rows in the folders that match. Other folders are not even listed."""
+        return self._read(filesystem.matching(self.spark, self.path, patterns))
+
     def read_load(self, load_id: str) -> DataFrame:
-        """The rows of one load. The folders of other loads are not even listed."""
-        pattern = "*/" * (len(self.folders) - 1) + f"{LOAD}={checked_id(load_id)}"
-        return self._read(filesystem.matching(self.spark, self.path, [pattern]))
-
-    def read_days_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the days that ``rows`` fall on. Other days are not even listed."""
-        folders = [
-            "/".join(f"{name}={day[name] or NULL_FOLDER}" for name in DAY_FOLDERS)
-            for day in self._partitions_of(rows).collect()
-        ]
-        return self._read(filesystem.matching(self.spark, self.path, folders))
+        """The rows in the folders of one load."""
+        return self.read_folders(["*/" * (len(self.folders) - 1) + f"{LOAD}={checked_id(load_id)}"])
+
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` fall into, which have plain names."""
+        return self.read_folders(list(map(self.folder_of, self._partitions_of(rows).collect())))
+
+    @staticmethod
+    def folder_of(partition: Row) -> str:
+        """The folder of a partition whose values need no escaping, such as days and numbers."""
+        return "/".join(f"{k}={v or NULL_FOLDER}" for k, v in partition.asDict().items())
 
     def in_partitions_of(self, rows: DataFrame) -> Column:
         """A filter, which prunes folders, for the partitions that ``rows`` fall into.
 
         Only the partitions' names are collected, as they are whenever Spark lists a dataset.
         """
-        key = F.to_json(F.struct(*self.partition_by))
+        if not self.partition_by:
+            return F.lit(True)
+        key = F.to_json(F.struct(*self.outer, *self.partition_by))
         return key.isin([row[0] for row in self._partitions_of(rows).select(key).collect()])
 
+    def with_folders(self, rows: DataFrame) -> DataFrame:
+        """The rows with the folder columns that a write would derive."""
+        return rows.withColumns(day_folders(F.to_date(self.day_column)) if self.day_column else {})
+
+    def files(self) -> DataFrame:
+        """Each data file's folder values, ``name`` and ``bytes``. No file is opened."""
+        listing = literal_rows(self.spark, [], StructType.fromDDL("path string, length long"))
+        if self.has_files():
+            listing = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        values = {name: F.regexp_extract("path", f".*/{name}=([^/]*)/", 1) for name in self.folders}
+        return listing.select(
+            *(F.nullif(value, F.lit(NULL_FOLDER)).alias(name) for name, value in values.items()),
+            F.substring_index("path", "/", -1).alias("name"),
+            F.col("length").alias("bytes"),
+        )
+
     def replace(self, rows: DataFrame) -> None:
         """Store the rows in place of everything that was there."""
         self._overwrite(rows, "static")
@@ -95,6 +122,13 @@ class Dataset:
         """Store the rows in place of the partitions they fall into, and touch no other."""
         self._overwrite(rows, "dynamic")
 
+    def store_empty_day(self, day: date | None) -> None:
+        """Store no rows in place of a day, which ``replace_partitions`` cannot express."""
+        values = day.isoformat().split("-") if day else [None] * len(DAY_FOLDERS)
+        folder = filesystem.join(self.path, self.folder_of(Row(*DAY_FOLDERS)(*values)))
+        columns = schemas.without(self.schema, *self.folders)
+        Dataset(self.spark, folder, columns).replace(literal_rows(self.spark, [], columns))
+
     def add_load(self, rows: DataFrame, load_id: str) -> None:
         """Add the rows in folders of their own, so that a retry replaces its first attempt."""
         if LOAD not in self.inner:
@@ -110,16 +144,19 @@ class Dataset:
         return reader.parquet(*folders).select(*self.schema.names)
 
     def _partitions_of(self, rows: DataFrame) -> DataFrame:
-        if not self.day_column:
-            return rows.select(*self.partition_by).distinct()
-        days = rows.select(F.to_date(self.day_column).alias(_DAY)).distinct()
-        return days.withColumns(day_folders(_DAY))
+        if self.day_column:
+            day = F.to_date(self.day_column).alias(self.day_column)
+            rows = self.with_folders(rows.select(*self.outer, day).distinct())
+            return rows.drop(self.day_column)
+        return rows.select(*self.outer, *self.partition_by).distinct()
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """The rows brought together by partition. A rebalance still splits a hot region or day."""
         if not self.partition_by:
             return rows
         buckets = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), _MIN_WRITE_BUCKETS)
+        if FILE_NUMBER in rows.columns:
+            return self.with_folders(rows).repartition(buckets, *self.partition_by, FILE_NUMBER)
         if not self.day_column:
             return rows.hint("rebalance", buckets, *self.partition_by)
         dated = rows.withColumn(_DAY, F.to_date(self.day_column))

@@ -1,8 +1,12 @@
 """The few file operations that Spark has no API for, on any Hadoop-compatible storage."""
 
-from collections.abc import Iterator, Sequence
+import os
+from collections.abc import Iterator, Mapping, Sequence
+from posixpath import dirname
 from typing import Any
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +22,13 @@ def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(configuration), location
 
 
+def for_tasks(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a path, and the path as it takes it. It works without the JVM."""
+    if "://" in path:
+        return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
+    return fs.LocalFileSystem(), os.path.abspath(path.removeprefix("file:"))
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its scheme and from its root, as the catalog needs it."""
     storage, location = locate(spark, path)
@@ -52,9 +63,34 @@ def matching(spark: SparkSession, folder: str, patterns: Sequence[str]) -> list[
 
 
 def size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
+    """The bytes of a file, or of all files below a folder."""
+    storage, location = locate(spark, path)
+    return storage.getContentSummary(location).getLength()
+
+
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file was written, in milliseconds since 1970; 0 if there is none."""
+    storage, location = locate(spark, path)
+    return storage.getFileStatus(location).getModificationTime() if storage.exists(location) else 0
+
+
+def move(spark: SparkSession, destinations: Mapping[str, str]) -> None:
+    """Give files or folders of one storage new paths, at which nothing exists yet."""
+    if not destinations:
+        return
+    storage, _ = locate(spark, next(iter(destinations)))
+    as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    for folder in set(map(dirname, destinations.values())):
+        storage.mkdirs(as_path(folder))
+    for origin, destination in destinations.items():
+        if not storage.rename(as_path(origin), as_path(destination)):
+            raise OSError(f"Could not move {origin} to {destination}")
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a staged copy that the caller has itself just written. It is for nothing else."""
     storage, location = locate(spark, path)
-    return storage.getFileStatus(location).getLen()
+    storage.delete(location, True)
 
 
 def touch(spark: SparkSession, path: str) -> None:

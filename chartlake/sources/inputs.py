@@ -1,7 +1,7 @@
 """Reading the input tables.
 
-``data_dir`` is a folder that holds each table as ``NAME.parquet``, or the root of a lake that
-files have been landed in, whose own rows are then read.
+``data_dir`` is a folder that holds each table as ``NAME.parquet``, or the root of a lake, whose own
+rows are then read.
 """
 
 from collections.abc import Iterable
@@ -41,14 +41,25 @@ def stored_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     return spark.read.parquet(table_path(data_dir, name)).columns
 
 
-def silver_files(spark: SparkSession, data_dir: str, source: str) -> Dataset:
-    """The files of a source's Silver table, for registering in the catalog."""
+def absent_silver_columns(spark: SparkSession, data_dir: str) -> set[str]:
+    """The declared columns that the files of some source's Silver table lack."""
+    gaps = (
+        set(schemas.INPUT_TABLES[name].names).difference(stored_columns(spark, data_dir, name))
+        for name in schemas.SILVER_TABLES.values()
+    )
+    return set().union(*gaps)
+
+
+def silver_files(spark: SparkSession, data_dir: str, source: str) -> tuple[Dataset, str]:
+    """For the catalog: the files of a source's Silver table, and SQL for the rows that count."""
     if lake := _lake_at(spark, data_dir):
-        return stores.loaded_silver(lake, source).silver
+        store = stores.source_silver(lake, source)
+        unfinished = store.journal.unfinished_loads()
+        return store.silver, stores.loading_ledger(lake).finished_condition(*unfinished)
     name = schemas.SILVER_TABLES[source]
     # The catalog would take a missing location for an empty table.
     filesystem.require(spark, table_path(data_dir, name))
-    return Dataset(spark, table_path(data_dir, name), schemas.INPUT_TABLES[name])
+    return Dataset(spark, table_path(data_dir, name), schemas.INPUT_TABLES[name]), "true"
 
 
 def read_silver(
@@ -94,4 +105,4 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def _lake_at(spark: SparkSession, data_dir: str) -> Lake | None:
-    return Lake.at(spark, data_dir) if stores.has_landings(spark, data_dir) else None
+    return lake if (lake := Lake.at(spark, data_dir)).exists() else None

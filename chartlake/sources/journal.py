@@ -1,59 +1,136 @@
-"""Rewriting stored rows from themselves without a moment at which a stop could lose them."""
+"""Changing a stored dataset so that a stop at any moment neither loses nor doubles a row."""
 
-import uuid
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from chartlake import schemas
 from chartlake.sources import filesystem
-from chartlake.sources.dataset import Dataset, checked_id
+from chartlake.sources.dataset import LOAD, Dataset, checked_id
 
-_STAGED_PREFIX = "_staged-"
+# Markers among the staged rows: the kind of a change that is complete but not yet in place, the
+# name that this marker gets once it is, and the loads that an addition holds.
+_REPLACING, _ADDING, _DONE, _LOAD_PREFIX = "_replacing", "_adding", "_done", "_load-"
+_STAGED_LOAD = "staged_load"
 
 
 @dataclass(frozen=True)
 class Journal:
-    """Changes to ``target`` are written in full below ``path`` and only then copied into place.
+    """Changes to ``target`` are written in full below ``path``, and only then put into place.
 
-    A run that stops before a change is staged has changed nothing. One that stops later is
-    finished by ``recover``, which a job therefore calls before it reads the target.
+    A run that stops before a change is staged has changed nothing. From then on the change counts:
+    ``read`` shows it whole, and ``recover``, which every change begins with, finishes it.
     """
 
     target: Dataset
     path: str
 
-    def recover(self) -> set[str]:
-        """Finish an interrupted change, then give the ids of all changes that have been applied."""
-        spark = self.target.spark
-        applied = set(filesystem.names_in(spark, self._applied_folder))
-        for name in filesystem.names_in(spark, self._rows_folder):
-            change_id = name.removeprefix(_STAGED_PREFIX)
-            if change_id != name and change_id not in applied:
-                self._publish(spark.read.parquet(self._rows_folder), change_id)
-                applied.add(change_id)
-        return applied
-
-    def apply(self, rows: DataFrame, change_id: str | None = None) -> DataFrame:
+    @classmethod
+    def inside(cls, target: Dataset) -> "Journal":
+        """The journal of a partitioned dataset, which goes away when all its rows are replaced."""
+        return cls(target, filesystem.join(target.path, "_journal"))
+
+    def read(self) -> DataFrame:
+        """The dataset's rows, including all of an interrupted change. Nothing is written."""
+        stored, columns = self.target.read(), self.target.schema.names
+        if self._is_marked(_ADDING):
+            return stored.unionByName(self._additions.read().select(*columns))
+        if self._is_marked(_REPLACING):
+            staged = self.target.with_folders(self._replacements())
+            kept = stored.where(~self.target.in_partitions_of(staged))
+            return kept.unionByName(staged.select(*columns))
+        return stored
+
+    def recover(self) -> None:
+        """Finish an interrupted change."""
+        if self._is_marked(_ADDING):
+            self._move_additions()
+            for load_id in self.unfinished_loads():
+                filesystem.touch(self._spark, self._load_marker(load_id))
+            filesystem.move(self._spark, {self._staged(_ADDING): self._staged(_DONE)})
+        elif self._is_marked(_REPLACING):
+            self.target.replace_partitions(self._replacements())
+            filesystem.move(self._spark, {self._staged(_REPLACING): self._staged(_DONE)})
+
+    def apply(self, rows: DataFrame) -> DataFrame:
         """Store the rows in place of the partitions they fall into, or of an unpartitioned whole.
 
-        Gives the staged rows, with any columns that the target does not store. They can be read
-        until the next change.
+        Rows that are read from the target must be read after ``recover``. Gives the staged rows,
+        with any columns that the target does not store. They can be read until the next change.
         """
-        change_id = checked_id(change_id or uuid.uuid4().hex)
-        staged = Dataset(self.target.spark, self._rows_folder, rows.schema)
+        self.recover()
+        staged = Dataset(self._spark, self._staged(), rows.schema)
         staged.replace(rows)
-        filesystem.touch(staged.spark, filesystem.join(staged.path, _STAGED_PREFIX + change_id))
-        self._publish(staged.read(), change_id)
+        self._commit(_REPLACING)
         return staged.read()
 
-    def _publish(self, rows: DataFrame, change_id: str) -> None:
-        self.target.replace_partitions(rows)
-        filesystem.touch(self.target.spark, filesystem.join(self._applied_folder, change_id))
+    def rewrite(self, rows: DataFrame) -> None:
+        """Like ``apply``, but the staged copy that this call wrote is not kept."""
+        self.apply(rows)
+        for file in filesystem.matching(self._spark, self._staged(), ["part-*"]):
+            filesystem.discard(self._spark, file)
+
+    def add_load(self, rows: DataFrame, load_id: str) -> None:
+        """Add the rows in files of their own, unless a load of this id was added before."""
+        self.add_loads(rows.withColumn(LOAD, F.lit(load_id)), [load_id])
+
+    def add_loads(self, rows: DataFrame, load_ids: Sequence[str]) -> None:
+        """Add the new ones of several loads in one pass. Each row names its own in ``load``."""
+        self.recover()
+        if new := [load_id for load_id in load_ids if not self.has_load(load_id)]:
+            wanted = rows.where(F.col(LOAD).isin(new))
+            self._additions.replace(wanted.withColumn(_STAGED_LOAD, F.col(LOAD)))
+            for load_id in new:
+                filesystem.touch(self._spark, self._staged(_LOAD_PREFIX + load_id))
+            self._commit(_ADDING)
+
+    def has_load(self, load_id: str) -> bool:
+        """Whether a load has been added, even if its files have been merged with others since."""
+        return filesystem.exists(self._spark, self._load_marker(load_id))
+
+    def unfinished_loads(self) -> list[str]:
+        """The loads of which the target's folders may hold only some files."""
+        names = filesystem.names_in(self._spark, self._staged()) if self._is_marked(_ADDING) else []
+        return [name.removeprefix(_LOAD_PREFIX) for name in names if name.startswith(_LOAD_PREFIX)]
+
+    def changed_at(self) -> int:
+        """When the last change was staged, in milliseconds since 1970; 0 if there was none."""
+        return filesystem.modified_at(self._spark, filesystem.join(self.path, "changed"))
+
+    def _commit(self, kind: str) -> None:
+        filesystem.touch(self._spark, self._staged(kind))
+        filesystem.touch(self._spark, filesystem.join(self.path, "changed"))
+        self.recover()
+
+    def _move_additions(self) -> None:
+        """Move each staged file into its partition, with its load in front of its name."""
+        depth, moves = len(self._additions.folders), {}
+        for file in filesystem.matching(self._spark, self._staged(), ["*/" * depth + "part-*"]):
+            *folders, load, name = file.split("/")[-depth - 1 :]
+            name = f"{load.removeprefix(f'{_STAGED_LOAD}=')}-{name}"
+            moves[file] = filesystem.join(self.target.path, *folders, name)
+        filesystem.move(self._spark, moves)
 
     @property
-    def _rows_folder(self) -> str:
-        return filesystem.join(self.path, "rows")
+    def _additions(self) -> Dataset:
+        schema = schemas.extended(self.target.schema, **{_STAGED_LOAD: StringType()})
+        return replace(self.target, path=self._staged(), schema=schema, inner=(_STAGED_LOAD,))
+
+    def _replacements(self) -> DataFrame:
+        return self._spark.read.parquet(self._staged())
 
     @property
-    def _applied_folder(self) -> str:
-        return filesystem.join(self.path, "applied")
+    def _spark(self) -> SparkSession:
+        return self.target.spark
+
+    def _staged(self, *names: str) -> str:
+        return filesystem.join(self.path, "rows", *names)
+
+    def _is_marked(self, kind: str) -> bool:
+        return filesystem.exists(self._spark, self._staged(kind))
+
+    def _load_marker(self, load_id: str) -> str:
+        return filesystem.join(self.path, "loads", checked_id(load_id))

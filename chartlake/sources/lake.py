@@ -55,6 +55,10 @@ class Lake:
         log.info("Using the lake at %s with the database %s", lake.root, lake.database)
         return lake
 
+    def exists(self) -> bool:
+        """Whether the root has been opened as a lake."""
+        return filesystem.exists(self.spark, self.path(_MARKER))
+
     def path(self, *names: str) -> str:
         """A path inside the lake."""
         return filesystem.join(self.root, *names)
@@ -112,8 +116,11 @@ class Lake:
         )
 
     def drop_table(self, name: str) -> None:
-        """Remove a table from the catalog if it is there."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        """Remove a table, or a view of its name, from the catalog if it is there."""
+        catalog, qualified = self.spark.catalog, self.qualified(name)
+        if catalog.tableExists(qualified):
+            kind = "VIEW" if catalog.getTable(qualified).tableType == "VIEW" else "TABLE"
+            self.spark.sql(f"DROP {kind} {qualified}")
 
     def replace_view(self, name: str, selects: Iterable[str]) -> None:
         """Define a view as all rows of the given SELECT statements."""

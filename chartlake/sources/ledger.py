@@ -3,16 +3,18 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampNTZType
 
 from chartlake import schemas
+from chartlake.functions.quoting import quote_text
 from chartlake.sources import filesystem
 from chartlake.sources.dataset import LOAD, Dataset
 
 MANIFEST = schemas.struct(
     dataset=StringType(), file_path=StringType(), landed_at=TimestampNTZType()
 )
+# Ids have a fixed width. Loads that other writers have added have ids that begin with a letter.
+LAST_ID = "99999999"
 
 
 @dataclass(frozen=True)
@@ -43,15 +45,18 @@ class Ledger:
 
     def finished_files(self) -> DataFrame:
         """The files of all finished loads."""
-        begun = self._marked("begun")
         manifests = Dataset(self.spark, filesystem.join(self.path, "files"), MANIFEST).by_load()
-        # Ids have a fixed width, so this leaves out a manifest that was written but never begun.
-        recorded = manifests.read().where(F.col(LOAD) <= max(begun, default=""))
-        return self.only_finished(recorded).drop(LOAD)
+        return self.only_finished(manifests.read()).drop(LOAD)
 
     def only_finished(self, rows: DataFrame) -> DataFrame:
         """Rows with a ``load`` column, less those that a stopped load left behind."""
-        return rows.where(~F.col(LOAD).isin(self.unfinished()))
+        return rows.where(self.finished_condition())
+
+    def finished_condition(self, *also_unfinished: str) -> str:
+        """SQL over a ``load`` column that hides the loads not finished now, and all later ones."""
+        last = quote_text(max(self._marked("begun"), default="0"))
+        hidden = ", ".join(map(quote_text, ["", *self.unfinished(), *also_unfinished]))
+        return f"({LOAD} <= {last} OR {LOAD} > '{LAST_ID}') AND {LOAD} NOT IN ({hidden})"
 
     def _manifest(self, load_id: str) -> Dataset:
         folder = filesystem.join(self.path, "files", f"{LOAD}={load_id}")

@@ -1,179 +1,208 @@
-"""Reading delivered CSV and JSON files into the layouts of the Bronze tables.
+"""Reading a folder of delivered files into Bronze pieces, byte for byte.
 
-Spark's multi-line CSV reader gives a whole file to one task and does not keep a record's raw text.
-Files are therefore read as lines, block by block in parallel. A summary of each block then tells
-the blocks after it how many records came before, and whether they begin inside a quoted field.
+Spark's own readers pass over names that begin with ``_`` and drop byte-order marks, so tasks open
+the files themselves. A large file is cut into blocks, and a task reads the pieces that begin in its
+block. Only the list of blocks is ever shuffled.
 """
 
-from collections.abc import Mapping, Sequence
+import hashlib
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from functools import partial
+from itertools import chain
+from math import ceil, inf
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BooleanType, LongType, StringType, StructType
 
 from chartlake import schemas
-from chartlake.functions.csv_records import ends_inside_quotes
-from chartlake.functions.dates import in_utc, zoneless
-from chartlake.operators.joins import union_all
-from chartlake.sources import filesystem
+from chartlake.functions.text import region_folder
+from chartlake.operators.bronze import PIECES
+from chartlake.sources import file_pieces, filesystem
+from chartlake.sources.file_pieces import BYTE_ORDER_MARK, DOCUMENT_DATASETS, LINE_DATASETS
+from chartlake.sources.scratch import as_table
 
 # The folders, below the root of a delivery area, in which each dataset's files arrive.
 DELIVERY_FOLDERS = {
     "csv": ("raw_statistics", "trending_csv"),
     "json": ("trending_json",),
     "api": ("video_api",),
-    "category": ("raw_statistics_reference_data",),
+    "category": ("raw_statistics_reference_data", "reference_data"),
 }
+# The dataset of files in no such folder, and the one that keeps gzipped files as they came.
+UNKNOWN, PACKED = "unknown", "packed"
+BLOCK_BYTES = 64 * 1024 * 1024
 
-_FILE = ["file_path", "landed_at"]
-_BLOCK = [*_FILE, "block"]
+Folders = Mapping[str, Sequence[str]]
+
+_LISTED = schemas.without(schemas.DELIVERED_FILE, "region", "sha256", "pieces", "has_bom")
+_INSPECTED = schemas.extended(
+    _LISTED, sha256=StringType(), has_bom=BooleanType(), is_packed=BooleanType()
+)
+_BATCH_BYTES = 8 * 1024 * 1024
+_BYTES_PER_ROW = 500
 
 
 @dataclass(frozen=True)
 class DeliveryArea:
-    """The folders below ``root`` in which files arrive, by dataset.
+    """The folder ``root`` in which files arrive, and the names of each dataset's folders in it.
 
     A ``file_path`` is relative to the root, and a file's modification time is when it landed.
     """
 
     spark: SparkSession
     root: str
-    folders: Mapping[str, list[str]]
+    folders: Folders
+    block_bytes: int = BLOCK_BYTES
 
     @classmethod
     def at(
-        cls, spark: SparkSession, root: str, names: Mapping[str, Sequence[str]] = DELIVERY_FOLDERS
+        cls, spark: SparkSession, root: str, folders: Folders = DELIVERY_FOLDERS
     ) -> "DeliveryArea":
-        """The area with those of the named folders that exist."""
-        root = filesystem.absolute(spark, root)
-        present, folders = set(filesystem.names_in(spark, root)), {}
-        for dataset, expected in names.items():
-            if found := [filesystem.join(root, name) for name in expected if name in present]:
-                folders[dataset] = found
-        if not folders:
-            raise FileNotFoundError(f"{root} has none of the delivery folders")
-        return cls(spark, root, folders)
+        """The area at a root that exists."""
+        if strangers := folders.keys() - DELIVERY_FOLDERS.keys():
+            raise ValueError(f"There are no datasets named {sorted(strangers)}")
+        filesystem.require(spark, root)
+        return cls(spark, filesystem.absolute(spark, root), folders)
 
     def files(self) -> DataFrame:
-        """Each file's ``dataset``, ``file_path`` and ``landed_at``. No file is opened."""
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return union_all(
-            reader.load(folders).select(F.lit(dataset).alias("dataset"), *self._origin())
-            for dataset, folders in self.folders.items()
-        )
-
-    def read(self, landed_since: datetime = datetime.min) -> dict[str, DataFrame]:
-        """The files as Bronze tables, by dataset. Those that landed earlier are not opened.
-
-        Text is kept as it is, but for a leading byte-order mark and each piece's last line break.
+        """Every file's path, dataset, size and time of landing. No file is opened."""
+        storage, root = filesystem.for_tasks(self.root)
+        datasets = {name: dataset for dataset, names in self.folders.items() for name in names}
+        rows = []
+        for file in storage.get_file_info(fs.FileSelector(root, recursive=True)):
+            if file.is_file:
+                path = file.path[len(root) + 1 :]
+                folder, _, name = path.partition("/")
+                dataset = datasets.get(folder, UNKNOWN) if name else UNKNOWN
+                rows.append((path, dataset, file.size, file.mtime_ns // 1000))
+        listing = pa.array(rows, pa.struct(to_arrow_schema(_LISTED)))
+        return self.spark.createDataFrame(pa.Table.from_struct_array(listing), _LISTED)
+
+    def inspect(self, files: DataFrame) -> DataFrame:
+        """Store the listed files with their ``sha256``, ``has_bom`` and ``is_packed``.
+
+        A checksum cannot be split, so here one task streams each file.
         """
-        tables = {}
-        for dataset, folders in self.folders.items():
-            split = {"csv": _csv_records, "json": _json_lines}.get(dataset)
-            texts = (
-                self.spark.read.options(wholetext=not split, lineSep="\n", recursiveFileLookup=True)
-                .format("text")
-                .load(folders)
-                .select(*self._origin(), "_metadata.file_block_start", "value")
-                .toDF(*_BLOCK, "text")
-                .where(F.col("landed_at") >= zoneless(landed_since))
-                .withColumn("position", F.monotonically_increasing_id())
-            )
-            columns = schemas.INPUT_TABLES[schemas.BRONZE_TABLES[dataset]].names
-            tables[dataset] = (split or _documents)(texts).select(*columns)
-        return tables
-
-    def _origin(self) -> list[Column]:
-        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        return [
-            F.substr(path, F.lit(len(filesystem.join(self.root, "")) + 1)).alias("file_path"),
-            in_utc("_metadata.file_modification_time").alias("landed_at"),
-        ]
-
-
-def _documents(files: DataFrame) -> DataFrame:
-    """One row per file, fetched when its name says, as ``20240222T005858``, or else on landing."""
-    stamp = F.regexp_extract("file_path", "([0-9]{8}T[0-9]{6})[^/]*$", 1)
-    named_time = F.regexp_replace(stamp, "(....)(..)(..)T(..)(..)(..)", "$1-$2-$3 $4:$5:$6")
-    fetched_at = F.coalesce(named_time.try_cast("timestamp_ntz"), "landed_at")
-    return files.withColumns({"body": F.col("text"), "fetched_at": fetched_at})
-
-
-def _json_lines(lines: DataFrame) -> DataFrame:
-    sizes = lines.groupBy(*_BLOCK).count()
-    blocks = sizes.select(*_BLOCK, _sum_before(F.col("count"), _blocks_in_order()).alias("earlier"))
-    line_no = F.col("earlier") + F.row_number().over(_lines_in_order())
-    return lines.join(blocks, _BLOCK).withColumns({"line_no": line_no, "line_text": F.col("text")})
-
-
-def _csv_records(lines: DataFrame) -> DataFrame:
-    """Lines joined into records: a line that begins inside quotes continues the one before."""
-    text = F.col("text")
-    ends_inside = F.array(ends_inside_quotes(text), ends_inside_quotes(F.concat(F.lit('"'), text)))
-    lines = _follow_quotes(lines, ends_inside.cast("array<int>"), _lines_in_order())
-    begins_record = 1 - _begins_inside(F.col("block_begins_inside"))
-    record_no = F.col("earlier") + F.sum(begins_record).over(_lines_in_order())
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("position", text)))["text"], "\n")
-    return (
-        lines.join(_csv_blocks(lines), _BLOCK)
-        .withColumn("record_no", record_no)
-        .groupBy(*_FILE, "record_no")
-        .agg(F.regexp_replace(joined, r"\r\z", "").alias("record_text"))
-    )
-
-
-def _csv_blocks(lines: DataFrame) -> DataFrame:
-    """Whether each block begins inside quotes, and how many records began ``earlier``.
-
-    A block is summarised for both ways in which it could begin; the blocks before it pick one.
-    """
-    ways = [_begins_inside(F.lit(inside)) for inside in (0, 1)]
-    endings = [F.max_by(F.col("ends_inside")[inside], "position") for inside in ways]
-    summaries = lines.groupBy(*_BLOCK).agg(
-        F.array(*endings).alias("endings"),
-        F.array(*(F.sum(1 - inside) for inside in ways)).alias("records"),
-    )
-    inside = _begins_inside(F.lit(0))
-    return _follow_quotes(summaries, F.col("endings"), _blocks_in_order()).select(
-        *_BLOCK,
-        inside.alias("block_begins_inside"),
-        _sum_before(F.col("records")[inside], _blocks_in_order()).alias("earlier"),
-    )
-
-
-def _follow_quotes(stretches: DataFrame, ends_inside: Column, in_order: WindowSpec) -> DataFrame:
-    """Add what ``_begins_inside`` needs to consecutive stretches of text, lines or blocks alike.
-
-    ``ends_inside`` holds two bits: whether a stretch ends inside quotes if it began outside, and
-    if it began inside. A stretch thus keeps the state, flips it, or settles it regardless.
-    """
-    from_outside, from_inside = F.col("ends_inside")[0], F.col("ends_inside")[1]
-    flips = _sum_before((from_outside > from_inside).cast("int"), in_order)
-    settles = F.when(from_outside == from_inside, from_outside.bitwiseXOR(F.col("flipped")))
-    return (
-        stretches.withColumn("ends_inside", ends_inside)
-        .withColumn("flipped", flips.bitwiseAND(1).cast("int"))
-        .withColumn("settled", F.last(settles, ignorenulls=True).over(_before(in_order)))
-    )
-
-
-def _begins_inside(first_begins_inside: Column) -> Column:
-    """1 if a stretch begins inside quotes, given the same for the first stretch of its window."""
-    return F.coalesce("settled", first_begins_inside).bitwiseXOR(F.col("flipped"))
-
-
-def _lines_in_order() -> WindowSpec:
-    return Window.partitionBy(*_BLOCK).orderBy("position")
-
-
-def _blocks_in_order() -> WindowSpec:
-    return Window.partitionBy(*_FILE).orderBy("block")
-
+        shared = self._shared_out(files, "size_bytes")
+        return as_table(_map_rows(shared, partial(_inspect, self.root), _INSPECTED))
+
+    def pieces(self, inspected: DataFrame) -> DataFrame:
+        """The inspected files in the layout ``PIECES``. A reply was fetched when it landed."""
+        blocks = self._shared_out(self._blocks(inspected), "length")
+        layout = schemas.without(PIECES, "fetched_at", "region")
+        fetched_at = F.when(F.col("dataset") == "api", F.col("landed_at"))
+        return _map_rows(blocks, partial(_pieces, self.root), layout).withColumns(
+            {"fetched_at": fetched_at, "region": region_folder("file_path")}
+        )
 
-def _before(in_order: WindowSpec) -> WindowSpec:
-    return in_order.rowsBetween(Window.unboundedPreceding, -1)
+    def _blocks(self, inspected: DataFrame) -> DataFrame:
+        """Each block with where its first piece starts, and the number of pieces ``before`` it."""
+        packed = {"dataset": F.lit(PACKED), "is_packed": F.lit(False), "has_bom": F.lit(False)}
+        files = inspected.unionByName(inspected.where("is_packed").withColumns(packed))
+        size, offset = F.col("size_bytes"), F.col("offset")
+        is_whole = F.col("is_packed") | F.col("dataset").isin(*DOCUMENT_DATASETS)
+        is_cut = ~is_whole & (size > self.block_bytes)
+        last_offset = F.when(is_cut, size - 1).otherwise(0)
+        offsets = F.sequence(F.lit(0), last_offset, F.lit(self.block_bytes))
+        blocks = files.withColumn("offset", F.explode(offsets)).withColumns(
+            {
+                "start": F.greatest(offset, F.col("has_bom").cast("int") * len(BYTE_ORDER_MARK)),
+                "end": F.when(is_cut, offset + self.block_bytes),
+                "length": F.when(is_cut, self.block_bytes).otherwise(size),
+            }
+        )
+        whole, cut = blocks.where(~is_cut).withColumn("before", F.lit(0)), blocks.where(is_cut)
+        return whole if cut.isEmpty() else whole.unionByName(self._aligned(cut))
 
+    def _aligned(self, blocks: DataFrame) -> DataFrame:
+        """Start each block where the last piece of the block before it stops.
 
-def _sum_before(value: Column, in_order: WindowSpec) -> Column:
-    return F.coalesce(F.sum(value).over(_before(in_order)), F.lit(0))
+        Blocks are first read from a guessed start. Reading falls into step within a record or two,
+        so the stops are nearly always right at once, and a second reading confirms them.
+        """
+        in_order = Window.partitionBy("dataset", "file_path").orderBy("offset")
+        layout = schemas.extended(blocks.schema, stop=LongType(), pieces=LongType())
+
+        def measure(pending: DataFrame) -> DataFrame:
+            shared = self._shared_out(pending, "length")
+            return _map_rows(shared, partial(_measure, self.root), layout)
+
+        measured, true_start = as_table(measure(blocks)), F.col("true_start")
+        while True:
+            checked = measured.withColumn("true_start", F.lag("stop").over(in_order))
+            is_wrong = F.coalesce(true_start != F.col("start"), F.lit(False))
+            wrong = checked.where(is_wrong).withColumn("start", true_start)
+            if wrong.isEmpty():
+                before = F.sum("pieces").over(in_order) - F.col("pieces")
+                return measured.select(*blocks.columns, before.alias("before"))
+            measured = as_table(checked.where(~is_wrong).drop(true_start).union(measure(wrong)))
+
+    def _shared_out(self, work: DataFrame, size: str) -> DataFrame:
+        """The rows dealt to enough tasks for all cores, and for about one block's bytes each."""
+        count, total = work.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
+        tasks = max(self.spark.sparkContext.defaultParallelism, ceil(total / BLOCK_BYTES))
+        return work.repartition(max(min(tasks, count), 1))
+
+
+def _inspect(root: str, file: dict) -> Iterator[dict]:
+    is_text = file["dataset"] != UNKNOWN
+    with file_pieces.open_file(root, file["file_path"]) as content:
+        is_gzip = content.peek().startswith(file_pieces.GZIP_MAGIC)
+        sha256 = hashlib.file_digest(content, "sha256").hexdigest()
+    is_packed = is_text and is_gzip and file["file_path"].endswith(".gz")
+    with file_pieces.open_file(root, file["file_path"], is_packed) as content:
+        has_bom = is_text and content.read(len(BYTE_ORDER_MARK)) == BYTE_ORDER_MARK
+    yield file | {"sha256": sha256, "has_bom": has_bom, "is_packed": is_packed}
+
+
+def _read_block(root: str, block: dict) -> Iterator[bytes]:
+    opened = partial(file_pieces.open_file, root, block["file_path"], block["is_packed"])
+    dataset, end = block["dataset"], block["end"] or inf
+    with opened() as file:
+        file.seek(block["start"])
+        if dataset == "csv":
+            with opened() as scout:
+                yield from file_pieces.read_records(file, scout, end)
+        elif dataset == "json":
+            yield from file_pieces.read_lines(file, end)
+        elif dataset in DOCUMENT_DATASETS:
+            yield file.read()
+        else:
+            yield from file_pieces.read_chunks(file, end)
+
+
+def _measure(root: str, block: dict) -> Iterator[dict]:
+    sizes = [len(piece) for piece in _read_block(root, block)]
+    yield block | {"stop": block["start"] + sum(sizes), "pieces": len(sizes)}
+
+
+def _pieces(root: str, block: dict) -> Iterator[dict]:
+    origin = {name: block[name] for name in ("file_path", "landed_at", "dataset")}
+    has_lines = block["dataset"] in LINE_DATASETS
+    for number, piece in enumerate(_read_block(root, block), start=block["before"] + 1):
+        raw_bytes, line_end = file_pieces.split_line_end(piece) if has_lines else (piece, "")
+        yield origin | {"piece_no": number, "raw_bytes": raw_bytes, "line_end": line_end}
+
+
+def _map_rows(
+    work: DataFrame, function: Callable[[dict], Iterator[dict]], schema: StructType
+) -> DataFrame:
+    """The rows that a function makes of each file or block, in batches of bounded size."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        inputs, held, size = (each for batch in batches for each in batch.to_pylist()), [], 0
+        for row in chain.from_iterable(map(function, inputs)):
+            held.append(row)
+            if (size := size + len(row.get("raw_bytes", b"")) + _BYTES_PER_ROW) >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(held, arrow_schema)
+                held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_pylist(held, arrow_schema)
+
+    return work.mapInArrow(on_batches, schema)

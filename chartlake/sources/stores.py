@@ -1,17 +1,17 @@
-"""What a lake keeps of the files that are delivered to it, and the input tables that this makes."""
+"""Where each Bronze and Silver table of a lake lies, for all its writers and readers alike."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType
 
 from chartlake import schemas
 from chartlake.operators.bronze import PIECES, in_own_layout
 from chartlake.operators.joins import union_all
-from chartlake.sources import filesystem
 from chartlake.sources.conversions import ConversionStore
 from chartlake.sources.dataset import LOAD, Dataset
+from chartlake.sources.journal import Journal
 from chartlake.sources.lake import Lake
 from chartlake.sources.ledger import Ledger
 
-_LANDING_LEDGER = "progress/landing"
 _DATASET_OF_TABLE = {name: dataset for dataset, name in schemas.BRONZE_TABLES.items()}
 _SOURCES_OF_TABLE = {name: (source,) for source, name in schemas.SILVER_TABLES.items()} | {
     schemas.DATED_TABLE: schemas.SOURCES
@@ -27,9 +27,14 @@ def landing_area(lake: Lake) -> Dataset:
     return Dataset(lake.spark, folder, PIECES, outer=("dataset", "region")).by_load()
 
 
+def landing_manifest(lake: Lake) -> Dataset:
+    """One row for each delivered file that the Bronze area holds."""
+    return lake.dataset("bronze/manifest", schemas.DELIVERED_FILE).by_load()
+
+
 def landing_ledger(lake: Lake) -> Ledger:
     """Which files the Bronze area holds."""
-    return Ledger(lake.spark, lake.path(_LANDING_LEDGER))
+    return Ledger(lake.spark, lake.path("progress/landing"))
 
 
 def landed_pieces(lake: Lake) -> DataFrame:
@@ -37,27 +42,44 @@ def landed_pieces(lake: Lake) -> DataFrame:
     return landing_ledger(lake).only_finished(landing_area(lake).read()).drop(LOAD)
 
 
-def loaded_silver(lake: Lake, source: str) -> ConversionStore:
-    """The rows of a source that incremental loads have converted."""
-    return ConversionStore.growing(lake, f"incremental/{source}")
+def source_silver(lake: Lake, source: str) -> ConversionStore:
+    """A source's Silver rows and quarantine by chart day: rebuilt, loaded, streamed or repaired."""
+    return ConversionStore(lake.dataset(f"converted/{source}", schemas.CONVERSION).by_day())
 
 
-def category_lookup(lake: Lake) -> Dataset:
-    """The category lookup that delivered lists are merged into."""
-    return lake.dataset("categories/lookup", schemas.CATEGORY_LOOKUP)
+def loading_ledger(lake: Lake) -> Ledger:
+    """Which files incremental loads have converted. One load spans all the sources."""
+    return Ledger(lake.spark, lake.path("progress/incremental"))
+
+
+def finished_silver(lake: Lake, source: str) -> DataFrame:
+    """A source's accepted rows, less any of a load that has not finished."""
+    return loading_ledger(lake).only_finished(source_silver(lake, source).accepted())
 
 
-def has_landings(spark: SparkSession, folder: str) -> bool:
-    """Whether a folder is the root of a lake that files have been landed in."""
-    return filesystem.exists(spark, filesystem.join(folder, _LANDING_LEDGER))
+def dated_silver(lake: Lake) -> Journal:
+    """Dated Silver by chart day, each row with its ``load``. Rows without a day share a folder."""
+    schema = schemas.extended(schemas.DATED, **{LOAD: StringType()})
+    return Journal.inside(lake.dataset("silver/dated", schema).by_day())
+
+
+def category_lookup(lake: Lake) -> Journal:
+    """The category lookup that delivered lists are merged into."""
+    lookup = lake.dataset("categories/lookup", schemas.CATEGORY_LOOKUP)
+    return Journal(lookup, lake.path("categories/journal"))
 
 
 def as_input_table(lake: Lake, name: str) -> DataFrame:
-    """The lake's own rows in the layout of an input table. A row was loaded when it landed."""
+    """The lake's own rows in the layout of an input table.
+
+    Until dated Silver is stored, it is the sources' rows, each loaded when it landed.
+    """
     if name == schemas.LOOKUP_TABLE:
         return category_lookup(lake).read()
     if name in _DATASET_OF_TABLE:
         return in_own_layout(landed_pieces(lake), _DATASET_OF_TABLE[name])
-    stored = (loaded_silver(lake, source).silver.read() for source in _SOURCES_OF_TABLE[name])
+    if name == schemas.DATED_TABLE and dated_silver(lake).target.has_files():
+        return dated_silver(lake).read().select(*schemas.DATED.names)
+    stored = (finished_silver(lake, source) for source in _SOURCES_OF_TABLE[name])
     observations = union_all(stored).withColumnRenamed("landed_at", "loaded_at")
     return observations.select(*schemas.INPUT_TABLES[name].names)

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.operators import conversion, quality
-from chartlake.operators.joins import unseen
+from chartlake.operators.joins import possible_matches, unseen
 from chartlake.operators.quality import DEFAULT_THRESHOLDS, Thresholds
-from chartlake.sources.conversions import ConversionStore
+from chartlake.sources import stores
 from chartlake.sources.dataset import LOAD, Dataset
 from chartlake.sources.lake import Lake
+from chartlake.sources.scratch import materialise
 from chartlake.streaming.feed import Feed, wait_for
 
 CSV_JOB = "csv_stream"
@@ -24,32 +25,34 @@ def batch_checks(lake: Lake) -> Dataset:
 def ingest_csv(lake: Lake, feed: Feed, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Append arriving CSV records to Silver, and give all the rows that it then holds.
 
-    Malformed records are quarantined. Each batch is checked as it was stored, and the results are
+    Malformed records are quarantined. Each batch is checked on its own, and the results are
     kept, but a failed check holds no row back.
     """
-    converted = ConversionStore.growing(lake, CSV_JOB)
+    converted = stores.source_silver(lake, "csv")
 
     def store(batch: DataFrame, load_id: str) -> None:
+        batch = materialise(batch)
         converted.add_load(batch, load_id)
-        checks = quality.check_results(converted.silver.read_load(load_id), thresholds)
+        checks = quality.check_results(batch.where(F.isnull("reason")), thresholds)
         batch_checks(lake).add_load(checks, load_id)
 
     records = feed.read(lake.spark, schemas.BRONZE_TABLES["csv"])
     wait_for(feed.start(lake, CSV_JOB, conversion.convert_csv(records), store))
-    return converted.observations()
+    return stores.finished_silver(lake, "csv").select(*schemas.CONVERTED.names)
 
 
 def deduplicate_observations(lake: Lake, feed: Feed) -> DataFrame:
     """Store each distinct observation once, whenever its copies arrive, and give them all.
 
     Copies may lie weeks apart, so no watermark could bound a state store. The stored table is the
-    memory instead, and a batch reads only the chart days that it has rows for.
+    memory instead, and a batch reads only the chart days that it has rows for, and shuffles only
+    those of their rows that it may repeat.
     """
     stored = lake.dataset("silver/distinct_observations", OBSERVATION).by_day().by_load()
 
     def store(batch: DataFrame, load_id: str) -> None:
-        earlier = stored.read_days_of(batch).where(F.col(LOAD) != load_id)
-        stored.add_load(unseen(batch, earlier), load_id)
+        earlier = stored.read_partitions_of(batch).where(F.col(LOAD) != load_id)
+        stored.add_load(unseen(batch, possible_matches(earlier, batch)), load_id)
 
     observations = feed.read(lake.spark, schemas.DATED_TABLE).select(*OBSERVATION.names)
     wait_for(feed.start(lake, "distinct_observations", observations, store))

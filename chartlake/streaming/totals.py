@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame
 from chartlake import schemas
 from chartlake.operators import polling, quality
 from chartlake.operators.gold import CHANNEL, GoldTable
+from chartlake.operators.joins import as_lookup
 from chartlake.operators.quality import DEFAULT_THRESHOLDS, Thresholds
 from chartlake.plans.running import RunningGold
 from chartlake.session import shuffle_partitions
+from chartlake.sources.journal import Journal
 from chartlake.sources.lake import Lake
 from chartlake.streaming.feed import Feed, wait_for
 
@@ -46,17 +48,21 @@ def monitor_polling(lake: Lake, feed: Feed) -> DataFrame:
     """Keep the API's pages, failures, observations and videos per region and hour current.
 
     A reply counts in its hour however late it lands, so no watermark could bound a state store.
-    Each hour's video ids are stored instead, and a batch recounts only the days that it adds to.
+    Each hour's video ids are stored instead, and a batch recounts only the hours that it adds to.
     """
     listed = polling.listed_videos(feed.read(lake.spark, schemas.BRONZE_TABLES["api"]))
     report = polling.per_hour(listed).schema
     videos = lake.dataset("monitoring/polled_videos", listed.schema).by_day("hour_start").by_load()
     hours = lake.dataset("monitoring/polling_hours", report).by_day("hour_start")
+    journal = Journal.inside(hours)
 
     def store(batch: DataFrame, load_id: str) -> None:
         videos.add_load(polling.per_video(batch), load_id)
-        touched_days = videos.read_days_of(videos.read_load(load_id))
-        hours.replace_partitions(polling.per_hour(touched_days))
+        touched = as_lookup(videos.read_load(load_id).select("hour_start").distinct())
+        journal.recover()
+        kept = hours.read_partitions_of(touched).join(touched, "hour_start", "left_anti")
+        changed = videos.read_partitions_of(touched).join(touched, "hour_start", "left_semi")
+        journal.rewrite(kept.select(*report.names).unionByName(polling.per_hour(changed)))
 
     wait_for(feed.start(lake, "polling_hours", listed, store))
-    return hours.read().select(*report.names)
+    return journal.read().select(*report.names)

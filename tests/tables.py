@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -116,6 +117,23 @@ def deliver(root: Path, path: str, text: str | bytes, landed_at: datetime = LAND
     os.utime(file, (0, landed_at.replace(tzinfo=UTC).timestamp()))
 
 
+def csv_pieces(content: bytes) -> list[bytes]:
+    """A CSV file's pieces, by trying every run of lines from the top for being one valid record."""
+    field = rb'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+    record, pieces = re.compile(rb"%b(?:,%b)*+" % (field, field)), []
+    lines = re.findall(rb".*\n|.+", content)
+    while lines:
+        runs = (b"".join(lines[:count]) for count in range(1, len(lines) + 1))
+        valid = (run for run in map(_without_line_end, runs) if record.fullmatch(run))
+        pieces.append(next(valid, _without_line_end(lines[0])))
+        del lines[: pieces[-1].count(b"\n") + 1]
+    return pieces
+
+
+def _without_line_end(text: bytes) -> bytes:
+    return text[:-2] if text.endswith(b"\r\n") else text.removesuffix(b"\n")
+
+
 def data_files(folder: str) -> dict[str, int]:
     """The Parquet files below a local folder, by relative path, with their modification times."""
     root = Path(folder.removeprefix("file:"))

@@ -5,12 +5,12 @@ from datetime import date, datetime
 
 from chartlake import schemas
 from chartlake.plans import bronze
-from chartlake.sources.conversions import ConversionStore
 from chartlake.sources.inputs import read_table
 from chartlake.sources.ledger import Ledger
+from chartlake.sources.stores import source_silver
 from tests.comparison import assert_same_rows
 from tests.faults import stopped_at
-from tests.tables import LANDED, csv_file, csv_text, data_files, document, json_file
+from tests.tables import LANDED, csv_file, csv_text, data_files, deliver, document, json_file
 
 
 def test_a_csv_record_becomes_a_typed_row_in_its_day(spark, lake, tables):
@@ -40,7 +40,7 @@ def test_a_csv_record_becomes_a_typed_row_in_its_day(spark, lake, tables):
             "trending_date": date(2024, 2, 29),
         }
     ]
-    (stored,) = data_files(ConversionStore.rebuilt(lake, "csv").silver.path)
+    (stored,) = data_files(source_silver(lake, "csv").silver.path)
     assert stored.startswith("year=2024/month=02/day=29/")
 
 
@@ -81,6 +81,49 @@ def test_one_unreadable_json_value_spoils_no_other(spark, tables):
     }
 
 
+def test_no_valid_json_is_too_long_or_too_deep(spark, tables):
+    long_text, long_key, digits = "t" * 21_000_000, "k" * 60_000, "9" * 1_100
+    extras = [
+        f'"tags": "{long_text}"',
+        f'"view_count": {digits}',
+        f'"export": {"[" * 50_000}{"]" * 50_000}',
+        f'"{long_key}": {{"{long_key}": 1}}',
+        f'"title": "{long_text}"',
+    ]
+    lines = [f'{{"like_count": {number}, {extra}}}' for number, extra in enumerate(extras)]
+    reply = '{"items": [{"id": "a", "statistics": {"viewCount": %s}}, {"id": "b"}, 1.5]}' % digits
+    data_dir = tables(
+        bronze_json_lines=json_file("a.jsonl", *lines), bronze_api_pages=[document("a.json", reply)]
+    )
+    assert_same_rows(
+        bronze.json_to_silver(spark, data_dir).selectExpr("like_count", "view_count", "len(title)"),
+        [*((number, None, None) for number in range(4)), (4, None, len(long_text))],
+    )
+    videos = bronze.api_to_silver(spark, data_dir).select("video_id", "view_count")
+    assert_same_rows(videos, [("a", None), ("b", None)])
+    audit = bronze.reject_audit(spark, data_dir).select("rejected", "silver_rows")
+    assert_same_rows(audit, [(0, 5), (0, 2)])
+    kinds = dict(bronze.schema_drift(spark, data_dir).select("key_name", "value_kind").collect())
+    assert kinds.items() > {"view_count": "number", "export": "array", long_key: "object"}.items()
+
+
+def test_pieces_that_are_no_utf8_are_quarantined(lake, tmp_path):
+    deliveries = {
+        "trending_csv/a.csv": f"header\n{csv_text(title='café')}\n{csv_text()}",
+        "trending_json/a.jsonl": '{"title": "café"}\n{}',
+        "video_api/a.json": '{"items": [{"id": "café"}]}',
+        "video_api/b.json": '{"items": [{}]}',
+    }
+    for path, text in deliveries.items():
+        deliver(tmp_path / "raw", path, text.encode("latin-1"))
+    bronze.land_files(lake, str(tmp_path / "raw"))
+    for source in schemas.SOURCES:
+        store = bronze.convert_source(lake, lake.root, source)
+        (rejected,) = store.quarantine.read().collect()
+        assert rejected.reason == "not valid UTF-8" and "caf\ufffd" in rejected.raw_text
+        assert store.observations().count() == 1
+
+
 def test_drift_counts_a_repeated_key_by_its_last_value(spark, tables):
     lines = json_file("a.jsonl", '{"title": 1, "\\u0074itle": null, "export": {"title": "x"}}')
     drift = bronze.schema_drift(spark, tables(bronze_json_lines=lines))

@@ -7,6 +7,7 @@ import pytest
 from chartlake import schemas
 from chartlake.plans import dated
 from chartlake.sources.dataset import Dataset
+from chartlake.sources.stores import dated_silver
 from tests.comparison import assert_same_rows
 from tests.faults import stopped_at
 from tests.tables import csv_file, csv_text, data_files, frame, observation, write_table
@@ -31,10 +32,10 @@ def test_a_second_write_leaves_no_day_of_the_first(spark, lake, tables):
 
 
 def test_a_folder_is_invisible_until_it_is_discovered(spark, lake):
-    days = dated.stored_days(lake)
-    days.replace(frame(spark, on_days(JANUARY), schemas.DATED))
+    days = dated_silver(lake).target
+    dated.add_batch(lake, frame(spark, on_days(JANUARY), schemas.DATED), "first")
     assert_same_rows(dated.discover_days(lake), [("2024", "01", "05")])
-    days.replace_partitions(frame(spark, on_days(FEBRUARY, FEBRUARY, None), schemas.DATED))
+    dated.add_batch(lake, frame(spark, on_days(FEBRUARY, FEBRUARY, None), schemas.DATED), "second")
     assert lake.table(dated.EXTERNAL_TABLE).count() == 1
     files = data_files(days.path)
     assert_same_rows(dated.discover_days(lake), [("2024", "02", "06"), (None, None, None)])
@@ -53,14 +54,14 @@ def test_folders_written_by_another_tool_can_be_discovered(lake, tmp_path):
 
 def test_a_backfill_leaves_other_days_alone_and_can_be_retried(spark, lake, tables):
     dated.backfill(spark, tables(trending_silver_dated=on_days(JANUARY, None)), lake, "first")
-    untouched = january_files(dated.batched_days(lake))
+    untouched = january_files(dated_silver(lake).target)
     late = tables(trending_silver_dated=on_days(None, FEBRUARY, FEBRUARY))
     for _ in range(2):
         assert_same_rows(
             dated.backfill(spark, late, lake, "late").drop("total_views"),
             [(JANUARY, 1, 1, "untouched"), (None, 1, 2, "backfilled"), (FEBRUARY, 0, 2, "new")],
         )
-    assert january_files(dated.batched_days(lake)) == untouched
+    assert january_files(dated_silver(lake).target) == untouched
 
 
 @pytest.fixture(scope="module")
@@ -86,19 +87,19 @@ MERGED = [("revised", None), ("newer", 100), ("added", 3), *2 * [("elsewhen", 10
 
 
 def stored_views(lake):
-    return dated.stored_days(lake).read().select("video_id", "view_count")
+    return dated_silver(lake).target.read().select("video_id", "view_count")
 
 
 def test_an_upsert_rewrites_only_the_days_that_it_names(spark, lake, revisions):
     dated.store_by_day(spark, revisions, lake)
-    untouched = january_files(dated.stored_days(lake))
+    untouched = january_files(dated_silver(lake).target)
     merged = dated.upsert_csv(spark, revisions, lake).select("video_id", "outcome")
     outcomes = {"revised": "updated", "newer": "kept", "added": "inserted", "elsewhen": "kept"}
     assert dict(merged.collect()) == outcomes
     assert_same_rows(stored_views(lake), MERGED)
     dated.upsert_csv(spark, revisions, lake)
     assert_same_rows(stored_views(lake), MERGED)
-    assert january_files(dated.stored_days(lake)) == untouched
+    assert january_files(dated_silver(lake).target) == untouched
     set_aside = dated.offered_changes(lake).quarantine.read().select("raw_text")
     assert_same_rows(set_aside, [(csv_text(video_id=""),), ("broken",)])
 
@@ -108,3 +109,15 @@ def test_a_stopped_upsert_is_finished_by_the_next_one(spark, lake, revisions, em
         dated.upsert_csv(spark, revisions, lake)
     dated.upsert_csv(spark, empty_dir, lake)
     assert_same_rows(stored_views(lake), MERGED)
+
+
+def test_write_backfill_upsert_and_discovery_share_one_table(spark, lake, tables, revisions):
+    dated.store_by_day(spark, revisions, lake)
+    late = tables(trending_silver_dated=[observation(video_id=name) for name in ("late", "added")])
+    report = dated.backfill(spark, late, lake, "late").select("rows_before", "outcome")
+    assert_same_rows(report, [(3, "backfilled"), (2, "untouched")])
+    dated.upsert_csv(spark, revisions, lake)
+    dated.backfill(spark, late, lake, "late")
+    dated.discover_days(lake)
+    stored = lake.table(dated.EXTERNAL_TABLE).select("video_id", "view_count")
+    assert_same_rows(stored, [*MERGED, ("late", 100)])

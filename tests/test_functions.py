@@ -133,13 +133,15 @@ def test_a_very_long_field_is_read_whole(check):
     value = 'a "quote", a \\ and\na break ' * 20_000
     record = 'x,"' + value.replace('"', '""') + '"'
     check(two_fields, {record: ["x", value], record[:-1]: None})
-    check(csv_records.ends_inside_quotes, {record: False, record[:-1]: True})
 
 
 def test_a_document_is_exactly_one_strict_json_object(texts):
     valid = ["{}", ' \n{"a": 1}\r\n', '{"a": 1, "a": 2}', '{"b": {"c": [], "c": 1e999}}']
     invalid = ["", " ", "null", "1", "[{}]", "{} x", "{},{}", "{}]", "{},1]", '{"a": 1,}', "{a: 1}"]
     invalid += ["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": "\n"}', '{"a": "\\x"}', '{"a": "b']
+    deep = '{"b": ' + "[" * 2_000 + "%s" + "]" * 2_000 + "}"
+    valid += [deep % '"]}"']
+    invalid += [deep % flaw for flaw in ("1,", "[}", "]", "[", "NaN")] + ["\ufeff{}", "\f{}"]
     parsed = with_document(texts(valid + invalid), "document", F.col("text"), "struct<a: variant>")
     assert {row.text for row in parsed.where("document IS NOT NULL").collect()} == set(valid)
 
@@ -150,7 +152,10 @@ def test_json_values_keep_their_kind(texts):
         '"\\u00e9\\n[1]"': ("string", "\u00e9\n[1]", None),
         "-12": ("number", "-12", None),
         "12.0": ("number", "12.0", None),
-        "1e3": ("number", "1000.0", None),
+        "1e3": ("number", "1e3", None),
+        "1.50": ("number", "1.50", None),
+        "-0": ("number", "-0", None),
+        "9" * 50: ("number", "9" * 50, None),
         "9" * 20: ("number", "9" * 20, None),
         "true": ("boolean", None, True),
         "null": ("null", None, None),
@@ -159,7 +164,7 @@ def test_json_values_keep_their_kind(texts):
     }
     line = F.format_string('{"a": "overridden", "A": "other", "a": %s}', "text")
     value = F.col("document")["a"]
-    read = with_document(texts(expected), "document", line, "map<string, variant>").select(
+    read = with_document(texts(expected), "document", line, "struct<a: variant>").select(
         "text", F.struct(json_kind(value), json_text(value), json_boolean(value))
     )
     assert dict(read.collect()) == expected

@@ -104,6 +104,22 @@ def test_each_run_appends_one_alert_and_changes_no_earlier_one(spark, lake, tabl
     assert first_alert.items() <= data_files(alert_table(lake).path).items()
 
 
+def test_alerts_and_history_say_which_column_failed_and_by_how_much(spark, lake, tables):
+    data_dir = tables(**by_source([observation(title=None), *sound_observations(14)]))
+    gate.gate_verdict(spark, data_dir, lake)
+    gate.gate_verdict(spark, data_dir, lake, thresholds=Thresholds(max_null_percent=7))
+    passed, failed = (alert.message for alert in gate.alert_history(lake).collect())
+    assert "title: 1 nulls, 6.67% (above the limit of 5%)" in failed
+    assert f"{lake.database}.{schemas.UNIFIED_VIEW}" in passed
+    history = gate.check_history(lake)
+    titles = history.where("column_name = 'title'")
+    assert_same_rows(
+        titles.select("run_no", "observed", "null_percentage", "threshold", "passed"),
+        [(1, 1, 6.67, 5.0, False), (2, 1, 6.67, 7.0, True)],
+    )
+    assert_same_rows(history.select("sources_found").dropna(), 2 * [("api,csv,json",)])
+
+
 def test_any_table_of_the_catalog_can_be_checked(spark, lake, tables):
     silver.unified_view(spark, tables(**by_source(sound_observations(10))), lake)
     unified = lake.qualified(schemas.UNIFIED_VIEW)

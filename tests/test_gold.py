@@ -1,11 +1,14 @@
 """Storing, publishing, refreshing and reconciling Gold, and reading it through the catalog."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from chartlake.operators.gold import CHANNEL, TABLES, TRENDING
 from chartlake.plans import catalog, gate, gold, gold_sql, rankings, rankings_sql, validation
 from chartlake.plans.validation_sql import STORED_RESULTS
+from chartlake.sources.dataset import Dataset
 from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.faults import stopped_at
 from tests.tables import by_source, data_files, frame, observation, sound_observations
 
 
@@ -69,6 +72,45 @@ def test_unreadable_silver_costs_no_stored_table(spark, lake, views_by_region):
     assert [rows.count() for rows in gold.stored_tables(lake).values()] == [1, 1, 1]
 
 
+def observations_served(lake):
+    """How many observations the Gold tables summarise, by name and by their files."""
+    stored = {row.observations for row in gold.stored_totals(lake).collect()}
+    named = (lake.table(t.name).groupBy().sum(t.column_of("observations")) for t in TABLES)
+    return stored | {rows.first()[0] for rows in named}
+
+
+def test_a_build_that_breaks_in_one_table_replaces_none(spark, lake, tables):
+    sound = sound_observations(12)
+    gold.gated_refresh(spark, tables(**by_source(sound)), lake)
+    # These pass the gate and fit the channel table, but overflow the sums of the other two.
+    huge = [observation(channel_title=name, view_count=9 * 10**18) for name in "ab"]
+    with pytest.raises(Exception, match="OVERFLOW"):
+        gold.gated_refresh(spark, tables(**by_source(sound + huge)), lake)
+    assert gate.alert_history(lake).first().subject.endswith("ERROR")
+    assert observations_served(lake) == {12}
+    gold.full_refresh(spark, tables(**by_source(sound[:10])), lake)
+    assert observations_served(lake) == {10}
+    assert sum(path.startswith("gold") for path in data_files(lake.root)) == len(TABLES)
+
+
+def test_a_build_that_stops_after_its_commit_is_served_whole(spark, lake, views_by_region):
+    gold.full_refresh(spark, views_by_region(US=1), lake)
+    with stopped_at(Dataset, "replace", call=len(TABLES) + 1):
+        gold.full_refresh(spark, views_by_region(US=1, DE=2), lake)
+    assert observations_served(lake) == {2}
+    gold.refresh_regions(spark, views_by_region(US=7), lake, ["US"])
+    assert observations_served(lake) == {2}
+
+
+def test_a_source_whose_files_lack_a_column_is_not_published(spark, lake, tables):
+    data_dir = tables(**by_source(sound_observations(10)))
+    file = f"{data_dir}/trending_silver_api.parquet"
+    pq.write_table(pq.read_table(file).drop_columns("view_count"), file)
+    assert gold.gated_refresh(spark, data_dir, lake).first().failed_checks == "schema"
+    assert "view_count" in gate.alert_history(lake).first().message
+    assert data_files(lake.path("gold")) == {}
+
+
 def test_only_the_named_regions_are_refreshed(spark, lake, views_by_region):
     gold.build_channels(spark, views_by_region(US=1, DE=1, IN=1), lake)
     folder = gold.storage(lake, CHANNEL).path

@@ -1,15 +1,16 @@
 """Each landed file reaches Silver exactly once, wherever a run stops."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
+from chartlake.plans import bronze, maintenance, silver
 from chartlake.plans.incremental import IncrementalLoader
 from chartlake.sources.conversions import ConversionStore
 from chartlake.sources.dataset import Dataset
-from chartlake.sources.inputs import read_bronze
+from chartlake.sources.inputs import read_bronze, read_silver
 from chartlake.sources.ledger import Ledger
-from chartlake.sources.stores import loaded_silver
+from chartlake.sources.stores import source_silver
 from tests.faults import stopped_at
 from tests.tables import csv_file, csv_text, data_files, document, json_file
 
@@ -26,7 +27,14 @@ def run(spark, lake, tables):
 
 
 def loaded_views(lake):
-    return sorted(row.view_count for row in IncrementalLoader.open(lake).read().collect())
+    """The view counts in Silver, on which the loader, the reports and the view must agree."""
+    readers = (
+        IncrementalLoader.open(lake).read(),
+        read_silver(lake.spark, lake.root),
+        silver.unified_view(lake.spark, lake.root, lake),
+    )
+    (views,) = {tuple(sorted(row.view_count for row in rows.collect())) for rows in readers}
+    return list(views)
 
 
 def test_a_run_adds_only_what_is_new(lake, run):
@@ -52,4 +60,14 @@ def test_a_restart_neither_loses_nor_doubles_rows(lake, run, owner, method, afte
     run(THIRD)
     assert loaded_views(lake) == [1, 1, 2, 3]
     for source in ("csv", "json"):
-        assert loaded_silver(lake, source).quarantine.read().count() == 1
+        assert source_silver(lake, source).quarantine.read().count() == 1
+
+
+def test_a_load_adds_to_rebuilt_silver_and_both_can_be_compacted(lake, tables, run):
+    bronze.convert_source(lake, tables(**FIRST), "csv")
+    more = {"bronze_csv_records": FIRST["bronze_csv_records"] + csv_file("b", csv_text(views=4))}
+    run(more)
+    days = maintenance.compact_days(lake, date.max)
+    assert [day.files for day in days.where("day IS NOT NULL").collect()] == [1]
+    assert run(more) == []
+    assert loaded_views(lake) == [1, 1, 4]

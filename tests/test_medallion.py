@@ -32,6 +32,7 @@ def test_a_rerun_leaves_the_same_tables(spark, lake, sample_dir):
     assert_matches_sql(totals, medallion_sql.PUBLISHED_REGION_TOTALS, sample_dir)
     assert lake.relations() >= {schemas.UNIFIED_VIEW, *(table.name for table in TABLES)}
     assert outcomes(lake) == ["PASSED", "PASSED"]
+    assert read_silver(spark, lake.root).count() == lake.table(schemas.UNIFIED_VIEW).count() > 0
 
 
 def test_a_step_that_breaks_raises_an_error_alert(spark, lake, tmp_path):

@@ -7,8 +7,9 @@ import pytest
 from chartlake import schemas
 from chartlake.operators import conversion
 from chartlake.operators.joins import broadcast_if_small
-from chartlake.plans import dated, gate, inspection, rankings, silver, trends
+from chartlake.plans import gate, inspection, rankings, silver, trends
 from chartlake.sources.inputs import read_bronze, read_dated, read_for_parsing
+from chartlake.sources.stores import dated_silver
 from tests.tables import json_file, write_table
 
 
@@ -83,9 +84,10 @@ def test_the_cube_shuffles_no_multiplied_videos(spark, sample_dir, plan_of):
 
 
 @pytest.mark.parametrize(("source", "parses"), [("csv", 0), ("json", 1), ("api", 1)])
-def test_conversion_stays_in_the_jvm_and_parses_once(spark, sample_dir, plan_of, source, parses):
+def test_only_refused_json_leaves_the_jvm(spark, sample_dir, plan_of, source, parses):
     plan = plan_of(conversion.CONVERTERS[source](read_bronze(spark, sample_dir)[source]))
-    assert not re.search("Python|Arrow|Pandas|Exchange", plan)
+    assert "Exchange" not in plan and plan.count("Python") == parses
+    assert len(re.findall(r"ArrowEvalPython \[\w+\(CASE WHEN .* NOT ", plan)) == parses
     assert plan.count("parseJson") == parses
 
 
@@ -101,7 +103,7 @@ def test_raw_text_is_shuffled_only_if_few_tasks_could_read_it(
 
 
 def test_touched_days_prune_folders(spark, lake, odd_dir, plan_of):
-    days, rows = dated.stored_days(lake), read_dated(spark, odd_dir)
+    days, rows = dated_silver(lake).target, read_dated(spark, odd_dir)
     days.replace(rows)
     plan = plan_of(days.read().where(days.in_partitions_of(rows)))
     assert re.search(r"PartitionFilters: \[.* IN \(", plan) and "DataFilters: []" in plan

@@ -1,87 +1,119 @@
-"""Reading delivered files gives back exactly the pieces that they were written from."""
+"""Landing delivered files keeps every byte. All files, the damaged ones too, are made up."""
 
 import gzip
+import hashlib
+import io
+from dataclasses import replace
 from datetime import datetime
-from itertools import groupby
+from itertools import groupby, product
 from random import Random
 
 import pytest
 
 from chartlake.plans import bronze
+from chartlake.sources import file_pieces, stores
 from chartlake.sources.inputs import read_bronze
-from chartlake.sources.raw_files import DeliveryArea
+from chartlake.sources.raw_files import DELIVERY_FOLDERS, DeliveryArea
 from tests.comparison import assert_same_rows
-from tests.tables import LANDED, deliver
+from tests.tables import LANDED, csv_pieces, data_files, deliver
 
+BOM = "\ufeff".encode()
+EARLIER = datetime(2024, 1, 1)
 
-def test_the_sample_tables_survive_a_round_trip_through_files(spark, sample_dir, tmp_path):
+
+def test_the_sample_tables_survive_a_round_trip_through_files(spark, lake, sample_dir, tmp_path):
     expected = {}
     for dataset, table in read_bronze(spark, sample_dir, ["csv", "json"]).items():
-        pieces = sorted(map(tuple, table.collect()))
+        pieces, expected[dataset] = sorted(map(tuple, table.collect())), []
         for (path, landed_at), rows in groupby(pieces, lambda piece: (piece[0], piece[3])):
-            text = "".join(f"{text}\n" for _, _, text, _ in rows)
-            deliver(tmp_path, path, text, landed_at.replace(microsecond=0))
-        expected[dataset] = [
-            (path, number, text.removeprefix("\ufeff"), landed_at.replace(microsecond=0))
-            for path, number, text, landed_at in pieces
-        ]
-    deliveries = DeliveryArea.at(spark, str(tmp_path)).read()
-    assert deliveries.keys() == expected.keys()
-    for dataset, table in deliveries.items():
+            content = "".join(f"{text}\n" for _, _, text, _ in rows).encode()
+            landed_at, body = landed_at.replace(microsecond=0), content.removeprefix(BOM)
+            deliver(tmp_path / "raw", path, content, landed_at)
+            parts = enumerate(csv_pieces(body) if dataset == "csv" else body.splitlines(), start=1)
+            expected[dataset] += [(path, n, part.decode(), landed_at) for n, part in parts]
+    bronze.land_files(lake, str(tmp_path / "raw"))
+    for dataset, table in read_bronze(spark, lake.root, expected).items():
         assert_same_rows(table, expected[dataset])
 
 
-@pytest.mark.parametrize("block_bytes", [16, 101, 1_000_000])
-def test_records_are_found_wherever_the_blocks_are_cut(spark, configure, tmp_path, block_bytes):
-    # Made-up fields whose lines look like other fields when they are seen alone.
+def test_every_short_file_is_cut_as_trying_all_runs_of_lines_cuts_it():
+    for letters in (each for n in range(8) for each in product(b'a,"\n\r', repeat=n)):
+        content = bytes(letters)
+        records = file_pieces.read_records(io.BytesIO(content), io.BytesIO(content), len(content))
+        assert [file_pieces.split_line_end(each)[0] for each in records] == csv_pieces(content)
+
+
+def test_a_quote_that_never_closes_spoils_only_its_own_line():
+    content = b'cut,"off\n' + b"sound,record\n" * 200_000
+    records = file_pieces.read_records(io.BytesIO(content), io.BytesIO(content), len(content))
+    assert list(records) == content.splitlines(keepends=True)
+
+
+@pytest.mark.parametrize("block_bytes", [50, 1_000_000])
+def test_records_are_found_wherever_the_blocks_are_cut(spark, tmp_path, block_bytes):
+    # Fields whose lines look like other fields when they are seen alone.
     fields = ["", "a", '""', '"\n"', '"\n\n,\n"', '"a\n""b"",\n""\n"', '",\n"', '5" disk', '7"']
-    fields.append('"' + "a line longer than a block\n" * 3 + '"')
+    fields.append('"' + "lines longer than a block\n" * 5 + '"')
     random = Random(3)
     records = [",".join(random.choices(fields, k=random.randint(1, 3))) for _ in range(40)]
-    records.append('cut,"off\nhere')
-    deliver(tmp_path, "trending_csv/a.csv", "\n".join(records))
+    content = "\n".join([*records, 'cut,"off\nhere']).encode()
+    lines = [b"%d" % number for number in range(1, 100)]
+    deliver(tmp_path, "trending_csv/a.csv", BOM + content)
     deliver(tmp_path, "trending_csv/b.csv", "unaffected\n")
-    deliver(tmp_path, "trending_json/a.jsonl", "\n".join(map(str, range(1, 100))))
-    configure("spark.sql.files.maxPartitionBytes", block_bytes)
-    deliveries = DeliveryArea.at(spark, str(tmp_path)).read()
+    deliver(tmp_path, "trending_json/a.jsonl", b"\n".join(lines))
+    area = replace(DeliveryArea.at(spark, str(tmp_path)), block_bytes=block_bytes)
     assert_same_rows(
-        deliveries["csv"].select("record_no", "record_text"),
-        [*enumerate(records, start=1), (1, "unaffected")],
+        area.pieces(area.inspect(area.files())).select("piece_no", "raw_bytes"),
+        [*enumerate(csv_pieces(content), start=1), (1, b"unaffected"), *enumerate(lines, start=1)],
     )
-    lines = deliveries["json"].select("line_no", "line_text")
-    assert_same_rows(lines, [(number, str(number)) for number in range(1, 100)])
 
 
-def test_compressed_files_with_windows_line_ends(spark, tmp_path):
-    deliver(tmp_path, "trending_csv/a.csv.gz", gzip.compress(b'id\r\n"a\r\nb"\r\n'))
-    records = DeliveryArea.at(spark, str(tmp_path)).read()["csv"]
-    assert_same_rows(records.select("record_no", "record_text"), [(1, "id"), (2, '"a\r\nb"')])
-
-
-def test_a_reply_is_dated_by_its_name_or_else_by_its_landing(spark, tmp_path):
-    root = tmp_path / "a root+1"
-    named, unnamed = "video_api/region=us/20240310T023000_1.json", "video_api/100% a+b.json"
-    deliver(root, named, '{\n"items": []\n}\n')
-    deliver(root, unnamed, "{}")
+def test_every_file_is_listed_and_comes_back_byte_for_byte(lake, tmp_path):
+    files = {
+        "trending_csv/region=Fr/_a b+%20": ("csv", 4, BOM + b'id\r\ncaf\xe9\n"a\r\nb"\r\nend\r'),
+        "trending_csv/empty.csv": ("csv", 0, b""),
+        "trending_json/.mark only": ("json", 0, BOM),
+        "trending_json/a.jsonl": ("json", 3, b"{}\r\n\n{}"),
+        "polls/empty.json": ("api", 1, b""),
+        "reference_data/a.json": ("category", 1, BOM + b"{\r\n}\n"),
+        "video_api/renamed.json": ("unknown", None, BOM + bytes(range(256)) * 9000),
+        "trending_csv_notes": ("unknown", None, b""),
+    }
+    for path, (_, _, content) in files.items():
+        deliver(tmp_path / "a root+1", path, content)
+    folders = DELIVERY_FOLDERS | {"api": ["polls"]}
     assert_same_rows(
-        DeliveryArea.at(spark, str(root)).read()["api"],
+        bronze.land_files(lake, str(tmp_path / "a root+1"), folders).drop("region"),
         [
-            (named, datetime(2024, 3, 10, 2, 30), LANDED, '{\n"items": []\n}\n'),
-            (unnamed, LANDED, LANDED, "{}"),
+            (path, dataset, len(content), hashlib.sha256(content).hexdigest(), pieces)
+            for path, (dataset, pieces, content) in files.items()
         ],
     )
+    entries = stores.landing_manifest(lake).read().collect()
+    restored = {entry.file_path: BOM * entry.has_bom for entry in entries}
+    for piece in stores.landed_pieces(lake).orderBy("piece_no").collect():
+        restored[piece.file_path] += piece.raw_bytes + piece.line_end.encode()
+    assert restored == {path: content for path, (_, _, content) in files.items()}
 
 
-def test_files_that_were_landed_before_are_not_opened_again(lake, tmp_path):
-    root, earlier = tmp_path / "raw", datetime(2024, 1, 1)
-    deliver(root, "trending_csv/a.csv.gz", gzip.compress(b"id\na\n"), earlier)
+def test_a_gzipped_file_is_kept_and_unpacked_and_never_opened_again(lake, tmp_path):
+    root, packed = tmp_path / "raw", gzip.compress(b'id\r\n"a\r\nb"\r\n')
+    deliver(root, "trending_csv/a.csv.gz", packed, EARLIER)
     bronze.land_files(lake, str(root))
+    stored = data_files(lake.path("bronze"))
     # Deliberately corrupted: reading this file would fail.
-    deliver(root, "trending_csv/a.csv.gz", "not compressed", earlier)
+    deliver(root, "trending_csv/a.csv.gz", packed[:5])
     deliver(root, "trending_csv/b.csv", "id\nb\n")
-    assert_same_rows(bronze.land_files(lake, str(root)), [("csv", None, 2, 4, 6, LANDED)])
+    bronze.land_files(lake, str(root))
+    assert stored.items() < data_files(lake.path("bronze")).items()
+    assert_same_rows(
+        bronze.inventory(lake),
+        [("csv", None, 2, 4, 11, LANDED), ("packed", None, 1, 1, len(packed), EARLIER)],
+    )
 
 
-def test_a_root_without_deliveries_is_an_error(spark, tmp_path):
+def test_a_missing_root_is_an_error_and_an_empty_one_is_not(lake, tmp_path):
     with pytest.raises(FileNotFoundError):
-        DeliveryArea.at(spark, str(tmp_path)).read()
+        bronze.land_files(lake, str(tmp_path / "raw"))
+    (tmp_path / "raw").mkdir()
+    assert bronze.land_files(lake, str(tmp_path / "raw")).isEmpty()

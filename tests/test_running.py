@@ -1,13 +1,16 @@
 """Gold that is folded together load by load equals a full rebuild."""
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from chartlake import schemas
-from chartlake.operators.gold import CATEGORY, CHANNEL, TRENDING
-from chartlake.plans import running, running_sql
+from chartlake.operators.gold import CATEGORY, CHANNEL, TRENDING, tally
+from chartlake.operators.running import counted_values
+from chartlake.plans import catalog, gold, rankings, running, running_sql
 from chartlake.plans.running import RunningGold
+from chartlake.sources import filesystem
 from chartlake.sources.dataset import Dataset
-from chartlake.sources.journal import Journal
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.faults import stopped_at
 from tests.odd_tables import odd_tables
@@ -33,8 +36,8 @@ def fold(lake, load_id, *videos, region="US"):
 
 @pytest.mark.parametrize(
     ("owner", "method", "call", "after"),
-    [(Journal, "apply", 1, False), (Dataset, "replace_partitions", 2, True)],
-    ids=["values noted", "totals written"],
+    [(Dataset, "replace", 1, True), (filesystem, "move", 1, False), (filesystem, "move", 1, True)],
+    ids=["rows staged", "load committed", "files moved"],
 )
 def test_a_stopped_load_counts_once_even_if_overtaken(lake, owner, method, call, after):
     with stopped_at(owner, method, call, after):
@@ -45,17 +48,56 @@ def test_a_stopped_load_counts_once_even_if_overtaken(lake, owner, method, call,
     assert_same_rows(totals.select("total_rows", "unique_videos", "unique_channels"), [(4, 3, 1)])
 
 
-def test_sifting_a_long_history_loses_no_value(lake, monkeypatch):
-    monkeypatch.setattr(running, "LONG_HISTORY", 1)
+def test_sifting_the_history_loses_no_value(lake):
     fold(lake, "first", "a", "", None, region=None)
     fold(lake, "second", "", "b", None, region=None)
     totals = RunningGold(lake, TRENDING).read()
     assert_same_rows(totals.select("total_rows", "unique_videos", "unique_channels"), [(6, 3, 1)])
 
 
-def test_a_load_rewrites_only_its_regions(lake):
-    assert fold(lake, "first", "a", region="DE")
-    totals = RunningGold(lake, TRENDING).totals.path
-    before = data_files(totals)
-    assert fold(lake, "second", "a")
-    assert before.items() < data_files(totals).items()
+def channels(spark, first, last):
+    """One observation of each numbered video, which is on the channel of half its number."""
+    rows = frame(spark, [observation()], schemas.DATED)
+    numbered = rows.withColumn("n", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    names = {"video_id": F.expr("string(n)"), "channel_title": F.expr("string(n div 2)")}
+    return numbered.withColumns(names)
+
+
+def test_a_small_load_writes_few_rows_and_reads_little_of_the_history(spark, lake):
+    table = RunningGold(lake, CHANNEL, bucket_bytes=2_000)
+    table.fold_in(channels(spark, 0, 4_999), "history")
+    before, small = data_files(table.state.path), channels(spark, 4_995, 5_004)
+    looked_at = table.remembered_near(counted_values(CHANNEL, tally(small)))
+    assert 0 < looked_at.count() < 7_500 / 5
+    table.fold_in(small, "small")
+    after = data_files(table.state.path)
+    assert before.items() < after.items()
+    new_totals = [path for path in after.keys() - before.keys() if "part=totals" in path]
+    folder = table.state.path.removeprefix("file:")
+    assert sum(pq.read_metadata(f"{folder}/{path}").num_rows for path in new_totals) == 6
+    totals = table.read().groupBy().sum("total_rows", "total_videos", "categories")
+    assert_same_rows(totals, [(5_010, 5_005, 2_503)])
+
+
+def test_merging_crowded_buckets_of_several_generations_changes_no_total(spark, lake):
+    table = RunningGold(lake, CHANNEL, bucket_bytes=25_000, max_bucket_files=1)
+    loads = [channels(spark, 0, last) for last in (9, 19, 999, 1_009)]
+    for number, load in enumerate(loads):
+        table.fold_in(load, str(number))
+    folders = [path.rpartition("/")[0] for path in data_files(table.state.path)]
+    assert len(folders) == len(set(folders)) > 2
+    rebuilt = CHANNEL.build(loads[0].union(loads[1]).union(loads[2]).union(loads[3]))
+    assert_same_rows(table.read(), rebuilt.drop("total_comments"))
+
+
+def test_rankings_and_sql_read_whichever_gold_was_written_last(spark, lake, empty_dir):
+    def rows_counted():
+        ranked = rankings.regions_by_views(spark, empty_dir, lake).select("total_rows").collect()
+        statement = f"SELECT total_rows FROM {TRENDING.name}"
+        assert catalog.run_sql(spark, empty_dir, statement, lake).collect() == ranked
+        return ranked
+
+    fold(lake, "first", "a", "b")
+    assert rows_counted() == [(2,)]
+    gold.build_regions(spark, empty_dir, lake)
+    assert rows_counted() == []

@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StringType
 
 from chartlake import schemas
 from chartlake.session import run_together
-from chartlake.sources import scratch
+from chartlake.sources import filesystem, scratch
 from chartlake.sources.dataset import Dataset
 from chartlake.sources.inputs import read_for_parsing
 from chartlake.sources.journal import Journal
@@ -54,11 +54,12 @@ def test_chosen_days_and_loads_are_read_without_listing_the_others(spark, lake):
     dataset = lake.dataset("days", schemas.DATED).by_day().by_load()
     dataset.add_load(on_days(1, 2, None), "a")
     dataset.add_load(on_days(2, 3), "ab")
+    some_days = dataset.read_partitions_of(on_days(2, 9, None))
     for chosen, expected in [
-        (dataset.read_days_of(on_days(2, 9, None)), [("02", "a"), ("02", "ab"), (None, "a")]),
+        (some_days, [("02", "a"), ("02", "ab"), (None, "a")]),
         (dataset.read_load("ab"), [("02", "ab"), ("03", "ab")]),
         (dataset.read_load("b"), []),
-        (dataset.read_days_of(on_days()), []),
+        (dataset.read_partitions_of(on_days()), []),
     ]:
         assert_same_rows(chosen.select("day", "load"), expected)
         assert len(chosen.inputFiles()) == len(expected)
@@ -87,15 +88,29 @@ def test_the_journal_restores_a_target_that_was_lost_in_mid_write(lake, rows):
     target.replace(rows((1, "US")))
     journal = Journal(target, lake.path("journal"))
     with stopped_at(Dataset, "replace_partitions"):
-        journal.apply(target.read().withColumn("id", F.col("id") + 1), "increment")
+        journal.apply(target.read().withColumn("id", F.col("id") + 1))
     target.replace(rows())
-    assert journal.recover() == {"increment"}
+    assert_same_rows(journal.read(), [(2, "US")])
+    journal.recover()
     restored = data_files(target.path)
-    assert journal.recover() == {"increment"}
+    journal.recover()
     assert data_files(target.path) == restored
     assert_same_rows(target.read(), [(2, "US")])
 
 
+def test_a_load_stopped_between_two_files_is_read_whole_and_added_once(lake, rows, monkeypatch):
+    journal, move = Journal.inside(lake.dataset("counts", COUNTS, "region")), filesystem.move
+    load = [(1, "US"), (2, "DE"), (3, None)]
+    with monkeypatch.context() as patch:
+        patch.setattr(filesystem, "move", lambda spark, moves: move(spark, dict([moves.popitem()])))
+        with stopped_at(filesystem, "move", after=True):
+            journal.add_load(rows(*load), "first")
+    assert journal.target.read().count() == 1 and journal.unfinished_loads() == ["first"]
+    assert_same_rows(journal.read(), load)
+    journal.add_load(rows(*load), "first")
+    assert_same_rows(journal.target.read(), load)
+
+
 def test_lakes_share_tables_only_if_they_share_a_root(spark, lake):
     lake.declare_table("counts", lake.dataset("counts", COUNTS))
     assert Lake.open(spark, lake.root).relations() == {"counts"}

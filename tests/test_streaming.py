@@ -6,8 +6,10 @@ from datetime import datetime
 import pytest
 
 from chartlake import schemas
-from chartlake.sources.conversions import ConversionStore
+from chartlake.plans import gold, silver
 from chartlake.sources.dataset import Dataset
+from chartlake.sources.journal import Journal
+from chartlake.sources.stores import source_silver
 from chartlake.streaming import ingest, ingest_sql, totals, totals_sql
 from chartlake.streaming.feed import Feed
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -17,13 +19,13 @@ from tests.tables import csv_file, csv_text, data_files, document, observation,
 
 CSV, API, DATED = schemas.BRONZE_TABLES["csv"], schemas.BRONZE_TABLES["api"], schemas.DATED_TABLE
 
-# Each stream's input table, its result, and a write that falls into its second batch.
+# Each stream's input table, its result, and a write that each of its batches makes.
 STREAMS = {
-    ingest.ingest_csv: (CSV, ingest_sql.INGESTED_ROWS, "add_load", 3),
-    ingest.deduplicate_observations: (DATED, ingest_sql.DISTINCT_OBSERVATIONS, "add_load", 2),
-    totals.update_gold: (DATED, totals_sql.GOLD_CHANNELS, "replace_partitions", 4),
-    totals.monitor_quality: (DATED, totals_sql.LOAD_DAY_VERDICTS, "replace", 2),
-    totals.monitor_polling: (API, totals_sql.POLLING_HOURS, "add_load", 2),
+    ingest.ingest_csv: (CSV, ingest_sql.INGESTED_ROWS, Journal, "add_load"),
+    ingest.deduplicate_observations: (DATED, ingest_sql.DISTINCT_OBSERVATIONS, Dataset, "add_load"),
+    totals.update_gold: (DATED, totals_sql.GOLD_CHANNELS, Journal, "add_load"),
+    totals.monitor_quality: (DATED, totals_sql.LOAD_DAY_VERDICTS, Dataset, "replace"),
+    totals.monitor_polling: (API, totals_sql.POLLING_HOURS, Dataset, "add_load"),
 }
 
 
@@ -34,11 +36,11 @@ def inbox(tmp_path):
 
 @pytest.mark.parametrize("stream", STREAMS)
 def test_a_replayed_batch_and_a_very_late_file_count_once(lake, inbox, odd_dir, stream):
-    table, sql, write, call = STREAMS[stream]
+    table, sql, owner, write = STREAMS[stream]
     rows, feed = odd_tables()[table], Feed(str(inbox), files_per_batch=1)
     write_table(inbox / "first.parquet", table, rows[0::3])
     write_table(inbox / "second.parquet", table, rows[1::3])
-    with stopped_at(Dataset, write, call, after=True):
+    with stopped_at(owner, write, call=2, after=True):
         stream(lake, feed)
     write_table(inbox / "late.parquet", table, rows[2::3])
     os.utime(inbox / "late.parquet", (0, datetime(2001, 1, 1).timestamp()))
@@ -63,8 +65,10 @@ def test_each_batch_is_checked_on_its_own_and_no_row_is_held_back(lake, inbox):
     assert checks.count() == 10
     assert [c.observed for c in checks.where("check_name = 'row_count'").collect()] == [1, 2]
     assert [c.passed for c in checks.where("check_name = 'value_range'").collect()] == [False, True]
-    rejects = ConversionStore.growing(lake, ingest.CSV_JOB).quarantine.read()
+    rejects = source_silver(lake, "csv").quarantine.read()
     assert_same_rows(rejects.select("file_path", "raw_text"), [("a", "broken")])
+    assert silver.unified_view(lake.spark, lake.root, lake).count() == 3
+    assert gold.build_regions(lake.spark, lake.root, lake).first().total_rows == 3
 
 
 def test_polling_rewrites_only_the_days_of_a_batch(lake, inbox):
