@@ -2,16 +2,17 @@
 
 Records are ordered by the hashes of their group and their id. A size-weighted sample gives
 quantile boundaries that cut this order into many more ranges than there are shards. The ranges
-are weighed exactly, overfull ones are sampled and cut again, and consecutive ranges form a shard.
-The sample thus decides only how fine the cuts are, and never the balance.
+are weighed exactly. Overfull ones, and those in which a shard should end, are sampled and cut
+again, and consecutive ranges form a shard. The sample thus decides only how fine the cuts are.
 
 Only built-in functions touch the records. The samples and range totals that are collected are
 bounded by the number of ranges.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from itertools import accumulate, count, groupby
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -25,6 +26,7 @@ ROWS_PER_RANGE = 1_000_000
 # A range is overfull beyond this many times its share of the bytes and rows.
 OVERFULL = 3
 _SAMPLES_PER_RANGE = 12
+_END_PARTS = 32
 
 _KEY_TYPE = "struct<major: bigint, minor: bigint>"
 _LOWEST = -(2**63)
@@ -43,8 +45,8 @@ def assign_shards(
     """Every record with its ``shard``, from 0, and its ``slot``, gapless from 0 in the shard.
 
     A shard's bytes differ from the mean by at most one range: ``2 * OVERFULL / ranges_per_shard``
-    of the mean, or one record if that is larger. Records of one ``group`` get consecutive slots,
-    and are parted only if they overfill a range by themselves.
+    of the mean, or one record if that is larger, and usually by a thousandth. Records of one
+    ``group`` get consecutive slots, and are parted only if they overfill a range by themselves.
 
     A null or negative ``size`` counts as 0, and null is a group and an identity like any other.
     Records that repeat both stay together, each in a slot of its own. No records give no rows.
@@ -57,7 +59,7 @@ def assign_shards(
     key = F.struct(major.alias("major"), F.xxhash64(identity).alias("minor"))
     weight = F.greatest(size.cast("long"), F.lit(0))
     keys = as_table(records.select(key.alias("key"), weight.alias("size")))
-    ranges = _balanced_ranges(keys, shards * ranges_per_shard)
+    ranges = _balanced_ranges(keys, shards, ranges_per_shard)
     places = _literal(list(_places(ranges, shards)), "array<bigint>")
 
     key_name, range_name = unused_name(records, "key"), unused_name(records, "range")
@@ -76,29 +78,36 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
-def _balanced_ranges(keys: DataFrame, wanted: int) -> list[Row]:
+def _balanced_ranges(keys: DataFrame, shards: int, ranges_per_shard: int) -> list[Row]:
     """Ranges in key order, each either not overfull or holding a single key."""
     splitters = {(_LOWEST, _LOWEST)}
     ranges = _weigh(keys, sorted(splitters))
     if not ranges:
         return []
     total = ranges[0]
-    wanted = max(wanted, ceil(total.rows / ROWS_PER_RANGE))
+    wanted = max(shards * ranges_per_shard, ceil(total.rows / ROWS_PER_RANGE))
     # Rows weigh as much in all as bytes, or a crowd of tiny records could fill one task.
     per_byte, per_row = wanted / 2 / max(total.bytes, 1), wanted / 2 / total.rows
     loaded = keys.withColumn("load", F.col("size") * per_byte + per_row)
-    attempt = 0
-    while overfull := {
-        index: load
-        for index, each in enumerate(ranges)
-        if (load := each.bytes * per_byte + each.rows * per_row) > OVERFULL and each.low < each.high
-    }:
-        attempt += 1
-        sample = _sample(loaded, ranges, overfull, attempt)
-        for index, drawn in groupby(sample, key=lambda row: row.range):
-            splitters.update(_splitters(ranges[index], list(drawn), ceil(overfull[index])))
+    for attempt in count():
+        loads = [each.bytes * per_byte + each.rows * per_row for each in ranges]
+        parts = dict.fromkeys(_at_shard_ends(ranges, shards), _END_PARTS) if attempt == 1 else {}
+        for index, each in enumerate(ranges):
+            if loads[index] > OVERFULL and each.low < each.high:
+                parts[index] = ceil(loads[index]) + parts.get(index, 0)
+        if not parts:
+            return ranges
+        rates = [_SAMPLES_PER_RANGE * parts.get(i, 0) / load for i, load in enumerate(loads)]
+        for index, drawn in groupby(_sample(loaded, ranges, rates, attempt), lambda row: row.range):
+            splitters.update(_splitters(ranges[index], list(drawn), parts[index]))
         ranges = _weigh(keys, sorted(splitters))
-    return ranges
+
+
+def _at_shard_ends(ranges: Sequence[Row], shards: int) -> set[int]:
+    """The ranges of several groups inside which a shard would ideally end."""
+    reached = list(accumulate(each.bytes for each in ranges))
+    ends = (bisect_left(reached, reached[-1] * shard / shards) for shard in range(1, shards))
+    return {index for index in ends if ranges[index].low.major < ranges[index].high.major}
 
 
 def _weigh(keys: DataFrame, splitters: Sequence[Key]) -> list[Row]:
@@ -112,25 +121,23 @@ def _weigh(keys: DataFrame, splitters: Sequence[Key]) -> list[Row]:
     return sorted(totals.collect())
 
 
-def _sample(
-    loaded: DataFrame, ranges: Sequence[Row], overfull: dict[int, float], seed: int
-) -> list[Row]:
-    """Keys of the overfull ranges, in order, drawn with chances in proportion to their loads.
+def _sample(loaded: DataFrame, ranges: Sequence[Row], rates: list[float], seed: int) -> list[Row]:
+    """Keys in order, each drawn with a chance of its load times the rate of its range.
 
     A drawn key's ``weight`` is the number of draws that it stands for.
     """
-    draws = F.col("load") * _SAMPLES_PER_RANGE
+    draws = F.col("load") * F.get(_literal(rates, "double"), F.col("range"))
     uniform = F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(2**53)) / 2**53
-    drawn = loaded.where(uniform < draws).select(
-        _range_of(F.col("key"), [tuple(each.low) for each in ranges]).alias("range"),
-        "key",
-        F.greatest(draws, F.lit(1.0)).alias("weight"),
+    sample = (
+        loaded.where(uniform < F.col("load") * max(rates))
+        .withColumn("range", _range_of(F.col("key"), [tuple(each.low) for each in ranges]))
+        .where(uniform < draws)
+        .groupBy("range", "key")
+        .agg(F.sum(F.greatest(draws, F.lit(1.0))).alias("weight"))
     )
-    is_overfull = _literal([index in overfull for index in range(len(ranges))], "boolean")
-    sample = drawn.where(F.get(is_overfull, F.col("range"))).groupBy("range", "key")
-    rows = sample.agg(F.sum("weight").alias("weight")).collect()
     # With its highest key among the candidates, a range is cut even if nothing was drawn from it.
-    return sorted(rows + [Row(range=i, key=ranges[i].high, weight=1.0) for i in overfull])
+    highest = [Row(range=i, key=ranges[i].high, weight=1.0) for i, rate in enumerate(rates) if rate]
+    return sorted(sample.collect() + highest)
 
 
 def _splitters(overfull: Row, sample: Sequence[Row], parts: int) -> Iterator[Key]:

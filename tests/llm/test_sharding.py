@@ -28,7 +28,7 @@ def assert_even(shards, count, tolerance):
 
 def test_the_corpus_falls_into_even_shards_without_python(spark, large_dir):
     result = jobs.shard_assignments(spark, large_dir)
-    assert_even(by_shard(result), jobs.SHARDS, 0.07)
+    assert_even(by_shard(result), jobs.SHARDS, 0.05)
     assert "Python" not in result._jdf.queryExecution().executedPlan().toString()
 
 
@@ -44,6 +44,11 @@ def test_only_a_group_too_large_for_a_range_is_parted(spark):
     assert {group for group, found in homes.items() if len(found) > 1} == {None}
 
 
+def test_many_small_records_give_all_but_equal_shards(spark):
+    records = spark.range(50_000).selectExpr("id", "id % 50 + 1 AS size")
+    assert_even(by_shard(assign_shards(records, 6, F.col("size"), F.col("id"))), 6, 0.002)
+
+
 def test_the_partitioning_of_the_input_does_not_matter(spark):
     records = spark.range(2000).selectExpr("id", "id * id % 997 AS size")
     inputs = records.repartition(1), records.repartition(7)
