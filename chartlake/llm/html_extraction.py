@@ -46,6 +46,7 @@ class _Path:
     punctuation: int = 0
     characters: Counter = field(default_factory=Counter)
     linked: Counter = field(default_factory=Counter)
+    own_score: float = 0.0
     score: float = 0.0
 
 
@@ -91,7 +92,7 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
         _holder(headline).weight *= _HEADLINE_WEIGHT
     _fuse(paths)
     best = max(paths, key=lambda path: path.score)
-    _smooth(paths)
+    _smooth(paths, best)
     if headline and _encloses(_holder(headline), best):
         headline.score = best.score
     return "\n".join(text.text for text in texts if _is_content(text, threshold * best.score))
@@ -187,16 +188,21 @@ def _fuse(paths: list[_Path]) -> None:
         if path.blocks:
             product = (path.characters.total() - path.linked.total()) * (path.punctuation + 1)
             per_block, per_holder = product / path.blocks**2, product / len(path.characters) ** 2
-            path.score = path.weight * (per_block * per_holder) ** 0.25
+            path.own_score = path.score = path.weight * (per_block * per_holder) ** 0.25
 
 
-def _smooth(paths: list[_Path]) -> None:
+def _smooth(paths: list[_Path], best: _Path) -> None:
     """Give each path the best score of all, discounted by the steps that lead from there to it."""
     for path in reversed(paths[1:]):
         is_same_text = path.tag in _PARTS or path.in_article
         path.parent.score = max(path.parent.score, path.score * (1 if is_same_text else _STEP_UP))
     for path in paths[1:]:
         path.score = max(path.score, _STEP_DOWN * path.parent.score)
+    # Bare text in a box of its own amid paragraphs is mostly an insert, and must earn its place.
+    article = _holder(best)
+    for path in paths:
+        if path.tag == "div" and best.tag != "div" and path is not article:
+            path.score = (path.score * path.own_score) ** 0.5
 
 
 def _holder(path: _Path) -> _Path:

@@ -21,7 +21,7 @@ FIRST, SECOND, THIRD = sentences(1, 4), sentences(2, 6), sentences(3, 3)
 BODY = (
     f"<p>{FIRST}</p><h2>Part two</h2><p>{SECOND} <a href='/x'>See this</a>."
     f"<ul><li>one<li>two</ul><blockquote><p>Quoted</p></blockquote>"
-    f"<table><tr><td>cell<td>next</table><p>{THIRD}</p><p>End."
+    f"<div class=x7>Buy one now!</div><table><tr><td>cell<td>next</table><p>{THIRD}</p><p>End."
 )
 ARTICLE = "\n".join(
     ["Title", FIRST, "Part two", f"{SECOND} See this.", "one", "two", "Quoted", "cell", "next"]
