@@ -10,7 +10,7 @@ from chartlake.llm.batches import chunks
 from chartlake.llm.words import split_words
 
 WORD_GRAMS = (1, 2)
-CHARACTER_GRAMS = (2, 4)
+CHARACTER_GRAMS = (2, 6)
 # A feature is its kind of n-gram in two bits, followed by this many bits of hash.
 _HASH_BITS = 18
 _FEATURE_BITS = _HASH_BITS + 2

@@ -4,11 +4,12 @@ The classifiers learn from a bounded sample of the labelled documents. Every doc
 counted and scored in one pass over Arrow batches, without a shuffle.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from chartlake.llm import ngram_model
@@ -43,7 +44,7 @@ class Thresholds:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The classifiers for good quality and for toxicity."""
+    """The classifiers for good quality, and for toxicity in a text that is no junk."""
 
     quality: ngram_model.Classifier
     toxic: ngram_model.Classifier
@@ -64,12 +65,14 @@ def train_quality_model(
     sample = _training_sample(documents, labels, max_rows, max_bytes).collect()
     features = ngram_model.featurize([row.text for row in sample])
 
-    def classifier(name: str) -> ngram_model.Classifier:
-        known = np.array([row[name] is not None for row in sample], dtype=bool)
+    def classifier(name: str, usable: Callable[[Row], bool]) -> ngram_model.Classifier:
+        known = np.array([row[name] is not None and usable(row) for row in sample], dtype=bool)
         values = np.array([row[name] == 1 for row in sample], dtype=bool)
         return ngram_model.train(features.rows(known), values[known], _UNTRAINED[name])
 
-    return QualityModel(classifier("quality"), classifier("toxic"))
+    # Junk goes anyway, and has often lost the very words that it was labelled toxic for.
+    toxic = classifier("toxic", lambda row: row.quality != 0)
+    return QualityModel(classifier("quality", lambda _: True), toxic)
 
 
 def judge_quality(
