@@ -3,10 +3,3 @@
 Each operator takes DataFrames and returns one; ``jobs`` applies them to the corpus tables. Nothing
 else in the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so it need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

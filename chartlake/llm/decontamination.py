@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from chartlake.llm.arrays import offsets_of, owners_of, ranges, run_starts
+from chartlake.llm.arrays import offsets_of, ranges, run_starts
 from chartlake.llm.batches import map_texts, utf8
 from chartlake.llm.fm_index import FMIndex
 from chartlake.llm.frames import unused_name

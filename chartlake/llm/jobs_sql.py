@@ -27,12 +27,13 @@ FROM urls LEFT JOIN LATERAL (
 
 NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE words AS (SELECT doc_id, {_LOWER_WORDS} AS w FROM documents),
-shingles AS MATERIALIZED (
-    SELECT DISTINCT doc_id, unnest(
-        [array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]
-    ) AS shingle
-    FROM words WHERE len(w) > 0
+sets AS MATERIALIZED (
+    SELECT doc_id, list_distinct(
+        [array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2)) IF len(w) > 0]
+    ) AS shingles
+    FROM words
 ),
+shingles AS MATERIALIZED (SELECT DISTINCT doc_id, unnest(shingles) AS shingle FROM sets),
 sizes AS (SELECT doc_id, count(*) AS n FROM shingles GROUP BY ALL),
 common AS (
     SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
@@ -46,9 +47,10 @@ reached(doc_id, target) AS (
     SELECT doc_id, doc_id FROM documents
     UNION SELECT doc_id, other FROM reached JOIN links ON one = target
 )
-SELECT doc_id, coalesce(n, 0) AS n_shingles, min(target) AS component_id,
-    doc_id = min(target) AS kept
-FROM reached LEFT JOIN sizes USING (doc_id) GROUP BY doc_id, n
+SELECT doc_id, len(shingles) AS n_shingles, component_id,
+    doc_id IS NOT DISTINCT FROM component_id AS kept
+FROM sets
+LEFT JOIN (SELECT doc_id, min(target) AS component_id FROM reached GROUP BY ALL) USING (doc_id)
 """
 
 CONTAMINATION_REPORT = f"""

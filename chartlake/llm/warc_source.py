@@ -11,7 +11,6 @@ Write options: ``compression`` (``gzip`` or ``none``), ``compressionLevel`` and
 
 import io
 import operator
-import os
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
@@ -24,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chartlake.llm import warc_records
+from chartlake.sources.filesystem import for_tasks
 
 # The columns that hold one header each. All other headers are in the map ``headers``.
 HEADER_OF_COLUMN = {
@@ -119,7 +119,7 @@ class WarcReader(api.DataSourceReader):
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     def _rows(self, path: str) -> Iterator[dict]:
-        storage, _ = _locate(self.path)
+        storage, _ = for_tasks(self.path)
         wants_payload = "payload" in self.schema.names
         with io.BufferedReader(storage.open_input_file(path), 256 * 1024) as file:
             try:
@@ -151,7 +151,7 @@ class WarcWriter(api.DataSourceArrowWriter):
         self.max_file_bytes = int(options.get("maxFileBytes", MAX_FILE_BYTES))
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Files:
-        storage, folder = _locate(self.path)
+        storage, folder = for_tasks(self.path)
         records, names = (self._encode(row) for row in _rows_of(iterator)), []
         for first in records:
             storage.create_dir(folder)
@@ -165,7 +165,7 @@ class WarcWriter(api.DataSourceArrowWriter):
         return Files(names)
 
     def commit(self, messages: list[Files]) -> None:
-        storage, folder = _locate(self.path)
+        storage, folder = for_tasks(self.path)
         storage.create_dir(folder)
         for name in chain.from_iterable(message.paths for message in messages):
             storage.move(f"{folder}/.{name}", f"{folder}/{name}")
@@ -184,15 +184,9 @@ def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(start, 256).to_pylist()
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    if "://" in path:
-        return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
-    return fs.LocalFileSystem(), os.path.abspath(path.removeprefix("file:"))
-
-
 def _archives(path: str) -> list[fs.FileInfo]:
     """The file at the path, or the archives below it that are not hidden, largest first."""
-    storage, root = _locate(path)
+    storage, root = for_tasks(path)
     if (single := storage.get_file_info(root)).is_file:
         return [single]
     visible = [

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from chartlake.llm import jobs, jobs_sql
+from chartlake.llm.__main__ import JOBS, main
 from tests.llm.corpus import assert_matches_corpus_sql, read_rows
 
 TABLE_OF_JOB = {
@@ -21,6 +22,7 @@ TABLE_OF_JOB = {
 }
 SQL_OF_JOB = {
     jobs.url_verdicts: jobs_sql.URL_VERDICTS,
+    jobs.near_duplicate_groups: jobs_sql.NEAR_DUPLICATE_GROUPS,
     jobs.quality_verdicts: jobs_sql.QUALITY_COUNTS,
     jobs.contamination_report: jobs_sql.CONTAMINATION_REPORT,
 }
@@ -43,6 +45,7 @@ def test_a_job_matches_its_sql(spark, request, job, inputs):
     assert_matches_corpus_sql(job(spark, data_dir), SQL_OF_JOB[job], data_dir)
 
 
-def test_near_duplicate_groups_match_their_sql(spark, sample_dir):
-    result = jobs.near_duplicate_groups(spark, sample_dir)
-    assert_matches_corpus_sql(result, jobs_sql.NEAR_DUPLICATE_GROUPS, sample_dir)
+def test_every_job_can_be_run_from_the_command_line(spark, odd_corpus, tmp_path):
+    assert set(JOBS.values()) == TABLE_OF_JOB.keys()
+    main(["article-texts", "--data-dir", odd_corpus, "--output", str(tmp_path / "texts")])
+    assert spark.read.parquet(str(tmp_path / "texts")).count() == 16
