@@ -7,7 +7,7 @@ share the score of the paragraphs around them, and held against a threshold. Tex
 itself marks as furniture counts for no path.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -25,8 +25,10 @@ THRESHOLD = 0.5
 _STEP_UP, _STEP_DOWN = 0.3, 0.97
 # What a score is multiplied by inside an article or main element, and beside the headline.
 _LANDMARK_WEIGHT, _HEADLINE_WEIGHT = 100, 4
+_SERIES_WEIGHT = 0.6
 _MAX_LINK_SHARE = 0.6
 _MIN_ARTICLE_CHARS = 200
+_REGION_DEPTH = 3
 
 # Elements that are one part of a text rather than a holder of texts.
 _PARTS = HEADINGS | frozenset("blockquote dd dl dt header hgroup li ol p pre ul".split())
@@ -41,14 +43,20 @@ class _Path:
     tag: str
     depth: int
     in_article: bool = False
+    is_named: bool = False
     weight: float = 1.0
+    leaves: int = 0
     blocks: int = 0
     punctuation: int = 0
     characters: Counter = field(default_factory=Counter)
     linked: Counter = field(default_factory=Counter)
-    own_score: float = 0.0
     score: float = 0.0
 
+    @property
+    def is_part(self) -> bool:
+        """Whether its elements are parts of a text. Repeated boxes of bare text are paragraphs."""
+        return self.tag in _PARTS or self.tag == "div" and self.leaves > 1
+
 
 class _Context(NamedTuple):
     """What an element has from itself and from the elements that hold it."""
@@ -93,7 +101,7 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     _fuse(paths)
     best = max(paths, key=lambda path: path.score)
     _smooth(paths, best)
-    if headline and _encloses(_holder(headline), best):
+    if headline and _holder(headline) in _lineage(best):
         headline.score = best.score
     return "\n".join(text.text for text in texts if _is_content(text, threshold * best.score))
 
@@ -111,16 +119,15 @@ def _contexts(elements: list[Element], blocks: list[Block]) -> tuple[list[_Conte
         outer = contexts[element.parent.number]
         path, in_landmark = outer.path, outer.in_article or outer.in_main
         if element.tag in BLOCK_TAGS:
-            # Bare holders near the top, and layout cells, are regions of the page: one path each.
-            is_region = element.tag == "td" or element.tag == "div" and path.depth <= 3
-            place = element.number if is_region and element in holders else None
+            name = _step_name(element, markup, path, element in holders)
             enters_main = markup.is_main and not in_landmark
             is_landmark = enters_main or markup.is_article and not outer.in_article
-            key = path, element.tag, markup.style_class or place, is_landmark
-            if key not in paths:
-                weight = _LANDMARK_WEIGHT if is_landmark else 1
-                paths[key] = _Path(path, element.tag, path.depth + 1, outer.in_article, weight)
+            if (key := (path, element.tag, name, is_landmark)) not in paths:
+                paths[key] = _Path(path, element.tag, path.depth + 1, outer.in_article)
+                paths[key].is_named = bool(markup.style_class or markup.identifier)
+                paths[key].weight = _LANDMARK_WEIGHT if is_landmark else 1
             path = paths[key]
+            path.leaves += element not in holders
         # An article's own header holds its headline, and an article in an article is a comment.
         marks = markup.furniture - {"header"} if in_landmark else markup.furniture
         is_furniture = bool(marks) or markup.is_article and outer.in_article
@@ -136,6 +143,19 @@ def _contexts(elements: list[Element], blocks: list[Block]) -> tuple[list[_Conte
     return contexts, list(paths.values())
 
 
+def _step_name(element: Element, markup: Markup, above: _Path, holds_blocks: bool) -> str | int:
+    """What tells an element's step in a path from those of its siblings with the same tag.
+
+    That is its class, or a holder's id. The unnamed regions of a page go by their position.
+    """
+    if markup.style_class or element.tag not in ("div", "td"):
+        return markup.style_class
+    if above.tag == "body":
+        return element.number
+    is_region = element.tag == "td" or above.depth <= _REGION_DEPTH and not above.is_named
+    return markup.identifier or (element.number if is_region else "") if holds_blocks else ""
+
+
 def _wrappers(elements: list[Element], markups: list[Markup], blocks: list[Block]) -> set[Element]:
     """The elements that must hold the article, whatever they call themselves.
 
@@ -188,33 +208,58 @@ def _fuse(paths: list[_Path]) -> None:
         if path.blocks:
             product = (path.characters.total() - path.linked.total()) * (path.punctuation + 1)
             per_block, per_holder = product / path.blocks**2, product / len(path.characters) ** 2
-            path.own_score = path.score = path.weight * (per_block * per_holder) ** 0.25
+            path.score = path.weight * (per_block * per_holder) ** 0.25
 
 
 def _smooth(paths: list[_Path], best: _Path) -> None:
-    """Give each path the best score of all, discounted by the steps that lead from there to it."""
-    for path in reversed(paths[1:]):
-        is_same_text = path.tag in _PARTS or path.in_article
-        path.parent.score = max(path.parent.score, path.score * (1 if is_same_text else _STEP_UP))
-    for path in paths[1:]:
-        path.score = max(path.score, _STEP_DOWN * path.parent.score)
-    # Bare text in a box of its own amid paragraphs is mostly an insert, and must earn its place.
+    """Blend each path's score with what reaches it from the best path.
+
+    Parts of a text simply share in that. A box of its own is often an insert, and a series of small
+    boxes a list of comments or teasers, so their own scores count as much.
+    """
+    around_best, reach, boxes = _lineage(best), _reach(paths, best), defaultdict(list)
+    for path in (each for each in paths if each.blocks):
+        path.score = (path.score * reach[path]) ** 0.5
+        box = path if path.tag == "div" and best.tag != "div" else _holder(path)
+        if box.tag != "div" or box in around_best:
+            path.score = max(path.score, reach[path])
+        else:
+            is_series = len(path.characters) >= max(2, path.blocks / 2)
+            path.score *= _SERIES_WEIGHT if is_series else 1
+            boxes[box].append(path)
+    for members in boxes.values():
+        score = max(path.score for path in members)
+        for path in members:
+            path.score = score
+
+
+def _reach(paths: list[_Path], best: _Path) -> dict[_Path, float]:
+    """The best score, discounted by the steps up and down the tree that lead to each path."""
+    reach, path, is_repeated = {best: best.score}, best, len(best.characters) > 1
     article = _holder(best)
+    while above := path.parent:
+        is_section = is_repeated and path is article and above.tag != "body"
+        is_same_text = path.is_part or path.in_article or is_section
+        reach[above], path = reach[path] * (1 if is_same_text else _STEP_UP), above
     for path in paths:
-        if path.tag == "div" and best.tag != "div" and path is not article:
-            path.score = (path.score * path.own_score) ** 0.5
+        if path not in reach:
+            reach[path] = _STEP_DOWN * reach[path.parent]
+    return reach
 
 
 def _holder(path: _Path) -> _Path:
-    while path.tag in _PARTS:
+    while path.is_part:
         path = path.parent
     return path
 
 
-def _encloses(outer: _Path, path: _Path) -> bool:
-    while path.depth > outer.depth:
+def _lineage(path: _Path | None) -> set[_Path]:
+    """A path and all that it continues."""
+    found = set()
+    while path:
+        found.add(path)
         path = path.parent
-    return path is outer
+    return found
 
 
 def _is_content(text: _Text, cutoff: float) -> bool:

@@ -29,9 +29,10 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 
 @dataclass(frozen=True)
 class Markup:
-    """A start tag's first class, its marks of page furniture, and what else it announces."""
+    """A start tag's first class and id, its marks of page furniture, and what else it announces."""
 
     style_class: str
+    identifier: str
     furniture: frozenset[str]
     is_hidden: bool
     is_link: bool
@@ -52,6 +53,7 @@ def read_markup(tag: str, attributes: str) -> Markup:
     is_invisible = bool(_INVISIBLE_STYLE.search(values.get("style", "")))
     return Markup(
         style_class=classes[0] if classes else "",
+        identifier=values.get("id", ""),
         furniture=furniture,
         is_hidden=is_invisible or "hidden" in values or values.get("aria-hidden") == "true",
         is_link=tag == "a" and "href" in values,

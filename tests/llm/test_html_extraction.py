@@ -42,6 +42,7 @@ LAYOUTS = {
     f"<div>{COMMENTS}</div><div>{NOTE}</div>",
     "meaningless names": f"<div class=c1>{NOTE}</div><div class=c2><div class=c3><h2>Title</h2>"
     f"{BODY}</div><div class=c4>{NOTE}{LINKS}</div></div><div class=c5>{NOTE}</div>",
+    "comments inside": f"<div id=a>{NOTE}</div><div id=b><h1>Title</h1>{BODY}<div>{COMMENTS}</div>",
     "table": f"<table><tr><td>{LINKS}{NOTE}<td><h1>Title</h1>{BODY}<tr><td>{NOTE}</table>",
     "wrapped": f"<form><div class=content-sidebar-wrap><div class=entry><h1>Title</h1>{BODY}</div>"
     f"<div class=sidebar>{NOTE}</div></div></form>",
@@ -54,6 +55,22 @@ def test_only_the_article_is_extracted(layout):
     assert main_text(f"{head}<body class=has-sidebar>{LAYOUTS[layout]}</body></html>") == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "body",
+    [
+        "<div>{}</div><h2>Next</h2><div>{}</div><div>End.</div>",
+        "{}<br><br>Next<br><br>{}<br>\n<br>End.",
+        "<div><p>{}</p></div><div><h2>Next</h2><p>{}</p></div><div><p>End.</p></div>",
+        "<section><p>{}</p></section><section><h2>Next</h2><p>{}<p>End.</section>",
+    ],
+    ids=["boxes", "breaks", "wrapped", "sections"],
+)
+def test_paragraphs_are_found_however_they_are_marked_up(body):
+    article, aside = body.format(FIRST, SECOND), f"<div>{sentences('aside', 1)}</div>"
+    page = f"<html><body>{aside}{LINKS}<div id=k4>{article}</div>{aside}<div>{NOTE}</div>"
+    assert main_text(page) == f"{FIRST}\nNext\n{SECOND}\nEnd."
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
