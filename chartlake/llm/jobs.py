@@ -14,9 +14,9 @@ from chartlake.llm.decontamination import find_contamination
 from chartlake.llm.html_extraction import extract_articles
 from chartlake.llm.language_model import score_documents
 from chartlake.llm.near_duplicates import group_near_duplicates
-from chartlake.llm.quality import judge_quality, train_quality_model
+from chartlake.llm.quality import QualityModel, judge_quality, train_quality_model
 from chartlake.llm.sharding import assign_shards
-from chartlake.llm.site_quality import pool_by_site
+from chartlake.llm.site_quality import pool_by_site, site_of
 from chartlake.llm.url_filter import ALLOW, BLOCK, judge_urls
 from chartlake.operators.ranking import number_rows
 from chartlake.sources.inputs import spread, table_path
@@ -115,6 +115,13 @@ def site_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pool_by_site(judged.withColumns({"host": F.col("source"), "path": F.col("lang")}))
 
 
+def page_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's probability of being good, given its article and its URL's host and path."""
+    judged = judge_quality(article_texts(spark, data_dir), _quality_model(spark, data_dir))
+    placed = judged.withColumns({"doc_id": F.col("page_id"), **site_of(F.col("url"))})
+    return pool_by_site(placed).withColumnRenamed("doc_id", "page_id")
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages in a new scratch folder, and report what its records hold of each."""
     folder = new_folder(spark)
@@ -147,7 +154,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(spread(read_corpus_table(spark, data_dir, "documents")), held_out)
 
 
+def _quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    tables = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return train_quality_model(*tables)
+
+
 def _judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    documents = read_corpus_table(spark, data_dir, "documents")
-    model = train_quality_model(documents, read_corpus_table(spark, data_dir, "labels"))
-    return judge_quality(spread(documents), model)
+    documents = spread(read_corpus_table(spark, data_dir, "documents"))
+    return judge_quality(documents, _quality_model(spark, data_dir))

@@ -15,6 +15,7 @@ TABLE_OF_JOB = {
     jobs.near_duplicate_groups: "documents",
     jobs.quality_verdicts: "documents",
     jobs.site_quality_verdicts: "documents",
+    jobs.page_quality_verdicts: "pages",
     jobs.archived_pages: "pages",
     jobs.contamination_report: "documents",
     jobs.article_texts: "pages",
