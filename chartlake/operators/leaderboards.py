@@ -11,6 +11,7 @@ from chartlake.operators.gold import GoldTable
 from chartlake.operators.joins import as_lookup, join_on
 from chartlake.operators.ranking import first_rows, first_rows_per_group, number_rows
 from chartlake.operators.silver import with_null_for_empty_region
+from chartlake.sources.scratch import materialise
 
 # What is asked about regions, and the column of the regional Gold table that answers it.
 _REGION_QUESTIONS = {
@@ -142,7 +143,7 @@ def category_places(silver: DataFrame) -> DataFrame:
 
     This needs Silver: neither distinct counts nor averages can be rolled up from Gold's regions.
     """
-    totals = (
+    totals = materialise(
         silver.where(F.isnotnull("category_id"))
         .groupBy("category_id")
         .agg(
@@ -151,7 +152,11 @@ def category_places(silver: DataFrame) -> DataFrame:
             F.try_divide(F.sum("view_count"), F.count("view_count")).alias("avg_views_per_row"),
         )
     )
-    placed = totals
-    for place, measure in _CATEGORY_PLACES.items():
-        placed = number_rows(placed, [F.desc_nulls_last(measure), F.asc("category_id")], place)
-    return placed.select(*totals.columns, *_CATEGORY_PLACES)
+    # The three rankings are numbered as one list, in which every category stands three times.
+    ranking = F.col("ranking")
+    entries = totals.withColumn("ranking", F.explode(F.lit(list(_CATEGORY_PLACES))))
+    measures = [F.when(ranking == name, F.col(by)) for name, by in _CATEGORY_PLACES.items()]
+    numbered = number_rows(entries, [ranking, *map(F.desc_nulls_last, measures), "category_id"])
+    place = (F.col("place") - 1) % max(totals.count(), 1) + 1
+    places = (F.max(F.when(ranking == name, place)).alias(name) for name in _CATEGORY_PLACES)
+    return numbered.groupBy(*totals.columns).agg(*places)
