@@ -50,10 +50,10 @@ class Journal:
             self._move_additions()
             for load_id in self.unfinished_loads():
                 filesystem.touch(self._spark, self._load_marker(load_id))
-            filesystem.move(self._spark, {self._staged(_ADDING): self._staged(_DONE)})
+            self._close(_ADDING)
         elif self._is_marked(_REPLACING):
             self.target.replace_partitions(self._replacements())
-            filesystem.move(self._spark, {self._staged(_REPLACING): self._staged(_DONE)})
+            self._close(_REPLACING)
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Store the rows in place of the partitions they fall into, or of an unpartitioned whole.
@@ -97,14 +97,18 @@ class Journal:
         return [name.removeprefix(_LOAD_PREFIX) for name in names if name.startswith(_LOAD_PREFIX)]
 
     def changed_at(self) -> int:
-        """When the last change was staged, in milliseconds since 1970; 0 if there was none."""
-        return filesystem.modified_at(self._spark, filesystem.join(self.path, "changed"))
+        """When the last change was made, in milliseconds since 1970; 0 if there was none."""
+        markers = (f"{self.path}/changed", self._staged(_ADDING), self._staged(_REPLACING))
+        return max(filesystem.modified_at(self._spark, marker) for marker in markers)
 
     def _commit(self, kind: str) -> None:
         filesystem.touch(self._spark, self._staged(kind))
-        filesystem.touch(self._spark, filesystem.join(self.path, "changed"))
         self.recover()
 
+    def _close(self, kind: str) -> None:
+        filesystem.touch(self._spark, f"{self.path}/changed")
+        filesystem.move(self._spark, {self._staged(kind): self._staged(_DONE)})
+
     def _move_additions(self) -> None:
         """Move each staged file into its partition, with its load in front of its name."""
         depth, moves = len(self._additions.folders), {}
