@@ -19,6 +19,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
         "local[*]",
         {
+            # The tests' queries are too short for the optimising compiler to pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.memory": "2g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.session.timeZone": "America/New_York",
