@@ -7,7 +7,7 @@ import pytest
 from chartlake import schemas
 from chartlake.operators import conversion
 from chartlake.operators.joins import broadcast_if_small
-from chartlake.plans import gate, inspection, rankings, silver, trends
+from chartlake.plans import dated, gate, inspection, rankings, silver, trends
 from chartlake.sources.inputs import read_bronze, read_dated, read_for_parsing
 from chartlake.sources.stores import dated_silver
 from tests.tables import json_file, write_table
@@ -104,7 +104,7 @@ def test_raw_text_is_shuffled_only_if_few_tasks_could_read_it(
 
 def test_touched_days_prune_folders(spark, lake, odd_dir, plan_of):
     days, rows = dated_silver(lake).target, read_dated(spark, odd_dir)
-    days.replace(rows)
+    dated.store_by_day(spark, odd_dir, lake)
     plan = plan_of(days.read().where(days.in_partitions_of(rows)))
     assert re.search(r"PartitionFilters: \[.* IN \(", plan) and "DataFilters: []" in plan
 
