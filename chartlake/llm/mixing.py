@@ -113,7 +113,8 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     tokens give nothing. Repeated rows count as separate documents. No documents give an empty mix.
     """
     sources = as_table(_targets(sizes, weights, recipe))
-    schedule = _schedule(sources, recipe)
+    # Unless it is stored, Spark takes the schedule to be as small as the counts that it grows from.
+    schedule = as_table(_schedule(sources, recipe))
     return Mix(sizes, sources, _join_blocks(schedule, _pack(sizes, recipe), recipe))
 
 
@@ -166,7 +167,9 @@ def _schedule(sources: DataFrame, recipe: Recipe) -> DataFrame:
     quota = _quotient(wanted, size) * per_epoch + _quotient(wanted % size + length - 1, length)
     quotas = sources.where(wanted > 0).withColumn("quota", quota)
 
-    counts = _source_counts(quotas, recipe).repartition("shard")
+    # A stated number of tasks keeps Spark from merging these few rows, which become many.
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = _source_counts(quotas, recipe).repartition(tasks, "shard")
     draws = counts.withColumn("draw", F.explode(F.sequence("first_draw", F.col("end_draw") - 1)))
     epoch, turn = _quotient(F.col("draw"), per_epoch), F.col("draw") % per_epoch
     interleaved = F.xxhash64(F.lit(recipe.seed), "source", "draw")
