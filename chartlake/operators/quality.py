@@ -151,8 +151,7 @@ def detailed_results(
 
 
 def _figures(**values: object) -> Column:
-    fields = (F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in CHECK_FIGURES)
-    return F.struct(*fields)
+    return F.struct(*(F.lit(values.get(name)) for name in CHECK_FIGURES.names)).cast(CHECK_FIGURES)
 
 
 def _null_figures(thresholds: Thresholds) -> Column:

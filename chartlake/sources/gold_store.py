@@ -6,6 +6,7 @@ that moment readers get the staged tables, until they have taken the place of th
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -65,7 +66,8 @@ def _switch(lake: Lake, table: GoldTable) -> None:
 def _take_over(lake: Lake, table: GoldTable) -> None:
     current, settled = storage(lake, table), _settled(lake, table)
     if current.path != settled.path:
-        settled.replace(current.read())
+        # The staged files are already gathered by region, so they are copied without a shuffle.
+        replace(settled, partition_by=(), outer=settled.partition_by).replace(current.read())
         lake.register_table(table.name, settled)
 
 

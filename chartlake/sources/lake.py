@@ -117,10 +117,10 @@ class Lake:
 
     def drop_table(self, name: str) -> None:
         """Remove a table, or a view of its name, from the catalog if it is there."""
-        catalog, qualified = self.spark.catalog, self.qualified(name)
-        if catalog.tableExists(qualified):
-            kind = "VIEW" if catalog.getTable(qualified).tableType == "VIEW" else "TABLE"
-            self.spark.sql(f"DROP {kind} {qualified}")
+        if self.spark.catalog.tableExists(self.qualified(name)):
+            views = self.spark.sql(f"SHOW VIEWS IN {quote_name(self.database)}").collect()
+            is_view = any(view.viewName == name and not view.isTemporary for view in views)
+            self.spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {self.qualified(name)}")
 
     def replace_view(self, name: str, selects: Iterable[str]) -> None:
         """Define a view as all rows of the given SELECT statements."""

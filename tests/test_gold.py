@@ -176,6 +176,21 @@ def test_sql_finds_tables_that_an_earlier_session_stored(spark, lake, views_by_r
     assert spark.catalog.currentDatabase() == "default"
 
 
+def test_the_validation_suite_reads_silver_twice(spark, lake, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    rows = frame(spark, sound_observations(10))
+    silver = rows.mapInArrow(counted, rows.schema)
+    monkeypatch.setattr(validation, "unified_view", lambda *_: silver)
+    validation.validation_suite(spark, "unused", lake).collect()
+    assert reads.value == 2 * 10
+
+
 def test_the_validation_suite_stores_each_whole_result(spark, lake, views_by_region, odd_dir):
     validation.validation_suite(spark, views_by_region(FR=1), lake)
     validation.validation_suite(spark, odd_dir, lake)
