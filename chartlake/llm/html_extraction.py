@@ -23,7 +23,7 @@ from chartlake.llm.html_markup import Markup, read_markup
 THRESHOLD = 0.5
 # The share of a score that is left after each step up or down the tree of paths.
 _STEP_UP, _STEP_DOWN = 0.3, 0.97
-# What a score is multiplied by inside an article or main element, and beside the headline.
+# What a score is multiplied by inside the one article or main element, and beside the headline.
 _LANDMARK_WEIGHT, _HEADLINE_WEIGHT = 100, 4
 _SERIES_WEIGHT = 0.6
 _MAX_LINK_SHARE = 0.6
@@ -140,14 +140,21 @@ def _contexts(elements: list[Element], blocks: list[Block]) -> tuple[list[_Conte
                 outer.in_main or markup.is_main,
             )
         )
+    # Among several articles most are teasers or comments, and the mark says nothing.
+    shown = (each for each in zip(markups, contexts, strict=True) if not each[1].is_excluded)
+    if len(articles := [context.path for markup, context in shown if markup.is_article]) > 1:
+        for path in articles:
+            path.weight = 1
     return contexts, list(paths.values())
 
 
 def _step_name(element: Element, markup: Markup, above: _Path, holds_blocks: bool) -> str | int:
     """What tells an element's step in a path from those of its siblings with the same tag.
 
-    That is its class, or a holder's id. The unnamed regions of a page go by their position.
+    That is its class, or a holder's id. Articles and unnamed regions go by their position.
     """
+    if markup.is_article:
+        return element.number
     if markup.style_class or element.tag not in ("div", "td"):
         return markup.style_class
     if above.tag == "body":
@@ -221,7 +228,7 @@ def _smooth(paths: list[_Path], best: _Path) -> None:
     for path in (each for each in paths if each.blocks):
         path.score = (path.score * reach[path]) ** 0.5
         box = path if path.tag == "div" and best.tag != "div" else _holder(path)
-        if box.tag != "div" or box in around_best:
+        if box.tag != "div" or box in around_best or path.tag == "h1":
             path.score = max(path.score, reach[path])
         else:
             is_series = len(path.characters) >= max(2, path.blocks / 2)

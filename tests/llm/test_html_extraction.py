@@ -43,6 +43,8 @@ LAYOUTS = {
     "meaningless names": f"<div class=c1>{NOTE}</div><div class=c2><div class=c3><h2>Title</h2>"
     f"{BODY}</div><div class=c4>{NOTE}{LINKS}</div></div><div class=c5>{NOTE}</div>",
     "comments inside": f"<div id=a>{NOTE}</div><div id=b><h1>Title</h1>{BODY}<div>{COMMENTS}</div>",
+    "teasers": f"<div><div class=t1><h1>Title</h1></div>{BODY}</div>"
+    f"<div><article>{NOTE}</article><article>{NOTE}</article></div>",
     "table": f"<table><tr><td>{LINKS}{NOTE}<td><h1>Title</h1>{BODY}<tr><td>{NOTE}</table>",
     "wrapped": f"<form><div class=content-sidebar-wrap><div class=entry><h1>Title</h1>{BODY}</div>"
     f"<div class=sidebar>{NOTE}</div></div></form>",
