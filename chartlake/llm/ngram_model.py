@@ -1,12 +1,11 @@
 """Logistic regression on hashed word and character n-grams, with calibrated probabilities."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 from chartlake.llm.arrays import mix, offsets_of, owners_of, run_starts
-from chartlake.llm.batches import chunks
 from chartlake.llm.words import split_words
 
 WORD_GRAMS = (1, 2)
@@ -16,7 +15,7 @@ _HASH_BITS = 18
 _FEATURE_BITS = _HASH_BITS + 2
 N_FEATURES = 1 << _FEATURE_BITS
 # With the number of its text, a feature fills 32 bits, which sort twice as fast as 64.
-_MAX_TEXTS = 1 << (32 - _FEATURE_BITS)
+MAX_TEXTS = 1 << (32 - _FEATURE_BITS)
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _WORD_PRESENCE = np.float32(0.1)
 
@@ -71,30 +70,8 @@ def featurize(texts: Sequence[bytes]) -> Features:
     counts by the square root of its share. The first feature of each kind is no n-gram, but the
     share of that kind's n-grams which repeat an earlier one.
     """
-    parts = [_featurize_chunk(chunk) for chunk in chunks(texts, max_texts=_MAX_TEXTS)]
-    return Features(*map(np.concatenate, zip(*parts or [_featurize_chunk([])], strict=True)))
-
-
-def train(features: Features, labels: np.ndarray, default: float) -> Classifier:
-    """Fit a classifier to boolean labels, and calibrate it on cross-validated scores (Platt, 1999).
-
-    With too few examples of either label to cross-validate, every text gets ``default``.
-    """
-    if min(labels.sum(), (~labels).sum()) < _FOLDS:
-        return Classifier(np.zeros(N_FEATURES, np.float32), float(np.log(default / (1 - default))))
-    folds = np.empty(len(labels), dtype=int)
-    folds[np.argsort(labels, kind="stable")] = np.arange(len(labels)) % _FOLDS
-    scores, weights, bias = np.zeros(len(labels)), np.zeros(N_FEATURES), 0.0
-    for fold in range(_FOLDS):
-        held = folds == fold
-        model = _fit(features.rows(~held), labels[~held])
-        scores[held] = features.rows(held).times(model.weights) + model.bias
-        weights, bias = weights + model.weights / _FOLDS, bias + model.bias / _FOLDS
-    slope, intercept = _calibrate(scores, labels)
-    return Classifier((slope * weights).astype(np.float32), slope * bias + intercept)
-
-
-def _featurize_chunk(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    if len(texts) > MAX_TEXTS:
+        raise ValueError(f"At most {MAX_TEXTS} texts can be featurized at once")
     words, grams = split_words(texts), []
     for width in WORD_GRAMS:
         firsts, hashes = words.windows(width)
@@ -112,7 +89,29 @@ def _featurize_chunk(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np
     values = np.insert(values, heads, 1 - varieties / totals)
     distinct = np.insert(distinct, heads, distinct[heads] >> _HASH_BITS << _HASH_BITS)
     sizes = np.diff(np.searchsorted(distinct >> _FEATURE_BITS, np.arange(len(texts) + 1)))
-    return sizes, (distinct & (N_FEATURES - 1)).view(np.int32), values
+    return Features(sizes, (distinct & (N_FEATURES - 1)).view(np.int32), values)
+
+
+def train(parts: Sequence[Features], labels: np.ndarray, default: float) -> Classifier:
+    """Fit a classifier, and calibrate it on cross-validated scores (Platt, 1999).
+
+    Each row of the parts has the label 0 or 1, or NaN if it is not to be used. With too few
+    examples of either label to cross-validate, every text gets ``default``.
+    """
+    classes = [np.flatnonzero(labels == label) for label in (0, 1)]
+    if min(map(len, classes)) < _FOLDS:
+        return Classifier(np.zeros(N_FEATURES, np.float32), float(np.log(default / (1 - default))))
+    known, folds = np.concatenate(classes), np.full(len(labels), -1)
+    folds[known] = np.arange(len(known)) % _FOLDS
+    scores, weights, bias = np.zeros(len(labels)), np.zeros(N_FEATURES, np.float32), 0.0
+    for fold in range(_FOLDS):
+        held = folds == fold
+        model = _fit(parts, np.where(held, np.nan, labels))
+        sums = [part.times(model.weights) for part in _chosen_rows(parts, held)]
+        scores[held] = np.concatenate(sums) + model.bias
+        weights, bias = weights + model.weights / _FOLDS, bias + model.bias / _FOLDS
+    slope, intercept = _calibrate(scores[known], labels[known] == 1)
+    return Classifier(float(slope) * weights, slope * bias + intercept)
 
 
 def _keys(kind: int, owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -134,35 +133,46 @@ def _character_grams(texts: Sequence[bytes]) -> list[tuple[np.ndarray, np.ndarra
     return grams
 
 
-def _fit(features: Features, labels: np.ndarray) -> Classifier:
-    """Ridge logistic regression on the scaled features."""
-    scales = _feature_scales(features, labels)
-    used = scales != 0
-    entries = np.flatnonzero(used[features.columns])
-    columns = features.columns[entries]
-    scaled = Features(
-        sizes=np.diff(np.searchsorted(entries, offsets_of(features.sizes))),
-        columns=(np.cumsum(used) - 1)[columns],
-        values=features.values[entries] * scales[columns],
-    )
-    solution = _logistic_regression(scaled, used.sum(), labels, _PENALTY)
+def _chosen_rows(parts: Sequence[Features], chosen: np.ndarray) -> Iterator[Features]:
+    """The rows that a mask selects, part by part, so that they are never all copied at once."""
+    masks = np.split(chosen, np.cumsum([len(part.sizes) for part in parts]))
+    return map(Features.rows, parts, masks)
+
+
+def _fit(parts: Sequence[Features], labels: np.ndarray) -> Classifier:
+    """Ridge logistic regression on the scaled features of the labelled rows."""
+    scales, known = _feature_scales(parts, labels), np.isin(labels, (0, 1))
+    used = np.flatnonzero(scales)
+
+    def scaled(part: Features) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        factors = scales[part.columns]
+        entries = np.flatnonzero(factors)
+        sizes = np.diff(np.searchsorted(entries, offsets_of(part.sizes)))
+        columns = np.searchsorted(used, part.columns[entries]).astype(np.int32)
+        return sizes, columns, part.values[entries] * factors[entries]
+
+    features = Features(*map(np.concatenate, zip(*map(scaled, _chosen_rows(parts, known)))))
+    solution = _logistic_regression(features, len(used), labels[known], _PENALTY)
     scales[used] *= solution[:-1]
     return Classifier(scales, solution[-1])
 
 
-def _feature_scales(features: Features, labels: np.ndarray) -> np.ndarray:
+def _feature_scales(parts: Sequence[Features], labels: np.ndarray) -> np.ndarray:
     """Each n-gram's log-count ratio (Wang and Manning, 2012), shrunk to 0 unless it beats chance.
 
     That lets a few telling words be learned from few examples.
     """
-    texts, shares = np.bincount(features.columns), np.array([[labels.mean()], [1 - labels.mean()]])
-    seen = np.flatnonzero(texts)
-    ones = np.bincount(features.rows(labels).columns, minlength=len(texts))[seen]
-    observed = np.stack([ones, texts[seen] - ones])
-    deviance = 2 * observed * np.log(np.maximum(observed, 1) / (shares * texts[seen]))
+    texts = np.zeros((2, N_FEATURES), dtype=np.int32)
+    for label in (0, 1):
+        for part in _chosen_rows(parts, labels == label):
+            np.add.at(texts[label], part.columns, np.int32(1))
+    seen = np.flatnonzero(texts[0] + texts[1] > 1)
+    observed, share = texts[:, seen].astype(np.float32), np.nanmean(labels)
+    shares = np.array([[1 - share], [share]], dtype=np.float32)
+    deviance = 2 * observed * np.log(np.maximum(observed, 1) / (shares * observed.sum(axis=0)))
     excess = np.sqrt(np.maximum(deviance.sum(axis=0), 0)) / _CHANCE_DEVIATIONS - 1
-    rates, scales = observed / shares + _IMAGINED_TEXTS, np.zeros(N_FEATURES)
-    scales[seen] = np.log(rates[0] / rates[1]) * np.sqrt(np.maximum(excess, 0))
+    rates, scales = observed / shares + _IMAGINED_TEXTS, np.zeros(N_FEATURES, dtype=np.float32)
+    scales[seen] = np.log(rates[1] / rates[0]) * np.sqrt(np.maximum(excess, 0))
     scales[:: 1 << _HASH_BITS] = 1
     return scales
 

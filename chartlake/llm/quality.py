@@ -4,17 +4,16 @@ The classifiers learn from a bounded sample of the labelled documents. Every doc
 counted and scored in one pass over Arrow batches, without a shuffle.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.llm import ngram_model
 from chartlake.llm.arrays import GOLDEN, run_starts
-from chartlake.llm.batches import map_texts, utf8
+from chartlake.llm.batches import chunks, map_texts, utf8
 from chartlake.llm.frames import lookup, with_fields
 from chartlake.llm.words import WHITE_SPACE, Words, split_words
 
@@ -63,16 +62,14 @@ def train_quality_model(
     other, are not used. With fewer than three examples of either class, a classifier passes all.
     """
     sample = _training_sample(documents, labels, max_rows, max_bytes).collect()
-    features = ngram_model.featurize([row.text for row in sample])
-
-    def classifier(name: str, usable: Callable[[Row], bool]) -> ngram_model.Classifier:
-        known = np.array([row[name] is not None and usable(row) for row in sample], dtype=bool)
-        values = np.array([row[name] == 1 for row in sample], dtype=bool)
-        return ngram_model.train(features.rows(known), values[known], _UNTRAINED[name])
-
+    parts = [ngram_model.featurize(chunk) for chunk in chunks(row.text for row in sample)]
+    quality, toxic = (np.array([row[name] for row in sample], dtype=float) for name in _UNTRAINED)
     # Junk goes anyway, and has often lost the very words that it was labelled toxic for.
-    toxic = classifier("toxic", lambda row: row.quality != 0)
-    return QualityModel(classifier("quality", lambda _: True), toxic)
+    toxic[quality == 0] = np.nan
+    return QualityModel(
+        ngram_model.train(parts, quality, _UNTRAINED["quality"]),
+        ngram_model.train(parts, toxic, _UNTRAINED["toxic"]),
+    )
 
 
 def judge_quality(
