@@ -92,11 +92,14 @@ def featurize(texts: Sequence[bytes]) -> Features:
     return Features(sizes, (distinct & (N_FEATURES - 1)).view(np.int32), values)
 
 
-def train(parts: Sequence[Features], labels: np.ndarray, default: float) -> Classifier:
+def train(
+    parts: Sequence[Features], labels: np.ndarray, stands_for: np.ndarray, default: float
+) -> Classifier:
     """Fit a classifier, and calibrate it on cross-validated scores (Platt, 1999).
 
-    Each row of the parts has the label 0 or 1, or NaN if it is not to be used. With too few
-    examples of either label to cross-validate, every text gets ``default``.
+    Each row of the parts has the label 0 or 1, or NaN if it is not to be used, and ``stands_for``
+    so many texts; the probabilities are for all of those. With too few examples of either label to
+    cross-validate, every text gets ``default``.
     """
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
     if min(map(len, classes)) < _FOLDS:
@@ -111,7 +114,8 @@ def train(parts: Sequence[Features], labels: np.ndarray, default: float) -> Clas
         scores[held] = np.concatenate(sums) + model.bias
         weights, bias = weights + model.weights / _FOLDS, bias + model.bias / _FOLDS
     slope, intercept = _calibrate(scores[known], labels[known] == 1)
-    return Classifier(float(slope) * weights, slope * bias + intercept)
+    prior_shift = np.log(stands_for[classes[1]].mean() / stands_for[classes[0]].mean())
+    return Classifier(float(slope) * weights, slope * bias + intercept + prior_shift)
 
 
 def _keys(kind: int, owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:

@@ -4,11 +4,12 @@ The classifiers learn from a bounded sample of the labelled documents. Every doc
 counted and scored in one pass over Arrow batches, without a shuffle.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.llm import ngram_model
@@ -16,6 +17,8 @@ from chartlake.llm.arrays import GOLDEN, run_starts
 from chartlake.llm.batches import chunks, map_texts, utf8
 from chartlake.llm.frames import lookup, with_fields
 from chartlake.llm.words import WHITE_SPACE, Words, split_words
+from chartlake.operators.joins import join_on
+from chartlake.sources.scratch import as_table
 
 MAX_TRAINING_ROWS = 4000
 MAX_TRAINING_BYTES = 6 * 1024 * 1024
@@ -57,19 +60,21 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``quality``, ``toxic``: 0 or 1) covers.
 
-    The sample is chosen by a hash of the id, so reruns agree. It holds at most ``max_rows`` whole
-    texts of at most ``max_bytes`` together. Null labels, and labels of one id that contradict each
-    other, are not used. With fewer than three examples of either class, a classifier passes all.
+    The sample holds at most ``max_rows`` whole texts of at most ``max_bytes`` together. It takes
+    about equally many clean, junk and toxic ones, so that the rare kinds are learned well, and it
+    takes them by a hash of the id, so that reruns agree. Null labels, and labels of one id that
+    contradict each other, are not used. With under three examples of a class, all texts pass.
     """
     sample = _training_sample(documents, labels, max_rows, max_bytes).collect()
     parts = [ngram_model.featurize(chunk) for chunk in chunks(row.text for row in sample)]
-    quality, toxic = (np.array([row[name] for row in sample], dtype=float) for name in _UNTRAINED)
-    # Junk goes anyway, and has often lost the very words that it was labelled toxic for.
-    toxic[quality == 0] = np.nan
-    return QualityModel(
-        ngram_model.train(parts, quality, _UNTRAINED["quality"]),
-        ngram_model.train(parts, toxic, _UNTRAINED["toxic"]),
-    )
+    drawn = Counter((row.quality, row.toxic) for row in sample)
+    stands_for = np.array([row.alike / drawn[row.quality, row.toxic] for row in sample])
+
+    def classifier(name: str) -> ngram_model.Classifier:
+        values = np.array([row[name] for row in sample], dtype=float)
+        return ngram_model.train(parts, values, stands_for, _UNTRAINED[name])
+
+    return QualityModel(classifier("quality"), classifier("toxic"))
 
 
 def judge_quality(
@@ -99,12 +104,24 @@ def judge_quality(
 def _training_sample(
     documents: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int
 ) -> DataFrame:
-    agreed = labels.groupBy("doc_id").agg(
-        *(F.when(F.min(name) == F.max(name), F.min(name)).alias(name) for name in _UNTRAINED)
+    def agreed(name: str) -> Column:
+        is_clear = (F.min(name) == F.max(name)) & F.min(name).isin(0, 1)
+        return F.when(is_clear, F.min(name)).alias(name)
+
+    names = list(_UNTRAINED)
+    # Junk goes anyway, and has often lost the very words that it was labelled toxic for.
+    toxic = F.when(~F.col("quality").eqNullSafe(0), F.col("toxic"))
+    usable = as_table(
+        labels.groupBy("doc_id")
+        .agg(*map(agreed, names))
+        .withColumn("toxic", toxic)
+        .dropna(how="all", subset=names)
+        .join(documents.select("doc_id"), "doc_id", "left_semi")
     )
-    usable = agreed.dropna(how="all", subset=list(_UNTRAINED))
-    order = F.xxhash64("doc_id")
-    chosen = usable.join(documents.select("doc_id"), "doc_id", "left_semi").orderBy(order)
+    # Two labels of three values each make at most nine kinds.
+    kinds = F.broadcast(usable.groupBy(*names).agg(F.count("*").alias("alike")))
+    order = F.pmod(F.xxhash64("doc_id"), F.lit(2**53)).cast("double") * F.col("alike")
+    chosen = join_on(usable, kinds, names, "inner").orderBy(order)
     texts = documents.select("doc_id", utf8("text").alias("text"))
     # One huge text must not use up the bytes of the whole sample.
     sample = (
