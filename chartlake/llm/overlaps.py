@@ -21,6 +21,7 @@ from chartlake.sources.scratch import as_table
 
 BLOCK_SHINGLES = 500_000
 BLOCK_SETS = 1000
+_SMALLEST_BLOCK = 0.1
 _MATRIX_COLUMNS = 2048
 
 Number = TypeVar("Number", Column, np.ndarray)
@@ -88,10 +89,13 @@ def _tiles(entries: DataFrame, percent: int, block_shingles: int) -> DataFrame:
     loads = entries.groupBy("neighbourhood", "component").agg(
         F.sum(load).alias("load"), F.min("size").alias("smallest")
     )
+    # Few outsiders are cheap to copy, so the family is then cut finer and shared among more tasks.
+    others = F.sum("load") - F.max("load")
+    family_block = F.least(F.greatest(others, F.lit(_SMALLEST_BLOCK)), F.lit(1.0))
     layouts = loads.groupBy("neighbourhood").agg(
         F.max_by("component", "load").alias("family"),
-        F.ceil(F.max("load")).alias("family_blocks"),
-        F.ceil(F.sum("load") - F.max("load")).alias("other_blocks"),
+        F.ceil(F.max("load") / family_block).alias("family_blocks"),
+        F.ceil(others).alias("other_blocks"),
         F.min("smallest").alias("smallest"),
     )
     family_blocks, other_blocks = F.col("family_blocks"), F.col("other_blocks")
