@@ -5,7 +5,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -15,6 +15,7 @@ from chartlake.llm.arrays import offsets_of
 # A chunk's working arrays are some tens of times its size, and are fastest if they fit a cache.
 CHUNK_BYTES = 256 * 1024
 CHUNK_TEXTS = 4096
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 1024 * 1024
 
 TextFunction = Callable[[list[bytes]], Mapping[str, Any]]
 
@@ -46,7 +47,11 @@ def map_texts(
     """A struct of ``fields`` for each text, computed on Arrow batches.
 
     ``function`` gets whole texts as UTF-8, null as empty, and gives each field's values by name.
+    Spark's default batch is far larger than a chunk, and is held in the JVM as well as in Python,
+    so a session that has not chosen a batch size is given a smaller one.
     """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, str(_BATCH_BYTES)))
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(schema))
 
