@@ -1,19 +1,24 @@
 """Logistic regression on hashed word and character n-grams, with calibrated probabilities."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 from chartlake.llm.arrays import mix, offsets_of, owners_of, run_starts
-from chartlake.llm.words import split_words
+from chartlake.llm.words import WHITE_SPACE, split_words
 
 WORD_GRAMS = (1, 2)
+# The character n-grams that begin a word, which its inflections and compounds have in common.
+STEM_GRAMS = (3, 4, 5, 6, 7)
 CHARACTER_GRAMS = (2, 6)
-# A feature is its kind of n-gram in two bits, followed by this many bits of hash.
+# A feature is its kind of n-gram in three bits, followed by this many bits of hash. The kinds that
+# count by presence come first; stems of all widths are one kind.
 _HASH_BITS = 18
-_FEATURE_BITS = _HASH_BITS + 2
-N_FEATURES = 1 << _FEATURE_BITS
+_FEATURE_BITS = _HASH_BITS + 3
+_FEATURE_MASK = (1 << _FEATURE_BITS) - 1
+_PRESENCE_KINDS = len(WORD_GRAMS) + 1
+N_FEATURES = (_PRESENCE_KINDS + len(CHARACTER_GRAMS)) << _HASH_BITS
 # With the number of its text, a feature fills 32 bits, which sort twice as fast as 64.
 MAX_TEXTS = 1 << (32 - _FEATURE_BITS)
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -76,7 +81,7 @@ def featurize(texts: Sequence[bytes]) -> Features:
     for width in WORD_GRAMS:
         firsts, hashes = words.windows(width)
         grams.append((words.owners[firsts], mix(hashes) >> (64 - _HASH_BITS)))
-    grams += _character_grams(texts)
+    grams += [_stems(texts), *_character_grams(texts)]
     keys = np.concatenate([_keys(kind, *found) for kind, found in enumerate(grams)])
     keys.sort()
     firsts = np.flatnonzero(run_starts(keys))
@@ -84,12 +89,12 @@ def featurize(texts: Sequence[bytes]) -> Features:
     heads = np.flatnonzero(run_starts(distinct >> _HASH_BITS))
     varieties = np.diff(heads, append=len(distinct))
     totals = np.diff(firsts[heads], append=len(keys)).astype(np.float32)
-    is_word = distinct & (N_FEATURES - 1) < len(WORD_GRAMS) << _HASH_BITS
+    is_word = distinct & _FEATURE_MASK < _PRESENCE_KINDS << _HASH_BITS
     values = np.where(is_word, _WORD_PRESENCE, np.sqrt(counts / np.repeat(totals, varieties)))
     values = np.insert(values, heads, 1 - varieties / totals)
     distinct = np.insert(distinct, heads, distinct[heads] >> _HASH_BITS << _HASH_BITS)
     sizes = np.diff(np.searchsorted(distinct >> _FEATURE_BITS, np.arange(len(texts) + 1)))
-    return Features(sizes, (distinct & (N_FEATURES - 1)).view(np.int32), values)
+    return Features(sizes, (distinct & _FEATURE_MASK).view(np.int32), values)
 
 
 def train(
@@ -123,11 +128,31 @@ def _keys(kind: int, owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return owners.astype(np.uint32) << _FEATURE_BITS | kind << _HASH_BITS | slots
 
 
-def _character_grams(texts: Sequence[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each width, the text and the hash of every so many consecutive code points."""
+def _code_points(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all texts, end to end, and the text of each."""
     decoded = [text.decode(errors="replace") for text in texts]
     points = np.frombuffer("".join(decoded).encode("utf-32-le"), dtype="<u4")
-    owners = owners_of([len(text) for text in decoded]).astype(np.uint32)
+    return points, owners_of([len(text) for text in decoded]).astype(np.uint32)
+
+
+def _stems(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the hash of each word's first code points, in every width that it reaches."""
+    points, owners = _code_points(text.lower() + b" " for text in texts)
+    in_word = ~np.isin(points, list(WHITE_SPACE))
+    places = np.flatnonzero(in_word & run_starts(in_word))
+    rolling, found = np.zeros(len(places), dtype=np.uint32), []
+    for width in range(1, max(STEM_GRAMS) + 1):
+        rolling = (rolling + points[places]) * _MULTIPLIER
+        if width in STEM_GRAMS:
+            found.append((owners[places], rolling >> (32 - _HASH_BITS)))
+        goes_on = in_word[places + 1]
+        places, rolling = places[goes_on] + 1, rolling[goes_on]
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _character_grams(texts: Sequence[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each width, the text and the hash of every so many consecutive code points."""
+    points, owners = _code_points(texts)
     rolling, grams = points * _MULTIPLIER, []
     for width in range(2, max(CHARACTER_GRAMS) + 1):
         rolling = (rolling[:-1] + points[width - 1 :]) * _MULTIPLIER
