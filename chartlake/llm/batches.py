@@ -14,7 +14,7 @@ from chartlake.llm.arrays import offsets_of
 
 # A chunk's working arrays are some tens of times its size, and are fastest if they fit a cache.
 CHUNK_BYTES = 256 * 1024
-CHUNK_TEXTS = 4096
+CHUNK_TEXTS = 2048
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 1024 * 1024
 
 TextFunction = Callable[[list[bytes]], Mapping[str, Any]]

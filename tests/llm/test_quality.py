@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartlake.llm import ngram_model
+from chartlake.llm.batches import chunks
 from chartlake.llm.jobs import read_corpus_table
 from chartlake.llm.quality import judge_quality, train_quality_model
 from tests.llm.corpus import frame, prose
@@ -58,3 +59,8 @@ def test_a_text_has_the_same_features_whatever_is_beside_it():
     assert np.array_equal(alone.columns, among.columns)
     assert np.array_equal(alone.values, among.values)
     assert alone.sizes.tolist() == [len(set(alone.columns))]
+
+
+def test_a_chunk_of_many_tiny_texts_can_be_featurized():
+    parts = [ngram_model.featurize(chunk) for chunk in chunks([b"tiny"] * 10_000)]
+    assert len(set(np.concatenate([part.sizes for part in parts]))) == 1
