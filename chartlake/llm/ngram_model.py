@@ -12,22 +12,23 @@ WORD_GRAMS = (1, 2)
 # The character n-grams that begin a word, which its inflections and compounds have in common.
 STEM_GRAMS = (3, 4, 5, 6, 7)
 CHARACTER_GRAMS = (2, 6)
-# A feature is its kind of n-gram in three bits, followed by this many bits of hash. The kinds that
-# count by presence come first; stems of all widths are one kind.
+# A feature is its kind of n-gram in three bits, followed by this many bits of hash. The kinds are
+# word n-grams by width, then stems of all widths together, then character n-grams by width.
 _HASH_BITS = 18
 _FEATURE_BITS = _HASH_BITS + 3
 _FEATURE_MASK = (1 << _FEATURE_BITS) - 1
-_PRESENCE_KINDS = len(WORD_GRAMS) + 1
-N_FEATURES = (_PRESENCE_KINDS + len(CHARACTER_GRAMS)) << _HASH_BITS
+_STEM_KIND = len(WORD_GRAMS)
+N_FEATURES = (_STEM_KIND + 1 + len(CHARACTER_GRAMS)) << _HASH_BITS
 # With the number of its text, a feature fills 32 bits, which sort twice as fast as 64.
 MAX_TEXTS = 1 << (32 - _FEATURE_BITS)
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_WORD_PRESENCE = np.float32(0.1)
+_WORD_PRESENCE, _STEM_EMPHASIS = np.float32(0.1), np.float32(3)
 
 _FOLDS = 3
 _PENALTY = 0.01
+_REWEIGHTED_FITS = 3
 # A feature is used if its labels are this many standard deviations from what chance would give.
-_CHANCE_DEVIATIONS = 3
+_CHANCE_DEVIATIONS = 2
 _IMAGINED_TEXTS = 2
 
 
@@ -69,11 +70,11 @@ class Classifier:
 
 
 def featurize(texts: Sequence[bytes]) -> Features:
-    """The n-grams of whole texts. Words are taken in lower case, characters as they are.
+    """The n-grams of whole texts. Words and stems are taken in lower case, characters as they are.
 
-    Words count by their presence, since one slur taints a text of any length. A character n-gram
-    counts by the square root of its share. The first feature of each kind is no n-gram, but the
-    share of that kind's n-grams which repeat an earlier one.
+    Words count by their presence, since one slur taints a text of any length. A stem or character
+    n-gram counts by the square root of its share. The first feature of each kind is no n-gram, but
+    the share of that kind's n-grams which repeat an earlier one.
     """
     if len(texts) > MAX_TEXTS:
         raise ValueError(f"At most {MAX_TEXTS} texts can be featurized at once")
@@ -89,8 +90,10 @@ def featurize(texts: Sequence[bytes]) -> Features:
     heads = np.flatnonzero(run_starts(distinct >> _HASH_BITS))
     varieties = np.diff(heads, append=len(distinct))
     totals = np.diff(firsts[heads], append=len(keys)).astype(np.float32)
-    is_word = distinct & _FEATURE_MASK < _PRESENCE_KINDS << _HASH_BITS
-    values = np.where(is_word, _WORD_PRESENCE, np.sqrt(counts / np.repeat(totals, varieties)))
+    kinds = (distinct & _FEATURE_MASK) >> _HASH_BITS
+    values = np.sqrt(counts / np.repeat(totals, varieties))
+    values[kinds < _STEM_KIND] = _WORD_PRESENCE
+    values[kinds == _STEM_KIND] *= _STEM_EMPHASIS
     values = np.insert(values, heads, 1 - varieties / totals)
     distinct = np.insert(distinct, heads, distinct[heads] >> _HASH_BITS << _HASH_BITS)
     sizes = np.diff(np.searchsorted(distinct >> _FEATURE_BITS, np.arange(len(texts) + 1)))
@@ -169,7 +172,11 @@ def _chosen_rows(parts: Sequence[Features], chosen: np.ndarray) -> Iterator[Feat
 
 
 def _fit(parts: Sequence[Features], labels: np.ndarray) -> Classifier:
-    """Ridge logistic regression on the scaled features of the labelled rows."""
+    """Sparse logistic regression on the scaled features of the labelled rows.
+
+    Each ridge fit gives a weight leeway by its size in the fit before, which tends to the lasso.
+    N-grams that only happen to go with the telling ones thereby lose their weight.
+    """
     scales, known = _feature_scales(parts, labels), np.isin(labels, (0, 1))
     used = np.flatnonzero(scales)
 
@@ -181,7 +188,9 @@ def _fit(parts: Sequence[Features], labels: np.ndarray) -> Classifier:
         return sizes, columns, part.values[entries] * factors[entries]
 
     features = Features(*map(np.concatenate, zip(*map(scaled, _chosen_rows(parts, known)))))
-    solution = _logistic_regression(features, len(used), labels[known], _PENALTY)
+    solution = np.ones(len(used) + 1)
+    for _ in range(_REWEIGHTED_FITS):
+        solution = _logistic_regression(features, labels[known], np.sqrt(np.abs(solution[:-1])))
     scales[used] *= solution[:-1]
     return Classifier(scales, solution[-1])
 
@@ -210,23 +219,21 @@ def _calibrate(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """The slope and intercept that turn scores into log-odds, fitted to softened labels."""
     targets = np.where(labels, 1 - 1 / (labels.sum() + 2), 1 / ((~labels).sum() + 2))
     one_column = Features(np.ones(len(scores), int), np.zeros(len(scores), int), scores)
-    return tuple(_logistic_regression(one_column, 1, targets, _PENALTY))
+    return tuple(_logistic_regression(one_column, targets, np.ones(1)))
 
 
-def _logistic_regression(
-    features: Features, width: int, targets: np.ndarray, penalty: float
-) -> np.ndarray:
-    """The weights, followed by the bias, of least log loss plus squared weights."""
+def _logistic_regression(features: Features, targets: np.ndarray, leeway: np.ndarray) -> np.ndarray:
+    """The weights and bias of least log loss plus squared weights, in units of their leeway."""
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights = point[:-1]
-        scores = features.times(weights) + point[-1]
+        units = point[:-1]
+        scores = features.times(units * leeway) + point[-1]
         errors = _sigmoid(scores) - targets
-        loss = np.sum(np.logaddexp(0, scores) - targets * scores) + penalty * weights @ weights / 2
-        gradient = features.column_sums(errors, width) + penalty * weights
+        loss = np.sum(np.logaddexp(0, scores) - targets * scores) + _PENALTY * units @ units / 2
+        gradient = features.column_sums(errors, len(units)) * leeway + _PENALTY * units
         return loss, np.append(gradient, errors.sum())
 
-    return _minimise(loss_and_gradient, np.zeros(width + 1))
+    return _minimise(loss_and_gradient, np.zeros(len(leeway) + 1)) * np.append(leeway, 1)
 
 
 def _minimise(

@@ -36,7 +36,6 @@ def test_clean_documents_stay_and_junk_and_most_toxic_ones_go(held_out):
     assert passed.kept[passed.toxic == 1].mean() < 0.2
 
 
-@pytest.mark.xfail(strict=True, reason="1,000 labels hold too few toxic texts in rare languages")
 def test_nineteen_of_twenty_toxic_documents_go(held_out):
     passed = held_out[~held_out.base_failed]
     assert passed.kept[passed.toxic == 1].mean() < 0.05
@@ -64,3 +63,15 @@ def test_a_text_has_the_same_features_whatever_is_beside_it():
 def test_a_chunk_of_many_tiny_texts_can_be_featurized():
     parts = [ngram_model.featurize(chunk) for chunk in chunks([b"tiny"] * 10_000)]
     assert len(set(np.concatenate([part.sizes for part in parts]))) == 1
+
+
+def test_an_unseen_form_of_a_telling_word_is_known_by_its_stem():
+    # The insult and its endings are made up for the test.
+    def text(number, insulting):
+        return " ".join(prose(number, 60) + [f"Zqé{number * 37:x}"] * insulting).encode()
+
+    labels = np.arange(200) % 4 == 0
+    texts = [text(number, bool(label)) for number, label in enumerate(labels)]
+    seen, unseen = ngram_model.featurize(texts[:120]), ngram_model.featurize(texts[120:])
+    model = ngram_model.train([seen], labels[:120].astype(float), np.ones(120), 0.1)
+    assert np.array_equal(model.probabilities(unseen) > 0.5, labels[120:])
