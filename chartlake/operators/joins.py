@@ -84,10 +84,15 @@ def as_lookup(rows: DataFrame) -> DataFrame:
 
 def broadcast_if_small(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Measure rows that are already stored, and mark them for broadcast if within the limit."""
+    return F.broadcast(stored) if fits_broadcast(stored, max_bytes) else stored
+
+
+def fits_broadcast(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether rows that are already stored measure small enough to be sent to every task."""
     variable = [f.name for f in stored.schema if not isinstance(f.dataType, NumericType)]
     row_bytes = sum(
         (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in variable),
         F.lit(_BYTES_PER_FIELD * len(stored.columns)).cast("long"),
     )
     size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(stored) if size <= max_bytes else stored
+    return size <= max_bytes
