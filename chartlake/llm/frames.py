@@ -1,14 +1,19 @@
 """DataFrame steps that several operators share. All of them stay in the JVM."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlake.operators.joins import broadcast_if_small, join_on
+from chartlake.operators.joins import broadcast_if_small, fits_broadcast, join_on
 from chartlake.sources.scratch import as_table
 
+# A key is hot beyond this many rows, unless that could make more than so many keys hot.
+PART_ROWS, MAX_HOT_KEYS = 10_000, 100_000
+
+Join = Callable[[DataFrame, DataFrame, list[str], str], DataFrame]
+
 
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that no column of the rows has, in any case."""
@@ -25,11 +30,59 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def lookup(rows: DataFrame) -> DataFrame:
-    """Store one side of a join, and broadcast it if it measures small.
+    """Store one side of a join that has no hot keys, and broadcast it if it measures small."""
+    return broadcast_if_small(as_table(rows))
+
 
-    Otherwise it is joined by shuffle, in which adaptive execution splits the hot keys.
+def join_lookup(
+    rows: DataFrame,
+    stored: DataFrame,
+    keys: list[str],
+    member: Column | str,
+    size: str | None = None,
+    how: str = "inner",
+    join: Join = DataFrame.join,
+) -> DataFrame:
+    """Join rows with hot keys to a stored table: by broadcast if it measures small, else salted.
+
+    ``size`` is the table's column that counts the rows of each key. Without one, salting takes a
+    further pass over the rows to count them.
     """
-    return broadcast_if_small(as_table(rows))
+    if fits_broadcast(stored):
+        return join(rows, F.broadcast(stored), keys, how)
+    counts = stored.select(*keys, size) if size else as_table(rows.groupBy(*keys).count())
+    return join_salted(rows, stored, counts, member, how, join)
+
+
+def join_salted(
+    rows: DataFrame,
+    others: DataFrame,
+    counts: DataFrame,
+    member: Column | str,
+    how: str = "inner",
+    join: Join = DataFrame.join,
+) -> DataFrame:
+    """An inner or left join in which the rows of a hot key are shared among many tasks.
+
+    ``counts`` has the key columns and, last, how many of the rows have each key. A hot key's rows
+    are cut into parts by a hash of ``member``, so a retried task cuts them alike, and every part
+    gets its own copy of the key's ``others``. With ``join_on`` as the ``join``, null is a key too.
+    """
+    *keys, size = counts.columns
+    part_rows = max((counts.agg(F.sum(size)).first()[0] or 0) / MAX_HOT_KEYS, PART_ROWS)
+    key_hash, parts = F.xxhash64(*keys), F.ceil(F.max(size) / part_rows).alias("_parts")
+    hot = counts.where(F.col(size) > part_rows).groupBy(key_hash.alias("_hot")).agg(parts)
+    # These are two numbers each for fewer than ``MAX_HOT_KEYS`` keys.
+    hot = F.broadcast(hot)
+
+    def with_part(side: DataFrame, part: Column) -> DataFrame:
+        marked = side.join(hot, key_hash == F.col("_hot"), "left")
+        return marked.withColumn("_part", part).drop("_hot", "_parts")
+
+    n_parts = F.coalesce("_parts", F.lit(1))
+    cut = with_part(rows, F.pmod(F.xxhash64(member), n_parts))
+    copied = with_part(others, F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    return join(cut, copied, [*keys, "_part"], how).drop("_part")
 
 
 def with_offsets(

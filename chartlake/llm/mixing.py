@@ -13,9 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlake.llm.frames import lookup, unused_name, with_offsets
+from chartlake.llm.frames import join_lookup, lookup, unused_name, with_offsets
 from chartlake.llm.words import WORD_PATTERN
-from chartlake.operators.joins import broadcast_if_small, join_on
+from chartlake.operators.joins import join_on
 from chartlake.sources.scratch import as_table
 
 _SHUFFLE_PASSES = 48
@@ -50,10 +50,9 @@ class Mix:
     def usage(self) -> DataFrame:
         """Every document with its source's size and target, and the tokens ``taken`` from it."""
         taken = self.pieces.groupBy("row").agg(F.sum("n_tokens").alias("taken"))
-        rows = self.sizes.join(taken, "row", "left").fillna({"taken": 0})
-        return join_on(rows, broadcast_if_small(self.sources), ["source"], "inner").select(
-            "doc_id", "size", "source_size", "target", "taken", "source"
-        )
+        sourced = join_lookup(self.sizes, self.sources, ["source"], "row", join=join_on)
+        rows = sourced.join(taken, "row", "left").fillna({"taken": 0})
+        return rows.select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def blocks(self, documents: DataFrame) -> DataFrame:
         """The mix itself: each block's ``shard``, ``slot``, ``source`` and ``tokens``."""

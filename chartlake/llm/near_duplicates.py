@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from chartlake.llm import overlaps, superminhash
 from chartlake.llm.arrays import offsets_of
 from chartlake.llm.batches import list_column, map_texts
-from chartlake.llm.frames import lookup, with_fields
+from chartlake.llm.frames import join_lookup, join_salted, lookup, with_fields
 from chartlake.llm.union_find import components
 from chartlake.operators.joins import broadcast_if_small
 from chartlake.sources.scratch import as_table
@@ -111,19 +111,19 @@ def _copies(sketches: DataFrame) -> DataFrame:
     """Each document whose set is also that of a smaller id, with the smallest as ``original``."""
     node = F.col("node")
     classes = sketches.groupBy("digest").agg(
-        F.min(node).alias("original"), F.max(node).alias("last")
+        F.min(node).alias("original"), F.max(node).alias("last"), F.count("*").alias("count")
     )
-    repeated = lookup(classes.where(F.col("original") < F.col("last")).drop("last"))
-    copies = sketches.join(repeated, "digest").where(node > F.col("original"))
-    return copies.select(node, "digest", "original")
+    repeated = as_table(classes.where(F.col("original") < F.col("last")).drop("last"))
+    alike = join_lookup(sketches, repeated, ["digest"], node, size="count")
+    return alike.where(node > F.col("original")).select(node, "digest", "original")
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
     """The members of shared buckets. ``company`` sums the sizes of all buckets of a document."""
     entries = sketches.select("node", "size", F.explode("buckets").alias("bucket"))
-    shared = lookup(entries.groupBy("bucket").count().where(F.col("count") > 1))
-    company = F.sum("count").over(Window.partitionBy("node"))
-    return entries.join(shared, "bucket").withColumn("company", company)
+    shared = as_table(entries.groupBy("bucket").count().where(F.col("count") > 1))
+    members = join_lookup(entries, shared, ["bucket"], "node", size="count")
+    return members.withColumn("company", F.sum("count").over(Window.partitionBy("node")))
 
 
 def _shingle_sets(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -141,18 +141,20 @@ def _links_to_centres(members: DataFrame, sets: DataFrame, similarity: Similarit
     """The confirmed links from members to the one that has the most company in their bucket."""
     central = F.max(F.struct("company", "node", "size"))
     centres = members.groupBy("bucket").agg(
-        central["node"].alias("centre"), central["size"].alias("other_size")
+        central["node"].alias("centre"),
+        central["size"].alias("other_size"),
+        F.count("*").alias("crowd"),
     )
     sizes = F.col("size"), F.col("other_size")
-    pairs = (
-        members.join(lookup(centres), "bucket")
+    pairs = as_table(
+        join_lookup(members, as_table(centres), ["bucket"], "node", size="crowd")
         .where(F.col("node") != F.col("centre"))
         .where(overlaps.is_similar(F.least(*sizes), *sizes, similarity.percent))
         .select("node", "centre")
         .distinct()
     )
-    # The centre's set is joined last, so that a hot centre's rows are split by their real size.
-    both = pairs.join(sets, "node").join(sets.toDF("centre", "other_shingles"), "centre")
+    centre_sets, followers = sets.toDF("centre", "other_shingles"), pairs.groupBy("centre").count()
+    both = join_salted(pairs.join(sets, "node"), centre_sets, followers, "node")
     ends = "shingles", "other_shingles"
     counts = (F.size(each).cast("long") for each in (F.array_intersect(*ends), *ends))
     return both.where(overlaps.is_similar(*counts, similarity.percent)).select("node", "centre")
@@ -163,6 +165,9 @@ def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
     # The only pair of a bucket of two has been verified.
     placed = members.where(F.col("count") > 2).join(broadcast_if_small(groups), "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
-    spans = placed.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed"))
-    mixed = lookup(spans.where("mixed").select("bucket"))
-    return as_table(placed.join(mixed, "bucket").select("node", "component").distinct())
+    spans = placed.groupBy("bucket").agg(
+        (F.min("component") < F.max("component")).alias("mixed"), F.count("*").alias("crowd")
+    )
+    mixed = as_table(spans.where("mixed").drop("mixed"))
+    unsettled = join_lookup(placed, mixed, ["bucket"], "node", size="crowd")
+    return as_table(unsettled.select("node", "component").distinct())

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.llm.arrays import owners_of
-from chartlake.llm.frames import lookup
+from chartlake.llm.frames import join_lookup
 from chartlake.llm.union_find import LINKS, spanning_links
 from chartlake.sources.scratch import as_table
 
@@ -65,9 +65,10 @@ def _neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
         F.min("component").alias("first"),
         F.max("component").alias("last"),
     )
-    crossing = lookup(spread.where(F.col("first") < F.col("last")).drop("last"))
+    crossing = as_table(spread.where(F.col("first") < F.col("last")).drop("last"))
     rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "shingle", "first")))
-    shared = postings.join(crossing, "shingle").groupBy(*keys).agg(rarest_first.alias("ranked"))
+    counted = join_lookup(postings, crossing, ["shingle"], "node", size="frequency")
+    shared = counted.groupBy(*keys).agg(rarest_first.alias("ranked"))
     prefix_length = F.size("ranked") - F.ceil(F.col("size") * percent / 100) + 1
     meeting_places = F.array_distinct(F.slice("ranked.first", 1, prefix_length))
     return shared.where(prefix_length > 0).select(
@@ -87,7 +88,7 @@ def _tiles(entries: DataFrame, percent: int, block_shingles: int) -> DataFrame:
     """
     load = F.greatest(F.size("shared") / block_shingles, F.lit(1 / BLOCK_SETS))
     loads = entries.groupBy("neighbourhood", "component").agg(
-        F.sum(load).alias("load"), F.min("size").alias("smallest")
+        F.sum(load).alias("load"), F.min("size").alias("smallest"), F.count("*").alias("sets")
     )
     # Few outsiders are cheap to copy, so the family is then cut finer and shared among more tasks.
     others = F.sum("load") - F.max("load")
@@ -97,14 +98,16 @@ def _tiles(entries: DataFrame, percent: int, block_shingles: int) -> DataFrame:
         F.ceil(F.max("load") / family_block).alias("family_blocks"),
         F.ceil(others).alias("other_blocks"),
         F.min("smallest").alias("smallest"),
+        F.sum("sets").alias("sets"),
     )
     family_blocks, other_blocks = F.col("family_blocks"), F.col("other_blocks")
     in_family, scattered = F.col("component") == F.col("family"), F.xxhash64("node")
     block = F.when(in_family, other_blocks + F.pmod(scattered, family_blocks))
     partners = F.when(in_family, other_blocks).otherwise(other_blocks + family_blocks)
     best_case = F.size("shared").cast("long"), F.col("size"), F.col("smallest")
+    contested = as_table(layouts.where(other_blocks > 0))
     return (
-        entries.join(lookup(layouts.where(other_blocks > 0)), "neighbourhood")
+        join_lookup(entries, contested, ["neighbourhood"], "node", size="sets")
         .where(is_similar(*best_case, percent))
         .withColumn("block", block.otherwise(F.pmod(scattered, other_blocks)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))

@@ -11,8 +11,9 @@ All statistics are grouped sums over the whole corpus, reduced before they are s
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.llm.frames import join_lookup
 from chartlake.llm.url_filter import url_host, url_path
-from chartlake.operators.joins import broadcast_if_small, join_on
+from chartlake.operators.joins import join_on
 from chartlake.sources.scratch import as_table
 
 # Bounds of a prior's strength, in documents. At the upper one a level adds nothing to its parent.
@@ -48,7 +49,7 @@ def pool_by_site(scored: DataFrame, min_quality: float = 0.5) -> DataFrame:
             F.sum("path_rows").alias("host_rows"), F.sum("path_good").alias("host_good")
         )
     )
-    sites = as_table(join_on(paths, broadcast_if_small(hosts), ["host"], "inner"))
+    sites = as_table(join_lookup(paths, hosts, ["host"], "path", join=join_on))
     n_rows, n_good = hosts.agg(F.sum("host_rows"), F.sum("host_good")).first()
     overall = n_good / n_rows if n_rows else 0.5
     corpus = F.lit(n_rows or 0), F.lit(n_good or 0.0)
@@ -64,7 +65,7 @@ def pool_by_site(scored: DataFrame, min_quality: float = 0.5) -> DataFrame:
     likelihood_ratio = _log_odds(F.coalesce(evidence, F.lit(overall))) - _log_odds(F.lit(overall))
     posterior = 1 / (1 + F.exp(-likelihood_ratio - _log_odds(F.col("path_quality"))))
     return (
-        join_on(rows, broadcast_if_small(sites), ["host", "path"], "inner")
+        join_lookup(rows, sites, ["host", "path"], "doc_id", join=join_on)
         .withColumn("host_quality", shrunk(host, F.lit(overall), host_strength))
         .withColumn("path_quality", shrunk(path, F.col("host_quality"), path_strength))
         .select(*rows.columns, "host_quality", "path_quality", posterior.alias("posterior"))

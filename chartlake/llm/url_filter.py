@@ -3,13 +3,14 @@
 A URL is expanded into the expressions ``host suffix + path prefix`` that a rule could equal. Each
 is hashed, joined to the rules on the first bytes of the hash, and confirmed on the whole digest.
 The work per URL depends on how many lengths the rules have, not on how many rules there are.
-Only built-in functions are used.
+If the rules are too many to broadcast, expressions that many URLs share, such as ``com/``, are
+salted. Only built-in functions are used.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.operators.joins import broadcast_if_small
+from chartlake.llm.frames import join_lookup
 from chartlake.sources.scratch import as_table
 
 ALLOW, BLOCK = "allow", "block"
@@ -58,7 +59,7 @@ def judge_urls(
     precedence = F.struct(F.length(rule), -F.col("path_length"), F.col("verdict") == BLOCK)
     confirmed = F.when(F.col("probe") == F.col("digest"), F.struct(precedence, rule, "verdict"))
     return (
-        probes.join(broadcast_if_small(table), "prefix", "left")
+        join_lookup(probes, table, ["prefix"], F.struct(*keys), how="left")
         .groupBy(*keys, "copies")
         .agg(F.max(confirmed).alias("best"))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from chartlake.llm import warc_source
 from chartlake.llm.batches import utf8
-from chartlake.llm.frames import lookup
+from chartlake.llm.frames import join_lookup
+from chartlake.sources.scratch import as_table
 
 # Extension headers that tie a record to its page.
 PAGE_ID, ORIGINAL_PAGE_ID, PAYLOAD_LENGTH = "Page-ID", "Refers-To-Page-ID", "Payload-Length"
@@ -63,7 +64,7 @@ def archive_pages(
     hashed = pages.select(page_id, "url", utf8("html").alias("payload")).withColumn(
         "sha1", F.sha1(payload)
     )
-    repeated = (
+    repeated = as_table(
         hashed.where(F.length(payload) >= min_revisit_bytes)
         .groupBy("sha1")
         .agg(F.max(page_id).alias("original"), F.count("*").alias("count"))
@@ -78,7 +79,8 @@ def archive_pages(
         "WARC-Profile": F.when(revisits, REVISIT_PROFILE),
     }
     http_head = F.format_string(_HTTP_HEAD, F.length(payload)).cast("binary")
-    records = hashed.join(lookup(repeated), "sha1", "left").select(
+    capture = F.struct(page_id, "url")
+    records = join_lookup(hashed, repeated, ["sha1"], capture, size="count", how="left").select(
         F.when(revisits, "revisit").otherwise("response").alias("record_type"),
         _record_id(page_id).alias("record_id"),
         F.lit(date).alias("date"),

@@ -1,8 +1,11 @@
-"""Corpus tables that are awkward or empty."""
+"""Corpus tables that are awkward or empty, and the joins that a large corpus gets."""
+
+from collections.abc import Callable
 
 import pytest
 from pyspark.sql import SparkSession
 
+from chartlake.llm import frames
 from tests.llm.corpus import ODD_TEXTS, prose, write_corpus
 
 ODD_URLS = [
@@ -45,3 +48,15 @@ def odd_corpus(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 def empty_corpus(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     """Tables without rows."""
     return write_corpus(tmp_path_factory.mktemp("empty_corpus"))
+
+
+@pytest.fixture
+def salt_all_lookups(monkeypatch: pytest.MonkeyPatch, configure: Callable) -> Callable[[int], None]:
+    """From the call on, treat every lookup as too large to broadcast and small groups as hot."""
+
+    def start(part_rows: int) -> None:
+        monkeypatch.setattr(frames, "fits_broadcast", lambda stored: False)
+        monkeypatch.setattr(frames, "PART_ROWS", part_rows)
+        configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+    return start

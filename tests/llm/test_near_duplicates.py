@@ -42,7 +42,10 @@ def edited(words, chance, edits):
     return words
 
 
-def test_groups_equal_those_of_comparing_every_pair(spark):
+@pytest.mark.parametrize("salted", [False, True])
+def test_groups_equal_those_of_comparing_every_pair(spark, salt_all_lookups, salted):
+    if salted:
+        salt_all_lookups(part_rows=5)
     chance, passage, chain = random.Random(3), prose("passage", 80), prose("chain", 400)
     texts = [edited(prose("family", 150), chance, chance.randint(0, 6)) for _ in range(150)]
     texts += [passage + prose(i, chance.randint(4, 60)) for i in range(150)]
