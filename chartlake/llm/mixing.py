@@ -9,6 +9,7 @@ once, when the mix is read out. No step holds a whole source, or the list of sou
 """
 
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -106,7 +107,8 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     Sources share the mix by weight. A target stops at ``max_epochs`` times its source's size, and
     the excess is shared again. Every source gives exactly its target, rounded down, and repeats no
     token before it has given all; for that, the last block of each of its epochs may be short.
-    The same rows and seed give the same mix, however they are partitioned.
+    No shard has more than ``blocks_per_shard``, and those near the end may have fewer. The same
+    rows and seed give the same mix, however they are partitioned.
 
     Null is a source like any other. A source without a positive weight and a document without
     tokens give nothing. Repeated rows count as separate documents. No documents give an empty mix.
@@ -193,36 +195,53 @@ def _source_counts(quotas: DataFrame, recipe: Recipe) -> DataFrame:
 
     Every slot draws a ticket, and a source holds as many tickets as its quota of blocks, so a
     shard's counts are multinomial. Chance must not move the totals: a source stops at its quota,
-    and the last shard takes what any source still owes.
+    and what any source still owes is dealt into the closing shards.
     """
     n_sources, n_slots = quotas.agg(F.count("*"), F.coalesce(F.sum("quota"), F.lit(0))).first()
-    last_shard = max(n_slots - 1, 0) // recipe.blocks_per_shard
+    drawn_shards = max(n_slots - 1, 0) // recipe.blocks_per_shard
     ticket, offset, quota = F.col("ticket"), F.col("offset"), F.col("quota")
     cells = F.sequence(*(_quotient(end, _TICKETS_PER_CELL) for end in (offset, offset + quota - 1)))
     holders = with_offsets(quotas, [], ["source"], "quota", n_sources).select(
         "source", offset, quota, F.explode(cells).alias("cell")
     )
-    tickets = quotas.sparkSession.range(last_shard * recipe.blocks_per_shard).select(
+    tickets = quotas.sparkSession.range(drawn_shards * recipe.blocks_per_shard).select(
         _quotient(F.col("id"), recipe.blocks_per_shard).cast("int").alias("shard"),
         F.pmod(F.xxhash64(F.lit(recipe.seed), "id"), F.lit(max(n_slots, 1))).alias("ticket"),
     )
-    drawn = (
+    drawn = as_table(
         tickets.withColumn("cell", _quotient(ticket, _TICKETS_PER_CELL))
         .join(lookup(holders), "cell")
         .where((offset <= ticket) & (ticket < offset + quota))
         .groupBy("shard", "source")
         .count()
-        .union(quotas.select(F.lit(last_shard), "source", quota))
     )
+    counts = drawn.union(_closing_counts(quotas, drawn, drawn_shards, recipe))
     reached = F.sum("count").over(Window.partitionBy("source").orderBy("shard"))
     return (
-        join_on(drawn.withColumn("reached", reached), quotas, ["source"], "inner")
+        join_on(counts.withColumn("reached", reached), quotas, ["source"], "inner")
         .withColumn("first_draw", F.col("reached") - F.col("count"))
         .withColumn("end_draw", F.least("reached", quota))
         .where(F.col("first_draw") < F.col("end_draw"))
     )
 
 
+def _closing_counts(quotas: DataFrame, drawn: DataFrame, first: int, recipe: Recipe) -> DataFrame:
+    """The blocks that sources still owe, dealt in turn into enough shards from ``first`` on.
+
+    The debt grows with the square root of the mix, so in a large one it fills many shards.
+    """
+    given = drawn.select("source", -F.col("count"))
+    balances = quotas.select("source", "quota").union(given).groupBy("source")
+    debts = balances.agg(F.sum("quota").alias("owed")).where(F.col("owed") > 0)
+    n_debtors, total = debts.agg(F.count("*"), F.coalesce(F.sum("owed"), F.lit(1))).first()
+    shards = ceil(total / recipe.blocks_per_shard)
+    offset, owed, turn = F.col("offset"), F.col("owed"), F.col("turn")
+    turns = F.explode(F.sequence(offset, offset + F.least(owed, F.lit(shards)) - 1))
+    dealt = with_offsets(debts, [], ["source"], "owed", n_debtors).withColumn("turn", turns)
+    count = _quotient(offset + owed - turn + shards - 1, shards)
+    return dealt.select((first + turn % shards).cast("int"), "source", count)
+
+
 def _join_blocks(schedule: DataFrame, packed: DataFrame, recipe: Recipe) -> DataFrame:
     block_start, offset = F.col("block") * recipe.block_tokens, F.col("offset")
     start = F.greatest(block_start, offset)

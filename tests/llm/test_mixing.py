@@ -90,6 +90,15 @@ def test_blocks_are_full_and_every_shard_mixes_the_sources(blocks):
     assert len({count["large"] for count in counts}) > 1
 
 
+def test_what_sources_owe_at_the_end_overfills_no_shard(documents, weights):
+    recipe = Recipe(volume=1.0, block_tokens=1, blocks_per_shard=4)
+    mix = plan_mix(measure(documents), weights, recipe)
+    pieces = mix.pieces.select("shard", "source").collect()
+    assert max(Counter(piece.shard for piece in pieces).values()) == recipe.blocks_per_shard
+    targets = Counter({row.source: int(row.target) for row in mix.sources.collect()})
+    assert Counter(piece.source for piece in pieces) == targets
+
+
 def test_a_rerun_on_other_partitions_agrees(documents, weights, mix):
     rerun = plan_mix(measure(documents.repartition(5)), weights, RECIPE)
     assert_same_rows(rerun.usage(), mix.usage())
