@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
+from chartlake import schemas
 from chartlake.functions.dates import hour_start
 from chartlake.functions.json_values import json_text, with_document
 from chartlake.functions.text import region_of_path, strip_to_null
@@ -11,6 +13,13 @@ _HOUR = ("region", "hour_start")
 _COUNTS = ("pages", "failed_pages", "observations")
 _ID_LAYOUT = "struct<items: array<struct<id: variant>>>"
 
+LISTED_VIDEOS = schemas.struct(
+    region=StringType(),
+    hour_start=TimestampNTZType(),
+    video_id=StringType(),
+    **dict.fromkeys(_COUNTS, LongType()),
+)
+
 
 def listed_videos(pages: DataFrame) -> DataFrame:
     """One row for each video that a reply lists, or one without a video if it lists none.

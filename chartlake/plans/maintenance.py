@@ -33,8 +33,14 @@ def compact_days(
     Days before ``first_open_day`` are finished; rows without a day never are. No row changes, other
     days keep their files, and a merged day is left alone until a late load reaches it. Readers and
     retried loads are unaffected even if the job stops. Gives the files that each day now has.
+
+    The tables in which streams remember rows are merged too, so run this between two of their runs.
     """
-    tables = {schemas.DATED_TABLE: stores.dated_silver(lake)}
+    tables = {
+        schemas.DATED_TABLE: stores.dated_silver(lake),
+        "distinct_observations": stores.distinct_observations(lake),
+        "polled_videos": stores.polled_videos(lake),
+    }
     for source, name in schemas.SILVER_TABLES.items():
         tables[name] = stores.source_silver(lake, source).journal
     reports = []

@@ -6,12 +6,15 @@ from pyspark.sql.types import StringType
 from chartlake import schemas
 from chartlake.operators.bronze import PIECES, in_own_layout
 from chartlake.operators.joins import union_all
+from chartlake.operators.polling import LISTED_VIDEOS
 from chartlake.sources.conversions import ConversionStore
 from chartlake.sources.dataset import LOAD, Dataset
 from chartlake.sources.journal import Journal
 from chartlake.sources.lake import Lake
 from chartlake.sources.ledger import Ledger
 
+OBSERVATION = schemas.without(schemas.DATED, "loaded_at")
+
 _DATASET_OF_TABLE = {name: dataset for dataset, name in schemas.BRONZE_TABLES.items()}
 _SOURCES_OF_TABLE = {name: (source,) for source, name in schemas.SILVER_TABLES.items()} | {
     schemas.DATED_TABLE: schemas.SOURCES
@@ -63,6 +66,17 @@ def dated_silver(lake: Lake) -> Journal:
     return Journal.inside(lake.dataset("silver/dated", schema).by_day())
 
 
+def distinct_observations(lake: Lake) -> Journal:
+    """Each observation that the de-duplicating stream has seen, once, by chart day."""
+    return Journal.inside(lake.dataset("silver/distinct_observations", OBSERVATION).by_day())
+
+
+def polled_videos(lake: Lake) -> Journal:
+    """The videos that the polling stream has seen in each hour, by day."""
+    videos = lake.dataset("monitoring/polled_videos", LISTED_VIDEOS)
+    return Journal.inside(videos.by_day("hour_start"))
+
+
 def category_lookup(lake: Lake) -> Journal:
     """The category lookup that delivered lists are merged into."""
     lookup = lake.dataset("categories/lookup", schemas.CATEGORY_LOOKUP)

@@ -8,13 +8,12 @@ from chartlake.operators import conversion, quality
 from chartlake.operators.joins import possible_matches, unseen
 from chartlake.operators.quality import DEFAULT_THRESHOLDS, Thresholds
 from chartlake.sources import stores
-from chartlake.sources.dataset import LOAD, Dataset
+from chartlake.sources.dataset import Dataset
 from chartlake.sources.lake import Lake
 from chartlake.sources.scratch import materialise
 from chartlake.streaming.feed import Feed, wait_for
 
 CSV_JOB = "csv_stream"
-OBSERVATION = schemas.without(schemas.DATED, "loaded_at")
 
 
 def batch_checks(lake: Lake) -> Dataset:
@@ -48,12 +47,13 @@ def deduplicate_observations(lake: Lake, feed: Feed) -> DataFrame:
     memory instead, and a batch reads only the chart days that it has rows for, and shuffles only
     those of their rows that it may repeat.
     """
-    stored = lake.dataset("silver/distinct_observations", OBSERVATION).by_day().by_load()
+    stored, columns = stores.distinct_observations(lake), stores.OBSERVATION.names
 
     def store(batch: DataFrame, load_id: str) -> None:
-        earlier = stored.read_partitions_of(batch).where(F.col(LOAD) != load_id)
+        stored.recover()
+        earlier = stored.target.read_partitions_of(batch)
         stored.add_load(unseen(batch, possible_matches(earlier, batch)), load_id)
 
-    observations = feed.read(lake.spark, schemas.DATED_TABLE).select(*OBSERVATION.names)
+    observations = feed.read(lake.spark, schemas.DATED_TABLE).select(*columns)
     wait_for(feed.start(lake, "distinct_observations", observations, store))
-    return stored.read().select(*OBSERVATION.names)
+    return stored.read().select(*columns)

@@ -9,8 +9,10 @@ from chartlake.operators.joins import as_lookup
 from chartlake.operators.quality import DEFAULT_THRESHOLDS, Thresholds
 from chartlake.plans.running import RunningGold
 from chartlake.session import shuffle_partitions
+from chartlake.sources import stores
 from chartlake.sources.journal import Journal
 from chartlake.sources.lake import Lake
+from chartlake.sources.scratch import materialise
 from chartlake.streaming.feed import Feed, wait_for
 
 _LOAD_DAY_STATE_PARTITIONS = 2
@@ -52,16 +54,17 @@ def monitor_polling(lake: Lake, feed: Feed) -> DataFrame:
     """
     listed = polling.listed_videos(feed.read(lake.spark, schemas.BRONZE_TABLES["api"]))
     report = polling.per_hour(listed).schema
-    videos = lake.dataset("monitoring/polled_videos", listed.schema).by_day("hour_start").by_load()
+    videos = stores.polled_videos(lake)
     hours = lake.dataset("monitoring/polling_hours", report).by_day("hour_start")
     journal = Journal.inside(hours)
 
     def store(batch: DataFrame, load_id: str) -> None:
-        videos.add_load(polling.per_video(batch), load_id)
-        touched = as_lookup(videos.read_load(load_id).select("hour_start").distinct())
+        added = materialise(polling.per_video(batch))
+        videos.add_load(added, load_id)
+        touched = as_lookup(added.select("hour_start").distinct())
         journal.recover()
         kept = hours.read_partitions_of(touched).join(touched, "hour_start", "left_anti")
-        changed = videos.read_partitions_of(touched).join(touched, "hour_start", "left_semi")
+        changed = videos.target.read_partitions_of(touched).join(touched, "hour_start", "left_semi")
         journal.rewrite(kept.select(*report.names).unionByName(polling.per_hour(changed)))
 
     wait_for(feed.start(lake, "polling_hours", listed, store))

@@ -1,12 +1,12 @@
 """A stream that is stopped in mid-batch and restarted stores what one pass over the table gives."""
 
 import os
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
 from chartlake import schemas
-from chartlake.plans import gold, silver
+from chartlake.plans import gold, maintenance, silver
 from chartlake.sources.dataset import Dataset
 from chartlake.sources.journal import Journal
 from chartlake.sources.stores import source_silver
@@ -22,10 +22,10 @@ CSV, API, DATED = schemas.BRONZE_TABLES["csv"], schemas.BRONZE_TABLES["api"], sc
 # Each stream's input table, its result, and a write that each of its batches makes.
 STREAMS = {
     ingest.ingest_csv: (CSV, ingest_sql.INGESTED_ROWS, Journal, "add_load"),
-    ingest.deduplicate_observations: (DATED, ingest_sql.DISTINCT_OBSERVATIONS, Dataset, "add_load"),
+    ingest.deduplicate_observations: (DATED, ingest_sql.DISTINCT_OBSERVATIONS, Journal, "add_load"),
     totals.update_gold: (DATED, totals_sql.GOLD_CHANNELS, Journal, "add_load"),
     totals.monitor_quality: (DATED, totals_sql.LOAD_DAY_VERDICTS, Dataset, "replace"),
-    totals.monitor_polling: (API, totals_sql.POLLING_HOURS, Dataset, "add_load"),
+    totals.monitor_polling: (API, totals_sql.POLLING_HOURS, Journal, "add_load"),
 }
 
 
@@ -47,6 +47,20 @@ def test_a_replayed_batch_and_a_very_late_file_count_once(lake, inbox, odd_dir,
     assert_matches_sql(stream(lake, feed), sql, odd_dir)
 
 
+@pytest.mark.parametrize("stream", [ingest.deduplicate_observations, totals.monitor_polling])
+def test_a_batch_that_is_replayed_after_compaction_counts_once(lake, inbox, odd_dir, stream):
+    table, sql, _, _ = STREAMS[stream]
+    rows, feed = odd_tables()[table], Feed(str(inbox), files_per_batch=1)
+    write_table(inbox / "first.parquet", table, rows[0::3])
+    write_table(inbox / "second.parquet", table, rows[1::3])
+    with stopped_at(Journal, "_move_additions", call=2):
+        stream(lake, feed)
+    days = maintenance.compact_days(lake, date(2100, 1, 1)).where("day IS NOT NULL").collect()
+    assert {day.files for day in days} == {1}
+    write_table(inbox / "third.parquet", table, rows[2::3])
+    assert_matches_sql(stream(lake, feed), sql, odd_dir)
+
+
 @pytest.mark.parametrize("stream", STREAMS)
 def test_a_batch_without_rows_stores_none(lake, inbox, empty_dir, stream):
     table, sql, _, _ = STREAMS[stream]
