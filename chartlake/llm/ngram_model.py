@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 
@@ -167,8 +168,11 @@ def _character_grams(texts: Sequence[bytes]) -> list[tuple[np.ndarray, np.ndarra
 
 def _chosen_rows(parts: Sequence[Features], chosen: np.ndarray) -> Iterator[Features]:
     """The rows that a mask selects, part by part, so that they are never all copied at once."""
-    masks = np.split(chosen, np.cumsum([len(part.sizes) for part in parts]))
-    return map(Features.rows, parts, masks)
+    return map(Features.rows, parts, _by_part(parts, chosen))
+
+
+def _by_part(parts: Sequence[Features], per_row: np.ndarray) -> list[np.ndarray]:
+    return np.split(per_row, np.cumsum([len(part.sizes) for part in parts]))
 
 
 def _fit(parts: Sequence[Features], labels: np.ndarray) -> Classifier:
@@ -178,16 +182,16 @@ def _fit(parts: Sequence[Features], labels: np.ndarray) -> Classifier:
     N-grams that only happen to go with the telling ones thereby lose their weight.
     """
     scales, known = _feature_scales(parts, labels), np.isin(labels, (0, 1))
-    used = np.flatnonzero(scales)
+    used, places = np.flatnonzero(scales), np.cumsum(scales != 0, dtype=np.int32) - 1
 
-    def scaled(part: Features) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def scaled(part: Features) -> Features:
         factors = scales[part.columns]
         entries = np.flatnonzero(factors)
         sizes = np.diff(np.searchsorted(entries, offsets_of(part.sizes)))
-        columns = np.searchsorted(used, part.columns[entries]).astype(np.int32)
-        return sizes, columns, part.values[entries] * factors[entries]
+        columns = places[part.columns[entries]]
+        return Features(sizes, columns, part.values[entries] * factors[entries])
 
-    features = Features(*map(np.concatenate, zip(*map(scaled, _chosen_rows(parts, known)))))
+    features = list(map(scaled, _chosen_rows(parts, known)))
     solution = np.ones(len(used) + 1)
     for _ in range(_REWEIGHTED_FITS):
         solution = _logistic_regression(features, labels[known], np.sqrt(np.abs(solution[:-1])))
@@ -219,19 +223,22 @@ def _calibrate(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """The slope and intercept that turn scores into log-odds, fitted to softened labels."""
     targets = np.where(labels, 1 - 1 / (labels.sum() + 2), 1 / ((~labels).sum() + 2))
     one_column = Features(np.ones(len(scores), int), np.zeros(len(scores), int), scores)
-    return tuple(_logistic_regression(one_column, targets, np.ones(1)))
+    return tuple(_logistic_regression([one_column], targets, np.ones(1)))
 
 
-def _logistic_regression(features: Features, targets: np.ndarray, leeway: np.ndarray) -> np.ndarray:
+def _logistic_regression(
+    parts: Sequence[Features], targets: np.ndarray, leeway: np.ndarray
+) -> np.ndarray:
     """The weights and bias of least log loss plus squared weights, in units of their leeway."""
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
         units = point[:-1]
-        scores = features.times(units * leeway) + point[-1]
+        weights = units * leeway
+        scores = np.concatenate([part.times(weights) for part in parts]) + point[-1]
         errors = _sigmoid(scores) - targets
         loss = np.sum(np.logaddexp(0, scores) - targets * scores) + _PENALTY * units @ units / 2
-        gradient = features.column_sums(errors, len(units)) * leeway + _PENALTY * units
-        return loss, np.append(gradient, errors.sum())
+        sums = map(Features.column_sums, parts, _by_part(parts, errors), repeat(len(units)))
+        return loss, np.append(sum(sums) * leeway + _PENALTY * units, errors.sum())
 
     return _minimise(loss_and_gradient, np.zeros(len(leeway) + 1)) * np.append(leeway, 1)
 
