@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 from chartlake.llm.arrays import mix, offsets_of, owners_of, run_starts
 from chartlake.llm.words import WHITE_SPACE, split_words
@@ -27,7 +28,8 @@ _WORD_PRESENCE, _STEM_EMPHASIS = np.float32(0.1), np.float32(3)
 
 _FOLDS = 3
 _PENALTY = 0.01
-_REWEIGHTED_FITS = 3
+_REWEIGHTINGS = 2
+_STEPS_PER_FIT = 16
 # A feature is used if its labels are this many standard deviations from what chance would give.
 _CHANCE_DEVIATIONS = 2
 _IMAGINED_TEXTS = 2
@@ -192,9 +194,10 @@ def _fit(parts: Sequence[Features], labels: np.ndarray) -> Classifier:
         return Features(sizes, columns, part.values[entries] * factors[entries])
 
     features = list(map(scaled, _chosen_rows(parts, known)))
-    solution = np.ones(len(used) + 1)
-    for _ in range(_REWEIGHTED_FITS):
-        solution = _logistic_regression(features, labels[known], np.sqrt(np.abs(solution[:-1])))
+    solution = _logistic_regression(features, labels[known], np.zeros(len(used) + 1))
+    for _ in range(_REWEIGHTINGS):
+        leeway = np.sqrt(np.abs(solution[:-1]) + np.finfo(float).eps)
+        solution = _logistic_regression(features, labels[known], solution, leeway)
     scales[used] *= solution[:-1]
     return Classifier(scales, solution[-1])
 
@@ -223,11 +226,11 @@ def _calibrate(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """The slope and intercept that turn scores into log-odds, fitted to softened labels."""
     targets = np.where(labels, 1 - 1 / (labels.sum() + 2), 1 / ((~labels).sum() + 2))
     one_column = Features(np.ones(len(scores), int), np.zeros(len(scores), int), scores)
-    return tuple(_logistic_regression([one_column], targets, np.ones(1)))
+    return tuple(_logistic_regression([one_column], targets, np.zeros(2)))
 
 
 def _logistic_regression(
-    parts: Sequence[Features], targets: np.ndarray, leeway: np.ndarray
+    parts: Sequence[Features], targets: np.ndarray, start: np.ndarray, leeway: ArrayLike = 1.0
 ) -> np.ndarray:
     """The weights and bias of least log loss plus squared weights, in units of their leeway."""
 
@@ -240,13 +243,14 @@ def _logistic_regression(
         sums = map(Features.column_sums, parts, _by_part(parts, errors), repeat(len(units)))
         return loss, np.append(sum(sums) * leeway + _PENALTY * units, errors.sum())
 
-    return _minimise(loss_and_gradient, np.zeros(len(leeway) + 1)) * np.append(leeway, 1)
+    unit = np.append(np.broadcast_to(leeway, len(start) - 1), 1)
+    return _minimise(loss_and_gradient, start / unit, _STEPS_PER_FIT) * unit
 
 
 def _minimise(
     function: Callable[[np.ndarray], tuple[float, np.ndarray]],
     point: np.ndarray,
-    steps: int = 40,
+    steps: int,
     memory: int = 6,
 ) -> np.ndarray:
     """The minimum of a smooth convex function, by L-BFGS with a backtracking line search."""
