@@ -41,17 +41,22 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(column.cast("binary"), F.lit(b""))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Give a session that has not chosen a size for Arrow batches a smaller one.
+
+    Spark's default batch is far larger than a chunk, and is held in the JVM as well as in Python.
+    """
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, str(_BATCH_BYTES)))
+
+
 def map_texts(
     text: Column | str, function: TextFunction, fields: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
     """A struct of ``fields`` for each text, computed on Arrow batches.
 
     ``function`` gets whole texts as UTF-8, null as empty, and gives each field's values by name.
-    Spark's default batch is far larger than a chunk, and is held in the JVM as well as in Python,
-    so a session that has not chosen a batch size is given a smaller one.
     """
-    settings = SparkSession.active().conf
-    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, str(_BATCH_BYTES)))
+    limit_batches(SparkSession.active())
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(schema))
 

@@ -24,8 +24,20 @@ class Counts:
     transitions: np.ndarray
     emissions: np.ndarray
 
-    def __add__(self, other: "Counts") -> "Counts":
-        return Counts(self.transitions + other.transitions, self.emissions + other.emissions)
+
+@dataclass(frozen=True)
+class Totals:
+    """Sums over a whole alphabet: each state's emissions but ``END``, the ends, and its size."""
+
+    by_state: np.ndarray
+    ends: float
+    n_symbols: int
+    n_seen: int
+
+    @classmethod
+    def of(cls, emissions: np.ndarray) -> "Totals":
+        seen = np.count_nonzero(emissions.sum(axis=1))
+        return cls(emissions[END + 1 :].sum(axis=0), emissions[END].sum(), len(emissions), seen)
 
 
 @dataclass(frozen=True)
@@ -37,16 +49,23 @@ class HiddenMarkovModel:
     occupancy: np.ndarray
 
     @classmethod
-    def estimate(cls, counts: Counts) -> "HiddenMarkovModel":
-        """The maximisation step. Smoothing towards the unigram leaves no sequence impossible."""
-        totals = counts.emissions.sum(axis=1)
-        unigram = (totals[:, None] + 1) / (totals + 1).sum()
-        emissions = counts.emissions + _EMISSION_PRIOR * max(np.count_nonzero(totals), 1) * unigram
+    def estimate(cls, counts: Counts, totals: Totals | None = None) -> "HiddenMarkovModel":
+        """The maximisation step. Smoothing towards the unigram leaves no sequence impossible.
+
+        Given the whole alphabet's ``totals``, the counts may cover ``END`` and any part of it.
+        """
+        totals = totals or Totals.of(counts.emissions)
+        mass = totals.by_state.sum() + totals.ends + totals.n_symbols
+        prior = _EMISSION_PRIOR * max(totals.n_seen, 1) / mass
+        seen = counts.emissions.sum(axis=1, keepdims=True, dtype=float)
+        emissions = counts.emissions + prior * (seen + 1)
+        visits = totals.by_state + prior * (mass - totals.ends - 1)
         emissions[END, :], emissions[:, 0] = 0, 0
-        emissions[END, 0] = totals[END] + 1
-        transitions, visits = counts.transitions + _TRANSITION_PRIOR, emissions.sum(axis=0)
+        emissions[END, 0] = visits[0] = totals.ends + 1
+        emissions /= visits
+        transitions = counts.transitions + _TRANSITION_PRIOR
         transitions /= transitions.sum(axis=1, keepdims=True)
-        return cls(transitions, emissions / visits, visits / visits.sum())
+        return cls(transitions, emissions, visits / visits.sum())
 
     def expected_counts(self, chain: np.ndarray, segment: int = SEGMENT_SYMBOLS) -> Counts:
         """The expectation step for sequences laid end to end, by scaled forward-backward passes.
@@ -67,7 +86,7 @@ class HiddenMarkovModel:
         for step in range(len(symbols) - 1, 0, -1):
             onward = emitted[step] * backward
             # Only the last segment is padded, at its end.
-            real = slice(None) if is_real[step, -1] else slice(-1)
+            real = slice(None) if is_real[step].all() else slice(-1)
             pairs += forward[step - 1, real].T @ onward[real]
             backward = onward @ transitions.T
             forward[step - 1] *= backward
@@ -90,16 +109,21 @@ class HiddenMarkovModel:
         return totals[np.argsort(order)]
 
 
-def first_counts(chain: np.ndarray, n_symbols: int, n_states: int) -> Counts:
-    """Counts to start from, for symbols that are numbered by falling frequency.
+def first_counts(
+    chain: np.ndarray, n_symbols: int, n_states: int, ranks: np.ndarray | None = None
+) -> Counts:
+    """Counts to start from, for symbols that are numbered, or have ``ranks``, by falling frequency.
 
     A sequence is given to a state by its own most frequent symbol, which tends to tell languages
     and registers apart. Some mass is spread over all transitions, or none could ever be learned.
     """
     ends = np.flatnonzero(chain == END)
     lengths = np.diff(ends, prepend=-1)
-    modes = [np.bincount(each, minlength=1).argmax() for each in np.split(chain, ends + 1)[:-1]]
-    states = np.repeat(1 + np.array(modes) % (n_states - 1), lengths)
+    ranks = np.arange(n_symbols) if ranks is None else ranks
+    sequences = np.split(chain, ends + 1)[:-1]
+    tallies = (np.unique(ranks[each], return_counts=True) for each in sequences)
+    chosen = [1 + int(ranked[times.argmax()]) % (n_states - 1) for ranked, times in tallies]
+    states = np.repeat(np.array(chosen, dtype=np.int32), lengths)
     states[ends] = 0
     pairs = np.bincount(np.roll(states, 1) * n_states + states, minlength=n_states**2)
     emissions = np.bincount(chain.astype(int) * n_states + states, minlength=n_symbols * n_states)

@@ -1,56 +1,70 @@
 """Scoring documents with a hidden Markov language model that is trained on the corpus itself.
 
-The most frequent training words are the model's own symbols. Every other word is emitted in two
-steps: the symbol of its class, and then the word by its share of the class. Every word is counted,
-however large the vocabulary grows: a bounded number of frequent words travel to the tasks, and the
-others, none of which can be a hot key, are looked up by a join.
+Every training word has its own count in every state, however large the vocabulary grows, so no
+process holds the whole model. Documents are stored in blocks of bounded size, each with its own
+numbering of its words, and the counts are stored in shards by word.
 
-Each Baum-Welch iteration reads the stored symbols of all training documents. Tasks sum their own
-expected counts, and the sums are added in a tree.
+In each Baum-Welch iteration, the shards send every block the counts of its words, the block sends
+back their expected counts, and the shards add these up. Only sums by state are collected.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import accumulate
-from math import inf, log10
-from operator import add
+from functools import partial
+from itertools import accumulate, pairwise
+from math import ceil, inf, log10
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from chartlake.llm import hmm
 from chartlake.llm.arrays import offsets_of, run_starts
-from chartlake.llm.batches import chunks, list_column, map_texts, utf8
-from chartlake.llm.frames import with_fields
+from chartlake.llm.batches import chunks, limit_batches, list_column, utf8
 from chartlake.llm.words import Vocabulary, split_words
-from chartlake.sources.scratch import as_table
-
-# After the end of a text come the class of all other words, and then the model's own words.
-_OTHER, _FIRST_WORD = 1, 2
-_SYMBOL = np.dtype("<u2")
+from chartlake.sources import filesystem
+from chartlake.sources.scratch import as_table, new_folder
+
+# A word's key is its rank, counted on from the end and the unknown word, or else its hash.
+_FIRST_WORD = 2
+_KEY, _SYMBOL, _TIMES, _COUNT = (np.dtype(name) for name in ("<u8", "<u4", "<i8", "<f4"))
+# Posteriors are single-precision shares of one, and are stored to that precision.
+_COUNT_STEPS = 2**24
 _COUNTED_TOGETHER = 4_000_000
-_TRAINING_BYTES, _SCORING_BYTES = 512 * 1024, 16 * 1024 * 1024
-_ENCODED = (
-    "symbols binary, n_other long, n_frequent long, own_log double, other_log double, "
-    "rare array<long>"
-)
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_COUNTS = "shard long, keys binary, times binary, counts binary, by_state binary"
+_ANSWERS = "block long, shard long, times binary, counts binary"
+_SCORES = "n_tokens array<long>, n_known array<long>, logs array<double>, score array<double>"
 
 
 @dataclass(frozen=True)
 class Settings:
-    """The model's size and training. ``frequent_words`` bounds what is sent to every task."""
+    """The model's size and training.
+
+    ``frequent_words`` bounds the ranks that are sent to every task to choose the first states, and
+    ``block_tokens`` the documents that a task holds at once. Neither bounds the vocabulary.
+    """
 
     states: int = 16
     iterations: int = 5
-    own_words: int = 8190
     frequent_words: int = 250_000
+    block_tokens: int = 5_000_000
 
     def __post_init__(self):
-        if self.states < 2 or not 0 <= self.own_words <= np.iinfo(_SYMBOL).max - _FIRST_WORD:
-            raise ValueError("A model needs at least two states and at most 65,533 own words")
+        if self.states < 2 or self.block_tokens < 1:
+            raise ValueError("A model needs at least two states, and a block at least one token")
+
+
+@dataclass(frozen=True)
+class _Sums:
+    """What every block needs of the model besides the counts of its own words."""
+
+    transitions: np.ndarray
+    unknown: np.ndarray
+    totals: hmm.Totals
 
 
 def score_documents(
@@ -67,6 +81,7 @@ def score_documents(
     from. Repeated rows are learned from and scored one by one. Without training documents, all
     words are unknown and scores stay finite. No documents give no rows.
     """
+    limit_batches(documents.sparkSession)
     texts = documents.select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), utf8("text").alias("text")
     )
@@ -75,46 +90,35 @@ def score_documents(
     counts = as_table(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
     bands = _frequency_bands(counts)
     n_types, n_words = sum(band.types for band in bands), sum(band.words for band in bands)
-    words, frequencies = _most_frequent(counts, bands, settings.frequent_words)
-    # Words seen once stay in the class, which teaches the states how often to expect a new word.
-    n_own = min(settings.own_words, int((frequencies > 1).sum()))
-
-    vocabulary = Vocabulary(words.view(np.uint64))
-    encode = partial(_encode, vocabulary=vocabulary, logs=np.log10(frequencies + 1), n_own=n_own)
-    encoded = with_fields(texts, map_texts("text", encode, _ENCODED)).drop("text")
-    encoded = as_table(encoded.withColumn("row", F.monotonically_increasing_id()))
-    training = encoded.where(~F.col("held_out")).select("symbols")
-    n_ends = training.count()
-    model = _train(training, n_own + _FIRST_WORD, settings)
-
-    score = map_texts("symbols", partial(_likelihoods, model=model), "log double", _SCORING_BYTES)
-    scored = encoded.select(
-        "row",
-        "doc_id",
-        "held_out",
-        (F.length("symbols") / _SYMBOL.itemsize).cast("long").alias("n_tokens"),
-        "n_other",
-        "n_frequent",
-        "own_log",
-        "other_log",
-        score["log"].alias("symbols_log"),
-    )
-    rare = _rare_totals(encoded, counts)
-    rows = scored.join(rare, "row", "left").fillna(0, ["n_rare", "rare_log"])
+    n_ends = learned_from.count()
+    ranks = Vocabulary(_most_frequent(counts, bands, settings.frequent_words))
+
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(ceil(n_words / settings.block_tokens), cores)
+    ids = ArrayType(texts.schema["doc_id"].dataType)
+
+    def per_block(fields: str) -> StructType:
+        return StructType.fromDDL(f"{fields}, held_out array<boolean>").add("doc_id", ids)
+
+    encode = partial(_encode, ranks=ranks, n_shards=n_shards, limit=settings.block_tokens)
+    blocks = texts.mapInArrow(encode, per_block("symbols binary, keys array<binary>"))
+    blocks = as_table(blocks.withColumn("block", F.monotonically_increasing_id()))
+    with _dropping_shuffles(documents.sparkSession):
+        shards, sums = _train(blocks, n_types, n_ends, settings)
+
+    scored = _with_counts(blocks, shards, sums, _score, per_block(_SCORES))
     train_tokens, n_tokens = n_words + n_ends, F.col("n_tokens")
     unigram_mass = train_tokens + n_types + (n_ends > 0) + 1
-    class_mass = n_words - int(frequencies[:n_own].sum()) + n_types - n_own + 1
-    other_log = F.col("other_log") + F.col("rare_log")
-    base_score = F.col("own_log") + other_log + log10(n_ends + 1) - n_tokens * log10(unigram_mass)
-    return rows.select(
+    return scored.select(F.inline(F.arrays_zip(*scored.columns))).select(
         "doc_id",
         "held_out",
         n_tokens,
-        (F.col("n_frequent") + F.col("n_rare") + int(n_ends > 0)).alias("n_known"),
+        "n_known",
         F.lit(train_tokens).cast("long").alias("train_tokens"),
-        base_score.alias("base_score"),
-        (F.col("symbols_log") + other_log - F.col("n_other") * log10(class_mass)).alias("score"),
-    ).withColumn("perplexity", F.pow(10, -F.col("score") / n_tokens))
+        (F.col("logs") - n_tokens * log10(unigram_mass)).alias("base_score"),
+        "score",
+        F.pow(10, -F.col("score") / n_tokens).alias("perplexity"),
+    )
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,78 +149,218 @@ def _frequency_bands(counts: DataFrame) -> list[Row]:
     return sorted(bands.collect(), reverse=True)
 
 
-def _most_frequent(counts: DataFrame, bands: list[Row], limit: int) -> list[np.ndarray]:
-    """The words of as many whole bands as fit the limit, and their counts, most frequent first."""
+def _most_frequent(counts: DataFrame, bands: list[Row], limit: int) -> np.ndarray:
+    """The words of as many whole bands as fit the limit, most frequent first."""
     sizes = accumulate(band.types for band in bands)
     fitting = [band.least for band, size in zip(bands, sizes, strict=True) if size <= limit]
     chosen = counts.where(F.col("count") >= min(fitting, default=inf)).toArrow()
     ranked = chosen.sort_by([("count", "descending"), ("word", "ascending")])
-    return [column.to_numpy() for column in ranked.columns]
-
-
-def _encode(texts: list[bytes], vocabulary: Vocabulary, logs: np.ndarray, n_own: int) -> dict:
-    """Each text's symbols, its frequent words' sums of log10(count + 1), and its rare words."""
-    words = split_words(texts)
-    codes = vocabulary.codes(words.hashes)
-    is_rare, is_own = codes < 0, (0 <= codes) & (codes < n_own)
-    chain = np.full(len(codes) + len(texts), hmm.END, dtype=_SYMBOL)
-    chain[np.arange(len(codes)) + words.owners] = np.where(is_own, codes + _FIRST_WORD, _OTHER)
-    word_logs = np.append(logs, 0.0)[codes]
-
-    def per_text(values: np.ndarray) -> np.ndarray:
-        return np.bincount(words.owners, values, len(texts))
-
-    n_rare = per_text(is_rare).astype(np.int64)
-    return {
-        "symbols": [each.tobytes() for each in np.split(chain, offsets_of(words.counts + 1)[1:-1])],
-        "n_other": per_text(~is_own).astype(np.int64),
-        "n_frequent": words.counts - n_rare,
-        "own_log": per_text(word_logs * is_own),
-        "other_log": per_text(word_logs * ~is_own),
-        "rare": list_column(words.hashes[is_rare].view(np.int64), n_rare),
+    return ranked["word"].to_numpy().view(np.uint64)
+
+
+def _encode(
+    batches: Iterator[pa.RecordBatch], ranks: Vocabulary, n_shards: int, limit: int
+) -> Iterator[pa.RecordBatch]:
+    """Blocks of whole documents. A block is closed once it has ``limit`` tokens."""
+    chains, labels, size = [], [], 0
+    for batch in batches:
+        first = 0
+        for chunk in chunks(text.as_py() for text in batch["text"]):
+            words = split_words(chunk)
+            codes = ranks.codes(words.hashes)
+            keys = np.where(codes < 0, words.hashes, (codes + _FIRST_WORD).astype(_KEY))
+            chains.append(np.insert(keys, offsets_of(words.counts)[1:], hmm.END))
+            rows = np.arange(first, first := first + len(chunk))
+            labels.append(batch.select(["held_out", "doc_id"]).take(rows))
+            if (size := size + len(chains[-1])) >= limit:
+                yield _block(chains, pa.Table.from_batches(labels), n_shards)
+                chains, labels, size = [], [], 0
+    if chains:
+        yield _block(chains, pa.Table.from_batches(labels), n_shards)
+
+
+def _block(chains: list[np.ndarray], labels: pa.Table, n_shards: int) -> pa.RecordBatch:
+    """One row with the ``keys`` in each shard, and the texts as ``symbols`` that number them."""
+    vocabulary, codes = Vocabulary.of(np.concatenate(chains))
+    keys = vocabulary.index.to_numpy()
+    shards = (keys % n_shards).astype(np.intp)
+    # The end's key comes first in the first shard, so its symbol is the same in every block.
+    order = np.lexsort((keys, shards))
+    parts = np.split(keys[order], offsets_of(np.bincount(shards, minlength=n_shards))[1:-1])
+    return pa.record_batch(
+        {
+            "symbols": [_pack(np.argsort(order).astype(_SYMBOL)[codes], _SYMBOL)],
+            "keys": [[_pack(part, _KEY) for part in parts]],
+            "held_out": list_column(labels["held_out"].combine_chunks(), [len(labels)]),
+            "doc_id": list_column(labels["doc_id"].combine_chunks(), [len(labels)]),
+        }
+    )
+
+
+def _train(
+    blocks: DataFrame, n_types: int, n_ends: int, settings: Settings
+) -> tuple[DataFrame, _Sums]:
+    """The stored shards of the last counts, and their sums."""
+    spark, states, folders = blocks.sparkSession, settings.states, []
+
+    def estimate(partial_counts: DataFrame) -> tuple[DataFrame, _Sums]:
+        added = partial_counts.groupBy("shard").applyInArrow(lambda t: _add(t, states), _COUNTS)
+        folders.append(folder := new_folder(spark))
+        added.write.mode("errorifexists").parquet(folder)
+        storage, location = filesystem.locate(spark, folder)
+        storage.deleteOnExit(location)
+        if len(folders) > 1:
+            storage.delete(filesystem.locate(spark, folders.pop(0))[1], True)
+        shards = spark.read.schema(_COUNTS).parquet(folder)
+        parts = (np.frombuffer(row.by_state) for row in shards.select("by_state").collect())
+        *transitions, words, once = sum(parts, np.zeros((states + 2) * states)).reshape(-1, states)
+        # The unknown word counts as seen once, shared among the states as all such words are.
+        unknown = once / max(once.sum(), 1)
+        totals = hmm.Totals(words + unknown, n_ends, n_types + _FIRST_WORD, n_types + (n_ends > 0))
+        return shards, _Sums(np.array(transitions), unknown, totals)
+
+    shards, sums = estimate(blocks.mapInArrow(partial(_first_counts, states=states), _COUNTS))
+    for _ in range(settings.iterations):
+        shards, sums = estimate(_with_counts(blocks, shards, sums, _expected_counts, _COUNTS))
+    return shards, sums
+
+
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark release each query's shuffles as it ends, or those of all iterations pile up."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def _with_counts(
+    blocks: DataFrame, shards: DataFrame, sums: _Sums, step: Callable, fields: StructType | str
+) -> DataFrame:
+    """Apply ``step`` to each block, the model of its words, and how often training saw each."""
+    states = len(sums.transitions)
+
+    def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
+        known, times = Vocabulary(_joined(shard["keys"], _KEY)), _joined(shard["times"], _TIMES)
+        counts = _joined(shard["counts"], _COUNT).reshape(-1, states)
+        wanted = [known.codes(_unpack(keys, _KEY)) for keys in requests["keys"]]
+        return pa.table(
+            {
+                "block": requests["block"],
+                "shard": requests["shard"],
+                "times": [_pack(times[rows], _TIMES) for rows in wanted],
+                "counts": [_pack(counts.take(rows, axis=0), _COUNT) for rows in wanted],
+            }
+        )
+
+    def on_block(block: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("shard")
+        times = _joined(answers["times"], _TIMES)
+        counts = _joined(answers["counts"], _COUNT).reshape(-1, states)
+        counts[times == 0] = sums.unknown
+        model = hmm.HiddenMarkovModel.estimate(hmm.Counts(sums.transitions, counts), sums.totals)
+        del answers, counts
+        return step(block, model, times)
+
+    requests = blocks.select("block", F.posexplode("keys").alias("shard", "keys"))
+    by_shard = requests.withColumn("shard", F.col("shard").cast("long")).groupBy("shard")
+    answers = by_shard.cogroup(shards.groupBy("shard")).applyInArrow(answer, _ANSWERS)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(on_block, fields)
+
+
+def _first_counts(batches: Iterator[pa.RecordBatch], states: int) -> Iterator[pa.RecordBatch]:
+    for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+        chain, keys = _training_chain(block), _joined(block["keys"][0].values, _KEY)
+        counts = hmm.first_counts(chain, len(keys), states, keys)
+        yield from _by_shard(block, chain, counts).to_batches()
+
+
+def _expected_counts(block: pa.Table, model: hmm.HiddenMarkovModel, _: np.ndarray) -> pa.Table:
+    chain = _training_chain(block)
+    return _by_shard(block, chain, model.expected_counts(chain))
+
+
+def _score(block: pa.Table, model: hmm.HiddenMarkovModel, times: np.ndarray) -> pa.Table:
+    """A block's results as lists. ``logs`` has each text's sum of log10(count + 1)."""
+    chain, lengths = _chain(block)
+    starts = offsets_of(lengths)[:-1]
+    found = {
+        "n_tokens": lengths,
+        "n_known": np.add.reduceat((times > 0)[chain], starts, dtype=np.int64),
+        "logs": np.add.reduceat(np.log10(times + 1)[chain], starts),
+        "score": model.log10_likelihoods(chain, lengths),
     }
+    lists = {name: list_column(values, [len(lengths)]) for name, values in found.items()}
+    return pa.table(lists | {name: block[name] for name in ("held_out", "doc_id")})
+
+
+def _by_shard(block: pa.Table | pa.RecordBatch, chain: np.ndarray, counts: hmm.Counts) -> pa.Table:
+    """A block's counts, with a row for each shard. The transitions go with the first."""
+    keys, times = block["keys"][0].values, np.bincount(chain, minlength=len(counts.emissions))
+    parts = [slice(*ends) for ends in pairwise(offsets_of([len(_unpack(k, _KEY)) for k in keys]))]
+    return pa.table(
+        {
+            "shard": np.arange(len(keys)),
+            "keys": keys,
+            "times": [_pack(times[part], _TIMES) for part in parts],
+            "counts": [_pack_counts(counts.emissions[part]) for part in parts],
+            "by_state": [counts.transitions.tobytes(), *[None] * (len(keys) - 1)],
+        }
+    )
 
 
-def _rare_totals(encoded: DataFrame, counts: DataFrame) -> DataFrame:
-    """For each row, how many of its rare words are known, and their sum of log10(count + 1)."""
-    rare = encoded.select("row", F.explode("rare").alias("word"))
-    return (
-        rare.join(counts, "word")
-        .groupBy("row")
-        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log"))
+def _add(parts: pa.Table, states: int) -> pa.Table:
+    """A shard's counts, and ``by_state`` its transitions, its words, and those seen only once."""
+    keys = [_unpack(each, _KEY) for each in parts["keys"]]
+    distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
+    times, counts = np.zeros(len(distinct), _TIMES), np.zeros((len(distinct), states))
+    for row, at in enumerate(np.split(places, offsets_of([len(each) for each in keys])[1:-1])):
+        times[at] += _unpack(parts["times"][row], _TIMES)
+        counts[at] += _unpack(parts["counts"][row], _COUNT).reshape(-1, states)
+    moves = (np.frombuffer(each) for each in parts["by_state"].drop_null().to_pylist())
+    is_word = distinct != hmm.END
+    emitted = [counts[chosen].sum(axis=0) for chosen in (is_word, is_word & (times == 1))]
+    return pa.table(
+        {
+            "shard": parts["shard"][:1],
+            "keys": [_pack(distinct, _KEY)],
+            "times": [_pack(times, _TIMES)],
+            "counts": [_pack(counts, _COUNT)],
+            "by_state": [np.concatenate([sum(moves, np.zeros(states**2)), *emitted]).tobytes()],
+        }
     )
 
 
-def _train(training: DataFrame, n_symbols: int, settings: Settings) -> hmm.HiddenMarkovModel:
-    states, sequences = settings.states, training.rdd
-    nothing = hmm.Counts(np.zeros((states, states)), np.zeros((n_symbols, states)))
+def _chain(block: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """A block's texts end to end, and their lengths."""
+    chain = _unpack(block["symbols"][0], _SYMBOL)
+    return chain, np.diff(np.flatnonzero(chain == hmm.END), prepend=-1)
 
-    def estimate(count: Callable[[np.ndarray], hmm.Counts]) -> hmm.HiddenMarkovModel:
-        sums = sequences.mapPartitions(partial(_partition_counts, count=count))
-        total = sums.treeAggregate(np.zeros((1, 1), np.float32), add, add, depth=3)
-        total = np.broadcast_to(total, (states + n_symbols, states))
-        return hmm.HiddenMarkovModel.estimate(nothing + hmm.Counts(total[:states], total[states:]))
 
-    model = estimate(partial(hmm.first_counts, n_symbols=n_symbols, n_states=states))
-    for _ in range(settings.iterations):
-        model = estimate(model.expected_counts)
-    return model
+def _training_chain(block: pa.Table | pa.RecordBatch) -> np.ndarray:
+    chain, lengths = _chain(block)
+    return chain[np.repeat(~block["held_out"][0].values.to_numpy(zero_copy_only=False), lengths)]
+
+
+def _pack_counts(counts: np.ndarray) -> bytes:
+    return _pack(np.rint(counts * _COUNT_STEPS) / _COUNT_STEPS, _COUNT)
 
 
-def _partition_counts(
-    rows: Iterable[Row], count: Callable[[np.ndarray], hmm.Counts]
-) -> Iterator[np.ndarray]:
-    """A partition's transition counts above its emission counts, unless it is empty."""
-    counts = (count(_chain(chunk)) for chunk in chunks((r[0] for r in rows), _TRAINING_BYTES))
-    for first in counts:
-        total = reduce(add, counts, first)
-        yield np.vstack([total.transitions, total.emissions]).astype(np.float32)
+def _pack(values: np.ndarray, kind: np.dtype) -> bytes:
+    """Numbers after their size. They compress best with all first bytes together, and so on."""
+    planes = values.astype(kind, copy=False).ravel().view(np.uint8).reshape(-1, kind.itemsize).T
+    packed = pa.compress(np.concatenate(planes), "zstd", asbytes=True)
+    return planes.size.to_bytes(8, "little") + packed
 
 
-def _likelihoods(sequences: list[bytes], model: hmm.HiddenMarkovModel) -> dict:
-    lengths = np.array([len(sequence) // _SYMBOL.itemsize for sequence in sequences])
-    return {"log": model.log10_likelihoods(_chain(sequences), lengths)}
+def _unpack(value: pa.BinaryScalar, kind: np.dtype) -> np.ndarray:
+    packed = memoryview(value.as_py())
+    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd")
+    planes = np.frombuffer(planes, np.uint8).reshape(kind.itemsize, -1)
+    return np.stack(planes, axis=1).ravel().view(kind)
 
 
-def _chain(sequences: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(sequences), dtype=_SYMBOL)
+def _joined(values: pa.Array | pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
+    return np.concatenate([_unpack(value, kind) for value in values])

@@ -93,6 +93,24 @@ def test_the_model_beats_the_unigram_on_held_out_documents(spark, sample_dir):
     assert (held.score > held.base_score).mean() > 0.95
 
 
+@pytest.mark.parametrize("times", [1, 2])
+def test_every_word_of_a_large_vocabulary_has_its_own_states(spark, times):
+    # Two made-up languages of 35,000 equally rare words, with one common word each.
+    def text(common, stem, first):
+        return " ".join(f"{common} {stem}{number}" for number in range(first, first + 50))
+
+    firsts = range(0, 35_000, 50)
+    fitting = [text(*pair, first) for pair in (("the", "e"), ("el", "s")) for first in firsts]
+    swapped = [text(*pair, first) for pair in (("the", "s"), ("el", "e")) for first in firsts]
+    documents = frame(spark, enumerate(fitting + swapped + fitting * times), "documents")
+    settings = Settings(iterations=1, frequent_words=300, block_tokens=20_000)
+    scores = score_documents(documents, F.col("doc_id") < 2 * len(fitting), settings)
+    held = scores.where("held_out").toPandas().sort_values("doc_id")
+    own, foreign = held[["base_score", "score"]].to_numpy().reshape(2, -1, 2)
+    assert own[:, 0] == pytest.approx(foreign[:, 0])
+    assert (own[:, 1] > foreign[:, 1] + 1).all()
+
+
 def test_the_probabilities_of_all_texts_come_to_one(spark):
     training = ["a", "a", "b", *[""] * 200]
     every_text = [" ".join(words) for n in range(6) for words in product("abx", repeat=n)]
