@@ -5,13 +5,16 @@ transitions are thus the start distribution, and sequences laid end to end form
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
-from chartlake.llm.arrays import offsets_of
+from chartlake.llm.arrays import offsets_of, owners_of, ranges, run_starts
 
 END = 0
-SEGMENT_SYMBOLS = 256
+# Whole sequences advance together in batches of about this many symbols.
+BATCH_SYMBOLS = 400_000
+_ADDED_TOGETHER = 4096
 # Each state's emissions are smoothed with this many imagined symbols per distinct symbol seen.
 _EMISSION_PRIOR = 0.1
 _TRANSITION_PRIOR = 0.1
@@ -42,11 +45,10 @@ class Totals:
 
 @dataclass(frozen=True)
 class HiddenMarkovModel:
-    """Probabilities laid out as ``Counts`` are, and each state's share of all symbols."""
+    """Probabilities laid out as ``Counts`` are."""
 
     transitions: np.ndarray
     emissions: np.ndarray
-    occupancy: np.ndarray
 
     @classmethod
     def estimate(cls, counts: Counts, totals: Totals | None = None) -> "HiddenMarkovModel":
@@ -65,35 +67,56 @@ class HiddenMarkovModel:
         emissions /= visits
         transitions = counts.transitions + _TRANSITION_PRIOR
         transitions /= transitions.sum(axis=1, keepdims=True)
-        return cls(transitions, emissions, visits / visits.sum())
+        return cls(transitions, emissions)
 
-    def expected_counts(self, chain: np.ndarray, segment: int = SEGMENT_SYMBOLS) -> Counts:
-        """The expectation step for sequences laid end to end, by scaled forward-backward passes.
+    def expected_counts(self, chain: np.ndarray, batch: int = BATCH_SYMBOLS) -> Counts:
+        """The expectation step for sequences laid end to end, each of them taken whole.
 
-        The chain is cut into segments that advance together, so a long sequence is no slower than
-        many short ones. Every symbol counts; a segment just starts without knowing its state.
+        Sequences of similar length advance together. Neither their order nor the size of a
+        ``batch`` changes the counts, beyond rounding.
         """
-        symbols, is_real = _segments(chain, segment)
-        n_symbols, n_states = self.emissions.shape
-        transitions, ones = self.transitions.astype(np.float32), np.ones(n_states, np.float32)
-        emitted = self.emissions.astype(np.float32).take(symbols, axis=0)
-        emitted[~is_real] = 1
-        forward, expected = np.empty_like(emitted), self.occupancy.astype(np.float32)
-        for step in range(len(symbols)):
-            emitted[step] /= ((expected * emitted[step]) @ ones)[:, None]
-            expected = np.multiply(expected, emitted[step], out=forward[step]) @ transitions
-        backward, pairs = np.ones_like(forward[0]), np.zeros((n_states, n_states))
-        for step in range(len(symbols) - 1, 0, -1):
-            onward = emitted[step] * backward
-            # Only the last segment is padded, at its end.
-            real = slice(None) if is_real[step].all() else slice(-1)
-            pairs += forward[step - 1, real].T @ onward[real]
-            backward = onward @ transitions.T
-            forward[step - 1] *= backward
-        forward[~is_real] = 0
-        posteriors, symbols = forward.reshape(-1, n_states).T, symbols.reshape(-1)
-        emissions = [np.bincount(symbols, weights, n_symbols) for weights in posteriors]
-        return Counts(pairs * self.transitions, np.stack(emissions, axis=1))
+        lengths = np.diff(np.flatnonzero(chain == END), prepend=-1)
+        order, starts = np.argsort(-lengths, kind="stable"), offsets_of(lengths)
+        firsts = np.flatnonzero(run_starts(offsets_of(lengths[order])[:-1] // batch))
+        transitions, emissions = np.zeros(self.transitions.shape), np.zeros(self.emissions.size)
+        probabilities, n_states = self.emissions.astype(np.float32), len(transitions)
+        for members in np.split(order, firsts)[1:]:
+            running = len(members) - np.cumsum(np.bincount(lengths[members]))[:-1]
+            places = starts[members][ranges(0, running)] + owners_of(running)
+            symbols = chain[places].astype(np.intp)
+            posteriors, moves = self._forward_backward(probabilities.take(symbols, axis=0), running)
+            transitions += moves
+            for first in range(0, len(symbols), _ADDED_TOGETHER):
+                part = slice(first, first + _ADDED_TOGETHER)
+                cells = symbols[part, None] * n_states + np.arange(n_states)
+                np.add.at(emissions, cells.ravel(), posteriors[part].ravel().astype(float))
+        return Counts(transitions, emissions.reshape(-1, n_states))
+
+    def _forward_backward(
+        self, emitted: np.ndarray, running: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each symbol's posterior states, and the expected transitions, by scaled passes.
+
+        ``emitted`` has, step after step, the emission probabilities of the sequences that are still
+        ``running``, longest first. It is scaled in place.
+        """
+        transitions, offsets = self.transitions.astype(np.float32), offsets_of(running).tolist()
+        forward, expected, ones = np.empty_like(emitted), transitions[:1], np.ones_like(transitions)
+        for first, end in pairwise(offsets):
+            expected, scaled = expected[: end - first], emitted[first:end]
+            scaled /= (expected * scaled).dot(ones)
+            expected = np.multiply(expected, scaled, out=forward[first:end]).dot(transitions)
+        backward, pairs = np.ones_like(forward[: running[0]]), np.zeros(transitions.shape)
+        reverse = transitions.T.copy()
+        for step in range(len(running) - 1, 0, -1):
+            previous, first, end = offsets[step - 1 : step + 2]
+            before, later = forward[previous : previous + end - first], backward[: end - first]
+            onward = emitted[first:end] * later
+            pairs += before.T.dot(onward)
+            before *= onward.dot(reverse, out=later)
+        pairs *= self.transitions
+        pairs[0] += forward[: running[0]].sum(axis=0, dtype=float)
+        return forward, pairs
 
     def log10_likelihoods(self, chain: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Each whole sequence's exact log10 probability, by the scaled forward recursion."""
@@ -130,9 +153,3 @@ def first_counts(
     transitions = pairs.reshape(n_states, n_states)
     spread = 0.1 * transitions.mean(axis=1, keepdims=True)
     return Counts(transitions + spread, emissions.reshape(n_symbols, n_states).astype(float))
-
-
-def _segments(chain: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The chain with one segment per column, and which of the cells it fills."""
-    cells = np.arange(-(-len(chain) // length) * length).reshape(-1, length).T
-    return chain.take(cells, mode="clip").astype(np.intp), cells < len(chain)

@@ -43,19 +43,29 @@ def test_a_long_sequence_does_not_underflow(model):
     assert -15_000 < model.log10_likelihoods(chain, np.array([len(chain)]))[0] < -1000
 
 
-def test_expected_counts_weigh_all_paths_of_every_segment(model):
-    chain = [1, 2, 0, 3, 3, 1, 2, 0]
+@pytest.mark.parametrize("batch", [1, 6, 100])
+def test_expected_counts_weigh_all_paths_of_every_sequence(model, batch):
+    sequences = [[1, 2, 0], [0], [3, 3, 1, 2, 0], [2, 0]]
     transitions, emissions = np.zeros((STATES, STATES)), np.zeros((SYMBOLS, STATES))
-    for segment in (chain[:5], chain[5:]):
-        paths = dict(paths_of(model, segment, model.occupancy))
+    for sequence in sequences:
+        paths = dict(paths_of(model, sequence, model.transitions[0]))
         for path, probability in paths.items():
-            np.add.at(transitions, (path[:-1], path[1:]), probability / sum(paths.values()))
-            np.add.at(emissions, (segment, path), probability / sum(paths.values()))
-    counts = model.expected_counts(np.array(chain), segment=5)
+            np.add.at(transitions, ((0, *path[:-1]), path), probability / sum(paths.values()))
+            np.add.at(emissions, (sequence, path), probability / sum(paths.values()))
+    counts = model.expected_counts(np.concatenate(sequences), batch)
     assert counts.transitions == pytest.approx(transitions, abs=1e-5)
     assert counts.emissions == pytest.approx(emissions, abs=1e-5)
 
 
+def test_every_transition_of_long_sequences_counts_in_any_order(model):
+    chance = np.random.default_rng(3)
+    sequences = [np.append(chance.integers(1, SYMBOLS, size), 0) for size in (700, 3, 3000, 255)]
+    counts, reordered = (model.expected_counts(np.concatenate(sequences[::way])) for way in (1, -1))
+    assert counts.transitions.sum() == pytest.approx(sum(map(len, sequences)), abs=0.1)
+    assert counts.transitions == pytest.approx(reordered.transitions)
+    assert counts.emissions == pytest.approx(reordered.emissions)
+
+
 def test_every_iteration_raises_the_likelihood():
     chance = np.random.default_rng(2)
     sequences = [np.append(np.repeat(chance.integers(1, 4, 6), 5), 0) for _ in range(200)]
@@ -111,6 +121,17 @@ def test_every_word_of_a_large_vocabulary_has_its_own_states(spark, times):
     assert (own[:, 1] > foreign[:, 1] + 1).all()
 
 
+def test_scores_do_not_depend_on_partitions_or_blocks(spark, sample_dir):
+    def scores(documents, block_tokens):
+        settings = Settings(iterations=2, block_tokens=block_tokens)
+        rows = score_documents(documents, F.col("doc_id") % 3 == 0, settings).collect()
+        return {row.doc_id: row.score for row in rows}
+
+    documents = jobs.read_corpus_table(spark, sample_dir, "documents")
+    expected = scores(documents.coalesce(1), 10**7)
+    assert scores(documents.repartition(5), 20_000) == pytest.approx(expected, rel=1e-5)
+
+
 def test_the_probabilities_of_all_texts_come_to_one(spark):
     training = ["a", "a", "b", *[""] * 200]
     every_text = [" ".join(words) for n in range(6) for words in product("abx", repeat=n)]
