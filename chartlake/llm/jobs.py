@@ -73,9 +73,11 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the weighted mix of the sources takes from each document."""
-    sizes = mixing.measure(read_corpus_table(spark, data_dir, "documents"))
-    return mixing.plan_mix(sizes, source_weights(sizes)).usage()
+    """How many words of each document the packed blocks of the sources' weighted mix hold."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    sizes = mixing.measure(documents)
+    mix = mixing.plan_mix(sizes, source_weights(sizes))
+    return mix.usage(mix.blocks(documents))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

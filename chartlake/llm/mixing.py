@@ -48,28 +48,58 @@ class Mix:
     sources: DataFrame
     pieces: DataFrame
 
-    def usage(self) -> DataFrame:
-        """Every document with its source's size and target, and the tokens ``taken`` from it."""
-        taken = self.pieces.groupBy("row").agg(F.sum("n_tokens").alias("taken"))
+    def usage(self, blocks: DataFrame | None = None) -> DataFrame:
+        """Every document with its source's size and target, and the tokens ``taken`` from it.
+
+        These are the tokens that the given ``blocks`` hold, or without them, those planned.
+        """
+        pieces = self.pieces if blocks is None else blocks.select(F.inline("pieces"))
+        taken = pieces.groupBy("row").agg(F.sum("n_tokens").alias("taken"))
         sourced = join_lookup(self.sizes, self.sources, ["source"], "row", join=join_on)
         rows = sourced.join(taken, "row", "left").fillna({"taken": 0})
         return rows.select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def blocks(self, documents: DataFrame) -> DataFrame:
-        """The mix itself: each block's ``shard``, ``slot``, ``source`` and ``tokens``."""
-        texts = documents.select("doc_id", _fingerprint().alias("fingerprint"), "text")
-        keys = ["doc_id", "fingerprint"]
-        place = F.struct("shard", "slot", "source", "position", "first_token", "n_tokens")
-        places = self.pieces.groupBy(*keys).agg(F.collect_list(place).alias("places"))
-        cut = (
-            join_on(texts.dropDuplicates(keys), places, keys, "inner")
-            .select("places", F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0).alias("tokens"))
+        """The mix itself: each block's ``shard``, ``slot``, ``source`` and ``tokens``.
+
+        Its ``pieces`` give, in order, each document's ``row`` and the ``n_tokens`` cut from it.
+        A block that recurs in several epochs is cut and packed once, and then copied to its slots.
+        """
+        # In a struct, null matches null.
+        document = F.struct("doc_id", "fingerprint").alias("document")
+        planned = F.struct("position", "row", "first_token", "n_tokens", document)
+        place = F.struct("source", "slots", "position", "row", "first_token", "n_tokens")
+        places = (
+            self.pieces.groupBy("shard", "slot", "source")
+            .agg(_in_order(planned).alias("cuts"))
+            .groupBy("source", "cuts")
+            .agg(_in_order(F.struct("shard", "slot")).alias("slots"))
+            .select("source", "slots", F.inline("cuts"))
+            .groupBy("document")
+            .agg(F.collect_list(place).alias("places"))
+        )
+        # Unless both keys have the very same type, the join shuffles the texts a second time.
+        key = document.cast(places.schema["document"].dataType).alias("document")
+        texts = documents.withColumn("fingerprint", _fingerprint()).select(key, "text")
+        # Slices travel as text, which is far smaller than an array of words.
+        words = F.array_join(F.slice("tokens", F.col("first_token") + 1, F.col("n_tokens")), " ")
+        parts = F.transform("parts", lambda part: part.withField("words", _tokens(part["words"])))
+        pieces = F.transform(
+            "parts",
+            lambda part: F.struct(part["row"].alias("row"), F.size(part.words).alias("n_tokens")),
+        )
+        return (
+            texts.dropDuplicates(["document"])
+            .join(places, "document")
+            .select("places", _tokens("text").alias("tokens"))
             .select(F.inline("places"), "tokens")
-            .withColumn("tokens", F.slice("tokens", F.col("first_token") + 1, F.col("n_tokens")))
+            .select("source", "slots", "position", "row", words.alias("words"))
+            .groupBy("source", "slots")
+            .agg(_in_order(F.struct("position", "row", "words")).alias("parts"))
+            .withColumn("parts", parts)
+            .withColumns({"tokens": F.flatten("parts.words"), "pieces": pieces})
+            .select(F.inline("slots"), "source", "tokens", "pieces")
         )
-        in_order = F.sort_array(F.collect_list(F.struct("position", "tokens")))
-        tokens = F.flatten(in_order["tokens"]).alias("tokens")
-        return cut.groupBy("shard", "slot", "source").agg(tokens)
 
     def whole_documents(self, documents: DataFrame) -> DataFrame:
         """The mix without cuts: each document, unchanged, as often as its middle token is taken."""
@@ -256,6 +286,14 @@ def _join_blocks(schedule: DataFrame, packed: DataFrame, recipe: Recipe) -> Data
     )
 
 
+def _tokens(text: Column | str) -> Column:
+    return F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
+
+
+def _in_order(member: Column) -> Column:
+    return F.sort_array(F.collect_list(member))
+
+
 def _fingerprint() -> Column:
     """Tells apart documents that share an id."""
     return F.xxhash64("source", F.isnull("source"), "text")

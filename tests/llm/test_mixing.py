@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartlake.llm import jobs
-from chartlake.llm.mixing import Recipe, measure, permute, plan_mix
+from chartlake.llm.mixing import Mix, Recipe, measure, permute, plan_mix
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import frame, read_rows, words_of
 
@@ -72,6 +72,23 @@ def test_blocks_hold_the_words_that_the_usage_reports(mix, blocks):
     assert taken == Counter({row.doc_id: row.taken for row in mix.usage().collect()})
 
 
+def test_the_job_counts_the_words_that_were_really_packed(spark, sample_dir, monkeypatch):
+    planned = {row.doc_id: row.taken for row in jobs.mix_usage(spark, sample_dir).collect()}
+    pack = Mix.blocks
+    monkeypatch.setattr(Mix, "blocks", lambda mix, rows: pack(mix, rows.where("doc_id % 2 = 1")))
+    packed = {row.doc_id: row.taken for row in jobs.mix_usage(spark, sample_dir).collect()}
+    assert packed == {doc_id: taken * (doc_id % 2) for doc_id, taken in planned.items()} != planned
+
+
+def test_every_slot_holds_its_planned_words_in_order(mix, documents, blocks):
+    expected = {}
+    for piece in mix.pieces.orderBy("position").collect():
+        words = [f"{piece.doc_id}:{piece.first_token + at}" for at in range(piece.n_tokens)]
+        expected.setdefault((piece.shard, piece.slot), []).extend(words)
+    assert sorted(((b.shard, b.slot), b.tokens) for b in blocks) == sorted(expected.items())
+    assert_same_rows(mix.usage(mix.blocks(documents)), mix.usage())
+
+
 def test_no_word_recurs_before_its_source_has_given_all(blocks):
     for source, repeats in {"large": {1}, "middle": {1, 2}, None: {2}, "unweighted": set()}.items():
         seen = Counter(token for each in blocks if each.source == source for token in each.tokens)
