Language model scoring: keep texts and shards in buckets

Symptom: op10_hmm_scoring shuffled about 13 times its input.
Evidence: At 0.51 GB each pass shuffled the unchanged encoded texts (337 MB), their word lists twice (66 MB each way) and the stored model (35 to 120 MB), because plain Parquet forgets its partitioning.
Fix: Store blocks, word lists and model shards as bucketed scratch tables, one shard to a bucket, so that an iteration shuffles only counts.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 788 -> 864 s, shuffle 7.24 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 5.72 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5908 -> 5458 s, shuffle 78.76 -> 29.31 GB, spill 0.00 -> 0.00 GB, read 47.12 -> 54.55 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 0.6 GB of input CPU 438 -> 427 s, shuffle 2.39 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.88 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 67 -> 101 MB.

@@ -5,7 +5,8 @@ process holds the whole model. Documents are stored in blocks of bounded size, e
 numbering of its words, and the counts are stored in shards by word.
 
 In each Baum-Welch iteration, the shards send every block the counts of its words, the block sends
-back their expected counts, and the shards add these up. Only sums by state are collected.
+back their expected counts, and the shards add these up. Only sums by state are collected. Blocks,
+shards and the words that each block asks a shard for lie in buckets, so only counts are shuffled.
 """
 
 from collections.abc import Callable, Iterator
@@ -25,8 +26,7 @@ from chartlake.llm import hmm
 from chartlake.llm.arrays import offsets_of, run_starts
 from chartlake.llm.batches import chunks, limit_batches, list_column, utf8
 from chartlake.llm.words import Vocabulary, split_words
-from chartlake.sources import filesystem
-from chartlake.sources.scratch import as_table, new_folder
+from chartlake.sources.scratch import BucketedTable, as_table, one_key_per_bucket
 
 # A word's key is its rank, counted on from the end and the unknown word, or else its hash.
 _FIRST_WORD = 2
@@ -36,6 +36,7 @@ _COUNT_STEPS = 2**24
 _COUNTED_TOGETHER = 4_000_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _COUNTS = "shard long, keys binary, times binary, counts binary, by_state binary"
+_BLOCK_COUNTS = "block long, shard long, times binary, counts binary, by_state binary"
 _ANSWERS = "block long, shard long, times binary, counts binary"
 _SCORES = "n_tokens array<long>, n_known array<long>, logs array<double>, score array<double>"
 
@@ -93,20 +94,25 @@ def score_documents(
     n_ends = learned_from.count()
     ranks = Vocabulary(_most_frequent(counts, bands, settings.frequent_words))
 
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(ceil(n_words / settings.block_tokens), cores)
+    spark = documents.sparkSession
+    n_shards = max(ceil(n_words / settings.block_tokens), spark.sparkContext.defaultParallelism)
+    shard_ids = one_key_per_bucket(spark, n_shards)
     ids = ArrayType(texts.schema["doc_id"].dataType)
 
     def per_block(fields: str) -> StructType:
         return StructType.fromDDL(f"{fields}, held_out array<boolean>").add("doc_id", ids)
 
-    encode = partial(_encode, ranks=ranks, n_shards=n_shards, limit=settings.block_tokens)
-    blocks = texts.mapInArrow(encode, per_block("symbols binary, keys array<binary>"))
-    blocks = as_table(blocks.withColumn("block", F.monotonically_increasing_id()))
-    with _dropping_shuffles(documents.sparkSession):
-        shards, sums = _train(blocks, n_types, n_ends, settings)
-
-    scored = _with_counts(blocks, shards, sums, _score, per_block(_SCORES))
+    encode = partial(_encode, ranks=ranks, shard_ids=shard_ids, limit=settings.block_tokens)
+    fields = per_block("symbols binary, shard array<long>, keys array<binary>")
+    encoded = texts.mapInArrow(encode, fields).withColumn("block", F.monotonically_increasing_id())
+    buckets = max(n_shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    blocks = BucketedTable(encoded, "block", buckets).rows
+    with _dropping_shuffles(spark):
+        asked = blocks.select("block", F.inline(F.arrays_zip("shard", "keys")))
+        requests = BucketedTable(asked.repartition(n_shards, "shard"), "shard", n_shards).rows
+        shards, sums = _train(blocks, requests, n_shards, n_types, n_ends, settings)
+
+    scored = _with_counts(blocks, requests, shards, sums, _score, per_block(_SCORES))
     train_tokens, n_tokens = n_words + n_ends, F.col("n_tokens")
     unigram_mass = train_tokens + n_types + (n_ends > 0) + 1
     return scored.select(F.inline(F.arrays_zip(*scored.columns))).select(
@@ -159,7 +165,7 @@ def _most_frequent(counts: DataFrame, bands: list[Row], limit: int) -> np.ndarra
 
 
 def _encode(
-    batches: Iterator[pa.RecordBatch], ranks: Vocabulary, n_shards: int, limit: int
+    batches: Iterator[pa.RecordBatch], ranks: Vocabulary, shard_ids: list[int], limit: int
 ) -> Iterator[pa.RecordBatch]:
     """Blocks of whole documents. A block is closed once it has ``limit`` tokens."""
     chains, labels, size = [], [], 0
@@ -173,16 +179,16 @@ def _encode(
             rows = np.arange(first, first := first + len(chunk))
             labels.append(batch.select(["held_out", "doc_id"]).take(rows))
             if (size := size + len(chains[-1])) >= limit:
-                yield _block(chains, pa.Table.from_batches(labels), n_shards)
+                yield _block(chains, pa.Table.from_batches(labels), shard_ids)
                 chains, labels, size = [], [], 0
     if chains:
-        yield _block(chains, pa.Table.from_batches(labels), n_shards)
+        yield _block(chains, pa.Table.from_batches(labels), shard_ids)
 
 
-def _block(chains: list[np.ndarray], labels: pa.Table, n_shards: int) -> pa.RecordBatch:
+def _block(chains: list[np.ndarray], labels: pa.Table, shard_ids: list[int]) -> pa.RecordBatch:
     """One row with the ``keys`` in each shard, and the texts as ``symbols`` that number them."""
     vocabulary, codes = Vocabulary.of(np.concatenate(chains))
-    keys = vocabulary.index.to_numpy()
+    keys, n_shards = vocabulary.index.to_numpy(), len(shard_ids)
     shards = (keys % n_shards).astype(np.intp)
     # The end's key comes first in the first shard, so its symbol is the same in every block.
     order = np.lexsort((keys, shards))
@@ -190,6 +196,7 @@ def _block(chains: list[np.ndarray], labels: pa.Table, n_shards: int) -> pa.Reco
     return pa.record_batch(
         {
             "symbols": [_pack(np.argsort(order).astype(_SYMBOL)[codes], _SYMBOL)],
+            "shard": [shard_ids],
             "keys": [[_pack(part, _KEY) for part in parts]],
             "held_out": list_column(labels["held_out"].combine_chunks(), [len(labels)]),
             "doc_id": list_column(labels["doc_id"].combine_chunks(), [len(labels)]),
@@ -198,20 +205,23 @@ def _block(chains: list[np.ndarray], labels: pa.Table, n_shards: int) -> pa.Reco
 
 
 def _train(
-    blocks: DataFrame, n_types: int, n_ends: int, settings: Settings
+    blocks: DataFrame,
+    requests: DataFrame,
+    n_shards: int,
+    n_types: int,
+    n_ends: int,
+    settings: Settings,
 ) -> tuple[DataFrame, _Sums]:
     """The stored shards of the last counts, and their sums."""
-    spark, states, folders = blocks.sparkSession, settings.states, []
-
-    def estimate(partial_counts: DataFrame) -> tuple[DataFrame, _Sums]:
-        added = partial_counts.groupBy("shard").applyInArrow(lambda t: _add(t, states), _COUNTS)
-        folders.append(folder := new_folder(spark))
-        added.write.mode("errorifexists").parquet(folder)
-        storage, location = filesystem.locate(spark, folder)
-        storage.deleteOnExit(location)
-        if len(folders) > 1:
-            storage.delete(filesystem.locate(spark, folders.pop(0))[1], True)
-        shards = spark.read.schema(_COUNTS).parquet(folder)
+    states, tables = settings.states, []
+
+    def estimate(block_counts: DataFrame) -> tuple[DataFrame, _Sums]:
+        by_shard = requests.groupBy("shard").cogroup(block_counts.groupBy("shard"))
+        added = by_shard.applyInArrow(lambda asked, parts: _add(asked, parts, states), _COUNTS)
+        tables.append(BucketedTable(added, "shard", n_shards))
+        if len(tables) > 1:
+            tables.pop(0).remove()
+        shards = tables[-1].rows
         parts = (np.frombuffer(row.by_state) for row in shards.select("by_state").collect())
         *transitions, words, once = sum(parts, np.zeros((states + 2) * states)).reshape(-1, states)
         # The unknown word counts as seen once, shared among the states as all such words are.
@@ -219,9 +229,10 @@ def _train(
         totals = hmm.Totals(words + unknown, n_ends, n_types + _FIRST_WORD, n_types + (n_ends > 0))
         return shards, _Sums(np.array(transitions), unknown, totals)
 
-    shards, sums = estimate(blocks.mapInArrow(partial(_first_counts, states=states), _COUNTS))
+    shards, sums = estimate(blocks.mapInArrow(partial(_first_counts, states=states), _BLOCK_COUNTS))
     for _ in range(settings.iterations):
-        shards, sums = estimate(_with_counts(blocks, shards, sums, _expected_counts, _COUNTS))
+        expected = _with_counts(blocks, requests, shards, sums, _expected_counts, _BLOCK_COUNTS)
+        shards, sums = estimate(expected)
     return shards, sums
 
 
@@ -237,19 +248,24 @@ def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def _with_counts(
-    blocks: DataFrame, shards: DataFrame, sums: _Sums, step: Callable, fields: StructType | str
+    blocks: DataFrame,
+    requests: DataFrame,
+    shards: DataFrame,
+    sums: _Sums,
+    step: Callable,
+    fields: StructType | str,
 ) -> DataFrame:
     """Apply ``step`` to each block, the model of its words, and how often training saw each."""
     states = len(sums.transitions)
 
-    def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
+    def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
         known, times = Vocabulary(_joined(shard["keys"], _KEY)), _joined(shard["times"], _TIMES)
         counts = _joined(shard["counts"], _COUNT).reshape(-1, states)
-        wanted = [known.codes(_unpack(keys, _KEY)) for keys in requests["keys"]]
+        wanted = [known.codes(_unpack(keys, _KEY)) for keys in asked["keys"]]
         return pa.table(
             {
-                "block": requests["block"],
-                "shard": requests["shard"],
+                "block": asked["block"],
+                "shard": asked["shard"],
                 "times": [_pack(times[rows], _TIMES) for rows in wanted],
                 "counts": [_pack(counts.take(rows, axis=0), _COUNT) for rows in wanted],
             }
@@ -264,9 +280,8 @@ def _with_counts(
         del answers, counts
         return step(block, model, times)
 
-    requests = blocks.select("block", F.posexplode("keys").alias("shard", "keys"))
-    by_shard = requests.withColumn("shard", F.col("shard").cast("long")).groupBy("shard")
-    answers = by_shard.cogroup(shards.groupBy("shard")).applyInArrow(answer, _ANSWERS)
+    by_shard = requests.groupBy("shard").cogroup(shards.groupBy("shard"))
+    answers = by_shard.applyInArrow(answer, _ANSWERS)
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(on_block, fields)
 
 
@@ -302,8 +317,8 @@ def _by_shard(block: pa.Table | pa.RecordBatch, chain: np.ndarray, counts: hmm.C
     parts = [slice(*ends) for ends in pairwise(offsets_of([len(_unpack(k, _KEY)) for k in keys]))]
     return pa.table(
         {
-            "shard": np.arange(len(keys)),
-            "keys": keys,
+            "block": pa.repeat(block["block"][0], len(keys)),
+            "shard": block["shard"][0].values,
             "times": [_pack(times[part], _TIMES) for part in parts],
             "counts": [_pack_counts(counts.emissions[part]) for part in parts],
             "by_state": [counts.transitions.tobytes(), *[None] * (len(keys) - 1)],
@@ -311,9 +326,13 @@ def _by_shard(block: pa.Table | pa.RecordBatch, chain: np.ndarray, counts: hmm.C
     )
 
 
-def _add(parts: pa.Table, states: int) -> pa.Table:
-    """A shard's counts, and ``by_state`` its transitions, its words, and those seen only once."""
-    keys = [_unpack(each, _KEY) for each in parts["keys"]]
+def _add(asked: pa.Table, parts: pa.Table, states: int) -> pa.Table:
+    """A shard's counts, and ``by_state`` its transitions, its words, and those seen only once.
+
+    A block's part has the counts of the keys that it ``asked`` for, in their order.
+    """
+    keys_of = dict(zip(asked["block"].to_pylist(), asked["keys"], strict=True))
+    keys = [_unpack(keys_of[block], _KEY) for block in parts["block"].to_pylist()]
     distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
     times, counts = np.zeros(len(distinct), _TIMES), np.zeros((len(distinct), states))
     for row, at in enumerate(np.split(places, offsets_of([len(each) for each in keys])[1:-1])):

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartlake.sources import filesystem
 
@@ -52,3 +53,40 @@ def as_table(rows: DataFrame) -> DataFrame:
     storage, location = filesystem.locate(rows.sparkSession, folder)
     storage.deleteOnExit(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+class BucketedTable:
+    """A scratch table that is stored by a hash of ``key``. Grouping its ``rows`` by that key, or
+    joining on it, does not shuffle them, however often they are read.
+
+    Spark learns of buckets only through the catalog, so the table is listed there just until it
+    has been opened. Its folder is new, and is removed when the application ends at the latest.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, buckets: int):
+        spark, name = rows.sparkSession, f"chartlake_{uuid.uuid4().hex}"
+        self._storage, self._location = filesystem.locate(spark, new_folder(spark))
+        folder = self._storage.makeQualified(self._location).toString()
+        writer = rows.write.bucketBy(_allowed(spark, buckets), key)
+        writer.saveAsTable(name, "parquet", "errorifexists", path=folder)
+        try:
+            self._storage.deleteOnExit(self._location)
+            self.rows = spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+
+    def remove(self) -> None:
+        """Free the table's space now. Its rows can no longer be read."""
+        self._storage.delete(self._location, True)
+
+
+def one_key_per_bucket(spark: SparkSession, buckets: int) -> list[int]:
+    """Ascending long keys, no two of which share a bucket, and so a task, as 0, 1, 2 ... would."""
+    # Among twenty times as many numbers, hardly ever does a bucket get none.
+    candidates = spark.range(20 * buckets)
+    bucket = F.pmod(F.hash("id"), F.lit(_allowed(spark, buckets)))
+    return sorted(key for _, key in candidates.groupBy(bucket).agg(F.min("id")).collect())
+
+
+def _allowed(spark: SparkSession, buckets: int) -> int:
+    return min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))

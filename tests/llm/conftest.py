@@ -1,9 +1,10 @@
 """Corpus tables that are awkward or empty, and the joins that a large corpus gets."""
 
+import re
 from collections.abc import Callable
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.llm import frames
 from tests.llm.corpus import ODD_TEXTS, prose, write_corpus
@@ -50,6 +51,28 @@ def empty_corpus(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory)
     return write_corpus(tmp_path_factory.mktemp("empty_corpus"))
 
 
+@pytest.fixture
+def plan_of(capsys: pytest.CaptureFixture) -> Callable[[DataFrame], str]:
+    """The physical plan of some rows, with the columns that go into each of its steps."""
+
+    def explain(rows: DataFrame) -> str:
+        rows.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
+
+
+@pytest.fixture
+def shuffles_of(plan_of: Callable) -> Callable[[DataFrame], list[set[str]]]:
+    """The names of the columns that each shuffle moves in the plan of some rows."""
+
+    def columns(rows: DataFrame) -> list[set[str]]:
+        inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(rows))
+        return [set(re.findall(r"(\w+)#", each)) for each in inputs]
+
+    return columns
+
+
 @pytest.fixture
 def salt_all_lookups(monkeypatch: pytest.MonkeyPatch, configure: Callable) -> Callable[[int], None]:
     """From the call on, treat every lookup as too large to broadcast and small groups as hot."""

@@ -9,10 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chartlake.llm import jobs
+from chartlake.llm import jobs, language_model
 from chartlake.llm.hmm import Counts, HiddenMarkovModel, first_counts
 from chartlake.llm.language_model import Settings, score_documents
-from tests.llm.corpus import frame, read_rows, words_of
+from chartlake.sources.scratch import BucketedTable, one_key_per_bucket
+from tests.llm.corpus import ODD_TEXTS, frame, read_rows, words_of
 
 STATES, SYMBOLS = 3, 4
 
@@ -132,6 +133,45 @@ def test_scores_do_not_depend_on_partitions_or_blocks(spark, sample_dir):
     assert scores(documents.repartition(5), 20_000) == pytest.approx(expected, rel=1e-5)
 
 
+def test_an_iteration_shuffles_nothing_but_counts(spark, monkeypatch, shuffles_of):
+    shuffles = []
+
+    def store(rows, *layout):
+        if "counts" in rows.columns:
+            shuffles.append(shuffles_of(rows))
+        return BucketedTable(rows, *layout)
+
+    monkeypatch.setattr(language_model, "BucketedTable", store)
+    documents = frame(spark, enumerate(ODD_TEXTS), "documents")
+    shuffles.append(shuffles_of(score_documents(documents, F.lit(False), Settings(iterations=1))))
+    assert [len(each) for each in shuffles] == [1, 2, 1]
+    assert not any(moved & {"symbols", "keys"} for each in shuffles for moved in each)
+
+
+def test_every_shard_gets_a_task_of_its_own(spark):
+    shards = frame(spark, [(key,) for key in one_key_per_bucket(spark, 24)], "shard long")
+    grouped = BucketedTable(shards, "shard", 24).rows.groupBy("shard").count()
+    assert len(set(grouped.select(F.spark_partition_id()).collect())) == 24
+
+
+def test_odd_rows_are_scored_one_by_one_in_any_buckets(spark, configure):
+    rows = [*enumerate(ODD_TEXTS), (4, ODD_TEXTS[4]), (4, "one id"), (None, "no id"), (None, None)]
+
+    def scores(partitions, settings):
+        configure("spark.sql.shuffle.partitions", partitions)
+        documents = frame(spark, rows, "documents").repartition(partitions)
+        scored = score_documents(documents, F.col("doc_id") % 3 == 0, settings)
+        return scored.orderBy("doc_id", "n_tokens").collect()
+
+    listed = spark.catalog.listTables()
+    together = scores(1, Settings(iterations=1))
+    apart = scores(23, Settings(iterations=1, block_tokens=1))
+    expected = Counter((doc_id, len(words_of(text)) + 1) for doc_id, text in rows)
+    assert Counter((row.doc_id, row.n_tokens) for row in apart) == expected
+    assert [row.score for row in apart] == pytest.approx([row.score for row in together], rel=1e-5)
+    assert spark.catalog.listTables() == listed
+
+
 def test_the_probabilities_of_all_texts_come_to_one(spark):
     training = ["a", "a", "b", *[""] * 200]
     every_text = [" ".join(words) for n in range(6) for words in product("abx", repeat=n)]
