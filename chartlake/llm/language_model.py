Language model scoring: broadcast the frequent words' counts

Symptom: With texts in buckets, op10_hmm_scoring still shuffled about 6 times its input.
Evidence: Half of that was the shards' answers to the blocks, which carry another copy of the same frequent words' counts for every block.
Fix: Broadcast the counts of the ranked words, at most 250,000 words or 18 MB for any corpus, and let the shards answer only for the rest.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 788 -> 864 s, shuffle 7.24 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 5.72 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5908 -> 5458 s, shuffle 78.76 -> 29.31 GB, spill 0.00 -> 0.00 GB, read 47.12 -> 54.55 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 0.6 GB of input CPU 438 -> 427 s, shuffle 2.39 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.88 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 67 -> 101 MB.

@@ -5,8 +5,9 @@ process holds the whole model. Documents are stored in blocks of bounded size, e
 numbering of its words, and the counts are stored in shards by word.
 
 In each Baum-Welch iteration, the shards send every block the counts of its words, the block sends
-back their expected counts, and the shards add these up. Only sums by state are collected. Blocks,
-shards and the words that each block asks a shard for lie in buckets, so only counts are shuffled.
+back their expected counts, and the shards add these up. Blocks, shards and the words that each
+block asks a shard for lie in buckets, so only counts are shuffled. Most blocks need the same
+frequent words, so a fixed number of these is collected with the sums by state, and broadcast.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,6 +19,7 @@ from math import ceil, inf, log10
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -35,7 +37,7 @@ _KEY, _SYMBOL, _TIMES, _COUNT = (np.dtype(name) for name in ("<u8", "<u4", "<i8"
 _COUNT_STEPS = 2**24
 _COUNTED_TOGETHER = 4_000_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_COUNTS = "shard long, keys binary, times binary, counts binary, by_state binary"
+_COUNTS = "shard long, frequent boolean, keys binary, times binary, counts binary, by_state binary"
 _BLOCK_COUNTS = "block long, shard long, times binary, counts binary, by_state binary"
 _ANSWERS = "block long, shard long, times binary, counts binary"
 _SCORES = "n_tokens array<long>, n_known array<long>, logs array<double>, score array<double>"
@@ -45,8 +47,9 @@ _SCORES = "n_tokens array<long>, n_known array<long>, logs array<double>, score
 class Settings:
     """The model's size and training.
 
-    ``frequent_words`` bounds the ranks that are sent to every task to choose the first states, and
-    ``block_tokens`` the documents that a task holds at once. Neither bounds the vocabulary.
+    ``frequent_words`` bounds the words whose ranks, which choose the first states, and counts are
+    sent to every task, and ``block_tokens`` the documents that a task holds at once. Neither bounds
+    the vocabulary.
     """
 
     states: int = 16
@@ -61,11 +64,16 @@ class Settings:
 
 @dataclass(frozen=True)
 class _Sums:
-    """What every block needs of the model besides the counts of its own words."""
+    """What every block needs of the model besides the counts of its own rare words.
+
+    ``frequent`` has, by key, the times and the counts of the keys below ``first_rare``.
+    """
 
     transitions: np.ndarray
     unknown: np.ndarray
     totals: hmm.Totals
+    frequent: Broadcast
+    first_rare: int
 
 
 def score_documents(
@@ -110,7 +118,8 @@ def score_documents(
     with _dropping_shuffles(spark):
         asked = blocks.select("block", F.inline(F.arrays_zip("shard", "keys")))
         requests = BucketedTable(asked.repartition(n_shards, "shard"), "shard", n_shards).rows
-        shards, sums = _train(blocks, requests, n_shards, n_types, n_ends, settings)
+        first_rare = _FIRST_WORD + len(ranks.index)
+        shards, sums = _train(blocks, requests, n_shards, first_rare, n_types, n_ends, settings)
 
     scored = _with_counts(blocks, requests, shards, sums, _score, per_block(_SCORES))
     train_tokens, n_tokens = n_words + n_ends, F.col("n_tokens")
@@ -208,34 +217,51 @@ def _train(
     blocks: DataFrame,
     requests: DataFrame,
     n_shards: int,
+    first_rare: int,
     n_types: int,
     n_ends: int,
     settings: Settings,
 ) -> tuple[DataFrame, _Sums]:
-    """The stored shards of the last counts, and their sums."""
-    states, tables = settings.states, []
+    """The stored shards of the rare words' last counts, and the rest of the model."""
+    context, states, tables = blocks.sparkSession.sparkContext, settings.states, []
 
     def estimate(block_counts: DataFrame) -> tuple[DataFrame, _Sums]:
         by_shard = requests.groupBy("shard").cogroup(block_counts.groupBy("shard"))
-        added = by_shard.applyInArrow(lambda asked, parts: _add(asked, parts, states), _COUNTS)
+        add = partial(_add, states=states, first_rare=first_rare)
+        added = by_shard.applyInArrow(lambda asked, parts: add(asked, parts), _COUNTS)
         tables.append(BucketedTable(added, "shard", n_shards))
         if len(tables) > 1:
             tables.pop(0).remove()
         shards = tables[-1].rows
-        parts = (np.frombuffer(row.by_state) for row in shards.select("by_state").collect())
+        collected = shards.where("frequent").toArrow()
+        frequent = context.broadcast(_by_key(collected, first_rare, states))
+        parts = (np.frombuffer(each) for each in collected["by_state"].to_pylist())
         *transitions, words, once = sum(parts, np.zeros((states + 2) * states)).reshape(-1, states)
         # The unknown word counts as seen once, shared among the states as all such words are.
         unknown = once / max(once.sum(), 1)
         totals = hmm.Totals(words + unknown, n_ends, n_types + _FIRST_WORD, n_types + (n_ends > 0))
-        return shards, _Sums(np.array(transitions), unknown, totals)
+        sums = _Sums(np.array(transitions), unknown, totals, frequent, first_rare)
+        return shards.where(~F.col("frequent")), sums
 
     shards, sums = estimate(blocks.mapInArrow(partial(_first_counts, states=states), _BLOCK_COUNTS))
     for _ in range(settings.iterations):
         expected = _with_counts(blocks, requests, shards, sums, _expected_counts, _BLOCK_COUNTS)
+        outdated = sums.frequent
         shards, sums = estimate(expected)
+        outdated.destroy()
     return shards, sums
 
 
+def _by_key(shards: pa.Table, n_keys: int, states: int) -> tuple[np.ndarray, np.ndarray]:
+    """The frequent words' times and counts, each in the row that its key names."""
+    times, counts = np.zeros(n_keys, _TIMES), np.zeros((n_keys, states), _COUNT)
+    for row in range(len(shards)):
+        keys = _unpack(shards["keys"][row], _KEY)
+        times[keys] = _unpack(shards["times"][row], _TIMES)
+        counts[keys] = _unpack(shards["counts"][row], _COUNT).reshape(-1, states)
+    return times, counts
+
+
 @contextmanager
 def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark release each query's shuffles as it ends, or those of all iterations pile up."""
@@ -256,12 +282,13 @@ def _with_counts(
     fields: StructType | str,
 ) -> DataFrame:
     """Apply ``step`` to each block, the model of its words, and how often training saw each."""
-    states = len(sums.transitions)
+    states, first_rare = len(sums.transitions), sums.first_rare
 
     def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
         known, times = Vocabulary(_joined(shard["keys"], _KEY)), _joined(shard["times"], _TIMES)
         counts = _joined(shard["counts"], _COUNT).reshape(-1, states)
-        wanted = [known.codes(_unpack(keys, _KEY)) for keys in asked["keys"]]
+        by_block = (_unpack(keys, _KEY) for keys in asked["keys"])
+        wanted = [known.codes(keys[keys >= first_rare]) for keys in by_block]
         return pa.table(
             {
                 "block": asked["block"],
@@ -272,9 +299,12 @@ def _with_counts(
         )
 
     def on_block(block: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("shard")
-        times = _joined(answers["times"], _TIMES)
-        counts = _joined(answers["counts"], _COUNT).reshape(-1, states)
+        answers, keys = answers.sort_by("shard"), _joined(block["keys"][0].values, _KEY)
+        times, counts = np.empty(len(keys), _TIMES), np.empty((len(keys), states), _COUNT)
+        rare = keys >= first_rare
+        times[~rare], counts[~rare] = (each[keys[~rare]] for each in sums.frequent.value)
+        times[rare] = _joined(answers["times"], _TIMES)
+        counts[rare] = _joined(answers["counts"], _COUNT).reshape(-1, states)
         counts[times == 0] = sums.unknown
         model = hmm.HiddenMarkovModel.estimate(hmm.Counts(sums.transitions, counts), sums.totals)
         del answers, counts
@@ -326,10 +356,11 @@ def _by_shard(block: pa.Table | pa.RecordBatch, chain: np.ndarray, counts: hmm.C
     )
 
 
-def _add(asked: pa.Table, parts: pa.Table, states: int) -> pa.Table:
-    """A shard's counts, and ``by_state`` its transitions, its words, and those seen only once.
+def _add(asked: pa.Table, parts: pa.Table, states: int, first_rare: int) -> pa.Table:
+    """A shard's counts, in one row for its ``frequent`` words and one for the others.
 
-    A block's part has the counts of the keys that it ``asked`` for, in their order.
+    A block's part has the counts of the keys that it ``asked`` for, in their order. The first row
+    also has ``by_state`` the whole shard's transitions, its words, and those seen only once.
     """
     keys_of = dict(zip(asked["block"].to_pylist(), asked["keys"], strict=True))
     keys = [_unpack(keys_of[block], _KEY) for block in parts["block"].to_pylist()]
@@ -341,13 +372,16 @@ def _add(asked: pa.Table, parts: pa.Table, states: int) -> pa.Table:
     moves = (np.frombuffer(each) for each in parts["by_state"].drop_null().to_pylist())
     is_word = distinct != hmm.END
     emitted = [counts[chosen].sum(axis=0) for chosen in (is_word, is_word & (times == 1))]
+    by_state = np.concatenate([sum(moves, np.zeros(states**2)), *emitted])
+    cut = [np.count_nonzero(distinct < first_rare)]
     return pa.table(
         {
-            "shard": parts["shard"][:1],
-            "keys": [_pack(distinct, _KEY)],
-            "times": [_pack(times, _TIMES)],
-            "counts": [_pack(counts, _COUNT)],
-            "by_state": [np.concatenate([sum(moves, np.zeros(states**2)), *emitted]).tobytes()],
+            "shard": pa.repeat(parts["shard"][0], 2),
+            "frequent": [True, False],
+            "keys": [_pack(each, _KEY) for each in np.split(distinct, cut)],
+            "times": [_pack(each, _TIMES) for each in np.split(times, cut)],
+            "counts": [_pack(each, _COUNT) for each in np.split(counts, cut)],
+            "by_state": [by_state.tobytes(), None],
         }
     )
 

@@ -148,6 +148,22 @@ def test_an_iteration_shuffles_nothing_but_counts(spark, monkeypatch, shuffles_o
     assert not any(moved & {"symbols", "keys"} for each in shuffles for moved in each)
 
 
+def test_shards_send_only_the_words_that_are_not_broadcast(spark, monkeypatch):
+    sent, with_counts = [], language_model._with_counts
+
+    def record(blocks, requests, shards, sums, *step):
+        keys = language_model._joined(shards.toArrow()["keys"], np.dtype(np.uint64))
+        sent.append((sums.frequent.value[0].tolist(), len(keys)))
+        return with_counts(blocks, requests, shards, sums, *step)
+
+    monkeypatch.setattr(language_model, "_with_counts", record)
+    documents = frame(spark, [(i, f"the the the a a word{i}") for i in range(50)], "documents")
+    scores = score_documents(documents, F.lit(False), Settings(iterations=1, frequent_words=10))
+    assert {row.n_known for row in scores.collect()} == {7}
+    # The end and the unknown word come before the two frequent ones.
+    assert sent == 2 * [([50, 0, 150, 100], 50)]
+
+
 def test_every_shard_gets_a_task_of_its_own(spark):
     shards = frame(spark, [(key,) for key in one_key_per_bucket(spark, 24)], "shard long")
     grouped = BucketedTable(shards, "shard", 24).rows.groupBy("shard").count()
