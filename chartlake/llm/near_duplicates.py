@@ -20,7 +20,7 @@ from chartlake.llm.batches import list_column, map_texts
 from chartlake.llm.frames import join_lookup, join_salted, lookup, with_fields
 from chartlake.llm.union_find import components
 from chartlake.operators.joins import broadcast_if_small
-from chartlake.sources.scratch import as_table
+from chartlake.sources.scratch import BucketedTable, as_table
 
 _CHUNK_BYTES = 1024 * 1024
 
@@ -59,7 +59,7 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     copies = as_table(_copies(linkable))
     originals = linkable.join(broadcast_if_small(copies), ["node", "digest"], "left_anti")
     members = as_table(_bucket_members(originals))
-    sets = as_table(_shingle_sets(texts, members, similarity))
+    sets = _shingle_sets(texts, members, similarity)
     links = _links_to_centres(members, sets, similarity).union(copies.select("node", "original"))
     groups = components(links)
 
@@ -127,14 +127,21 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
 
 
 def _shingle_sets(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The full sets of just the documents that share a bucket."""
+    """The full sets of just the documents that share a bucket.
+
+    They are stored by ``node``, so no join or grouping by document has to shuffle them.
+    """
 
     def shingles_of(chunk: list[bytes]) -> dict:
         shingles, sizes = superminhash.shingle_sets(chunk, similarity.shingle_words)
         return {"shingles": list_column(shingles.view(np.int64), sizes)}
 
     wanted = texts.join(lookup(members.select("node").distinct()), "node", "left_semi")
-    return with_fields(wanted, map_texts("text", shingles_of, "shingles array<long>")).drop("text")
+    # Texts are smaller than their sets, and a join by shuffle has already dealt them this way.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = wanted.repartition(tasks, "node")
+    sets = with_fields(dealt, map_texts("text", shingles_of, "shingles array<long>")).drop("text")
+    return BucketedTable(sets, "node", tasks).rows
 
 
 def _links_to_centres(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -153,7 +160,8 @@ def _links_to_centres(members: DataFrame, sets: DataFrame, similarity: Similarit
         .select("node", "centre")
         .distinct()
     )
-    centre_sets, followers = sets.toDF("centre", "other_shingles"), pairs.groupBy("centre").count()
+    followers = pairs.groupBy("centre").count()
+    centre_sets = sets.toDF("centre", "other_shingles").join(followers, "centre", "left_semi")
     both = join_salted(pairs.join(sets, "node"), centre_sets, followers, "node")
     ends = "shingles", "other_shingles"
     counts = (F.size(each).cast("long") for each in (F.array_intersect(*ends), *ends))

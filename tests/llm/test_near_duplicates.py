@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from chartlake.llm import superminhash
+from chartlake.llm import near_duplicates, superminhash
 from chartlake.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from chartlake.llm.overlaps import links_between_components
 from chartlake.llm.union_find import components
@@ -63,6 +63,26 @@ def test_groups_equal_those_of_comparing_every_pair(spark, salt_all_lookups, sal
     )
 
 
+def test_each_side_of_a_pair_is_shuffled_once_when_pairs_are_many(
+    spark, configure, monkeypatch, shuffles_of
+):
+    shuffles = []
+
+    def record(links):
+        shuffles.extend(shuffles_of(links))
+        return components(links)
+
+    monkeypatch.setattr(near_duplicates, "components", record)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    text, other = " ".join(prose(1, 60)), " ".join(prose(2, 60))
+    # Id 2 has two texts, and so joins the groups of both.
+    linked = [(1, text), (2, f"{text} more"), (2, other), (3, f"{other} end"), (3, f"{other} end")]
+    documents = frame(spark, [*linked, (None, text), (4, None), (5, "")], "documents")
+    groups = group_near_duplicates(documents).select("doc_id", "component_id")
+    assert_same_rows(groups, [*((i, 1) for i, _ in linked), (None, None), (4, 4), (5, 5)])
+    assert sum(bool(moved & {"shingles", "other_shingles"}) for moved in shuffles) == 2
+
+
 def test_tiles_find_every_link_between_components(spark):
     chance = random.Random(5)
     common = [chance.sample(range(60), chance.randint(44, 54)) for _ in range(120)]
