Block mixing: shuffle the texts once

Symptom: op2_block_mixing shuffled 2.3 times its input.
Evidence: At 0.51 GB the texts were shuffled by document to meet their cuts (566 MB), and their slices again by block (510 MB).
Fix: Send texts and cuts to the stretch of their source that they lie in, and cut and pack the blocks there. Only the documents of a block that crosses a stretch's end are sent twice; the two lookups for this grow with the number of tasks, not with the rows.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 377 -> 473 s, shuffle 1.45 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.26 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 136 -> 102 MB; at 6 GB of input CPU 1969 -> 1521 s, shuffle 14.69 -> 7.87 GB, spill 0.00 -> 0.00 GB, read 12.32 -> 12.51 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 237 -> 238 MB; with hot keys, at 0.6 GB of input CPU 367 -> 352 s, shuffle 0.47 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.39 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -94,7 +94,7 @@ def with_offsets(
     than the square root of ``n_rows``, even if all rows are in one group.
     """
     shuffled = F.xxhash64(*order)
-    rows = stored.withColumn("_bucket", F.pmod(shuffled, F.lit(int(n_rows**0.5) + 1)))
+    rows = stored.withColumn("_bucket", F.pmod(shuffled, _n_buckets(n_rows)))
 
     def sum_before(column: str, window: Window) -> Column:
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -106,3 +106,15 @@ def with_offsets(
     within = sum_before(size, Window.partitionBy(*groups, "_bucket").orderBy(shuffled, *order))
     placed = join_on(rows, starts, [*groups, "_bucket"], "inner")
     return placed.select(*stored.columns, (F.col("_start") + within).alias("offset"))
+
+
+def rough_place(order: Sequence[str], n_rows: int) -> Column:
+    """About how far into its group, from 0 to 1, ``with_offsets`` lays a row.
+
+    It follows from the row alone, and never falls as the offsets rise.
+    """
+    return F.pmod(F.xxhash64(*order), _n_buckets(n_rows)) / _n_buckets(n_rows)
+
+
+def _n_buckets(n_rows: int) -> Column:
+    return F.lit(int(n_rows**0.5) + 1)

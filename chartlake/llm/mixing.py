@@ -8,19 +8,22 @@ Only built-in functions are used. The plan is made from token counts alone, so t
 once, when the mix is read out. No step holds a whole source, or the list of sources, in one place.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlake.llm.frames import join_lookup, lookup, unused_name, with_offsets
+from chartlake.llm.frames import join_lookup, lookup, rough_place, unused_name, with_offsets
 from chartlake.llm.words import WORD_PATTERN
 from chartlake.operators.joins import join_on
 from chartlake.sources.scratch import as_table
 
 _SHUFFLE_PASSES = 48
 _TICKETS_PER_CELL = 4096
+_STRETCHES_PER_TASK = 16
+_DOCUMENT = ["doc_id", "fingerprint"]
 
 
 @dataclass(frozen=True)
@@ -64,24 +67,30 @@ class Mix:
 
         Its ``pieces`` give, in order, each document's ``row`` and the ``n_tokens`` cut from it.
         A block that recurs in several epochs is cut and packed once, and then copied to its slots.
+
+        Texts are shuffled once, by the stretch of their source that they lie in. A block is packed
+        in the stretch where it begins, which also gets a copy of the texts that it reaches beyond.
         """
-        # In a struct, null matches null.
-        document = F.struct("doc_id", "fingerprint").alias("document")
-        planned = F.struct("position", "row", "first_token", "n_tokens", document)
-        place = F.struct("source", "slots", "position", "row", "first_token", "n_tokens")
-        places = (
-            self.pieces.groupBy("shard", "slot", "source")
-            .agg(_in_order(planned).alias("cuts"))
-            .groupBy("source", "cuts")
-            .agg(_in_order(F.struct("shard", "slot")).alias("slots"))
-            .select("source", "slots", F.inline("cuts"))
-            .groupBy("document")
-            .agg(F.collect_list(place).alias("places"))
+        # Stretches are dealt less evenly than documents. Twice the tasks keep the fullest as small.
+        tasks = 2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        with_stretch = self._stretches(tasks * _STRETCHES_PER_TASK)
+        places = as_table(_places(with_stretch(self.pieces)))
+        doc_id = F.col("doc_id").cast(self.sizes.schema["doc_id"].dataType)
+        texts = documents.select(doc_id, "source", _fingerprint().alias("fingerprint"), "text")
+        place = F.struct("slots", "position", "row", "first_token", "n_tokens")
+        # A join would shuffle the texts again by document, whereas a grouping leaves them in place.
+        placed = (
+            _with_copies(with_stretch(texts), places)
+            .unionByName(places.drop("away"), allowMissingColumns=True)
+            .repartition(tasks, "stretch", "source")
+            .groupBy(*_DOCUMENT, "stretch", "source")
+            .agg(
+                F.first("text", ignorenulls=True).alias("text"),
+                F.collect_list(F.when(F.col("row").isNotNull(), place)).alias("places"),
+            )
+            .where(F.col("text").isNotNull() & (F.size("places") > 0))
         )
-        # Unless both keys have the very same type, the join shuffles the texts a second time.
-        key = document.cast(places.schema["document"].dataType).alias("document")
-        texts = documents.withColumn("fingerprint", _fingerprint()).select(key, "text")
-        # Slices travel as text, which is far smaller than an array of words.
+        # Slices are gathered as text, which is far smaller than an array of words.
         words = F.array_join(F.slice("tokens", F.col("first_token") + 1, F.col("n_tokens")), " ")
         parts = F.transform("parts", lambda part: part.withField("words", _tokens(part["words"])))
         pieces = F.transform(
@@ -89,12 +98,10 @@ class Mix:
             lambda part: F.struct(part["row"].alias("row"), F.size(part.words).alias("n_tokens")),
         )
         return (
-            texts.dropDuplicates(["document"])
-            .join(places, "document")
-            .select("places", _tokens("text").alias("tokens"))
-            .select(F.inline("places"), "tokens")
-            .select("source", "slots", "position", "row", words.alias("words"))
-            .groupBy("source", "slots")
+            placed.select("stretch", "source", "places", _tokens("text").alias("tokens"))
+            .select("stretch", "source", F.inline("places"), "tokens")
+            .select("stretch", "source", "slots", "position", "row", words.alias("words"))
+            .groupBy("stretch", "source", "slots")
             .agg(_in_order(F.struct("position", "row", "words")).alias("parts"))
             .withColumn("parts", parts)
             .withColumns({"tokens": F.flatten("parts.words"), "pieces": pieces})
@@ -116,6 +123,24 @@ class Mix:
             .drop(doc_id, fingerprint, copies)
         )
 
+    def _stretches(self, cuts: int) -> Callable[[DataFrame], DataFrame]:
+        """A step that gives documents their ``stretch``, a run of neighbours in their source.
+
+        The sources share the ``cuts`` by size, so a small source is a single stretch.
+        """
+        n_rows, n_tokens = self.sizes.agg(F.count("*"), F.sum("size")).first()
+        length = F.col("source_size") / ((n_tokens or 1) / cuts)
+        key = F.xxhash64("source").alias("key")
+        # These are two numbers each for fewer than ``cuts`` sources, however many there are.
+        long = self.sources.where(length > 1).groupBy(key).agg(F.max(length).alias("stretches"))
+        stretch = F.floor(rough_place(_DOCUMENT, n_rows) * F.coalesce("stretches", F.lit(1)))
+
+        def with_stretch(rows: DataFrame) -> DataFrame:
+            sized = rows.select("*", key).join(F.broadcast(long), "key", "left")
+            return sized.select(*rows.columns, stretch.alias("stretch"))
+
+        return with_stretch
+
 
 def measure(documents: DataFrame) -> DataFrame:
     """Store each document's ``doc_id``, ``source`` and ``size``: its words, and 0 for null."""
@@ -185,7 +210,7 @@ def _targets(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
 def _pack(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """Each document with its ``offset`` in its source, once for every ``block`` that it reaches."""
     filled = sizes.where(F.col("size") > 0)
-    laid = with_offsets(filled, ["source"], ["doc_id", "fingerprint"], "size", sizes.count())
+    laid = with_offsets(filled, ["source"], _DOCUMENT, "size", sizes.count())
     first = _quotient(F.col("offset"), recipe.block_tokens)
     last = _quotient(F.col("offset") + F.col("size") - 1, recipe.block_tokens)
     return laid.withColumn("block", F.explode(F.sequence(first, last)))
@@ -286,6 +311,36 @@ def _join_blocks(schedule: DataFrame, packed: DataFrame, recipe: Recipe) -> Data
     )
 
 
+def _places(pieces: DataFrame) -> DataFrame:
+    """Each piece of each distinct block, with the block's ``slots`` and its first ``stretch``.
+
+    A piece is ``away`` if its document lies in a later stretch.
+    """
+    own = F.col("stretch").alias("own")
+    planned = F.struct("position", "row", "first_token", "n_tokens", *_DOCUMENT, own)
+    return (
+        pieces.repartition("block", "source")
+        .groupBy("block", "source", "shard", "slot")
+        .agg(_in_order(planned).alias("cuts"))
+        .groupBy("block", "source", "cuts")
+        .agg(_in_order(F.struct("shard", "slot")).alias("slots"))
+        .withColumn("stretch", F.array_min("cuts.own"))
+        .select("source", "slots", "stretch", F.inline("cuts"))
+        .withColumn("away", F.col("own") > F.col("stretch"))
+        .drop("own")
+    )
+
+
+def _with_copies(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """Each text in its own ``stretch``, and in an earlier one if its first block begins there."""
+    key = F.xxhash64(*_DOCUMENT).alias("key")
+    # These are the documents of at most one block for each cut, however large the sources are.
+    away = places.where("away").groupBy(key).agg(F.collect_set("stretch").alias("earlier"))
+    wanted = F.coalesce(F.array_append("earlier", F.col("stretch")), F.array("stretch"))
+    marked = texts.select("*", key).join(lookup(away), "key", "left")
+    return marked.withColumn("stretch", F.explode(wanted)).select(*texts.columns)
+
+
 def _tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
 

@@ -1,5 +1,6 @@
 """A mix meets its targets exactly, in full blocks that hold the documents' own words."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -7,8 +8,9 @@ from pyspark.sql import functions as F
 
 from chartlake.llm import jobs
 from chartlake.llm.mixing import Mix, Recipe, measure, permute, plan_mix
+from chartlake.llm.words import WORD_PATTERN
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import frame, read_rows, words_of
+from tests.llm.corpus import ODD_TEXTS, frame, read_rows, words_of
 
 RECIPE = Recipe(volume=1.0, max_epochs=2.0, block_tokens=8, blocks_per_shard=100)
 SOURCES = ["large"] * 6 + ["middle"] * 2 + [None, "unweighted"]
@@ -89,6 +91,32 @@ def test_every_slot_holds_its_planned_words_in_order(mix, documents, blocks):
     assert_same_rows(mix.usage(mix.blocks(documents)), mix.usage())
 
 
+def test_packing_shuffles_the_words_once(mix, documents, configure, shuffles_of):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    (moved,) = shuffles_of(mix.blocks(documents))
+    assert "text" in moved
+
+
+def test_a_source_with_most_of_the_mix_is_packed_by_many_tasks(mix, documents):
+    packed = mix.blocks(documents).where("source = 'large'")
+    tasks = Counter(packed.select(F.spark_partition_id()).collect())
+    assert max(tasks.values()) < tasks.total() / 3
+
+
+def test_odd_rows_fill_blocks_that_span_many_stretches(spark, weights):
+    rows = [(i, text, "en", ["large", None][i % 2]) for i, text in enumerate(ODD_TEXTS * 9)]
+    rows += [*rows[:20], (4, "one id again", "en", "large"), *[(None, "no id", "en", None)] * 2]
+    documents = frame(spark, rows, "documents")
+    mix = plan_mix(measure(documents), weights, Recipe(block_tokens=100))
+    tokens = [(row[0], re.findall(WORD_PATTERN, row[1] or "")) for row in rows]
+    words, expected = {(doc_id, len(each)): each for doc_id, each in tokens}, {}
+    for piece in mix.pieces.orderBy("position").collect():
+        cut = words[piece.doc_id, piece.size][piece.first_token :][: piece.n_tokens]
+        expected.setdefault((piece.shard, piece.slot), []).extend(cut)
+    blocks = mix.blocks(documents).collect()
+    assert sorted(((b.shard, b.slot), b.tokens) for b in blocks) == sorted(expected.items())
+
+
 def test_no_word_recurs_before_its_source_has_given_all(blocks):
     for source, repeats in {"large": {1}, "middle": {1, 2}, None: {2}, "unweighted": set()}.items():
         seen = Counter(token for each in blocks if each.source == source for token in each.tokens)
