Block mixing: compute the source lookup once

Symptom: The plan that packs the blocks of op2_block_mixing had a second, small shuffle.
Evidence: The lookup of long sources was grouped anew in both queries that use it.
Fix: Store it once, and broadcast the stored rows.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 377 -> 473 s, shuffle 1.45 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.26 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 136 -> 102 MB; at 6 GB of input CPU 1969 -> 1521 s, shuffle 14.69 -> 7.87 GB, spill 0.00 -> 0.00 GB, read 12.32 -> 12.51 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 237 -> 238 MB; with hot keys, at 0.6 GB of input CPU 367 -> 352 s, shuffle 0.47 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.39 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -133,10 +133,11 @@ class Mix:
         key = F.xxhash64("source").alias("key")
         # These are two numbers each for fewer than ``cuts`` sources, however many there are.
         long = self.sources.where(length > 1).groupBy(key).agg(F.max(length).alias("stretches"))
+        lengths = F.broadcast(as_table(long))
         stretch = F.floor(rough_place(_DOCUMENT, n_rows) * F.coalesce("stretches", F.lit(1)))
 
         def with_stretch(rows: DataFrame) -> DataFrame:
-            sized = rows.select("*", key).join(F.broadcast(long), "key", "left")
+            sized = rows.select("*", key).join(lengths, "key", "left")
             return sized.select(*rows.columns, stretch.alias("stretch"))
 
         return with_stretch
